@@ -1,4 +1,4 @@
-"""Saving a fitted model together with how well it did on held-out rows."""
+"""Saving a fitted model, and beside it how well it did on held-out rows."""
 
 import json
 from collections.abc import Mapping
@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 from layerlake.functions.expressions import text_literal
 
 
-def save_model(
-    spark: SparkSession, model: PipelineModel, quality: Mapping[str, float | None], folder: str
-) -> None:
-    """Write ``model`` and a JSON ``quality`` report below a new folder."""
+def save_model(model: PipelineModel, folder: str) -> None:
+    """Write the model below a new folder."""
     model.save(f"{folder}/model")
-    spark.sql(f"SELECT {text_literal(json.dumps(quality))}").write.text(f"{folder}/quality")
 
 
 def load_model(folder: str) -> PipelineModel:
-    """A saved model, for scoring later extracts."""
+    """A saved model, ready for scoring.
+
+    Score with this one: a freshly fitted classifier still holds its training session,
+    which Spark cannot always send to the tasks.
+    """
     return PipelineModel.load(f"{folder}/model")
+
+
+def save_quality(spark: SparkSession, quality: Mapping[str, float | None], folder: str) -> None:
+    """Write a quality report as JSON beside the model."""
+    spark.sql(f"SELECT {text_literal(json.dumps(quality))}").write.text(f"{folder}/quality")

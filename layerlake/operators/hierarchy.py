@@ -123,7 +123,10 @@ def _totals_below(records: DataFrame, amounts: Sequence[str]) -> DataFrame:
                 *(F.expr(f"sum({name}) AS {name}") for name in amounts),
                 F.expr(f"max(height + jump * {span}L) AS height"),
                 F.expr(f"min({lowest}) AS lowest"),
+                F.expr("min(jump) = 0 AS is_record"),
             )
+            .where("is_record")
+            .drop("is_record")
         )
         span *= jumps + 1
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.functions.measures import is_finite_position
 from layerlake.models import condition, territories, valuation
-from layerlake.models.store import save_model
+from layerlake.models.store import load_model, save_model, save_quality
 from layerlake.operators.assets import as_visits
 from layerlake.operators.execution import checkpointed
 from layerlake.queries import inputs
@@ -25,9 +25,10 @@ def predict_poor_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = as_visits(inputs.current_inspections(spark, data_dir))
     history = inputs.asset_history(spark, data_dir)
     examples = checkpointed(condition.visit_examples(visits, history, "2024-08-01T00:00:00Z"))
-    model = condition.fit_risk_model(examples)
-    scored = condition.with_risk(examples, model)
-    save_model(spark, model, condition.risk_quality(scored), scratch_folder(spark, "condition"))
+    folder = scratch_folder(spark, "condition")
+    save_model(condition.fit_risk_model(examples), folder)
+    scored = condition.with_risk(examples, load_model(folder))
+    save_quality(spark, condition.risk_quality(scored), folder)
     return scored.select("inspection_id", "poor", "held_out", "risk")
 
 
@@ -35,7 +36,8 @@ def estimate_asset_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value for every register asset, learned from the records created before June 2022."""
     records = inputs.register_records(spark, data_dir).where("obtype = 'A'")
     examples = checkpointed(valuation.value_examples(records, "2022-06-01T00:00:00Z"))
-    model = valuation.fit_value_model(examples)
-    scored = valuation.with_estimate(examples, model)
-    save_model(spark, model, valuation.estimate_quality(scored), scratch_folder(spark, "valuation"))
+    folder = scratch_folder(spark, "valuation")
+    save_model(valuation.fit_value_model(examples), folder)
+    scored = valuation.with_estimate(examples, load_model(folder))
+    save_quality(spark, valuation.estimate_quality(scored), folder)
     return scored.select("code", "known_value", "held_out", "estimate")
