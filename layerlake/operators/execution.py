@@ -39,6 +39,12 @@ def measured(
     return store(rows.observe(observation, *metrics)), observation.get
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys to all cores, for rows that are too few bytes to be spread otherwise."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

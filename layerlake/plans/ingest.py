@@ -5,6 +5,7 @@ A load skips the pages that are there. Whatever stopped the last run, running ag
 and nothing ever has to be deleted.
 """
 
+import math
 from collections.abc import Iterable
 from functools import partial
 
@@ -32,6 +33,8 @@ QUARANTINE_SCHEMAS = {
     "geometries": f"{_PAGE}, feature_no int, geometry string",
 }
 
+_FEATURES_PER_WRITER = 20_000
+
 # Extracts repeat most geometries, so each distinct one is measured once, under its digest.
 _GEOMETRY_KEY = f"{digest('geometry')} AS geometry_key"
 
@@ -86,6 +89,7 @@ def append_pages(
         filled="collect_set(if(size(features) > 0, layer, NULL))",
         extracts="collect_set(ingest_ts)",
         unreadable="count_if(verdict != 'ok')",
+        features="sum(array_size(features))",
     )
     specs = list(specs)
     filled = [spec for spec in specs if spec.name in seen["filled"]]
@@ -110,7 +114,9 @@ def append_pages(
         fresh = parsed.where(f"layer = {text_literal(spec.name)}").join(
             stored.selectExpr(f"{INGEST_FILE} AS file_path").distinct(), "file_path", "anti"
         )
-        features = page_features(fresh).where(where)
+        # A small load is not cut into more small files than it has to be.
+        writers = math.ceil(seen["features"] / _FEATURES_PER_WRITER)
+        features = page_features(fresh.coalesce(writers)).where(where)
         if spec.name in spatial:
             append_bronze(ingest_features(features, spec, located), folder)
         else:

@@ -3,3 +3,22 @@
 A job that writes does so into a new folder below ``spark.checkpoint.dir`` and returns what it
 wrote. To keep a lake between runs, call the functions in ``layerlake.plans`` with your own root.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = """loading publishing history geometry overlays boundaries features assets streams
+    learning""".split()
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by name: the public functions of the job modules."""
+    return {
+        name: job
+        for module in (import_module(f"{__name__}.{name}") for name in _MODULES)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

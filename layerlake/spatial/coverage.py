@@ -71,10 +71,11 @@ def _members_with_spacing(areas: DataFrame, key: str, distance_ft: float) -> Dat
 def _ground_events(members: DataFrame, key: str) -> DataFrame:
     """Where each scan line enters (+1) and leaves (-1) a polygon."""
     crossing = "x1 + ((line + 0.5d) * spacing - y1) * (x2 - x1) / (y2 - y1)"
+    entering = "if(y2 > y1, facing, -facing)"
     return (
         segments(members, [key, "spacing"])
         .selectExpr("*", _scan_lines("least(y1, y2)", "greatest(y1, y2)"))
-        .selectExpr(key, "line", f"{crossing} AS x", "if(y2 < y1, 1, -1) AS ground", "0 AS reach")
+        .selectExpr(key, "line", f"{crossing} AS x", f"{entering} AS ground", "0 AS reach")
     )
 
 

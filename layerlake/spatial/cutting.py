@@ -10,26 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerlake.functions.expressions import double_literal
 from layerlake.functions.measures import with_size
 from layerlake.functions.rings import polygon_parts
 from layerlake.operators.execution import checkpointed, concurrently
 from layerlake.operators.joins import Lookup
 from layerlake.spatial.grid import SEGMENT_ENDS, SEGMENT_LENGTH, SEGMENT_PLACE, segments
-from layerlake.spatial.index import SEGMENT_SIDE, PolygonIndex
-from layerlake.spatial.overlay import (
-    CLOSED_WEIGHT,
-    LINES,
-    MEASURE,
-    POLYGONS,
-    shared_measures,
-    with_stretch,
-)
-
-# An edge's weight for a stretch if the polygon's border counts as outside,
-# and if what matters is the ground just left or right of the stretch.
+from layerlake.spatial.index import PolygonIndex, height_above_edge
+from layerlake.spatial.overlay import ALONG_FT, LINES, MEASURE, POLYGONS, shared_measures
+
+# An edge's weight for a stretch if the polygon's border counts as inside or as outside,
+# and if what matters is the ground just on the inner or outer side of the stretch.
+_CLOSED_WEIGHT = "if(along, greatest(weight, 0d), weight)"
 _OPEN_WEIGHT = "if(along, least(weight, 0d), weight)"
-_LEFT_WEIGHT = f"if(along AND {SEGMENT_SIDE} < 0, 0d, weight)"
-_RIGHT_WEIGHT = f"if(along AND {SEGMENT_SIDE} > 0, 0d, weight)"
+_INNER_WEIGHT = "if(along AND facing < 0, 0d, weight)"
+_OUTER_WEIGHT = "if(along AND facing > 0, 0d, weight)"
 
 # Stretches shorter than this, and differences in measure smaller, are rounding error.
 _NEGLIGIBLE = "1e-7"
@@ -37,6 +32,40 @@ _NEGLIGIBLE = "1e-7"
 _FEATURE_CELL_FT = 256.0
 
 
+def _with_stretch(pairs: DataFrame, cell_ft: float) -> DataFrame:
+    """For segments paired with edges, add the stretch that lies beneath or ``along`` the edge.
+
+    It runs from ``t_from`` to ``t_to``, as fractions of the segment, if the first is the smaller.
+    """
+
+    def t_at(ordinate: str, axis: str) -> str:
+        return f"coalesce(({ordinate} - {axis}1) / ({axis}2 - {axis}1), 0d)"
+
+    ceiling = f"cell_floor + {double_literal(cell_ft)}"
+    along = f"""side != 0 AND if(x1 = x2, left_x = right_x,
+        abs(h1) + abs(h2) < {ALONG_FT} * (right_x - left_x))"""
+    crossing = "coalesce(h1 / (h1 - h2), 0d)"
+    # The stretch is what four ranges have in common: the segment itself, the cell's row,
+    # the edge's range, and the part of the segment beneath the edge's line.
+    t_from = f"""greatest(0d,
+        if(y1 = y2, 0d, {t_at(f"if(y1 < y2, cell_floor, {ceiling})", "y")}),
+        CASE WHEN x1 < x2 THEN {t_at("from_x", "x")} WHEN along THEN {t_at("left_y", "y")}
+             WHEN x1 >= from_x AND x1 < to_x THEN 0d ELSE 1d END,
+        CASE WHEN along OR h1 < 0 THEN 0d WHEN h2 < 0 THEN {crossing} ELSE 1d END)"""
+    t_to = f"""least(1d,
+        if(y1 = y2, 1d, {t_at(f"if(y1 < y2, {ceiling}, cell_floor)", "y")}),
+        CASE WHEN x1 < x2 THEN {t_at("to_x", "x")} WHEN along THEN {t_at("right_y", "y")}
+             ELSE 1d END,
+        if(NOT along AND h1 < 0 AND h2 >= 0, {crossing}, 1d))"""
+    return (
+        pairs.selectExpr(
+            "*", f"{height_above_edge('x1', 'y1')} AS h1", f"{height_above_edge('x2', 'y2')} AS h2"
+        )
+        .selectExpr("*", f"{along} AS along")
+        .selectExpr("*", f"{t_from} AS t_from", f"{t_to} AS t_to")
+    )
+
+
 def _stretches(
     probes: DataFrame,
     index: PolygonIndex,
@@ -51,14 +80,15 @@ def _stretches(
     The result has ``keys``, the segment's place, and the stretch as ``edge``, [x1, y1, x2, y2].
     """
     segment = [*keys, *SEGMENT_PLACE]
-    steps = f"""inline(array(
-        struct(t_from AS t, {weight} AS step), struct(t_to AS t, -({weight}) AS step)))"""
+    steps = f"""inline(CASE WHEN t_from < t_to THEN array(
+        struct(t_from AS t, {weight} AS step), struct(t_to AS t, -({weight}) AS step)) END)"""
+    pairs = index.pair_with(probes.withColumn("dimension", F.lit(1)), on)
+    # From here on, segments run the way they were drawn, rings with their inside on the left.
+    drawn = zip([*SEGMENT_ENDS, "t", "step"], ["x2", "y2", "x1", "y1", "1 - t", "-step"])
     changes = (
-        with_stretch(index.pair_with(probes.withColumn("dimension", F.lit(1)), on), index.cell_ft)
-        .selectExpr(*segment, *SEGMENT_ENDS, "t_from < t_to AS real", steps)
-        .where("real")
-        .groupBy(*segment, *SEGMENT_ENDS, "t")
-        .agg(F.expr("sum(step) AS step"))
+        _with_stretch(pairs, index.cell_ft)
+        .selectExpr(*segment, *SEGMENT_ENDS, "facing", steps)
+        .selectExpr(*segment, *(f"if(facing > 0, {back}, {name}) AS {name}" for name, back in drawn))
     )
     in_order = f"OVER (PARTITION BY {', '.join(segment)} ORDER BY t)"
     wanted = f"(sum(step) {in_order} > 0) = {covered} AND lead(t) {in_order} IS NOT NULL"
@@ -142,7 +172,7 @@ def clip(
                     segments(cut, [*pair, "measure"]).withColumn("is_line", F.expr("dimension = 1")),
                     zone_edges,
                     [*pair, "measure", "is_line"],
-                    f"if(is_line, {CLOSED_WEIGHT}, {_LEFT_WEIGHT})",
+                    f"if(is_line, {_CLOSED_WEIGHT}, {_INNER_WEIGHT})",
                     on=zone_keys,
                 )
             ),
@@ -184,9 +214,9 @@ def dissolve(polygons: DataFrame, key: str, by: str) -> DataFrame:
     )
     together = groups.join(distinct, [by])
     others = PolygonIndex(together.withColumnRenamed("unit", "other"), [by, "other"])
-    # A stretch is on the outline if the ground to its right is free.
+    # A stretch is on the outline if the ground on its outer side is free.
     # Where two units have the same stretch of outline, the first one supplies it.
-    weight = f"if(other < unit, {CLOSED_WEIGHT}, {_RIGHT_WEIGHT})"
+    weight = f"if(other < unit, {_CLOSED_WEIGHT}, {_OUTER_WEIGHT})"
     unit = [by, "units", "unit"]
     outline = _stretches(segments(together, unit), others, unit, weight, covered=False, on=[by])
     return alone.unionByName(_as_polygons(outline, [by, "units"]))

@@ -40,8 +40,9 @@ def segments_cross(first: Sequence[str], second: Sequence[str]) -> str:
 
 
 def box_of(segment: Sequence[str]) -> list[str]:
+    """The box around a segment that runs from left to right."""
     x1, y1, x2, y2 = segment
-    return [f"{pick}({a}, {b})" for pick in ("least", "greatest") for a, b in ((x1, x2), (y1, y2))]
+    return [x1, f"least({y1}, {y2})", x2, f"greatest({y1}, {y2})"]
 
 
 def box_to_box(first: Sequence[str], second: Sequence[str]) -> str:
@@ -51,3 +52,10 @@ def box_to_box(first: Sequence[str], second: Sequence[str]) -> str:
         for axis in (0, 1)
     )
     return f"sqrt({squared(dx, dy)})"
+
+
+def farthest_in_box(x: str, y: str, box: Sequence[str]) -> str:
+    """The greatest distance from a position to any spot in a box."""
+    west, south, east, north = box
+    dx, dy = f"greatest({x} - {west}, {east} - {x})", f"greatest({y} - {south}, {north} - {y})"
+    return f"sqrt({squared(dx, dy)})"

@@ -23,11 +23,12 @@ SEGMENT_LENGTH = "sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))"
 
 
 def segments(shapes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per segment, from ``x1``, ``y1`` to ``x2``, ``y2``, beside the ``keep`` columns.
+    """One row per segment of the shapes, beside their ``keep`` columns and ``dimension``.
 
+    A segment runs from ``x1``, ``y1`` rightwards to ``x2``, ``y2``, or downwards if it is upright.
+    For a ring, ``facing`` is 1 if the polygon lies beneath or west of the segment and else -1, and
+    ``ring_floor`` is the ring's least y. For a line, ``facing`` is 1 if it was drawn the other way.
     A point is a segment without length; repeated positions in lines and rings give none.
-    Ring segments are turned to have the polygon on their left, and carry ``ring_floor``,
-    the least y of their ring. ``dimension`` is 0, 1 or 2.
     """
     carried = [*keep, "dimension", "member_no"]
     members = shapes.selectExpr(
@@ -35,18 +36,30 @@ def segments(shapes: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
     paths = members.selectExpr(*carried, "posexplode(member) AS (ring_no, path)").selectExpr(
         "*",
-        f"int(dimension = 2 AND ({twice_signed_area('path')} > 0) != (ring_no = 0)) AS turned",
+        f"dimension = 2 AND ({twice_signed_area('path')} > 0) != (ring_no = 0) AS miswound",
         "if(dimension = 2, array_min(transform(path, p -> p[1])), 0d) AS lowest",
     )
-    steps = paths.selectExpr("*", "explode(sequence(0, greatest(size(path) - 2, 0))) AS step_no")
-    start, end = "path[step_no + turned]", "path[step_no + least(dimension, 1) - turned]"
     # Coalescing tells Spark that no value is null, which halves the generated arithmetic.
-    ends = f"""inline(array(named_struct(
-        'x1', coalesce({start}[0], 0d), 'y1', coalesce({start}[1], 0d),
-        'x2', coalesce({end}[0], 0d), 'y2', coalesce({end}[1], 0d),
-        'ring_floor', coalesce(lowest, 0d))))"""
-    return steps.selectExpr(*carried, "ring_no", "step_no", ends).where(
-        "dimension = 0 OR x1 != x2 OR y1 != y2"
+    x, y, next_x, next_y = (
+        f"coalesce(get(get(path, {position}), {axis}), 0d)"
+        for position in ("step_no", "step_no + least(dimension, 1)")
+        for axis in (0, 1)
+    )
+
+    def segment(*ends: str, facing: int) -> str:
+        members = ", ".join(f"{value} AS {name}" for value, name in zip(ends, SEGMENT_ENDS))
+        return f"""array(struct({members},
+            if(miswound, {-facing}, {facing}) AS facing, coalesce(lowest, 0d) AS ring_floor))"""
+
+    directed = f"""inline(CASE
+        WHEN next_x < x OR (next_x = x AND next_y > y)
+            THEN {segment("next_x", "next_y", "x", "y", facing=1)}
+        WHEN next_x > x OR next_y < y OR dimension = 0
+            THEN {segment("x", "y", "next_x", "next_y", facing=-1)} END)"""
+    return (
+        paths.selectExpr("*", "explode(sequence(0, greatest(size(path) - 2, 0))) AS step_no")
+        .selectExpr("*", f"{x} AS x", f"{y} AS y", f"{next_x} AS next_x", f"{next_y} AS next_y")
+        .selectExpr(*carried, "ring_no", "step_no", directed)
     )
 
 
@@ -61,24 +74,24 @@ def cell_range(low: str, high: str, cell_ft: float) -> str:
     return f"explode(sequence(floor(({low}) / {size}), floor(({high}) / {size})))"
 
 
-def in_columns(
-    rows: DataFrame, cell_ft: float, low: str = "least(x1, x2)", high: str = "greatest(x1, x2)"
-) -> DataFrame:
+def in_columns(rows: DataFrame, cell_ft: float, low: str = "x1", high: str = "x2") -> DataFrame:
     """One row per segment and grid column, ``cell_x``, from ordinate ``low`` to ``high``.
 
     The segment enters the column at ``xa``, ``ya`` and leaves it at ``xb``, ``yb``.
     """
     size = double_literal(cell_ft)
-    west, east = f"cell_x * {size}", f"cell_x * {size} + {size}"
 
-    def y_at(x: str, own: int, other: int) -> str:
-        return f"""CASE WHEN {x} = x{own} THEN y{own} WHEN {x} = x{other} THEN y{other}
-            ELSE coalesce(y1 + ({x} - x1) * (y2 - y1) / (x2 - x1), 0d) END"""
+    def y_at(x: str, end: int) -> str:
+        return f"if({x} = x{end}, y{end}, coalesce(y1 + ({x} - x1) * (y2 - y1) / (x2 - x1), 0d))"
 
     return (
         rows.selectExpr("*", f"{cell_range(low, high, cell_ft)} AS cell_x")
-        .selectExpr("*", f"{clamped('x1', west, east)} AS xa", f"{clamped('x2', west, east)} AS xb")
-        .selectExpr("*", f"{y_at('xa', 1, 2)} AS ya", f"{y_at('xb', 2, 1)} AS yb")
+        .selectExpr(
+            "*",
+            f"greatest(x1, cell_x * {size}) AS xa",
+            f"least(x2, cell_x * {size} + {size}) AS xb",
+        )
+        .selectExpr("*", f"{y_at('xa', 1)} AS ya", f"{y_at('xb', 2)} AS yb")
     )
 
 

@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal
 from layerlake.operators.joins import Lookup
-from layerlake.spatial.grid import CELL, CELL_FT, cell_range, clamped, in_columns, segments
-
-# An index row is a whole edge from its left to its right end (bottom to top if it is upright),
-# and the x-range over which it counts in this cell. ``side`` is 1 if the polygon lies beneath or
-# west of the edge, -1 if above or east, and 0 for a lid. ``weight`` is the sign in the sum.
+from layerlake.spatial.grid import (
+    CELL,
+    CELL_FT,
+    SEGMENT_ENDS,
+    cell_range,
+    clamped,
+    in_columns,
+    segments,
+)
+
+# An index row is a whole edge from its left to its right end, and the x-range over which it counts
+# in this cell. ``side`` is a rim edge's ``facing`` and 0 for a lid. ``weight`` is the sign in the sum.
 EDGE = ["left_x", "left_y", "right_x", "right_y", "from_x", "to_x", "side"]
 
-# The ``side`` of a segment that has its polygon on the left.
-SEGMENT_SIDE = "if(x2 < x1 OR (x2 = x1 AND y2 > y1), 1, -1)"
-
 
 def height_above_edge(x: str, y: str, prefix: str = "") -> str:
     """SQL for how far a position lies above an edge's line, times the edge's width."""
@@ -77,23 +81,23 @@ class PolygonIndex:
         """Pair segments with the edges of each cell where they count, and with equal ``on`` keys.
 
         Points and lines count in the cells they touch. A ring segment stands for the strip beneath
-        it, so it counts down to its ring's floor. Cells beyond the index are never generated.
+        it, so it counts down to its ring's floor. Cells far from the index are never generated.
         """
-        west, east, south, north = (
-            double_literal(self.edges.stats[side] or 0) for side in ("west", "east", "south", "north")
+        west, south, east, north = (
+            double_literal((self.edges.stats[side] or 0) + outwards * self.cell_ft)
+            for side, outwards in {"west": -1, "south": -1, "east": 1, "north": 1}.items()
         )
-        left, right = f"greatest(least(x1, x2), {west})", f"least(greatest(x1, x2), {east})"
-        low = f"greatest(if(dimension = 2, ring_floor, least(ya, yb)), {south})"
-        high = f"least(greatest(ya, yb), {north})"
+        left, right = f"greatest(x1, {west})", f"least(x2, {east})"
+        low = clamped("if(dimension = 2, ring_floor, least(ya, yb))", south, north)
+        high = clamped("greatest(ya, yb)", south, north)
         placed = (
-            in_columns(probes.where(f"{left} <= {right}"), self.cell_ft, left, right)
-            .where(f"{low} <= {high}")
+            in_columns(probes.where(f"x1 <= {east} AND x2 >= {west}"), self.cell_ft, left, right)
             .selectExpr("*", f"{cell_range(low, high, self.cell_ft)} AS cell_y")
             .drop("xa", "ya", "xb", "yb", "ring_floor")
         )
         return (
             self.edges.join(placed, [*on, *CELL])
-            .where("left_x <= greatest(x1, x2) AND right_x >= least(x1, x2)")
+            .where("left_x <= x2 AND right_x >= x1")
             .selectExpr("*", f"cell_y * {double_literal(self.cell_ft)} AS cell_floor")
         )
 
@@ -106,7 +110,7 @@ def _edges_by_cell(ring_segments: DataFrame, keys: list[str], cell_ft: float) ->
     def x_in_cell(x: str, y: str) -> str:
         """Where the segment enters or leaves the cell, given where it does so in the column."""
         crossing = f"coalesce(xa + ({clamped(y, bottom, top)} - ya) * (xb - xa) / (yb - ya), 0d)"
-        within_column = clamped(crossing, "least(xa, xb)", "greatest(xa, xb)")
+        within_column = clamped(crossing, "xa", "xb")
         return f"if(ya = yb OR ({y} >= {bottom} AND {y} <= {top}), {x}, {within_column})"
 
     def edge(*values: str) -> str:
@@ -116,31 +120,17 @@ def _edges_by_cell(ring_segments: DataFrame, keys: list[str], cell_ft: float) ->
     def lid(start: str, weight: str) -> str:
         return edge(start, top, east, top, start, east, "0", weight)
 
-    rim = edge(
-        "if(facing < 0, x1, x2)",
-        "if(x1 = x2, least(y1, y2), if(facing < 0, y1, y2))",
-        "if(facing < 0, x2, x1)",
-        "if(x1 = x2, greatest(y1, y2), if(facing < 0, y2, y1))",
-        "least(x_in, x_out)",
-        "greatest(x_in, x_out)",
-        "facing",
-        f"if(least(ya, yb) < {top}, facing, 0)",
-    )
+    rim = edge(*SEGMENT_ENDS, "x_in", "x_out", "facing", f"if(least(ya, yb) < {top}, facing, 0)")
     # A run of edges above the cell covers the x-range between its two ends. It ends where it
     # crosses the cell's top side or leaves the column, so only these places need a lid.
-    top_lid = lid("if(ya < yb, x_out, x_in)", f"int(ya >= {top}) - int(yb >= {top})")
-    west_lid = lid(west, f"int(x2 < {west} AND yb >= {top}) - int(x1 < {west} AND ya >= {top})")
+    top_lid = lid("if(ya < yb, x_out, x_in)", f"facing * (int(yb >= {top}) - int(ya >= {top}))")
+    west_lid = lid(west, f"if(x1 < {west} AND ya >= {top}, facing, 0)")
 
-    lowest = f"if(least(x1, x2) < {west}, least(ring_floor, ya, yb), least(ya, yb))"
+    lowest = f"if(x1 < {west}, least(ring_floor, ya, yb), least(ya, yb))"
     return (
         in_columns(ring_segments, cell_ft)
         .selectExpr("*", f"{cell_range(lowest, 'greatest(ya, yb)', cell_ft)} AS cell_y")
-        .selectExpr(
-            "*",
-            f"{x_in_cell('xa', 'ya')} AS x_in",
-            f"{x_in_cell('xb', 'yb')} AS x_out",
-            f"{SEGMENT_SIDE} AS facing",
-        )
+        .selectExpr("*", f"{x_in_cell('xa', 'ya')} AS x_in", f"{x_in_cell('xb', 'yb')} AS x_out")
         .selectExpr(*keys, *CELL, f"inline(array({rim}, {top_lid}, {west_lid}))")
         .where("weight != 0")
         .groupBy(*keys, *CELL, *EDGE)

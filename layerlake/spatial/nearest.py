@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal, with_once
-from layerlake.operators.execution import checkpointed
+from layerlake.operators.execution import checkpointed, spread
 from layerlake.operators.joins import Lookup
 from layerlake.spatial.distance import (
     box_of,
     box_to_box,
+    farthest_in_box,
     point_to_segment_squared,
     segments_cross,
     squared,
@@ -81,7 +82,7 @@ class NearestIndex:
         candidates = self._candidates(pieces, k, limit_ft)
         reach = f"""least(
             kth_reach + sqrt({squared("x1 - centre_x", "y1 - centre_y")}),
-            sqrt({squared("x1 - anchor.u1", "y1 - anchor.v1")}),
+            sqrt({squared("x1 - anchor.x", "y1 - anchor.y")}),
             {_limit(limit_ft)}) + {_SLACK_FT}"""
         segment_box = box_of(SEGMENT_ENDS)
         near_edges = (
@@ -114,12 +115,19 @@ class NearestIndex:
         top = self._top_level()
         pairs = self._with_top_nodes(cells(top), top)
         for level in reversed(range(top)):
-            parents = self._pruned(pairs, k, limit_ft).selectExpr(
-                *self.within, *(f"{name} AS parent_{name}" for name in [*CELL, *_NODE])
+            inherited = [*CELL, *_NODE, "centre_x", "centre_y", "sure_reach"]
+            # Few parents fan out into much work, which a count of their bytes would not foresee.
+            parents = self._pruned(spread(pairs, *place), k, limit_ft).selectExpr(
+                *self.within, *(f"{name} AS parent_{name}" for name in inherited)
             )
-            pairs = self._children(self._children(parents, _NODE, self._nodes(level)), CELL, cells(level))
-        kept = [*self.keys, *CELL, *_NODE_BOX, "edges", "anchor", "centre_x", "centre_y", "kth_reach"]
-        return Lookup(self._pruned(pairs, k, limit_ft).selectExpr(*kept))
+            pairs = self._children(parents, _NODE, self._nodes(level))
+            pairs = self._children(pairs, CELL, cells(level))
+            # What the parent cell was sure of rules out most pairs before they are shuffled.
+            detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)
+            pairs = pairs.where(_in_reach(f"parent_sure_reach + {detour}", limit_ft))
+        bounds = ["anchor", "centre_x", "centre_y", "kth_reach"]
+        leaves = self._pruned(pairs, k, limit_ft).selectExpr(*self.keys, *CELL, *_NODE, *bounds)
+        return Lookup(self.leaves.join(leaves, [*self.keys, *_NODE]).drop(*_NODE))
 
     def _node_range(self, axis: str, level: int) -> tuple[int, int]:
         stats = self.leaves.stats
@@ -155,8 +163,9 @@ class NearestIndex:
             "*", f"shiftleft(1L, int(xxhash64({self.code}) & 63)) AS code_bits"
         )
         if level == 0:
-            sample = "edges[int(size(edges) / 2)] AS sample"
-            return leaves.selectExpr("*", f"{self.code} AS sole_code", sample)
+            middle = "edges[int(size(edges) / 2)]"
+            sample = f"struct({middle}.u1 AS x, {middle}.v1 AS y) AS sample"
+            return leaves.selectExpr("* EXCEPT (edges)", f"{self.code} AS sole_code", sample)
         return _summarised(
             _coarsened(leaves, _NODE, level),
             [*self.within, *_NODE],
@@ -173,42 +182,39 @@ class NearestIndex:
         sure to be nearer, or if its only code is sure to be nearer in another node.
         """
         leaf = "sample" in pairs.columns
+        reach = farthest_in_box("centre_x", "centre_y", _NODE_BOX)
         if leaf:
-            reach = squared("centre_x - sample.u1", "centre_y - sample.v1")
-        else:
-            reach = squared(
-                "greatest(centre_x - west, east - centre_x)",
-                "greatest(centre_y - south, north - centre_y)",
-            )
+            reach = f"sqrt({squared('centre_x - sample.x', 'centre_y - sample.y')})"
         cell = ", ".join([*self.within, *CELL])
-        outwards = f"PARTITION BY {cell} ORDER BY reach ROWS UNBOUNDED PRECEDING"
-        same_code = f"PARTITION BY {cell}, sole_code"
-        cell_radius = f"sqrt({squared('cell_east - cell_west', 'cell_north - cell_south')}) / 2"
-        bound = f"least(kth_reach, if(sole_code IS NULL, NULL, own_reach)) + {cell_radius}"
+        outwards = f"OVER (PARTITION BY {cell} ORDER BY reach ROWS UNBOUNDED PRECEDING)"
+        same_code = f"OVER (PARTITION BY {cell}, sole_code)"
+        kth_reach = f"min(if(codes_reached >= {k}, reach, NULL)) OVER (PARTITION BY {cell})"
+        own_reach = f"if(sole_code IS NULL, NULL, min(reach) {same_code})"
+        cell_radius = farthest_in_box("centre_x", "centre_y", _CELL_BOX)
         return (
             pairs.selectExpr(
                 "*",
                 "(cell_west + cell_east) * 0.5d AS centre_x",
                 "(cell_south + cell_north) * 0.5d AS centre_y",
             )
-            .selectExpr("*", f"sqrt({reach}) AS reach")
-            .selectExpr("*", f"bit_count(bit_or(code_bits) OVER ({outwards})) AS codes_reached")
-            .selectExpr(
-                "*",
-                f"min(if(codes_reached >= {k}, reach, NULL)) OVER (PARTITION BY {cell}) AS kth_reach",
-            )
+            .selectExpr("*", f"{reach} AS reach")
+            .selectExpr("*", f"bit_count(bit_or(code_bits) {outwards}) AS codes_reached")
+            .selectExpr("*", f"{kth_reach} AS kth_reach")
             .selectExpr(
                 "*",
-                f"min(reach) OVER ({same_code}) AS own_reach",
-                *([f"min_by(sample, reach) OVER ({same_code}) AS anchor"] if leaf else []),
-            )
-            .where(
-                f"{box_to_box(_CELL_BOX, _NODE_BOX)}"
-                f" <= least({bound}, {_limit(limit_ft)}) + {_SLACK_FT}"
+                f"least(kth_reach, {own_reach}) AS sure_reach",
+                *([f"min_by(sample, reach) {same_code} AS anchor"] if leaf else []),
             )
+            .where(_in_reach(f"sure_reach + {cell_radius}", limit_ft))
         )
 
 
+def _in_reach(reach: str, limit_ft: float | None) -> str:
+    """SQL for whether a node comes within a reach, which may be null for any, of a cell."""
+    gap = box_to_box(_CELL_BOX, _NODE_BOX)
+    return f"{gap} <= least({reach}, {_limit(limit_ft)}) + {_SLACK_FT}"
+
+
 def _limit(limit_ft: float | None) -> str:
     return "double('inf')" if limit_ft is None else double_literal(limit_ft)
 

@@ -14,98 +14,81 @@ from layerlake.spatial.grid import (
     segments,
     with_cell,
 )
-from layerlake.spatial.index import EDGE, PolygonIndex, cover_vote, height_above_edge
+from layerlake.spatial.index import EDGE, PolygonIndex, cover_vote
 
 # A segment this close to an edge at both of its ends runs along it.
-_ALONG_FT = "1e-9"
+ALONG_FT = "1e-9"
 
 # From the summed ``share`` of a shape and a polygon: whether they match, and by what measure.
 IS_MATCH = f"{rounded_measure('share')} > 0"
 MEASURE = f"if(dimension = 0, 0d, {rounded_measure('share')})"
 
 
-def with_stretch(pairs: DataFrame, cell_ft: float, only: str = "true") -> DataFrame:
-    """For segments paired with edges, add the stretch that lies beneath or along the edge.
-
-    It runs from ``t_from`` to ``t_to``, as fractions of the segment, and is empty unless the first
-    is the smaller. ``along`` says that the segment lies on the edge itself. Rows that fail the
-    SQL condition ``only`` skip the arithmetic and get an empty stretch.
-    """
-
-    def t_at(ordinate: str, axis: str) -> str:
-        return f"coalesce(({ordinate} - {axis}1) / ({axis}2 - {axis}1), 0d)"
-
-    ceiling = f"cell_floor + {double_literal(cell_ft)}"
-    along = f"""side != 0 AND if(x1 = x2, left_x = right_x,
-        left_x < right_x AND greatest(abs(h1), abs(h2)) <= {_ALONG_FT} * (right_x - left_x))"""
-    crossing = "coalesce(h1 / (h1 - h2), 0d)"
-    # The stretch is what four ranges have in common: the segment itself, the cell's row,
-    # the edge's range, and the part of the segment beneath the edge's line.
-    t_from = f"""greatest(0d,
-        if(y1 = y2, 0d, {t_at(f"if(y1 < y2, cell_floor, {ceiling})", "y")}),
-        CASE WHEN x1 != x2 THEN {t_at("if(x1 < x2, from_x, to_x)", "x")}
-             WHEN along AND y1 != y2 THEN {t_at("if(y1 < y2, left_y, right_y)", "y")}
-             WHEN x1 >= from_x AND x1 < to_x THEN 0d ELSE 1d END,
-        CASE WHEN along OR h1 < 0 THEN 0d WHEN h2 < 0 THEN {crossing} ELSE 1d END)"""
-    t_to = f"""least(1d,
-        if(y1 = y2, 1d, {t_at(f"if(y1 < y2, {ceiling}, cell_floor)", "y")}),
-        CASE WHEN x1 != x2 THEN {t_at("if(x1 < x2, to_x, from_x)", "x")}
-             WHEN along AND y1 != y2 THEN {t_at("if(y1 < y2, right_y, left_y)", "y")}
-             ELSE 1d END,
-        if(NOT along AND h1 < 0 AND h2 >= 0, {crossing}, 1d))"""
-    return (
-        pairs.selectExpr(
-            "*", f"{height_above_edge('x1', 'y1')} AS h1", f"{height_above_edge('x2', 'y2')} AS h2"
-        )
-        .selectExpr("*", f"{only} AND {along} AS along")
-        .selectExpr("*", f"if({only}, {t_from}, 1d) AS t_from", f"if({only}, {t_to}, 0d) AS t_to")
-        .drop("h1", "h2")
-    )
+POINTS, LINES, POLYGONS = (0,), (1,), (2,)
+ALL_KINDS = POINTS + LINES + POLYGONS
 
 
-# An edge's weight for a stretch, if the polygon's border counts as inside.
-CLOSED_WEIGHT = "if(along, greatest(weight, 0d), weight)"
+def _with_heights(pairs: DataFrame, cell_ft: float) -> DataFrame:
+    """Describe each segment over the x-range, ``lo`` to ``hi``, that it has in common with an edge.
 
+    The edge's strip reaches from the cell's floor up to the edge; an upright edge is its own strip.
+    At both ends, ``over_floor`` and ``over_edge`` say how far the segment is above either limit.
+    """
 
-def _point_terms(pairs: DataFrame, cell_ft: float) -> tuple[DataFrame, str]:
-    return pairs, cover_vote("x1", "y1")
+    def segment_y(x: str, end: int) -> str:
+        return f"if({x} = x{end}, y{end} - cell_floor, y1 - cell_floor + ({x} - x1) * slope)"
 
+    def edge_y(x: str) -> str:
+        return f"left_y - cell_floor + ({x} - left_x) * edge_slope - overhang"
 
-def _line_terms(pairs: DataFrame, cell_ft: float) -> tuple[DataFrame, str]:
-    length = f"greatest(t_to - t_from, 0d) * {SEGMENT_LENGTH}"
-    return with_stretch(pairs, cell_ft, only="dimension = 1"), f"{length} * {CLOSED_WEIGHT}"
+    def slope(x1: str, y1: str, x2: str, y2: str) -> str:
+        return f"coalesce(try_divide({y2} - {y1}, {x2} - {x1}), 0d)"
 
+    beyond_cell = f"greatest(left_y - cell_floor - {double_literal(cell_ft)}, 0d)"
+    return (
+        pairs.selectExpr(
+            "*",
+            "greatest(from_x, x1) AS lo",
+            "least(to_x, x2) AS hi",
+            f"{slope(*SEGMENT_ENDS)} AS slope",
+            f"{slope(*EDGE[:4])} AS edge_slope",
+            f"if(left_x = right_x, {beyond_cell}, 0d) AS overhang",
+            "if(left_x = right_x, greatest(right_y - cell_floor, 0d), 0d) AS foot",
+        )
+        .selectExpr("*", f"{segment_y('lo', 1)} AS y_lo", f"{segment_y('hi', 2)} AS y_hi")
+        .selectExpr(
+            "*",
+            *(f"y_{x} - foot AS over_floor_{x}" for x in ("lo", "hi")),
+            *(f"y_{x} - ({edge_y(x)}) AS over_edge_{x}" for x in ("lo", "hi")),
+        )
+        .selectExpr("*", *map(_fraction_above, ("over_floor", "over_edge")))
+    )
 
-def _mean_positive_part(first: str, last: str) -> str:
-    """SQL for the mean of max(h, 0) where h runs evenly from ``first`` to ``last``."""
-    high, low = f"greatest({first}, {last})", f"least({first}, {last})"
-    return f"""CASE WHEN {low} >= 0 THEN ({first} + {last}) * 0.5d WHEN {high} <= 0 THEN 0d
-        ELSE 0.5d * {high} * {high} / ({high} - {low}) END"""
 
+def _fraction_above(height: str) -> str:
+    """SQL for the fraction of the x-range in which a height is not negative."""
+    lo, hi = f"{height}_lo", f"{height}_hi"
+    return f"""CASE WHEN ({lo} < 0) = ({hi} < 0) THEN if({lo} < 0, 0d, 1d)
+        ELSE coalesce(try_divide(greatest({lo}, {hi}), abs({hi} - {lo})), 0d) END AS {height}"""
 
-def _polygon_terms(pairs: DataFrame, cell_ft: float) -> tuple[DataFrame, str]:
-    """The signed area in the cell that is beneath both the segment and the edge."""
 
-    def height(x: str, x1: str, y1: str, x2: str, y2: str) -> str:
-        above_floor = f"{y1} - cell_floor + ({x} - {x1}) * ({y2} - {y1}) / ({x2} - {x1})"
-        return f"if(dimension = 2 AND lo < hi, coalesce({above_floor}, 0d), 0d)"
+def _mean_above(height: str) -> str:
+    """SQL for the mean over the x-range of a height's positive part."""
+    lo, hi = f"{height}_lo", f"{height}_hi"
+    return f"{height} * ({lo} + abs({lo}) + {hi} + abs({hi})) * 0.25d"
 
-    ends = ("lo", "hi")
-    heights = (
-        pairs.selectExpr(
-            "*", "greatest(from_x, least(x1, x2)) AS lo", "least(to_x, greatest(x1, x2)) AS hi"
-        )
-        .selectExpr("*", *(f"{height(x, *SEGMENT_ENDS)} AS height_{x}" for x in ends))
-        .selectExpr("*", *(f"height_{x} - {height(x, *EDGE[:4])} AS excess_{x}" for x in ends))
-    )
-    beneath_segment = _mean_positive_part("height_lo", "height_hi")
-    above_edge = _mean_positive_part("excess_lo", "excess_hi")
-    return heights, f"signum(x1 - x2) * weight * (hi - lo) * ({beneath_segment} - {above_edge})"
 
+# The length of a line's segment in the edge's strip. A border counts once, by its top or east edge.
+_LINE_TERM = f"""{SEGMENT_LENGTH}
+    * CASE WHEN lo < hi THEN try_divide(hi - lo, x2 - x1)
+           WHEN x1 = x2 AND if(left_x = right_x, side > 0, lo = hi AND x1 < to_x) THEN 1d
+           ELSE 0d END
+    * if(side != 0 AND abs(over_edge_lo) + abs(over_edge_hi) <= {ALONG_FT},
+         greatest(weight, 0d), weight * (over_floor - over_edge))"""
 
-_TERMS_BY_DIMENSION = (_point_terms, _line_terms, _polygon_terms)
-POINTS, LINES, POLYGONS = (0,), (1,), (2,)
-ALL_KINDS = POINTS + LINES + POLYGONS
+# The signed area that the strips of a ring's segment and of the edge have in common.
+_POLYGON_TERM = f"""if(lo < hi,
+    facing * weight * (hi - lo) * ({_mean_above("over_floor")} - {_mean_above("over_edge")}), 0d)"""
 
 
 def share_terms(
@@ -117,11 +100,10 @@ def share_terms(
     number if any is covered. ``kinds`` are the dimensions that occur among the segments.
     ``on`` names columns that must equal the index's keys of the same name.
     """
-    pairs, cases = index.pair_with(probes, on), []
-    for kind in kinds:
-        pairs, term = _TERMS_BY_DIMENSION[kind](pairs, index.cell_ft)
-        cases.append(f"WHEN {kind} THEN {term}")
-    return pairs.selectExpr("*", f"CASE dimension {' '.join(cases)} END AS share")
+    terms = (cover_vote("x1", "y1"), _LINE_TERM, _POLYGON_TERM)
+    cases = " ".join(f"WHEN {kind} THEN {terms[kind]}" for kind in kinds)
+    pairs = _with_heights(index.pair_with(probes, on), index.cell_ft)
+    return pairs.selectExpr("*", f"CASE dimension {cases} END AS share")
 
 
 def shared_measures(

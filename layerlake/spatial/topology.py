@@ -28,13 +28,11 @@ def shared_borders(zones: DataFrame) -> DataFrame:
 
     Nothing is snapped. The two sides need not have the same vertices.
     """
-    forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
-    ordered = segments(zones, ["zone_layer", "code"]).selectExpr(
-        "zone_layer",
-        "code",
-        *(f"if({forward}, {a}, {b}) AS {a}" for a, b in zip(SEGMENT_ENDS, ["x2", "y2", "x1", "y1"])),
+    counted = (
+        segments(zones, ["zone_layer", "code"])
+        .groupBy("zone_layer", "code", *SEGMENT_ENDS)
+        .agg(F.expr("count(*) AS copies"))
     )
-    counted = ordered.groupBy(*ordered.columns).agg(F.expr("count(*) AS copies"))
     place = ["zone_layer", *CELL]
     edges = Lookup(in_cells(counted, _BORDER_CELL_FT).select(*place, "code", "copies", *SEGMENT_ENDS))
     pairs = edges.join(
@@ -42,17 +40,21 @@ def shared_borders(zones: DataFrame) -> DataFrame:
     )
     size = double_literal(_BORDER_CELL_FT)
     in_line = f"{side_of('u1', 'v1', SEGMENT_ENDS)} = 0 AND {side_of('u2', 'v2', SEGMENT_ENDS)} = 0"
+    start_1, stop_1, start_2, stop_2 = (
+        f"struct({x} AS x, -{y} AS down)"
+        for x, y in (("x1", "y1"), ("x2", "y2"), ("u1", "v1"), ("u2", "v2"))
+    )
+    # Two edges may meet in several cells. They count in the one where their stretch starts.
+    starts_here = f"floor(start.x / {size}) = cell_x AND floor(-start.down / {size}) = cell_y"
+    length = "hypot(stop.x - start.x, stop.down - start.down)"
     return (
         pairs.where(f"code < code_b AND {in_line}")
         .selectExpr(
-            "*",
-            "greatest(struct(x1 AS x, y1 AS y), struct(u1 AS x, v1 AS y)) AS start",
-            "least(struct(x2 AS x, y2 AS y), struct(u2 AS x, v2 AS y)) AS stop",
+            "*", f"greatest({start_1}, {start_2}) AS start", f"least({stop_1}, {stop_2}) AS stop"
         )
-        # Two edges may meet in several cells. They count in the one where their stretch starts.
-        .where(f"start < stop AND floor(start.x / {size}) = cell_x AND floor(start.y / {size}) = cell_y")
+        .where(f"start < stop AND {starts_here}")
         .groupBy("zone_layer", F.expr("code AS code_a"), "code_b")
-        .agg(F.expr("sum(copies * copies_b * hypot(stop.x - start.x, stop.y - start.y)) AS border"))
+        .agg(F.expr(f"sum(copies * copies_b * {length}) AS border"))
     )
 
 

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from layerlake.sources.tables import TABLES
 from tests.brute_force import shapes
@@ -65,3 +67,21 @@ def assert_same_rows(actual: pa.Table, expected) -> None:
             same = _same(value, wanted_value, _TOLERANCES.get(name, _TOLERANCE))
             assert same, f"{name}: {value!r} is not {wanted_value!r} in {got_row} and {wanted_row}"
     assert len(got) == len(wanted)
+
+
+def frame(spark, rows, schema: str):
+    """A DataFrame of tuples, built without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def tuples(rows) -> list[tuple]:
+    """A DataFrame's rows in a fixed order."""
+    return sorted(rows_of(rows.toArrow()), key=lambda row: [(v is None, v) for v in row])
+
+
+def final_plan(rows) -> str:
+    """The physical plan that computing a DataFrame ends up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
