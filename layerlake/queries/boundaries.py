@@ -63,7 +63,9 @@ def zone_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.where(analysis.at_least("area_sqft", 1))
 
 
-def repair_zone_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_zone_topology(
+    spark: SparkSession, data_dir: str, tolerance_ft: float = SLIVER_WIDTH_FT
+) -> DataFrame:
     """The boundaries with slivers and gaps between neighbours closed, and what that changed.
 
     The first five columns are those of the boundary table, so lookups can run on the result.
@@ -72,7 +74,7 @@ def repair_zone_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = inputs.zones(spark, data_dir)
     shapes = checkpointed(with_area(usable_shapes(zones, "Polygon"), "area_before"))
     repaired = (
-        topology.snap_neighbours(shapes, SLIVER_WIDTH_FT)
+        topology.snap_neighbours(shapes, tolerance_ft)
         .join(shapes.select("zone_id", "geomtype", "area_before"), "zone_id")
         .transform(with_area)
         .withColumn("repaired", F.when(F.expr("moved + added > 0"), geojson_text()))

@@ -79,16 +79,18 @@ def snap_neighbours(zones: DataFrame, tolerance_ft: float) -> DataFrame:
     rings = (
         vertices.groupBy(*_RING)
         .agg(F.expr(f"{in_order} AS vertices"))
+        .selectExpr("*", f"{_without('vertices', _REPEATS)} AS apart")
+        .selectExpr("*", f"{_without('apart', _DOUBLES_BACK)} AS onward")
+        .selectExpr("*", f"{_without('onward', _REPEATS)} AS tidy")
         .selectExpr(
             *_RING,
-            """if(size(array_distinct(vertices.new)) >= 3, vertices,
+            """if(size(tidy) >= 3, tidy,
                 transform(filter(vertices, v -> v.old IS NOT NULL),
                     v -> struct(v.step_no, v.t, v.old AS new, v.old, 0d AS shift))) AS vertices""",
         )
         .selectExpr(
             *_RING,
-            """filter(concat(vertices.new, array(vertices[0].new)),
-                (p, n) -> n = 0 OR p != vertices[n - 1].new) AS path""",
+            "array_append(vertices.new, vertices[0].new) AS path",
             "size(filter(vertices, v -> v.old IS NOT NULL AND v.shift > 0)) AS moved",
             "size(filter(vertices, v -> v.old IS NULL)) AS added",
             "array_max(vertices.shift) AS max_shift",
@@ -164,22 +166,21 @@ def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
         .where("NOT shared OR own_trust.agreement < 0.5")
     )
     targets = edges.groupBy("zone_layer", *SEGMENT_ENDS).agg(F.expr("max(trust) AS trust"))
-    to_corner = f"hypot(x - x1, y - y1) <= {double_literal(tolerance_ft)} AND gap > 1e-9"
+    # So does one that a fairly placed zone has in the middle of a neighbour's edge.
+    stays = "gap < 1e-9 AND own_trust.agreement >= 0.25"
+    to_corner = f"hypot(x - x1, y - y1) <= {double_literal(tolerance_ft)}"
+    preference = "stays, trust, to_corner, -hypot(x - to_x, y - to_y), to_x, to_y"
     moves = (
         _beside(loose, targets, tolerance_ft)
         .where("trust > own_trust")
-        .selectExpr("*", f"{to_corner} AS to_corner")
+        .selectExpr("*", f"{stays} AS stays", f"{to_corner} AS to_corner")
         .selectExpr(
             "*",
-            "CASE WHEN to_corner THEN x1 WHEN gap > 1e-9 THEN foot_x ELSE x END AS to_x",
-            "CASE WHEN to_corner THEN y1 WHEN gap > 1e-9 THEN foot_y ELSE y END AS to_y",
+            "CASE WHEN stays THEN x WHEN to_corner THEN x1 ELSE foot_x END AS to_x",
+            "CASE WHEN stays THEN y WHEN to_corner THEN y1 ELSE foot_y END AS to_y",
         )
         .groupBy(*_NODE)
-        .agg(
-            F.expr("""max(struct(
-                gap <= 1e-9 AND own_trust.agreement >= 0.25, trust, to_corner,
-                -hypot(x - to_x, y - to_y), to_x, to_y)) AS best""")
-        )
+        .agg(F.expr(f"max(struct({preference})) AS best"))
     )
     around = f"OVER (PARTITION BY {', '.join(_RING)} ORDER BY step_no)"
     return (
@@ -203,7 +204,10 @@ def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
 
 
 def _added_vertices(edges: DataFrame, tolerance_ft: float) -> DataFrame:
-    """Other zones' vertices beside a zone's unshared edges, each placed on the nearest one."""
+    """Other zones' vertices beside a zone's unshared edges, each placed on the nearest one.
+
+    Just inside a corner, a vertex is placed on both edges, which cuts the corner off.
+    """
     ends = "sort_array(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))"
     unshared = (
         edges.groupBy("zone_layer", F.expr(ends))
@@ -215,11 +219,24 @@ def _added_vertices(edges: DataFrame, tolerance_ft: float) -> DataFrame:
         .select("zone_layer", "edge.*")
     )
     corners = edges.selectExpr("zone_id", "zone_layer", "x1 AS x", "y1 AS y")
+    to_an_end = "least(hypot(x - x1, y - y1), hypot(x - x2, y - y2))"
+    nearness = "PARTITION BY zone_id, x, y ORDER BY gap, member_no, ring_no, step_no"
     return (
         _beside(corners.select(*_NODE).distinct(), unshared, tolerance_ft)
         .where("t > 0 AND t < 1")
         .join(corners, ["zone_id", *_NODE], "anti")
-        .groupBy("zone_id", "x", "y")
-        .agg(F.expr("min(struct(gap AS shift, member_no, ring_no, step_no, t)) AS spot"))
-        .select("zone_id", "x", "y", "spot.*")
+        .selectExpr("*", f"row_number() OVER ({nearness}) = 1 AS nearest")
+        .where(f"nearest OR {to_an_end} <= {double_literal(tolerance_ft)}")
+        .selectExpr(*_RING, "step_no", "t", "x", "y", "gap AS shift")
     )
+
+
+def _without(vertices: str, condition: str) -> str:
+    """SQL for a ring's vertices less each ``b`` that meets a condition with ``a`` and ``c``."""
+    before, after = (f"{vertices}[pmod(n + {step}, size({vertices}))].new" for step in (-1, 1))
+    return f"filter({vertices}, (v, n) -> NOT ({condition.format(a=before, b='v.new', c=after)}))"
+
+
+_REPEATS = "{a} = {b}"
+_DOUBLES_BACK = f"""{progress_along("{c}[0]", "{c}[1]", ["{b}[0]", "{b}[1]", "{a}[0]", "{a}[1]"])} > 0
+    AND abs({side_of("{c}[0]", "{c}[1]", ["{b}[0]", "{b}[1]", "{a}[0]", "{a}[1]"])}) < 1e-4"""
