@@ -8,7 +8,7 @@ and a point has one path of one position. Both are null when the geometry is not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.functions.expressions import quoted, with_once
+from layerlake.functions.expressions import quoted, text_literal, with_once
 from layerlake.functions.json_text import enveloped, is_json, parsed_json
 
 PARTS_TYPE = "array<array<array<array<double>>>>"
@@ -82,7 +82,8 @@ def _with_unchecked_shape(rows: DataFrame, text: str) -> DataFrame:
     branches = []
     for name, (depth, wrap) in _NESTING.items():
         schema = "coordinates " + "array<" * depth + "double" + ">" * depth
-        branches.append(f"WHEN '{name}' THEN " + wrap.format(f"{parsed_json(text, schema)}.coordinates"))
+        coordinates = f"{parsed_json(text, schema)}.coordinates"
+        branches.append(f"WHEN '{name}' THEN {wrap.format(coordinates)}")
     return with_once(typed.drop("_header"), "parts", f"CASE geomtype {' '.join(branches)} END")
 
 
@@ -95,19 +96,24 @@ def with_shape(rows: DataFrame, geometry: str = "geometry") -> DataFrame:
     ).drop(geometry, "_usable")
 
 
-def usable_shapes(rows: DataFrame, kind: str = "", geometry: str = "geometry") -> DataFrame:
+def usable_shapes(rows: DataFrame, *kinds: str, geometry: str = "geometry") -> DataFrame:
     """As ``with_shape``, but only the rows with usable geometry.
 
-    ``kind`` narrows them to Point, LineString or Polygon, each with its Multi form.
-    The coordinates of other kinds are then never parsed.
+    ``kinds`` narrows them to some of Point, LineString and Polygon, each with its Multi form.
     """
-    unchecked = _with_unchecked_shape(rows, quoted(geometry))
-    return unchecked.where(f"endswith(geomtype, '{kind}') AND ({_DEFECT}) IS NULL").drop(geometry)
+    text, wanted = quoted(geometry), "true"
+    if kinds:
+        # A text that neither spells one of the kinds nor has an escape need not be parsed.
+        hints = map(text_literal, [*kinds, "\\"])
+        rows = rows.where(" OR ".join(f"contains({text}, {hint})" for hint in hints))
+        wanted = " OR ".join(f"endswith(geomtype, {text_literal(kind)})" for kind in kinds)
+    unchecked = _with_unchecked_shape(rows, text)
+    return unchecked.where(f"({wanted}) AND ({_DEFECT}) IS NULL").drop(geometry)
 
 
 def single_points(rows: DataFrame, geometry: str = "geometry") -> DataFrame:
     """The rows with a usable Point, which becomes ``x`` and ``y``. MultiPoints are left out."""
-    points = usable_shapes(rows, "Point", geometry).where("geomtype = 'Point'")
+    points = usable_shapes(rows, "Point", geometry=geometry).where("geomtype = 'Point'")
     return points.selectExpr("*", "parts[0][0][0][0] AS x", "parts[0][0][0][1] AS y").drop(
         "geomtype", "parts"
     )

@@ -13,7 +13,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A member's number that may not survive a trip through a double: negative zero, an exponent,
 # a trailing zero, a fraction below 0.001 or from 1e7 up, or more digits than a double holds.
 _FRAGILE_NUMBER = (
-    r"(?=-0[\s,}]|-?(?:[\d.]++[eE]|\d++\.\d+0[\s,}]|0\.000|\d{8,}+\.|[\d.]{17}))"
+    r"(?=[-\d])(?=-0[\s,}]|-?(?:[\d.]++[eE]|\d++\.\d+0[\s,}]|0\.000|\d{8,}+\.|[\d.]{17}))"
     r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
 )
 
@@ -47,10 +47,14 @@ def is_json(text: str) -> str:
 def with_numbers_protected(text: str) -> str:
     """Valid JSON in which the numbers that parsing would respell have become marked strings."""
     replacement = text_literal(f'$1:"{_NUMBER_MARK}$2"')
-    return f"regexp_replace({text}, {text_literal(_UP_TO_FRAGILE_NUMBER)}, {replacement})"
+    protected = f"regexp_replace({text}, {text_literal(_UP_TO_FRAGILE_NUMBER)}, {replacement})"
+    # Most texts have no such number, and looking for one is quicker than stepping through.
+    suspect = text_literal(rf":\s*+{_FRAGILE_NUMBER}")
+    return f"if({text} RLIKE {suspect}, {protected}, {text})"
 
 
 def with_numbers_restored(value: str) -> str:
     """A value read from protected JSON, with its numbers as they were first written."""
     marked = text_literal(f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"')
-    return f"if(contains({value}, '{_NUMBER_MARK}'), regexp_replace({value}, {marked}, '$1'), {value})"
+    restored = f"regexp_replace({value}, {marked}, '$1')"
+    return f"if(contains({value}, '{_NUMBER_MARK}'), {restored}, {value})"

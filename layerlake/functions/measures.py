@@ -71,7 +71,7 @@ def with_xy(shapes: DataFrame) -> DataFrame:
                          WHEN 2 THEN {_summed(rings)} END"""
     anchored = with_once(shapes, "_origin", "parts[0][0][0]")
     return (
-        with_once(anchored, "_moments", moments)
+        with_once(anchored, "_moments", f"if(geomtype = 'Point', NULL, {moments})")
         .selectExpr(
             "*",
             "_origin[0] + coalesce(try_divide(_moments[1], _moments[0]), 0d) AS x",

@@ -66,9 +66,13 @@ def _polygons(ordinates: np.ndarray) -> list:
     rings = [(_area(ring), ring) for ring in _loops(_snapped(ordinates.view(complex)).tolist())]
     rings.sort(key=lambda entry: entry[0])
     polygons = [[ring] for area, ring in rings if area > 0]
+    # A hole belongs to the smallest outer ring around it. Most are too far away to need testing.
+    starts = np.array([shell[0] for (shell,) in polygons])
+    spans = np.array([abs(shell - shell[0]).max() for (shell,) in polygons])
     for hole in (ring for area, ring in rings if area < 0):
         on_rim = (hole[0] + hole[1]) / 2
-        next(polygon for polygon in polygons if _surrounds(polygon[0], on_rim)).append(hole)
+        near = (polygons[n] for n in np.flatnonzero(abs(starts - on_rim) <= spans))
+        next(polygon for polygon in near if _surrounds(polygon[0], on_rim)).append(hole)
     return [[ring.view(float).reshape(-1, 2).tolist() for ring in polygon] for polygon in polygons]
 
 

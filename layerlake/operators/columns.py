@@ -20,13 +20,16 @@ def drop_geometry_fields(rows: DataFrame, fields: Iterable[FieldSpec]) -> DataFr
     return rows.drop(*(field.name for field in fields if field.type == "Geometry"))
 
 
-def bronze_strings(rows: DataFrame, fields: Iterable[FieldSpec], *keep: str) -> DataFrame:
-    """A typed table's fields as text under their source names, null if absent; then ``keep``."""
-    texts = (
-        f"string({quoted(name) if name in rows.columns else 'NULL'}) AS {quoted(name)}"
-        for name in (field.name for field in fields)
-    )
-    return rows.selectExpr(*texts, *map(quoted, keep))
+def bronze_strings(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Some columns of a typed table as bronze text, null if absent. Instants become epoch ms."""
+    types = dict(rows.dtypes)
+
+    def value(name: str) -> str:
+        if name not in types:
+            return "NULL"
+        return f"unix_millis({quoted(name)})" if types[name] == "timestamp" else quoted(name)
+
+    return rows.selectExpr(*(f"string({value(name)}) AS {quoted(name)}" for name in names))
 
 
 def stamp_lineage(rows: DataFrame, ingest_ts: str) -> DataFrame:

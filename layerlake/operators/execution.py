@@ -1,7 +1,7 @@
 """Storing intermediate results where they survive lost executors, and overlapping jobs."""
 
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -45,11 +45,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
+def in_background(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Future]:
+    """Start independent Spark jobs side by side, without waiting for them."""
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    futures = [pool.submit(_in_session(spark, job)) for job in jobs]
+    pool.shutdown(wait=False)
+    return futures
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
-    """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(_in_session(spark, job)) for job in jobs]
-        return [future.result() for future in futures]
+    """Run independent Spark jobs side by side. Even if one fails, all have ended on return."""
+    futures = in_background(spark, jobs)
+    wait(futures)
+    return [future.result() for future in futures]
 
 
 def _in_session(spark: SparkSession, job: Callable[[], Any]) -> Callable[[], Any]:

@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.execution import checkpointed, measured, scratch_table
-
-# A session setting, with its default: the most edges that one task holds.
-BLOCK_EDGES = ("spark.layerlake.blockEdges", 100_000)
+from layerlake.session import BLOCK_EDGES, tuning
 
 
 def _in_blocks(edges: DataFrame, *order: str) -> tuple[DataFrame, int]:
@@ -27,8 +25,7 @@ def _in_blocks(edges: DataFrame, *order: str) -> tuple[DataFrame, int]:
     ``order`` breaks ties, so that a crowded place or a hot node is split like any other.
     """
     stored, stats = measured(edges, edges="count(*)")
-    name, default = BLOCK_EDGES
-    blocks = math.ceil(stats["edges"] / int(edges.sparkSession.conf.get(name, str(default))))
+    blocks = math.ceil(stats["edges"] / tuning(edges.sparkSession, BLOCK_EDGES))
     if blocks <= 1:
         return stored.coalesce(1), 1
     return stored.repartitionByRange(blocks, "place", *order), blocks

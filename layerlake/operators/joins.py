@@ -5,20 +5,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from layerlake.functions.expressions import quoted
 from layerlake.operators.execution import checkpointed, measured
-
-# Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.layerlake.broadcastBytes", 48 * 2**20)
-HOT_KEY_ROWS = ("spark.layerlake.hotKeyRows", 250_000)
+from layerlake.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
 
 # Any key beyond the hottest thousand has less than a thousandth of the rows.
 _SALTED_KEYS = 1000
 _MOST_SALTS = 4096
 _STREAM_SALTS = 8
 
+# Types to derive a salt from. A floating-point sum may come out differently on a retry.
+_EXACT = (IntegralType, StringType)
+
 
 class Lookup:
     """A stored table of measured size, for other tables to join against.
@@ -40,7 +40,7 @@ class Lookup:
         self.rows, self.stats = measured(
             rows, store, row_count="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates
         )
-        self.is_small = self.stats["bytes"] <= _setting(rows, *BROADCAST_BYTES)
+        self.is_small = self.stats["bytes"] <= tuning(rows.sparkSession, BROADCAST_BYTES)
 
     def join(
         self,
@@ -61,10 +61,6 @@ class Lookup:
         return _salted_join(probe, table, keys, how)
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for about the room that a value takes in a row: a constant if its size is fixed."""
     if isinstance(kind, (StringType, BinaryType)):
@@ -81,11 +77,24 @@ def _bytes(value: str, kind: DataType) -> str:
     return "8"
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The keys with too many rows for one task, and how many ways to split each.
+
+    Keys go by their ``xxhash64``, so null is one too. Only the hottest thousand are collected.
+    """
+    limit = tuning(rows.sparkSession, HOT_KEY_ROWS)
+    counts = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
+    hottest = counts.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()
+    return {key: min(math.ceil(count / limit), _MOST_SALTS) for key, count in hottest}
+
+
 def _salted_join(probe: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     if probe.isStreaming:
         # A stream can't be counted ahead, so all its keys are dealt out alike.
         probe, table = (rows.withColumn("_salts", F.lit(_STREAM_SALTS)) for rows in (probe, table))
-    elif (salts := _salts_of_hot_keys(probe, keys)) is not None:
+    elif hot := hot_keys(probe, keys):
+        entries = ", ".join(f"({key}L, {ways})" for key, ways in hot.items())
+        salts = probe.sparkSession.sql(f"VALUES {entries} AS salts(_key_hash, _salts)")
         probe, table = (
             rows.withColumn("_key_hash", F.xxhash64(*keys))
             .join(F.broadcast(salts), "_key_hash", "left")
@@ -97,19 +106,8 @@ def _salted_join(probe: DataFrame, table: DataFrame, keys: list[str], how: str)
         return probe.join(table.hint("merge"), keys, how)
 
     # The partition id separates identical rows. Unlike a random salt, it is the same on a retry.
-    plain = [quoted(field.name) for field in probe.schema if isinstance(field.dataType, AtomicType)]
-    salt = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(plain)}), _salts)) AS _salt"
+    exact = [quoted(field.name) for field in probe.schema if isinstance(field.dataType, _EXACT)]
+    salt = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(exact)}), _salts)) AS _salt"
     dealt = probe.selectExpr("* EXCEPT (_salts)", salt)
     copies = table.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(probe: DataFrame, keys: list[str]) -> DataFrame | None:
-    """How many ways to split each of the hottest keys. Keys go by hash, so null is one too."""
-    limit = _setting(probe, *HOT_KEY_ROWS)
-    counts = probe.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
-    hottest = counts.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()
-    if not hottest:
-        return None
-    entries = (f"({key}L, {min(math.ceil(count / limit), _MOST_SALTS)})" for key, count in hottest)
-    return probe.sparkSession.sql(f"VALUES {', '.join(entries)} AS salts(_key_hash, _salts)")

@@ -4,40 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.execution import checkpointed
-from layerlake.operators.joins import Lookup
+from layerlake.operators.numbering import numbered
 
 
-def stratified_sample(
-    rows: DataFrame, key: str, stratum: str, one_in: int, seed: int, slice_rows: int = 100_000
-) -> DataFrame:
+def stratified_sample(rows: DataFrame, key: str, stratum: str, one_in: int, seed: int) -> DataFrame:
     """Draw ceil(n / ``one_in``) of each stratum's n rows, and add ``stratum_size``, which is n.
 
-    Rows are taken in the order of a seeded hash of their unique ``key``, so row order and
-    partitioning don't matter. Null is a stratum. A large stratum is ranked in slices of the hash
-    range, each of about ``slice_rows`` rows, and slices beyond its quota are never sorted.
+    Rows are taken in the order of a seeded hash of their unique ``key``,
+    so row order and partitioning don't matter. Null is a stratum.
     """
-    drawn = checkpointed(
-        rows.selectExpr(
-            "*",
-            f"struct({stratum}) AS _stratum",
-            f"shiftrightunsigned(xxhash64({seed}L, {key}), 11) / pow(2, 53) AS _draw",
-        )
-    )
-    sizes = Lookup(drawn.groupBy("_stratum").agg(F.expr("count(*) AS stratum_size")))
-    sliced = sizes.join(drawn, ["_stratum"]).selectExpr(
-        "*", f"floor(_draw * ceil(stratum_size / {slice_rows})) AS _slice"
-    )
-    earlier = "sum(count) OVER (PARTITION BY _stratum ORDER BY _slice) - count"
-    quotas = Lookup(
-        sliced.groupBy("_stratum", "_slice", "stratum_size")
-        .count()
-        .selectExpr("_stratum", "_slice", f"ceil(stratum_size / {one_in}) - ({earlier}) AS _quota")
-        .where("_quota > 0")
-    )
-    place = f"row_number() OVER (PARTITION BY _stratum, _slice ORDER BY _draw, {key})"
+    shuffled = checkpointed(rows.selectExpr("*", f"xxhash64({seed}L, {key}) AS _draw"))
     return (
-        quotas.join(sliced, ["_stratum", "_slice"])
-        .selectExpr("*", f"{place} <= _quota AS _drawn")
-        .where("_drawn")
-        .select(*rows.columns, "stratum_size")
+        numbered(shuffled, stratum, [F.col("_draw"), F.col(key)])
+        .where(f"(row_num - 1) * {one_in} < group_size")
+        .select(*rows.columns, F.expr("group_size AS stratum_size"))
     )

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column, quoted, text_literal
 from layerlake.operators.joins import Lookup
+from layerlake.operators.numbering import numbered
 from layerlake.spec import INGEST_FILE, INGEST_TS, OBJECT_ID
 
 _IS_CURRENT = "row_num = 1 AND ingest_num = 1"
 
-# Identical rows are counted and written out again in runs of at most this many.
-_RUN_LENGTH = 100_000
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest in the ``order`` columns, null being lowest.
@@ -97,21 +95,9 @@ def ingest_rank(bronze: DataFrame, counted: DataFrame | None = None) -> DataFram
 
 
 def version_number(bronze: DataFrame, key: str = OBJECT_ID) -> DataFrame:
-    """Add ``row_num``, which numbers each object's rows from its newest extract and file back.
-
-    Identical rows pass the window as one row with a count, so a flood of copies is never sorted.
-    """
-    newest_first = f"""PARTITION BY {quoted(key)} ORDER BY {INGEST_TS} DESC, {INGEST_FILE} DESC
-        ROWS UNBOUNDED PRECEDING"""
-    run = f"sequence(int(_run), int(least(_run + {_RUN_LENGTH - 1}, _last)))"
-    return (
-        bronze.groupBy(*map(quoted, bronze.columns))
-        .agg(F.expr("count(*) AS _copies"))
-        .selectExpr("*", f"sum(_copies) OVER ({newest_first}) AS _last")
-        .selectExpr("*", f"explode(sequence(_last - _copies + 1, _last, {_RUN_LENGTH})) AS _run")
-        .selectExpr("*", f"explode({run}) AS row_num")
-        .drop("_copies", "_last", "_run")
-    )
+    """Add ``row_num``, which numbers each object's rows from its newest extract and file back."""
+    versions = numbered(bronze, key, [F.desc(INGEST_TS), F.desc(INGEST_FILE)])
+    return versions.selectExpr("* EXCEPT (row_num, group_size)", "int(row_num) AS row_num")
 
 
 def rank_versions(bronze: DataFrame, key: str = OBJECT_ID) -> DataFrame:

@@ -17,6 +17,7 @@ from layerlake.functions.expressions import digest, quoted, text_literal
 from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area, with_length, with_xy
 from layerlake.functions.projection import to_plane, with_lonlat
+from layerlake.operators.columns import bronze_strings, drop_ignored, stamp_lineage
 from layerlake.operators.execution import checkpointed, concurrently, measured, scratch_table
 from layerlake.operators.joins import Lookup
 from layerlake.sources.bronze import append_bronze, loaded_layers, scan_bronze
@@ -69,6 +70,19 @@ def ingest_features(features: DataFrame, spec: LayerSpec, located: Lookup) -> Da
     return rows if located.is_small else rows.repartition(INGEST_FILE)
 
 
+def ingest_export(export: DataFrame, layer: str, lake: Lake, ingest_ts: str) -> DataFrame:
+    """Append typed rows read from files as one extract of a layer, and return its history.
+
+    This is for sources that deliver tables and not pages. A history that has the extract is left
+    as it is.
+    """
+    names = [*drop_ignored(export).columns, INGEST_FILE, INGEST_TS]
+    rows, folder = bronze_strings(stamp_lineage(export, ingest_ts), names), lake.bronze_folder(layer)
+    if read_folder(lake.spark, folder, rows.schema).where(F.col(INGEST_TS) == ingest_ts).isEmpty():
+        append_bronze(rows, folder)
+    return read_folder(lake.spark, folder, rows.schema)
+
+
 def append_pages(
     pages: DataFrame,
     specs: Iterable[LayerSpec],

@@ -16,7 +16,9 @@ from layerlake.spatial.lookups import park_shapes, zone_shapes
 
 TRACTS = "CENSUSTRACT2020"
 QUARTER_MILE_FT = 1320
-SLIVER_WIDTH_FT = 25
+
+# Two misplaced neighbours are up to 35 feet apart; distinct corners are 45 feet apart or more.
+SLIVER_WIDTH_FT = 40
 
 
 def tract_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of length and area per layer, to set limits for implausible shapes."""
-    shapes = usable_shapes(inputs.features(spark, data_dir)).where(f"{DIMENSION} > 0")
+    shapes = usable_shapes(inputs.features(spark, data_dir), "LineString", "Polygon")
     fractions = [percentile / 100 for percentile in PERCENTILES]
     return (
         measures.with_size(shapes, "size")

@@ -13,7 +13,6 @@ from layerlake.queries import inputs
 from layerlake.session import scratch_folder
 from layerlake.sources.tables import ASSET_ATTRIBUTES, read_table
 from layerlake.sources.versions import VersionedTable
-from layerlake.spec import ZONE_LAYERS
 
 # A difference in any of these is a change. Lineage and lookups don't count.
 TRACKED = [*ASSET_ATTRIBUTES, "geomwkt"]
@@ -102,6 +101,6 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_zone_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the asset history with lookups from today's districts, and show what changed."""
-    districts = [layer for layer in ZONE_LAYERS if layer != "AGRESERVE"]
     bronze, zones = inputs.asset_history(spark, data_dir), inputs.zones(spark, data_dir)
-    return backfill_lookups(bronze, zones, districts, Identity(), scratch_folder(spark, "backfill"))
+    folder = scratch_folder(spark, "backfill")
+    return backfill_lookups(bronze, zones, inputs.DISTRICT_LAYERS, Identity(), folder)

@@ -13,11 +13,14 @@ from layerlake.sources.lake import Lake
 from layerlake.sources.landing import land_pages
 from layerlake.sources.tables import read_for_parsing, read_table
 from layerlake.spatial.lookups import Places
-from layerlake.spec import LayerSpec
+from layerlake.spec import ZONE_LAYERS, LayerSpec
 
 # The layers whose bronze history is among the input tables.
 BRONZE_TABLES = {"ParkAssets": "bronze_assets", "Inspections": "bronze_inspections"}
 
+# The boundary layers that are meant to tile the whole mapped area.
+DISTRICT_LAYERS = [layer for layer in ZONE_LAYERS if layer != "AGRESERVE"]
+
 
 def descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "layer_descriptors")

@@ -1,5 +1,6 @@
 """From descriptors and landed pages to bronze, and on to silver."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,7 @@ from layerlake.functions.expressions import quoted, text_literal
 from layerlake.functions.json_text import parsed_json
 from layerlake.operators import page_checks
 from layerlake.operators.columns import lower_names
-from layerlake.operators.execution import concurrently
-from layerlake.plans.ingest import ingest_landed
+from layerlake.plans.ingest import ingest_export, ingest_landed
 from layerlake.plans.publish import read_silver
 from layerlake.plans.refresh import refresh_layers
 from layerlake.queries import inputs
@@ -19,6 +19,7 @@ from layerlake.sources.bronze import loaded_layers, scan_bronze
 from layerlake.sources.lake import Lake
 from layerlake.sources.landing import landed_files, read_pages
 from layerlake.sources.pages import page_features, parse_pages, stage_extract
+from layerlake.sources.tables import read_table
 
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +76,19 @@ def ingest_table_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.withColumnsRenamed({name: f"f_{name}" for name in awkward})
 
 
+def ingest_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the typed asset register into bronze as text, as an extract of its last load time."""
+    register = read_table(spark, data_dir, "asset_register")
+    seconds = register.selectExpr("unix_seconds(max(last_update_ts))").first()[0]
+    ingest_ts = f"{datetime.fromtimestamp(seconds or 0, UTC):%Y-%m-%dT%H:%M:%SZ}"
+    return lower_names(ingest_export(register, "AssetRegister", inputs.new_lake(spark), ingest_ts))
+
+
 def ingest_spatial_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all spatial layers into bronze, and show each row's lineage, geometry and lookups."""
     specs = descriptors.layer_specs(inputs.descriptors(spark, data_dir))
     spatial = {name: spec for name, spec in specs.items() if spec.spatial}
-    lake, places = concurrently(
-        spark,
-        [lambda: inputs.landed_lake(spark, data_dir, spatial), lambda: inputs.places(spark, data_dir)],
-    )
+    places, lake = inputs.places(spark, data_dir), inputs.landed_lake(spark, data_dir, spatial)
     ingest_landed(lake, spatial.values(), places)
     loaded = loaded_layers(lake, spatial.values()) or list(spatial.values())[:1]
     tables = [
@@ -99,10 +105,7 @@ def ingest_spatial_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refresh(
     spark: SparkSession, data_dir: str, layers: list[str] | None = None
 ) -> tuple[Lake, DataFrame]:
-    lake, places = concurrently(
-        spark,
-        [lambda: inputs.landed_lake(spark, data_dir, layers), lambda: inputs.places(spark, data_dir)],
-    )
+    places, lake = inputs.places(spark, data_dir), inputs.landed_lake(spark, data_dir, layers)
     return lake, refresh_layers(lake, inputs.descriptors(spark, data_dir), places, layers)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.functions.encodings import with_wkb
-from layerlake.functions.geojson import DIMENSION, usable_shapes
+from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area, with_bounds, with_length
 from layerlake.operators.columns import lower_names
 from layerlake.queries import inputs
@@ -70,9 +70,16 @@ def zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that a district layer misses or covers twice, so that totals won't add up."""
+    index = lookups.zone_index(inputs.zones(spark, data_dir), inputs.DISTRICT_LAYERS)
+    shapes = usable_shapes(inputs.features(spark, data_dir))
+    return analysis.coverage_faults(shapes, index, inputs.DISTRICT_LAYERS)
+
+
 def clip_to_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and polygons cut at council district borders, so each district has its own pieces."""
-    shapes = usable_shapes(inputs.features(spark, data_dir)).where(f"{DIMENSION} > 0")
+    shapes = usable_shapes(inputs.features(spark, data_dir), "LineString", "Polygon")
     districts = lookups.zone_shapes(inputs.zones(spark, data_dir), ["COUNCIL2021"])
     pieces = clip(shapes, "feature_id", districts, ["zone_id", "code"])
     return with_wkb(with_bounds(pieces), "piece_wkb").drop("geomtype", "parts")

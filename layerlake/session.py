@@ -22,6 +22,18 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The library's own settings: the largest table to broadcast, the most rows of one key that a task
+# is given, and the most edges of a graph that a task holds.
+BROADCAST_BYTES = "spark.layerlake.broadcastBytes"
+HOT_KEY_ROWS = "spark.layerlake.hotKeyRows"
+BLOCK_EDGES = "spark.layerlake.blockEdges"
+_DEFAULTS = {BROADCAST_BYTES: 48 * 2**20, HOT_KEY_ROWS: 50_000, BLOCK_EDGES: 100_000}
+
+
+def tuning(spark: SparkSession, name: str) -> int:
+    """The value of one of the library's own settings."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -74,10 +74,8 @@ def write_text_files(rows: DataFrame, root: str, path: str, text: str) -> DataFr
 
 def read_text_files(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """The non-empty files in some folders below ``root``, as relative ``file_path``, ``body``."""
-    prefix = StoragePath(spark, root).absolute().rstrip("/") + "/"
-    # Spark reports a URL, in which a plus sign stands for itself.
-    url_path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    relative = f"substring(url_decode(replace({url_path}, '+', '%2B')), {len(prefix) + 1})"
-    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{folder}") for folder in folders]
-    files = spark.read.text(patterns, wholetext=True)
-    return files.selectExpr(f"{relative} AS file_path", "value AS body")
+    prefix = StoragePath(spark, root).qualified().rstrip("/") + "/"
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix + folder) for folder in folders]
+    return spark.read.load(patterns, "binaryFile").selectExpr(
+        f"substring(path, {len(prefix) + 1}) AS file_path", "string(content) AS body"
+    )

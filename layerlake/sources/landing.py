@@ -54,15 +54,19 @@ def discover_files(lake: Lake) -> None:
 def read_pages(lake: Lake, files: DataFrame) -> DataFrame:
     """Add the ``body`` to some rows of ``landed_files``. Only their extracts' folders are read."""
     wanted = Lookup(
-        files, folders="collect_set(regexp_replace(file_path, '[^/]*$', ''))", size="sum(size)"
+        files,
+        folders="collect_set(regexp_replace(file_path, '[^/]*$', ''))",
+        size="sum(size)",
+        empty="count_if(size = 0)",
     )
-    empty = wanted.rows.where("size = 0").selectExpr("*", "'' AS body")
-    if not wanted.stats["size"]:
-        return empty
-    tasks = max(
-        lake.spark.sparkContext.defaultParallelism,
-        math.ceil(wanted.stats["size"] / _BYTES_PER_TASK),
-        math.ceil(wanted.stats["row_count"] / _FILES_PER_TASK),
+    size, count, empty = (wanted.stats[name] for name in ("size", "row_count", "empty"))
+    blanks = wanted.rows.where("size = 0").selectExpr("*", "'' AS body")
+    if not size:
+        return blanks
+    # Left alone, Spark would give a task only a few dozen of these small files.
+    tasks = math.ceil(max(size / _BYTES_PER_TASK, count / _FILES_PER_TASK))
+    bodies = read_text_files(lake.spark, lake.root, wanted.stats["folders"]).coalesce(
+        max(tasks, lake.spark.sparkContext.defaultParallelism)
     )
-    bodies = read_text_files(lake.spark, lake.root, wanted.stats["folders"]).coalesce(tasks)
-    return wanted.join(bodies, ["file_path"]).unionByName(empty.hint("rebalance"))
+    pages = wanted.join(bodies, ["file_path"])
+    return pages.unionByName(blanks.coalesce(tasks)) if empty else pages

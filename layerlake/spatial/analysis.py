@@ -1,10 +1,13 @@
 """Questions about features, zones and parks that come down to an overlay or a distance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.functions.geojson import single_points, usable_shapes, with_shape
-from layerlake.functions.measures import with_area
+from layerlake.functions.expressions import text_array
+from layerlake.functions.geojson import DIMENSION, single_points, usable_shapes, with_shape
+from layerlake.functions.measures import with_area, with_size
 from layerlake.functions.text import clean_code
 from layerlake.operators.execution import checkpointed, concurrently
 from layerlake.operators.joins import Lookup
@@ -18,7 +21,7 @@ from layerlake.spatial.nearest import (
     nearest_zones_join,
     stored_segments,
 )
-from layerlake.spatial.overlay import POLYGONS, shared_measures
+from layerlake.spatial.overlay import POLYGONS, overlay_join, shared_measures
 from layerlake.spatial.proximity import PointIndex
 
 _FOOTPRINT_CELL_FT = 128.0
@@ -87,6 +90,37 @@ def nearest_lines(points: DataFrame, lines: DataFrame, limit_ft: float) -> DataF
     return nearest_line_join(probes, ["feature_id"], edges, limit_ft)
 
 
+def coverage_faults(shapes: DataFrame, zones: PolygonIndex, zone_layers: Sequence[str]) -> DataFrame:
+    """Per feature, the layers that don't cover it exactly once, with their ``coverage``.
+
+    Coverage is the feature's summed share of a layer's zones over its own positions, length or
+    area. It is below 1 across a gap, and above 1 on an overlap or a border.
+    """
+    # Each position counts by itself, since points report only whether any of them is covered.
+    members = f"if({DIMENSION} = 0, transform(parts, member -> array(member)), array(parts))"
+    pieces = checkpointed(
+        with_size(shapes, "size").selectExpr(
+            "feature_id",
+            "geomtype",
+            f"if({DIMENSION} = 0, size(parts), size) AS size",
+            f"posexplode({members}) AS (piece, parts)",
+        )
+    )
+    covered = overlay_join(pieces, zones, ["feature_id", "piece", "size"]).selectExpr(
+        "feature_id", "zone_layer", "size", "if(dimension = 0, 1d, measure) AS covered"
+    )
+    expected = pieces.where("piece = 0").selectExpr(
+        "feature_id", f"explode({text_array(zone_layers)}) AS zone_layer", "size", "0d AS covered"
+    )
+    return (
+        covered.union(expected)
+        .groupBy("feature_id", "zone_layer", "size")
+        .agg(F.expr("sum(covered) AS covered"))
+        .where("abs(covered - size) > 0.01")
+        .selectExpr("feature_id", "zone_layer", "covered / size AS coverage")
+    )
+
+
 def close_pairs(features: DataFrame, radius_ft: float) -> DataFrame:
     """Each pair of Point features in one layer that are at most the radius apart, once."""
     points = single_points(features.select("feature_id", "layer", "objectid", "geometry"))

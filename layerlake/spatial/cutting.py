@@ -159,7 +159,7 @@ def clip(
             *pair, "dimension", f"{MEASURE} AS measure", f"abs(size - share) < {_NEGLIGIBLE} AS whole"
         )
         .where(f"measure > 0 AND measure >= {min_measure}")
-        .join(shapes.drop("size"), key)
+        .join(shapes.drop("size").hint("merge"), key)
     )
     cut = matches.where("NOT whole")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from layerlake.functions.expressions import quoted, text_array
 from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.projection import AGENCY_PLANE, Projection
-from layerlake.operators.execution import concurrently
+from layerlake.operators.execution import in_background
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.nearest import DISTANCE, NearestIndex, contacts, stored_segments
 from layerlake.spatial.overlay import IS_MATCH, MEASURE, overlay_join
@@ -58,6 +58,7 @@ def zone_matches(shapes: DataFrame, index: PolygonIndex, key: str) -> DataFrame:
     """One row per shape and boundary layer with a match: ``matches`` and the three lookups."""
     return (
         overlay_join(shapes, index, [key])
+        .repartition(key)
         .groupBy(key, "zone_layer")
         .agg(F.expr("sort_array(collect_list(struct(code, measure))) AS found"))
         .selectExpr(
@@ -77,7 +78,8 @@ def _by_layer(measures: DataFrame, key: str, names: Sequence[str], *more: str) -
     One shuffle serves all layers, and a shape's group is no larger than its result row.
     """
     found = "sort_array(collect_list(if(measure IS NULL, NULL, struct(layer_no, code, measure))))"
-    grouped = measures.groupBy(key).agg(*map(F.expr, [f"{found} AS found", *more]))
+    # Lists don't shrink by being collected early, so the rows are shuffled as they are.
+    grouped = measures.repartition(key).groupBy(key).agg(*map(F.expr, [f"{found} AS found", *more]))
     per_layer = f"""transform(sequence(0, {len(names) - 1}), n ->
         if(array_contains(found.layer_no, n), filter(found, match -> match.layer_no = n), NULL))"""
     lookups = {"": zone_list, "_DOMINANT": zone_dominant, "_AREAS": zone_areas}
@@ -111,6 +113,7 @@ class Places:
     """Boundary layers and parks, indexed once to tag any number of layers or batches.
 
     ``projection`` leads from degrees to the plane that they are drawn in.
+    The indexes are built in the background while the caller reads its features.
     """
 
     def __init__(
@@ -124,7 +127,7 @@ class Places:
         units = park_shapes(parks).selectExpr("park_code AS code", "geomtype", "parts")
         # Parks are the polygons without a layer number.
         polygons = _numbered_zones(zones, zone_layers).unionByName(units, allowMissingColumns=True)
-        self.polygons, self.park_edges = concurrently(
+        self._indexes = in_background(
             zones.sparkSession,
             [
                 lambda: PolygonIndex(polygons, ["layer_no", "code"]),
@@ -135,7 +138,8 @@ class Places:
     def lookups(self, shapes: DataFrame, key: str) -> DataFrame:
         """``key`` and all lookup columns, for each planar shape that has any."""
         probes = stored_segments(shapes, [key])
-        measures = contacts(probes, [key], self.polygons, self.park_edges, NEAREST_PARKS).selectExpr(
+        polygons, park_edges = (index.result() for index in self._indexes)
+        measures = contacts(probes, [key], polygons, park_edges, NEAREST_PARKS).selectExpr(
             key,
             f"coalesce(layer_no, {len(self.zone_layers)}) AS layer_no",
             "code",

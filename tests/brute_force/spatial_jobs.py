@@ -158,6 +158,19 @@ def zone_inventory(tables):
         yield *key, len(found), *sums
 
 
+def zone_coverage_audit(tables):
+    covered = Counter()
+    for key, layer, _, _, positions in point_zone_join(tables):
+        covered[key, layer] += positions
+    for row, layer, _, measure in _matches(tables, tables.usable(1, 2)):
+        covered[row["feature_id"], layer] += measure
+    for row, layer in product(tables.usable(), set(ZONE_LAYERS) - {"AGRESERVE"}):
+        shape, key = row["shape"], (row["feature_id"], layer)
+        size = (len(shape.positions), shape.length, shape.area)[shape.dimension]
+        if abs(covered[key] - size) > 0.01:
+            yield *key, covered[key] / size
+
+
 def nearest_park(tables):
     parks = Targets(tables.parks)
     for row in tables.features:
@@ -418,6 +431,7 @@ JOBS = [
     zone_lookups,
     enrich_zones,
     zone_inventory,
+    zone_coverage_audit,
     nearest_park,
     nearest_three_parks,
     park_code_check,

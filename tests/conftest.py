@@ -2,9 +2,13 @@ import os
 
 import pytest
 
-from layerlake.operators.graph import BLOCK_EDGES
-from layerlake.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
-from layerlake.session import build_session, session_settings
+from layerlake.session import (
+    BLOCK_EDGES,
+    BROADCAST_BYTES,
+    HOT_KEY_ROWS,
+    build_session,
+    session_settings,
+)
 from layerlake.sources.lake import Lake
 from tests.brute_force.tables import Tables
 from tests.odd_tables import OddTables
@@ -62,9 +66,9 @@ def lake(spark, tmp_path):
 def as_if_large(spark):
     """Make small tables take the ways of large ones: no broadcasts, salted keys, many blocks."""
     settings = {
-        BROADCAST_BYTES[0]: "-1",
-        HOT_KEY_ROWS[0]: "10",
-        BLOCK_EDGES[0]: "40",
+        BROADCAST_BYTES: "-1",
+        HOT_KEY_ROWS: "10",
+        BLOCK_EDGES: "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with session_settings(spark, settings):

@@ -60,7 +60,7 @@ def test_a_typed_export_becomes_text_with_lineage(spark, tmp_path):
     with_columns(spark, "OBJECTID", "SHAPE", "EXTRA").write.parquet(str(tmp_path / "export"))
     spec = spec_from(spark, "Table", "OBJECTID:OID SHAPE:Geometry ADDED:Double")
     stamped = columns.stamp_lineage(spark.read.parquet(str(tmp_path / "export")), "T1")
-    bronze = columns.bronze_strings(stamped, spec.fields, "INGEST_FILE", "INGEST_TS")
+    bronze = columns.bronze_strings(stamped, spec.bronze_schema.names)
     row = bronze.first()
     assert bronze.schema.simpleString() == spec.bronze_schema.simpleString()
     assert row[:3] == ("0", "1", None) and "/export/part-" in row[3] and row[4] == "T1"

@@ -12,6 +12,7 @@ import pytest
 from layerlake.models import territories
 from layerlake.operators.sampling import stratified_sample
 from layerlake.queries import boundaries, features, geometry, history, learning
+from layerlake.session import HOT_KEY_ROWS, session_settings
 from layerlake.sources.tables import ASSET_ATTRIBUTES
 from tests.brute_force import shapes, spatial_jobs
 from tests.brute_force.tables import Tables, cleaned, current, grouped
@@ -79,7 +80,8 @@ def test_sample_has_a_twentieth_of_every_park(spark, tables):
 def test_sample_is_even_and_depends_only_on_the_seed(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 19990, NULL, 'few') AS park")
     sample = tuples(stratified_sample(rows, "id", "park", 20, seed=1))
-    in_slices = stratified_sample(rows.repartition(5), "id", "park", 20, seed=1, slice_rows=300)
+    with session_settings(spark, {HOT_KEY_ROWS: "300"}):
+        in_slices = stratified_sample(rows.repartition(5), "id", "park", 20, seed=1)
     assert tuples(in_slices) == sample != tuples(stratified_sample(rows, "id", "park", 20, seed=2))
     assert len(sample) == 1001
     assert all(60 < count < 140 for count in Counter(row[0] // 2000 for row in sample).values())
@@ -138,8 +140,8 @@ def test_park_access_of_thin_tracts_and_ground_deep_in_a_park(spark, tmp_path):
     check_park_access(spark, Tables(tmp_path))
 
 
-def repaired(spark, source, target):
-    rows = boundaries.repair_zone_topology(spark, str(source)).toArrow().to_pylist()
+def repaired(spark, source, target, tolerance_ft=25):
+    rows = boundaries.repair_zone_topology(spark, str(source), tolerance_ft).toArrow().to_pylist()
     write_table(target, "zone_boundaries", rows)
     return {row["zone_id"]: row for row in rows}, Tables(target)
 
@@ -171,6 +173,11 @@ def test_repaired_layers_tile_their_area(spark, small, tmp_path):
             assert not any(shapes.covers(polygon, across) for polygon in polygons)
 
 
+def test_the_default_tolerance_closes_the_widest_slivers_too(spark, medium, tmp_path):
+    _, after = repaired(spark, medium.folder, tmp_path, boundaries.SLIVER_WIDTH_FT)
+    assert len(after.zones) == len(medium.zones) and not spatial_jobs.zone_overlap_audit(after)
+
+
 def best_k_means_cost(points):
     random, costs = np.random.default_rng(0), []
     for _ in range(10):

@@ -13,9 +13,10 @@ from layerlake.operators.silver import CastOptions
 from layerlake.plans import ingest, maintenance
 from layerlake.plans.merge import merge_new_extracts, upsert_load, upsert_new_loads
 from layerlake.plans.publish import publish_or_quarantine, read_silver, rebuild_silver
-from layerlake.queries import inputs
+from layerlake.queries import inputs, loading
 from layerlake.sources.bronze import append_bronze, register_bronze, scan_bronze
 from layerlake.sources.landing import land_pages
+from layerlake.sources.tables import read_table
 from layerlake.sources.versions import VersionedTable
 from layerlake.spec import FieldSpec, LayerSpec
 from tests.comparing import frame, tuples
@@ -79,6 +80,27 @@ def test_a_load_applies_its_row_filter(spark, lake):
     assert stored_ids(lake) == [1, 3]
 
 
+def test_a_typed_export_reads_back_from_its_bronze_text(spark, odd):
+    loaded = loading.ingest_register_export(spark, odd.folder)
+    original = read_table(spark, odd.folder, "asset_register")
+    restored = loaded.selectExpr(
+        *(
+            f"timestamp_millis(bigint({name}))" if kind == "timestamp" else f"CAST({name} AS {kind})"
+            for name, kind in original.dtypes
+        )
+    )
+    assert tuples(restored) == tuples(original)
+    [(file, ingest_ts)] = tuples(loaded.select("ingest_file", "ingest_ts").distinct())
+    assert file.endswith("asset_register.parquet") and ingest_ts == "2024-03-20T00:00:00Z"
+
+
+def test_a_typed_export_is_loaded_once_per_extract(spark, lake, tmp_path):
+    spark.range(2).selectExpr("id", "0 AS AREA").write.parquet(str(tmp_path / "export"))
+    export = spark.read.parquet(str(tmp_path / "export"))
+    loads = [ingest.ingest_export(export, "L", lake, ts) for ts in (MARCH, MARCH, APRIL)]
+    assert [bronze.count() for bronze in loads] == [2, 2, 4] and "AREA" not in loads[0].columns
+
+
 def test_a_page_cannot_land_outside_the_lake(spark, lake):
     with pytest.raises(Exception, match="is not below"):
         land_pages(frame(spark, [("../escaped", *page("a", MARCH, 1)[1:])], PAGES), lake)
