@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.geojson import PARTS_TYPE
-from layerlake.functions.nested import flatten_parts, grouped
+from layerlake.functions.nested import ARROW_PARTS, flatten_parts, grouped
 
 # Geometry types in the order of their WKB codes, which start at 1.
 _WKB_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
@@ -91,7 +91,7 @@ def _read_members(data: io.BytesIO) -> list:
 
     byte_order, code = data.read(1), count()
     if byte_order != b"\x01" or not 1 <= code <= len(_WKB_TYPES):
-        raise ValueError("Expected two-dimensional, little-endian WKB of points, lines or polygons.")
+        raise ValueError("Expected flat, little-endian WKB of points, lines or polygons.")
     if code > _MULTI_OFFSET:
         return [_read_members(data)[0] for _ in range(count())]
     if code == _POLYGON:
@@ -103,13 +103,13 @@ def _decode_wkb(encoded: pa.Array) -> pa.Array:
     values = encoded.to_pylist()
     parts = [_read_members(io.BytesIO(value)) if value else None for value in values]
     types = [_WKB_TYPES[value[1] - 1] if value else None for value in values]
-    nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
     return pa.StructArray.from_arrays(
-        [pa.array(types, pa.string()), pa.array(parts, nested)], ["geomtype", "parts"]
+        [pa.array(types, pa.string()), pa.array(parts, ARROW_PARTS)], ["geomtype", "parts"]
     )
 
 
 def with_shape_from_wkb(rows: DataFrame, encoded: str = "geomwkb") -> DataFrame:
     """Replace a WKB column by ``geomtype`` and ``parts``."""
     decode = F.arrow_udf(_decode_wkb, f"geomtype string, parts {PARTS_TYPE}")
-    return rows.withColumn("_shape", decode(encoded)).select("*", "_shape.*").drop("_shape", encoded)
+    decoded = rows.withColumn("_shape", decode(encoded))
+    return decoded.select("*", "_shape.*").drop("_shape", encoded)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from layerlake.functions.expressions import with_once
 from layerlake.functions.geojson import DIMENSION, twice_signed_area
 
+BOUNDS = ["xmin", "ymin", "xmax", "ymax"]
+
 _STEPS = "sequence(0, size(path) - 2)"
 _STEP_LENGTH = "hypot(path[i + 1][0] - path[i][0], path[i + 1][1] - path[i][1])"
 _ADD = "0d, (total, value) -> total + value"
@@ -65,11 +67,11 @@ def with_xy(shapes: DataFrame) -> DataFrame:
     rings = f"""flatten(transform(parts, member -> transform(
         transform(member, path -> {_moments(triangles)}),
         (ring, n) -> transform(ring, moment -> moment * signum(ring[0]) * if(n = 0, 1, -1)))))"""
-    moments = f"""
-        CASE {DIMENSION} WHEN 0 THEN {_moments(points)}
-                         WHEN 1 THEN {_summed(f"transform(flatten(parts), path -> {_moments(steps)})")}
-                         WHEN 2 THEN {_summed(rings)} END"""
+    lines = f"transform(flatten(parts), path -> {_moments(steps)})"
+    moments = f"""CASE {DIMENSION}
+        WHEN 0 THEN {_moments(points)} WHEN 1 THEN {_summed(lines)} ELSE {_summed(rings)} END"""
     anchored = with_once(shapes, "_origin", "parts[0][0][0]")
+    # A single point is its own origin and needs no moments.
     return (
         with_once(anchored, "_moments", f"if(geomtype = 'Point', NULL, {moments})")
         .selectExpr(

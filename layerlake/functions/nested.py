@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+ARROW_PARTS = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
+
 
 class FlatParts(NamedTuple):
     """All positions of a batch without their heights, and the sizes that nest them."""

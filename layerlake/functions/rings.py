@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from layerlake.functions.geojson import PARTS_TYPE
+from layerlake.functions.nested import ARROW_PARTS
 
 # A crossing is computed once on each of its two edges. The two results agree within this distance.
 _SAME_POSITION = 1e-6
@@ -77,8 +78,7 @@ def _polygons(ordinates: np.ndarray) -> list:
 
 
 def _polygons_of_batch(edges: pa.Array) -> pa.Array:
-    nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
-    return pa.array([_polygons(row.values.to_numpy()) for row in edges], nested)
+    return pa.array([_polygons(row.values.to_numpy()) for row in edges], ARROW_PARTS)
 
 
 def polygon_parts(edges: Column | str) -> Column:

@@ -52,7 +52,7 @@ def simplify(lines: DataFrame, tolerance: float) -> DataFrame:
             positions_per_path=np.diff(offsets(kept)[bounds]), positions=flat.positions[kept]
         )
         worst = np.maximum.reduceat(errors, bounds[offsets(flat.members_per_shape)[:-1]])
-        return pa.StructArray.from_arrays([nest_parts(thinned), pa.array(worst)], ["parts", "error"])
+        return pa.StructArray.from_arrays([nest_parts(thinned), worst], ["parts", "error"])
 
     thin = F.arrow_udf(simplify_batch, f"parts {PARTS_TYPE}, error double")
     return (

@@ -1,7 +1,7 @@
 """Compact maintenance territories, found by k-means.
 
 k-means depends on where it starts, and many starts over all assets would be costly. So Spark first
-reduces the assets to a few thousand weighted grid cells, the starts compete on those, and only the
+reduces the assets to about a thousand weighted grid cells, the starts compete on those, and only the
 winner is refined over the whole table.
 """
 
@@ -14,7 +14,7 @@ from layerlake.operators.execution import measured
 from layerlake.spatial.distance import squared
 from layerlake.spatial.grid import CELL, with_cell
 
-_SUMMARY_CELLS = 4096
+_SUMMARY_CELLS = 1024
 _CELL_SIZES = [2.0**power for power in (-20, *range(0, 24), 40)]
 _STARTS = 12
 

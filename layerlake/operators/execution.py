@@ -39,10 +39,9 @@ def measured(
     return store(rows.observe(observation, *metrics)), observation.get
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by keys to all cores, for rows that are too few bytes to be spread otherwise."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out to all cores rows that cause far more work than their few bytes suggest."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def in_background(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Future]:

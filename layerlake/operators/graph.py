@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from layerlake.operators.execution import checkpointed, measured, scratch_table
 from layerlake.session import BLOCK_EDGES, tuning
 
+_LEAST_BLOCK_EDGES = 4000
+
 
 def _in_blocks(edges: DataFrame, *order: str) -> tuple[DataFrame, int]:
     """The edges in even partitions of nearby edges, and the number of these.
 
     ``order`` breaks ties, so that a crowded place or a hot node is split like any other.
     """
+    spark = edges.sparkSession
     stored, stats = measured(edges, edges="count(*)")
-    blocks = math.ceil(stats["edges"] / tuning(edges.sparkSession, BLOCK_EDGES))
-    if blocks <= 1:
-        return stored.coalesce(1), 1
+    needed = math.ceil(stats["edges"] / tuning(spark, BLOCK_EDGES))
+    worthwhile = min(spark.sparkContext.defaultParallelism, stats["edges"] // _LEAST_BLOCK_EDGES)
+    blocks = max(needed, worthwhile, 1)
     return stored.repartitionByRange(blocks, "place", *order), blocks
 
 
@@ -105,7 +108,7 @@ def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
     ``paths`` are two-way, from ``x1``, ``y1`` to ``x2``, ``y2``, with ``length`` and ``place``.
     They meet at equal ends. ``entrances`` are ends, as ``x`` and ``y``.
     """
-    blocks, count = _in_blocks(paths, *(name for name in paths.columns if name != "place"))
+    blocks, _ = _in_blocks(paths, *(name for name in paths.columns if name != "place"))
     state = checkpointed(
         blocks.selectExpr(
             "*", "spark_partition_id() AS block", "double('inf') AS walk1", "double('inf') AS walk2"
@@ -116,8 +119,10 @@ def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
         .join(entrances, ["x", "y"], "semi")
         .selectExpr("block AS to_block", "x", "y", "0d AS walk")
     )
-    offers, pending = measured(offers, scratch_table, blocks="collect_set(to_block)")
-    while pending["blocks"]:
+    while True:
+        offers, pending = measured(offers, blocks="collect_set(to_block)")
+        if not pending["blocks"]:
+            break
         active = F.col("block").isin(pending["blocks"])
         relaxed = (
             state.where(active)
@@ -126,9 +131,7 @@ def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
             .applyInPandas(_relax_block, state.schema)
         )
         state = scratch_table(relaxed.union(state.where(~active)))
-        if count == 1:
-            break
-        offers, pending = measured(_better_walks(state), scratch_table, blocks="collect_set(to_block)")
+        offers = _better_walks(state)
     return state.withColumns(
         {walk: F.expr(f"nullif({walk}, double('inf'))") for walk in ("walk1", "walk2")}
     ).drop("block", "place")

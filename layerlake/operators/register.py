@@ -52,7 +52,7 @@ def prefixed_join(
 
 
 def join_register_to_map(
-    records: DataFrame, silver: DataFrame, prefixes: tuple[str, str] = ("EAM", "GIS")
+    records: DataFrame, silver: DataFrame, prefixes: tuple[str, str]
 ) -> DataFrame:
     """Every record beside every typed map object that it links to, and the unpaired of both."""
     digits = F.expr(r"try_cast(regexp_substr(gisobjid, '^[0-9]+\\z') AS int)")

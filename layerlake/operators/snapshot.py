@@ -39,9 +39,16 @@ def newest_extract(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.equal_null(column(INGEST_TS), newest))
 
 
-def current_snapshot(bronze: DataFrame, key: str = OBJECT_ID) -> DataFrame:
-    """One row per object of the newest extract, from its greatest ``INGEST_FILE``."""
-    return greatest_per_key(newest_extract(bronze), [key], [INGEST_FILE])
+def current_snapshot(
+    bronze: DataFrame, key: str = OBJECT_ID, then_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per object of the newest extract, from its greatest ``INGEST_FILE``.
+
+    Where one file may hold different rows for a key, a hash of the ``then_by`` columns decides.
+    """
+    tie_break = f"xxhash64({', '.join([INGEST_FILE, *map(quoted, then_by)])}) AS _tie"
+    newest = newest_extract(bronze).selectExpr("*", tie_break)
+    return greatest_per_key(newest, [key], [INGEST_FILE, "_tie"]).drop("_tie")
 
 
 def extract_rows(bronze: DataFrame, key: str = OBJECT_ID) -> DataFrame:

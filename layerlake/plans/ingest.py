@@ -20,8 +20,9 @@ from layerlake.functions.projection import to_plane, with_lonlat
 from layerlake.operators.columns import bronze_strings, drop_ignored, stamp_lineage
 from layerlake.operators.execution import checkpointed, concurrently, measured, scratch_table
 from layerlake.operators.joins import Lookup
-from layerlake.sources.bronze import append_bronze, loaded_layers, scan_bronze
-from layerlake.sources.lake import Lake, read_folder
+from layerlake.sources.bronze import append_bronze, loaded_layers, stored_pages
+from layerlake.sources.files import read_folder, read_parquet
+from layerlake.sources.lake import Lake
 from layerlake.sources.landing import landed_files, read_pages
 from layerlake.sources.pages import page_features, parse_pages, property_text
 from layerlake.spatial.lookups import Places
@@ -77,7 +78,8 @@ def ingest_export(export: DataFrame, layer: str, lake: Lake, ingest_ts: str) ->
     as it is.
     """
     names = [*drop_ignored(export).columns, INGEST_FILE, INGEST_TS]
-    rows, folder = bronze_strings(stamp_lineage(export, ingest_ts), names), lake.bronze_folder(layer)
+    rows = bronze_strings(stamp_lineage(export, ingest_ts), names)
+    folder = lake.bronze_folder(layer)
     if read_folder(lake.spark, folder, rows.schema).where(F.col(INGEST_TS) == ingest_ts).isEmpty():
         append_bronze(rows, folder)
     return read_folder(lake.spark, folder, rows.schema)
@@ -124,10 +126,8 @@ def append_pages(
 
     def append_layer(spec: LayerSpec) -> None:
         folder = lake.bronze_folder(spec.name)
-        stored = scan_bronze(lake.spark, folder, spec).where(same_extracts)
-        fresh = parsed.where(f"layer = {text_literal(spec.name)}").join(
-            stored.selectExpr(f"{INGEST_FILE} AS file_path").distinct(), "file_path", "anti"
-        )
+        stored = stored_pages(lake.spark, folder, seen["extracts"])
+        fresh = parsed.where(f"layer = {text_literal(spec.name)}").join(stored, "file_path", "anti")
         # A small load is not cut into more small files than it has to be.
         writers = math.ceil(seen["features"] / _FEATURES_PER_WRITER)
         features = page_features(fresh.coalesce(writers)).where(where)
@@ -151,7 +151,7 @@ def quarantined(lake: Lake, what: str) -> DataFrame:
 def _set_aside(rows: DataFrame, lake: Lake, what: str, same_extracts: Column) -> None:
     listed = quarantined(lake, what).where(same_extracts)
     fresh = rows.join(listed, "file_path", "anti").select(*listed.columns)
-    fresh.hint("rebalance").write.parquet(lake.quarantine_folder(what), mode="append")
+    fresh.repartition("file_path").write.parquet(lake.quarantine_folder(what), mode="append")
 
 
 def finished_files(lake: Lake) -> DataFrame:
@@ -184,6 +184,6 @@ def ingest_landed(
 def load_report(lake: Lake, specs: Iterable[LayerSpec]) -> DataFrame:
     """Every finished file with ``bronze_rows``, the number of its rows that bronze really holds."""
     folders = [lake.bronze_folder(spec.name) for spec in loaded_layers(lake, specs)]
-    reader = lake.spark.read.schema(f"{INGEST_FILE} string").option("recursiveFileLookup", True)
-    stored = reader.parquet(*folders).groupBy(INGEST_FILE).count().toDF("file_path", "bronze_rows")
+    lineage = read_parquet(lake.spark, folders, f"{INGEST_FILE} string")
+    stored = lineage.groupBy(INGEST_FILE).count().toDF("file_path", "bronze_rows")
     return finished_files(lake).join(stored, "file_path", "left").fillna({"bronze_rows": 0})

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from layerlake.functions.expressions import quoted, text_literal
 from layerlake.operators.register import VERSION_ORDER
 from layerlake.operators.snapshot import greatest_per_key
+from layerlake.sources.files import read_parquet
 from layerlake.sources.versions import VersionedTable
 
 
@@ -23,11 +24,13 @@ def _apply_in_order(
 
     The position is committed with the rows, so deliveries up to the last one applied are skipped.
     """
-    version = table.latest()
+    applied = table.latest()
+    stored = table.read(schema)
     for position, condition in sorted(deliveries):
-        if version is None or position > version.position:
-            version = table.write(apply(table.read_version(version, schema), condition), position)
-    return table.read_version(version, schema)
+        if applied is None or position > applied.position:
+            applied = table.write(apply(stored, condition), position)
+            stored = read_parquet(table.spark, [applied.folder], schema)
+    return stored
 
 
 def merge_extract(stored: DataFrame, extract: DataFrame, compared: Sequence[str]) -> DataFrame:

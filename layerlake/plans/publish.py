@@ -15,13 +15,18 @@ from layerlake.sources.versions import VersionedTable
 from layerlake.spec import INGEST_TS, LayerSpec
 
 
+def _current(bronze: DataFrame, spec: LayerSpec) -> DataFrame:
+    # Rows without an object id count as one object, and one page may have several of them.
+    return current_snapshot(bronze, spec.key, then_by=[field.name for field in spec.fields])
+
+
 def publish_silver(rows: DataFrame, spec: LayerSpec, lake: Lake) -> DataFrame:
     """Replace ``silver.S_GIS_<LAYER>`` with the rows, and return them as read through the table.
 
     The table switches only once all rows are written. If the job fails, the old rows stay.
     """
     version = VersionedTable(lake.spark, lake.silver_folder(spec.name)).write(rows)
-    return lake.point_table_at(lake.silver_table(spec.name), version.folder, rows.schema)
+    return lake.switch_table(lake.silver_table(spec.name), version.folder, rows.schema)
 
 
 def read_silver(lake: Lake, spec: LayerSpec) -> DataFrame:
@@ -39,8 +44,7 @@ def rebuild_silver(
 
     Only current rows are converted, so not even a strict run fails on a superseded value.
     """
-    current = current_snapshot(bronze, spec.key)
-    return publish_silver(typed_projection(current, spec, options), spec, lake)
+    return publish_silver(typed_projection(_current(bronze, spec), spec, options), spec, lake)
 
 
 def publish_or_quarantine(bronze: DataFrame, spec: LayerSpec, lake: Lake) -> DataFrame:
@@ -48,7 +52,7 @@ def publish_or_quarantine(bronze: DataFrame, spec: LayerSpec, lake: Lake) -> Dat
 
     Returns the quarantine table, whose ``bad_values`` say what is wrong with each row.
     """
-    checked = checkpointed(with_bad_values(current_snapshot(bronze, spec.key), spec))
+    checked = checkpointed(with_bad_values(_current(bronze, spec), spec))
     sound = typed_projection(checked.where("size(bad_values) = 0"), spec)
     quarantine = VersionedTable(lake.spark, lake.quarantine_folder(f"rows/{spec.name}"))
     concurrently(
@@ -70,9 +74,9 @@ def stack_layers(histories: Mapping[LayerSpec, DataFrame], columns: Mapping[str,
     stacked = []
     for spec, bronze in histories.items():
         fields = tuple(field for field in spec.fields if field.silver_name in columns)
-        typed = typed_projection(
-            current_snapshot(bronze, spec.key), replace(spec, spatial=False, fields=fields)
-        )
+        narrowed = replace(spec, spatial=False, fields=fields)
+        current = current_snapshot(bronze, spec.key, [field.name for field in fields])
+        typed = typed_projection(current, narrowed)
         values = {name: quoted(name) if name in typed.columns else "NULL" for name in columns}
         common = (f"try_cast({values[name]} AS {columns[name]}) {quoted(name)}" for name in columns)
         stacked.append(typed.selectExpr(f"{text_literal(spec.name)} AS LAYER", *common, INGEST_TS))

@@ -53,16 +53,20 @@ def upsert_asset_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*shown.split())
 
 
-def register_gis_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_gis_join(
+    spark: SparkSession, data_dir: str, prefixes: tuple[str, str] = ("EAM", "GIS")
+) -> DataFrame:
     """Write register records beside their map objects as one wide table, and show its core."""
     spec = inputs.spec_of(spark, data_dir, "ParkAssets")
     silver = typed_projection(inputs.current_assets(spark, data_dir), spec)
-    joined = register.join_register_to_map(inputs.register_records(spark, data_dir), silver)
+    records = inputs.register_records(spark, data_dir)
+    joined = register.join_register_to_map(records, silver, prefixes)
     shared = "category location_name owner parent status subcategory commiss withdraw".split()
-    shown = [
-        *(f"eam_{name}" for name in ["code", "gisobjid", "descr", *shared, "asset_value"]),
-        *(f"gis_{name}" for name in ["objectid", "gisobjid", *shared, "geomwkt"]),
-    ]
+    sides = (
+        ["code", "gisobjid", "descr", *shared, "asset_value"],
+        ["objectid", "gisobjid", *shared, "geomwkt"],
+    )
+    shown = [f"{prefix}_{name}" for prefix, names in zip(prefixes, sides) for name in names]
     return lower_names(inputs.written(joined, "register-map").selectExpr(*shown))
 
 

@@ -1,5 +1,6 @@
 """Changes, checks and profiles across all extracts of the park assets."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +100,10 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.distinct_estimates(inputs.asset_history(spark, data_dir), ASSET_ATTRIBUTES)
 
 
-def backfill_zone_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_zone_lookups(
+    spark: SparkSession, data_dir: str, zone_layers: Sequence[str] = inputs.DISTRICT_LAYERS
+) -> DataFrame:
     """Copy the asset history with lookups from today's districts, and show what changed."""
     bronze, zones = inputs.asset_history(spark, data_dir), inputs.zones(spark, data_dir)
     folder = scratch_folder(spark, "backfill")
-    return backfill_lookups(bronze, zones, inputs.DISTRICT_LAYERS, Identity(), folder)
+    return backfill_lookups(bronze, zones, zone_layers, Identity(), folder)

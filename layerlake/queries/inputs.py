@@ -1,6 +1,6 @@
 """Inputs and output places that several jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +54,8 @@ def parks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "park_units")
 
 
-def places(spark: SparkSession, data_dir: str) -> Places:
-    return Places(zones(spark, data_dir), parks(spark, data_dir))
+def places(spark: SparkSession, data_dir: str, zone_layers: Sequence[str] = ZONE_LAYERS) -> Places:
+    return Places(zones(spark, data_dir), parks(spark, data_dir), zone_layers)
 
 
 def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:

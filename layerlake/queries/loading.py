@@ -1,5 +1,6 @@
 """From descriptors and landed pages to bronze, and on to silver."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -17,9 +18,10 @@ from layerlake.session import scratch_folder
 from layerlake.sources import descriptors
 from layerlake.sources.bronze import loaded_layers, scan_bronze
 from layerlake.sources.lake import Lake
-from layerlake.sources.landing import landed_files, read_pages
+from layerlake.sources.landing import land_pages, landed_files, read_pages
 from layerlake.sources.pages import page_features, parse_pages, stage_extract
 from layerlake.sources.tables import read_table
+from layerlake.spec import ZONE_LAYERS
 
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +86,15 @@ def ingest_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lower_names(ingest_export(register, "AssetRegister", inputs.new_lake(spark), ingest_ts))
 
 
-def ingest_spatial_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_spatial_layers(
+    spark: SparkSession, data_dir: str, zone_layers: Sequence[str] = ZONE_LAYERS
+) -> DataFrame:
     """Load all spatial layers into bronze, and show each row's lineage, geometry and lookups."""
-    specs = descriptors.layer_specs(inputs.descriptors(spark, data_dir))
+    places = inputs.places(spark, data_dir, zone_layers)
+    conventions = descriptors.Conventions(zone_layers=places.zone_layers)
+    specs = descriptors.layer_specs(inputs.descriptors(spark, data_dir), conventions=conventions)
     spatial = {name: spec for name, spec in specs.items() if spec.spatial}
-    places, lake = inputs.places(spark, data_dir), inputs.landed_lake(spark, data_dir, spatial)
+    lake = inputs.landed_lake(spark, data_dir, spatial)
     ingest_landed(lake, spatial.values(), places)
     loaded = loaded_layers(lake, spatial.values()) or list(spatial.values())[:1]
     tables = [
@@ -102,24 +108,25 @@ def ingest_spatial_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lower_names(reduce(DataFrame.union, tables))
 
 
-def _refresh(
-    spark: SparkSession, data_dir: str, layers: list[str] | None = None
-) -> tuple[Lake, DataFrame]:
-    places, lake = inputs.places(spark, data_dir), inputs.landed_lake(spark, data_dir, layers)
-    return lake, refresh_layers(lake, inputs.descriptors(spark, data_dir), places, layers)
+def refresh_all_layers(
+    spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None, root: str | None = None
+) -> DataFrame:
+    """Take all or some layers from landed files through bronze to silver, and report on each.
 
-
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every layer from landed files through bronze to silver, and report on each."""
-    return _refresh(spark, data_dir)[1]
+    With a ``root``, the lake in that folder is brought up to date and no new one is made.
+    """
+    places = inputs.places(spark, data_dir)
+    lake = Lake(spark, root) if root else inputs.new_lake(spark)
+    land_pages(inputs.pages(spark, data_dir, layers), lake)
+    return refresh_layers(lake, inputs.descriptors(spark, data_dir), places, layers)
 
 
 def refresh_spatial_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polygon layer Lawns from landed files to silver, and show its main columns."""
-    lake, _ = _refresh(spark, data_dir, ["Lawns"])
+    spec, lake = inputs.spec_of(spark, data_dir, "Lawns"), inputs.new_lake(spark)
+    refresh_all_layers(spark, data_dir, [spec.name], lake.root)
     shown = """objectid status park_code gisobjid size globalid description editdate mow_height
         ingest_ts ingest_file x y longitude latitude length area geomtype
         council2021 council2021_dominant censustract2020 censustract2020_dominant geom_park_code
         geom_park_code_dominant geom_park_code_nearest geom_park_code_nearestdistance""".split()
-    silver = read_silver(lake, inputs.spec_of(spark, data_dir, "Lawns"))
-    return lower_names(silver.selectExpr(*shown))
+    return lower_names(read_silver(lake, spec).selectExpr(*shown))

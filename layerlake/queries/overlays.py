@@ -1,5 +1,7 @@
 """Map features against boundary layers and parks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from layerlake.sources.tables import read_table
 from layerlake.spatial import analysis, lookups, overlay
 from layerlake.spatial.cutting import clip
 from layerlake.spatial.grid import rounded_measure
+from layerlake.spec import ZONE_LAYERS
 
 _MATCH = ["feature_id", "zone_layer", "code"]
 
@@ -41,18 +44,22 @@ def polygon_zone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.selectExpr(*_MATCH, "measure AS area_sqft", "area AS feature_area_sqft")
 
 
-def zone_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_lookups(
+    spark: SparkSession, data_dir: str, zone_layers: Sequence[str] | None = None
+) -> DataFrame:
     """Per feature and boundary layer: the codes it matches, the dominant one, and each measure."""
-    index = lookups.zone_index(inputs.zones(spark, data_dir))
+    index = lookups.zone_index(inputs.zones(spark, data_dir), zone_layers)
     shapes = usable_shapes(inputs.features(spark, data_dir))
     return lookups.zone_matches(shapes, index, "feature_id")
 
 
-def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_zones(
+    spark: SparkSession, data_dir: str, zone_layers: Sequence[str] = ZONE_LAYERS
+) -> DataFrame:
     """Every feature with the 30 lookup columns of the eight boundary layers and the parks."""
+    places = inputs.places(spark, data_dir, zone_layers)
     features = inputs.features(spark, data_dir).select("feature_id", "geometry")
-    enriched = lookups.enrich_zones(features, inputs.places(spark, data_dir), "feature_id")
-    return lower_names(enriched.drop("geometry"))
+    return lower_names(lookups.enrich_zones(features, places, "feature_id").drop("geometry"))
 
 
 def zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

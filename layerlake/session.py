@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A refresh repeats the same plans for each layer and batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Spark renders a plan as text each time a stage ends, and these plans are long.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for each Column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

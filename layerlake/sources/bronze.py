@@ -4,22 +4,24 @@
 so that a table can be read over subfolders of any depth.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.functions.expressions import quoted
-from layerlake.sources.files import StoragePath
-from layerlake.sources.lake import BRONZE_PREFIX, Lake, read_folder
-from layerlake.spec import INGEST_TS, LayerSpec
+from layerlake.sources.files import StoragePath, read_folder, read_parquet
+from layerlake.sources.lake import BRONZE_PREFIX, Lake
+from layerlake.spec import INGEST_FILE, INGEST_TS, LayerSpec
 
 # Names the subfolders. No field of a map service has a hyphen in its name.
 _EXTRACT_FOLDER = "extract-time"
+_PUNCTUATION = "[^0-9A-Za-z]"
 
 
 def append_bronze(rows: DataFrame, folder: str, mode: str = "append") -> None:
     """Add rows to their extracts' subfolders. A task's rows of one extract become one file."""
-    subfolder = f"coalesce(regexp_replace({INGEST_TS}, '[^0-9A-Za-z]', ''), 'unknown')"
+    subfolder = f"coalesce(regexp_replace({INGEST_TS}, '{_PUNCTUATION}', ''), 'unknown')"
     (
         rows.selectExpr("*", f"{subfolder} AS {quoted(_EXTRACT_FOLDER)}")
         .write.option("maxRecordsPerFile", 0)
@@ -40,10 +42,18 @@ def scan_bronze(spark: SparkSession, folder: str, spec: LayerSpec) -> DataFrame:
     return read_folder(spark, folder, spec.bronze_schema)
 
 
+def stored_pages(spark: SparkSession, folder: str, extracts: Iterable[str]) -> DataFrame:
+    """The ``file_path`` of each page that has rows in some extracts. No other extract is listed."""
+    wanted = {re.sub(_PUNCTUATION, "", ingest_ts) for ingest_ts in extracts}
+    subfolders = StoragePath(spark, f"{folder}/{_EXTRACT_FOLDER}=*").matches()
+    chosen = [path for path in subfolders if path.rpartition("=")[2] in wanted]
+    return read_parquet(spark, chosen, f"{INGEST_FILE} string").toDF("file_path").distinct()
+
+
 def register_bronze(lake: Lake, spec: LayerSpec, folder: str | None = None) -> DataFrame:
     """Expose a layer's extracts as ``bronze.B_GIS_<LAYER>``, replacing any earlier definition.
 
     Call it again after a field is added; files from before then show that field as null.
     """
     folder = folder or lake.bronze_folder(spec.name)
-    return lake.point_table_at(lake.bronze_table(spec.name), folder, spec.bronze_schema)
+    return lake.recreate_table(lake.bronze_table(spec.name), folder, spec.bronze_schema)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class StoragePath:
@@ -45,6 +46,21 @@ class StoragePath:
             raise OSError(f"Could not move {self.qualified()} to {target.qualified()}.")
 
 
+def read_parquet(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
+    """All Parquet below any number of folders, at any depth.
+
+    A column that older files lack reads as null. Subfolder names give no columns.
+    """
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    # A limit of 0 lets Catalyst drop the joins and unions with a table that has no files yet.
+    return rows if folders else rows.limit(0)
+
+
+def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """As ``read_parquet`` for one folder, which has no rows if it isn't there yet."""
+    return read_parquet(spark, [folder] if StoragePath(spark, folder).exists() else [], schema)
+
+
 def write_text_files(rows: DataFrame, root: str, path: str, text: str) -> DataFrame:
     """Have the tasks write each row's ``text`` to its own ``path`` below ``root``.
 

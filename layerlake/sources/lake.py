@@ -49,41 +49,41 @@ class Lake:
     def silver_table(self, layer: str) -> str:
         return f"{self.silver_database}.{SILVER_TABLE_PREFIX}{_identifier(layer)}"
 
-    def point_table_at(self, table: str, folder: str, schema: StructType) -> DataFrame:
-        """Make ``database.table`` an external table over all Parquet below a folder, and read it.
+    def recreate_table(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        """Define ``database.table`` anew over all Parquet below a folder, and read it.
 
-        A table with the same columns is switched over in one step, so readers never miss it.
-        Otherwise it is dropped and created again. Data files are never touched.
+        The table is external, so dropping its earlier definition touches no data file.
         """
-        spark, location = self.spark, text_literal(StoragePath(self.spark, folder).qualified())
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not external; replacing it would delete its data.")
-            if spark.table(table).schema.simpleString() == schema.simpleString():
-                spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                return spark.table(table)
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
         database = table.rpartition(".")[0]
-        home = text_literal(StoragePath(spark, f"{self.root}/{database}").qualified())
+        if self._exists(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        else:
+            home = self._location(f"{self.root}/{database}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {home}")
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-        spark.sql(
+        self.spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet"
-            f" OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+            f" OPTIONS (recursiveFileLookup 'true') {self._location(folder)}"
         )
-        return spark.table(table)
+        return self.spark.table(table)
 
+    def switch_table(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        """As ``recreate_table``, but in one step if the columns stay, so readers never miss it."""
+        if self._exists(table):
+            if self.spark.table(table).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {table} SET {self._location(folder)}")
+                return self.spark.table(table)
+        return self.recreate_table(table, folder, schema)
 
-def _identifier(layer: str) -> str:
-    return re.sub(r"\W", "_", layer.upper(), flags=re.ASCII)
+    def _exists(self, table: str) -> bool:
+        exists = self.spark.catalog.tableExists(table)
+        if exists and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not external; replacing it would delete its data.")
+        return exists
 
+    def _location(self, folder: str) -> str:
+        return f"LOCATION {text_literal(StoragePath(self.spark, folder).qualified())}"
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """All Parquet below a folder, at any depth. A folder that isn't there yet has no rows.
 
-    A column that older files lack reads as null. Subfolder names give no columns.
-    """
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    if StoragePath(spark, folder).exists():
-        return reader.parquet(folder)
-    return reader.parquet().limit(0)
+def _identifier(layer: str) -> str:
+    return re.sub(r"\W", "_", layer.upper(), flags=re.ASCII)

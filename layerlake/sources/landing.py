@@ -9,8 +9,8 @@ import math
 from pyspark.sql import DataFrame
 
 from layerlake.operators.joins import Lookup
-from layerlake.sources.files import read_text_files, write_text_files
-from layerlake.sources.lake import RAW_PREFIX, Lake, read_folder
+from layerlake.sources.files import read_folder, read_text_files, write_text_files
+from layerlake.sources.lake import RAW_PREFIX, Lake
 
 LANDED_SCHEMA = "file_path string, layer string, ingest_ts string, landed_at timestamp, size bigint"
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from layerlake.sources.files import StoragePath
+from layerlake.sources.files import StoragePath, read_parquet
 
 _COMMITTED = "_COMMITTED"
 
@@ -40,15 +40,9 @@ class VersionedTable:
     def latest(self) -> Version | None:
         return max(self.versions(), default=None)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. With a schema, a table that has no version yet reads as empty."""
-        return self.read_version(self.latest(), schema)
-
-    def read_version(self, version: Version | None, schema: StructType | str | None) -> DataFrame:
-        if version is None and schema is None:
-            raise FileNotFoundError(f"{self.folder} has no committed version.")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(version.folder) if version else reader.parquet().limit(0)
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The current rows; none if the table has no version yet."""
+        return read_parquet(self.spark, [last.folder for last in self.versions()[-1:]], schema)
 
     def write(self, rows: DataFrame, position: int | None = None) -> Version:
         """Commit the rows as the next version, or as the one at a given position."""

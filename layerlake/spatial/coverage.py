@@ -8,22 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal
-from layerlake.functions.measures import with_area, with_bounds
-from layerlake.operators.execution import checkpointed, concurrently
+from layerlake.functions.measures import BOUNDS, with_area, with_bounds
+from layerlake.operators.execution import checkpointed, concurrently, spread
 from layerlake.operators.joins import Lookup
-from layerlake.spatial.grid import CELL, cell_range, clamped, segments
+from layerlake.spatial.distance import box_of
+from layerlake.spatial.grid import (
+    CELL,
+    SEGMENT_ENDS,
+    SEGMENT_LENGTH,
+    clamped,
+    in_cells_around,
+    segments,
+)
 from layerlake.spatial.index import PolygonIndex
 
 # Least number of scan lines across an area of ordinary shape, and across the distance.
 _LINES_PER_AREA = 64
 _LINES_PER_DISTANCE = 24
 
+_LINE_Y = "((line + 0.5d) * spacing)"
+
 
 def share_within(areas: DataFrame, key: str, targets: DataFrame, distance_ft: float) -> DataFrame:
     """Per ``key``, the ``share`` of its ground in a target polygon or within the distance of one.
 
-    Ground counts once however many rows cover it or targets reach it.
-    The result is repeatable, and its error is typically below 0.003.
+    Ground counts once however many rows cover it or targets reach it. The result is repeatable.
     """
     members, sources = concurrently(
         areas.sparkSession,
@@ -32,11 +41,9 @@ def share_within(areas: DataFrame, key: str, targets: DataFrame, distance_ft: fl
             lambda: _sources(targets, distance_ft),
         ],
     )
-    line = [key, "line"]
-    events = _ground_events(members, key).unionByName(
-        _reach_events(members, key, sources, distance_ft)
-    )
-    along = f"OVER (PARTITION BY {', '.join(line)} ORDER BY x)"
+    pairs = _members_near_sources(members, key, sources, distance_ft)
+    events = _ground_events(members, key).unionByName(_reach_events(pairs, key, distance_ft))
+    along = f"OVER (PARTITION BY {key}, line ORDER BY x)"
     return (
         events.selectExpr(
             key,
@@ -46,12 +53,12 @@ def share_within(areas: DataFrame, key: str, targets: DataFrame, distance_ft: fl
         )
         .where("on_ground")
         .groupBy(key)
-        .agg(F.expr("try_divide(sum(if(reached, width, 0d)), sum(width)) AS share"))
+        .agg(F.expr("round(try_divide(sum(if(reached, width, 0d)), sum(width)), 6) AS share"))
     )
 
 
 def _scan_lines(low: str, high: str) -> str:
-    """SQL for one row per scan line with ``low <= y < high``; line n lies at (n + 1/2) spacing."""
+    """SQL for one row per scan ``line`` with ``low <= y < high``."""
     first, last = f"ceil(({low}) / spacing - 0.5d)", f"ceil(({high}) / spacing - 0.5d) - 1"
     return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS line"
 
@@ -60,22 +67,26 @@ def _members_with_spacing(areas: DataFrame, key: str, distance_ft: float) -> Dat
     """Single polygons with their bounds, and a line spacing that suits their key's thickness."""
     polygons = areas.selectExpr(key, "explode(parts) AS member").distinct()
     shapes = polygons.selectExpr(key, "'Polygon' AS geomtype", "array(member) AS parts")
-    members = with_bounds(with_area(shapes)).where("area > 0")
-    spacing = f"""least(sum(area) / sum(xmax - xmin) / {_LINES_PER_AREA},
+    members = checkpointed(with_bounds(with_area(shapes)).where("area > 0"))
+    wanted = f"""least(sum(area) / sum(xmax - xmin) / {_LINES_PER_AREA},
         {double_literal(distance_ft / _LINES_PER_DISTANCE)})"""
     # Sums depend on row order in their last digits. Spacing in steps makes the lines repeatable.
-    spacings = members.groupBy(key).agg(F.expr(f"pow(2, floor(4 * log2({spacing})) / 4) AS spacing"))
-    return checkpointed(members.join(spacings, key))
+    spacing = F.expr(f"pow(2, floor(4 * log2({wanted}) + 0.1) / 4) AS spacing")
+    return Lookup(members.groupBy(key).agg(spacing)).join(members, [key])
 
 
 def _ground_events(members: DataFrame, key: str) -> DataFrame:
     """Where each scan line enters (+1) and leaves (-1) a polygon."""
-    crossing = "x1 + ((line + 0.5d) * spacing - y1) * (x2 - x1) / (y2 - y1)"
-    entering = "if(y2 > y1, facing, -facing)"
     return (
         segments(members, [key, "spacing"])
         .selectExpr("*", _scan_lines("least(y1, y2)", "greatest(y1, y2)"))
-        .selectExpr(key, "line", f"{crossing} AS x", f"{entering} AS ground", "0 AS reach")
+        .selectExpr(
+            key,
+            "line",
+            f"x1 + ({_LINE_Y} - y1) * (x2 - x1) / (y2 - y1) AS x",
+            "if(y2 > y1, facing, -facing) AS ground",
+            "0 AS reach",
+        )
     )
 
 
@@ -86,54 +97,47 @@ def _sources(targets: DataFrame, distance_ft: float) -> Lookup:
     """
     corner_grid = distance_ft / 2
     edges = PolygonIndex(targets, [], corner_grid).edges.rows
-    rims = edges.where("side != 0").selectExpr(
-        "left_x AS x1", "left_y AS y1", "right_x AS x2", "right_y AS y2"
-    )
-    corners = edges.where(
-        f"side = 0 AND weight > 0 AND from_x = cell_x * {double_literal(corner_grid)}"
-    ).select("left_x", "left_y", "left_x", "left_y")
-    sources, reach = rims.union(corners).distinct(), double_literal(distance_ft)
-    for axis in "xy":
-        low, high = f"least({axis}1, {axis}2) - {reach}", f"greatest({axis}1, {axis}2) + {reach}"
-        sources = sources.selectExpr("*", f"{cell_range(low, high, 2 * distance_ft)} AS cell_{axis}")
-    return Lookup(sources)
-
-
-def _reach_events(members: DataFrame, key: str, sources: Lookup, distance_ft: float) -> DataFrame:
-    """Where each scan line comes within reach of a source (+1) and leaves it (-1)."""
-    reach, size = double_literal(distance_ft), double_literal(2 * distance_ft)
-    boxes = members.select(key, "spacing", "xmin", "ymin", "xmax", "ymax")
-    for axis in "xy":
-        cells = cell_range(f"{axis}min", f"{axis}max", 2 * distance_ft)
-        boxes = boxes.selectExpr("*", f"{cells} AS cell_{axis}")
-    pairs = sources.join(boxes.repartition(members.sparkSession.sparkContext.defaultParallelism, key, "cell_y"), CELL)
+    rims = edges.where("side != 0").select("left_x", "left_y", "right_x", "right_y")
+    covers_corner = f"side = 0 AND weight > 0 AND from_x = cell_x * {double_literal(corner_grid)}"
+    corners = edges.where(covers_corner).select("left_x", "left_y", "left_x", "left_y")
+    sources = rims.union(corners).toDF(*SEGMENT_ENDS).distinct()
+    return Lookup(in_cells_around(sources, box_of(SEGMENT_ENDS), distance_ft, 2 * distance_ft))
+
+
+def _members_near_sources(
+    members: DataFrame, key: str, sources: Lookup, distance_ft: float
+) -> DataFrame:
+    """Each member once with each source near its box, and the y-range that the source reaches."""
+    reach, cell_ft = double_literal(distance_ft), 2 * distance_ft
+    boxes = in_cells_around(members.select(key, "spacing", *BOUNDS), BOUNDS, 0, cell_ft)
+    pairs = sources.join(spread(boxes), CELL)
     for axis in "xy":
         low = f"greatest({axis}min, least({axis}1, {axis}2) - {reach})"
         high = f"least({axis}max, greatest({axis}1, {axis}2) + {reach})"
         # A pair may meet in several cells. It counts in the first.
+        in_first = f"floor({axis}_low / {double_literal(cell_ft)}) = cell_{axis}"
         pairs = pairs.selectExpr("*", f"{low} AS {axis}_low", f"{high} AS {axis}_high").where(
-            f"{axis}_low <= {axis}_high AND floor({axis}_low / {size}) = cell_{axis}"
+            f"{axis}_low <= {axis}_high AND {in_first}"
         )
+    return pairs
 
-    def end_of_reach(direction: int) -> str:
-        """The line's last x in reach: from the spot on the segment that reaches farthest."""
-        best_y = f"y + {direction} * {reach} * signum(y2 - y1) * (x2 - x1) / hypot(x2 - x1, y2 - y1)"
-        return f"if(y1 = y2, {max(direction, 0)}d, {clamped(f'({best_y} - y1) / (y2 - y1)', '0d', '1d')})"
 
-    def x_reached(t: str, direction: int) -> str:
-        rise = f"(y1 + {t} * (y2 - y1) - y)"
-        return f"x1 + {t} * (x2 - x1) + {direction} * sqrt(greatest({reach} * {reach} - {rise} * {rise}, 0d))"
-
-    intervals = (
-        pairs.selectExpr("*", _scan_lines("y_low", "y_high"))
-        .selectExpr("*", "(line + 0.5d) * spacing AS y")
-        .selectExpr("*", f"{end_of_reach(-1)} AS t_west", f"{end_of_reach(1)} AS t_east")
-        .selectExpr(key, "line", f"{x_reached('t_west', -1)} AS west", f"{x_reached('t_east', 1)} AS east")
-    )
+def _reach_events(pairs: DataFrame, key: str, distance_ft: float) -> DataFrame:
+    """Where each scan line comes within reach of a source (+1) and leaves it (-1)."""
+    reach = double_literal(distance_ft)
+    # The spot on a segment that reaches farthest east along a line lies this far above the line.
+    lift = f"try_divide({reach} * signum(y2 - y1) * (x2 - x1), {SEGMENT_LENGTH})"
+    intervals = pairs.selectExpr("*", f"{lift} AS lift", _scan_lines("y_low", "y_high"))
+    for end, sign, flat in (("west", "-", "0d"), ("east", "+", "1d")):
+        farthest = clamped(f"({_LINE_Y} {sign} lift - y1) / (y2 - y1)", "0d", "1d")
+        rise = f"y1 + t_{end} * (y2 - y1) - {_LINE_Y}"
+        half_chord = f"sqrt(greatest(pow({reach}, 2) - pow({rise}, 2), 0d))"
+        intervals = intervals.selectExpr("*", f"if(y1 = y2, {flat}, {farthest}) AS t_{end}")
+        intervals = intervals.selectExpr("*", f"x1 + t_{end} * (x2 - x1) {sign} {half_chord} {end}")
     # Intervals that hold the same grid ordinate overlap, so they merge before the shuffle.
-    shared_x = f"least(ceil(west / {reach} * 4) * {reach} / 4, east)"
+    step = double_literal(distance_ft / 2)
     return (
-        intervals.groupBy(key, "line", F.expr(shared_x))
+        intervals.groupBy(key, "line", F.expr(f"least(ceil(west / {step}) * {step}, east)"))
         .agg(F.expr("min(west) AS west"), F.expr("max(east) AS east"))
         .selectExpr(
             key,

@@ -101,10 +101,21 @@ def in_cells(rows: DataFrame, cell_ft: float) -> DataFrame:
     return in_columns(rows, cell_ft).selectExpr("*", f"{cell_y} AS cell_y")
 
 
-def with_cell(points: DataFrame, cell_ft: float, x: str = "x", y: str = "y") -> DataFrame:
-    """Add the grid cell of a position."""
+def in_cells_around(
+    rows: DataFrame, box: Sequence[str], margin_ft: float, cell_ft: float
+) -> DataFrame:
+    """One row per grid cell within a margin of a box, given as SQL for west, south, east, north."""
+    margin = double_literal(margin_ft)
+    for axis, low, high in zip(CELL, box[:2], box[2:]):
+        cells = cell_range(f"{low} - {margin}", f"{high} + {margin}", cell_ft)
+        rows = rows.selectExpr("*", f"{cells} AS {axis}")
+    return rows
+
+
+def with_cell(points: DataFrame, cell_ft: float) -> DataFrame:
+    """Add the grid cell of ``x`` and ``y``."""
     size = double_literal(cell_ft)
-    return points.selectExpr("*", f"floor({x} / {size}) AS cell_x", f"floor({y} / {size}) AS cell_y")
+    return points.selectExpr("*", f"floor(x / {size}) AS cell_x", f"floor(y / {size}) AS cell_y")
 
 
 def z_order(x: str, y: str, cell_ft: float = 64.0) -> Column:

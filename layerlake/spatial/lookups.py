@@ -50,7 +50,7 @@ def zone_dominant(matches: str) -> str:
 
 def zone_areas(matches: str) -> str:
     """SQL for a JSON object from code to measure. Decimals print without an exponent."""
-    measures = f"CAST({matches}.measure AS array<decimal(30,4)>)"
+    measures = f"try_cast({matches}.measure AS array<decimal(30,4)>)"
     return f"to_json(map_from_arrays({matches}.code, {measures}))"
 
 

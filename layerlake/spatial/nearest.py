@@ -116,11 +116,10 @@ class NearestIndex:
         pairs = self._with_top_nodes(cells(top), top)
         for level in reversed(range(top)):
             inherited = [*CELL, *_NODE, "centre_x", "centre_y", "sure_reach"]
-            # Few parents fan out into much work, which a count of their bytes would not foresee.
-            parents = self._pruned(spread(pairs, *place), k, limit_ft).selectExpr(
+            parents = self._pruned(pairs, k, limit_ft).selectExpr(
                 *self.within, *(f"{name} AS parent_{name}" for name in inherited)
             )
-            pairs = self._children(parents, _NODE, self._nodes(level))
+            pairs = self._children(spread(parents), _NODE, self._nodes(level))
             pairs = self._children(pairs, CELL, cells(level))
             # What the parent cell was sure of rules out most pairs before they are shuffled.
             detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)

@@ -1,16 +1,24 @@
 """Joins and clusters of positions that lie within a fixed distance of each other."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal
-from layerlake.operators.execution import checkpointed
+from layerlake.operators.execution import checkpointed, concurrently, spread
 from layerlake.operators.graph import connected_components
 from layerlake.operators.joins import Lookup
-from layerlake.spatial.distance import squared
-from layerlake.spatial.grid import CELL, cell_range, with_cell, z_order
+from layerlake.spatial.distance import box_to_box, farthest_in_box, squared
+from layerlake.spatial.grid import CELL, in_cells_around, with_cell, z_order
+
+_POINT_BOX = ["x", "y", "x", "y"]
+_DISTANCE = f"sqrt({squared('x - other_x', 'y - other_y')})"
+
+
+def _as_other(rows: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
 
 
 class PointIndex:
@@ -30,63 +38,82 @@ class PointIndex:
 
         The indexed row's other columns get the prefix ``other_``; ``distance`` is added.
         """
-        radius = double_literal(self.radius_ft)
-        for axis in "xy":
-            reached = cell_range(f"{axis} - {radius}", f"{axis} + {radius}", self.cell_ft)
-            points = points.selectExpr("*", f"{reached} AS cell_{axis}")
+        searching = in_cells_around(points, _POINT_BOX, self.radius_ft, self.cell_ft)
         keys = [*on, *CELL]
-
-        def as_other(rows: DataFrame) -> DataFrame:
-            return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-
         return (
-            self.points.join(points, keys, view=as_other)
-            .selectExpr("*", f"sqrt({squared('x - other_x', 'y - other_y')}) AS distance")
-            .where(f"distance <= {radius}")
+            self.points.join(searching, keys, view=partial(_as_other, keys=keys))
+            .selectExpr("*", f"{_DISTANCE} AS distance")
+            .where(f"distance <= {double_literal(self.radius_ft)}")
             .drop(*CELL)
         )
 
 
+def _weights_in_reach(points: DataFrame, sites: DataFrame, radius_ft: float) -> DataFrame:
+    """Points with parts, ``in_reach``, of the ``weight`` of the sites within the radius.
+
+    Sites are grouped in cells so small that all sites in one reach each other; ``clique`` names
+    such a cell by its smallest ``site``. A cell wholly in reach counts at once, so a tight crowd
+    makes no pairs. Only cells that the circle cuts are opened.
+    """
+    radius, cell_ft = double_literal(radius_ft), 0.7 * radius_ft
+    placed = with_cell(sites.select("x", "y", "weight", "site"), cell_ft)
+    summary = """min(x) AS west, min(y) AS south, max(x) AS east, max(y) AS north,
+        sum(weight) AS total, min(site) AS clique"""
+    cells, members = concurrently(
+        points.sparkSession,
+        [
+            lambda: Lookup(placed.groupBy(*CELL).agg(*map(F.expr, summary.split(",")))),
+            lambda: Lookup(placed.selectExpr("*", "true AS cut")),
+        ],
+    )
+    box, keys = ["west", "south", "east", "north"], [*CELL, "cut"]
+    touched = (
+        cells.join(in_cells_around(points, _POINT_BOX, radius_ft, cell_ft), CELL)
+        .where(f"{box_to_box(_POINT_BOX, box)} <= {radius}")
+        .selectExpr("*", f"{farthest_in_box('x', 'y', box)} > {radius} AS cut")
+    )
+    return (
+        members.join(touched, keys, "left", partial(_as_other, keys=keys))
+        .where(f"NOT cut OR {_DISTANCE} <= {radius}")
+        .selectExpr(*points.columns, "clique", "if(cut, other_weight, total) AS in_reach")
+    )
+
+
 def density_clusters(points: DataFrame, key: str, radius_ft: float, core_size: int) -> DataFrame:
     """DBSCAN: each point's ``neighbours``, its ``role`` (core, border, noise) and ``cluster_id``.
 
     A cluster is named by its smallest core ``key``; a border point joins the smallest in reach.
     Points at one position are handled as one weighted site, so copies never pair up.
     """
-    points = checkpointed(points.select(key, "x", "y"))
-    sites = PointIndex(
-        points.groupBy("x", "y").agg(F.expr("count(*) AS weight"), F.expr(f"min({key}) AS least")),
-        radius_ft,
+    points, is_core = checkpointed(points.select(key, "x", "y")), f"neighbours >= {core_size}"
+    sites = checkpointed(
+        points.groupBy("x", "y")
+        .agg(F.expr("count(*) AS weight"), F.expr(f"min({key}) AS site"))
+        .transform(spread)
     )
     counted = checkpointed(
-        sites.near(sites.rows)
-        .groupBy("x", "y", "least")
-        .agg(F.expr("int(sum(other_weight)) AS neighbours"))
+        _weights_in_reach(sites, sites, radius_ft)
+        .groupBy(*sites.columns)
+        .agg(F.expr("int(sum(in_reach)) AS neighbours"))
     )
 
-    # Core sites in a cell this small all reach each other, so the graph has one node per cell.
-    cores = with_cell(counted.where(f"neighbours >= {core_size}"), radius_ft * 0.7)
-    cliques = Lookup(cores.groupBy(*CELL).agg(F.expr("min(least) AS clique")))
-    core_sites = PointIndex(cliques.join(cores, CELL).select("x", "y", "clique"), radius_ft)
-
-    # A site reaches 25 cliques at most. If it is a core site, it joins them.
+    # A site reaches 16 cliques of core sites at most. If it is a core site, it joins them.
     reached = checkpointed(
-        core_sites.near(counted)
+        _weights_in_reach(spread(counted), counted.where(is_core), radius_ft)
         .groupBy("x", "y", "neighbours")
-        .agg(F.expr("collect_set(other_clique) AS cliques"))
-        .selectExpr("x", "y", "neighbours", "array_min(cliques) AS other", "explode(cliques) AS node")
+        .agg(F.expr("collect_set(clique) AS cliques"))
+        .selectExpr("* EXCEPT (cliques)", "array_min(cliques) AS other", "explode(cliques) AS node")
     )
-    links = reached.where(f"neighbours >= {core_size}").withColumn("place", z_order("x", "y"))
+    links = reached.where(is_core).withColumn("place", z_order("x", "y"))
     clusters = (
         Lookup(connected_components(links))
         .join(reached, ["node"])
         .groupBy("x", "y")
         .agg(F.expr("min(component) AS cluster_id"))
     )
-    role = f"""CASE WHEN neighbours >= {core_size} THEN 'core'
-        WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END"""
+    role = f"CASE WHEN {is_core} THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END"
     return (
-        Lookup(counted.drop("least").join(clusters, ["x", "y"], "left"))
+        Lookup(counted.select("x", "y", "neighbours").join(clusters, ["x", "y"], "left"))
         .join(points, ["x", "y"])
         .selectExpr(key, "neighbours", f"{role} AS role", "cluster_id")
     )

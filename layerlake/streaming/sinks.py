@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layerlake.operators.snapshot import greatest_per_key
 from layerlake.session import session_settings
+from layerlake.sources.files import read_parquet
 from layerlake.sources.versions import VersionedTable
 
 
@@ -51,8 +52,7 @@ class UpsertLog:
         versions = self.table.versions()
         last_whole = (len(versions) - 1) // self.fold_every * self.fold_every
         folders = [version.folder for version in versions[last_whole:]]
-        entries = self.table.spark.read.schema(self.schema).parquet(*folders)
-        return entries if folders else entries.limit(0)
+        return read_parquet(self.table.spark, folders, self.schema)
 
 
 def start_stream(
