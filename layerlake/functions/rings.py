@@ -4,7 +4,7 @@ Spark has already decided which edges bound the result. Positions are complex nu
 """
 
 import cmath
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +16,7 @@ from layerlake.functions.geojson import PARTS_TYPE
 from layerlake.functions.nested import ARROW_PARTS
 
 # A crossing is computed once on each of its two edges. The two results agree within this distance.
-_SAME_POSITION = 1e-6
+SAME_POSITION_FT = 1e-4
 
 
 def _snapped(positions: np.ndarray) -> np.ndarray:
@@ -24,17 +24,30 @@ def _snapped(positions: np.ndarray) -> np.ndarray:
     group = np.zeros(len(positions), int)
     for axis in (positions.real, positions.imag):
         order = np.lexsort([axis, group])
-        apart = (np.diff(axis[order]) > _SAME_POSITION) | (np.diff(group[order]) != 0)
+        apart = (np.diff(axis[order]) > SAME_POSITION_FT) | (np.diff(group[order]) != 0)
         group[order] = np.append(0, np.cumsum(apart))
     return positions[np.unique(group, return_index=True)[1]][group]
 
 
-def _loops(ends: list[complex]) -> Iterator[np.ndarray]:
-    """Walk the edges, turning left where there is a choice, and cut off each loop that closes."""
+def _exits(starts: list[complex], ends: list[complex]) -> dict[complex, list[complex]]:
+    """Where one can go from each position.
+
+    Rounding error can lose the stretch on which two nearly upright edges coincide.
+    Each dead end is therefore joined to the nearest position that nothing leads to.
+    """
     exits = defaultdict(list)
-    for start, end in zip(ends[::2], ends[1::2]):
+    for start, end in zip(starts, ends):
         if start != end:
             exits[start].append(end)
+    unreached = list((Counter(starts) - Counter(ends)).elements())
+    for dead_end in (Counter(ends) - Counter(starts)).elements():
+        exits[dead_end].append(unreached.pop(abs(np.array(unreached) - dead_end).argmin()))
+    return exits
+
+
+def _loops(ends: list[complex]) -> Iterator[np.ndarray]:
+    """Walk the edges, turning left where there is a choice, and cut off each loop that closes."""
+    exits = _exits(ends[::2], ends[1::2])
     for start in list(exits):
         walk, visited = [start], {start: 0}
         while choices := exits[walk[-1]]:
@@ -49,8 +62,6 @@ def _loops(ends: list[complex]) -> Iterator[np.ndarray]:
             else:
                 visited[step] = len(walk)
                 walk.append(step)
-        if len(walk) > 1:
-            raise ValueError(f"The boundary does not close at ({walk[-1].real}, {walk[-1].imag}).")
 
 
 def _area(ring: np.ndarray) -> float:
@@ -73,7 +84,8 @@ def _polygons(ordinates: np.ndarray) -> list:
     for hole in (ring for area, ring in rings if area < 0):
         on_rim = (hole[0] + hole[1]) / 2
         near = (polygons[n] for n in np.flatnonzero(abs(starts - on_rim) <= spans))
-        next(polygon for polygon in near if _surrounds(polygon[0], on_rim)).append(hole)
+        if around := next((polygon for polygon in near if _surrounds(polygon[0], on_rim)), None):
+            around.append(hole)
     return [[ring.view(float).reshape(-1, 2).tolist() for ring in polygon] for polygon in polygons]
 
 

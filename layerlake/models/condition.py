@@ -23,6 +23,8 @@ _INPUTS = ["decades", "age_unknown", *_TRAITS]
 
 # Older than this, an age is taken for a mistake in one of its two dates.
 _GREATEST_DECADES = 15
+
+# Quality is worked out from a histogram of the risks with this many steps.
 _RISK_STEPS = 1000
 
 
@@ -71,7 +73,11 @@ def risk_quality(scored: DataFrame) -> dict[str, float | None]:
     steps = sorted(
         scored.where("held_out AND poor IS NOT NULL")
         .groupBy(F.expr(f"floor(risk * {_RISK_STEPS}) AS step"))
-        .agg(*map(F.expr, ["count_if(poor) AS poor", "count_if(NOT poor) AS sound", "sum(risk) AS risk"]))
+        .agg(
+            F.expr("count_if(poor) AS poor"),
+            F.expr("count_if(NOT poor) AS sound"),
+            F.expr("sum(risk) AS risk"),
+        )
         .collect()
     )
     poor, sound, ordered_pairs = sum(step.poor for step in steps), 0, 0.0

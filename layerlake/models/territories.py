@@ -1,8 +1,8 @@
 """Compact maintenance territories, found by k-means.
 
 k-means depends on where it starts, and many starts over all assets would be costly. So Spark first
-reduces the assets to about a thousand weighted grid cells, the starts compete on those, and only the
-winner is refined over the whole table.
+reduces the assets to about a thousand weighted grid cells, the starts compete on those, and only
+the winner is refined over the whole table.
 """
 
 import numpy as np

@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import text_literal
 
@@ -49,7 +48,10 @@ def fit_value_model(examples: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=512)
     learning = hasher.transform(known.unionByName(prior, allowMissingColumns=True))
     learner = LinearRegression(
-        weightCol="weight", regParam=0.1 / (known.count() + 10), standardization=False, solver="normal"
+        weightCol="weight",
+        regParam=0.1 / (known.count() + 10),
+        standardization=False,
+        solver="normal",
     )
     model = learner.fit(learning.selectExpr("*", "trust AS weight"))
     for _ in range(_FITS - 1):
@@ -59,15 +61,16 @@ def fit_value_model(examples: DataFrame) -> PipelineModel:
 
 
 def with_estimate(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``estimate``, a positive value."""
-    return model.transform(examples).select(*examples.columns, F.exp("prediction").alias("estimate"))
+    """Add ``estimate``, a positive value in whole cents."""
+    estimate = "greatest(round(exp(prediction), 2), 0.01d) AS estimate"
+    return model.transform(examples).selectExpr(*examples.columns, estimate)
 
 
 def estimate_quality(scored: DataFrame) -> dict[str, float | None]:
     """Log and return the median relative error over the held-out known values."""
     error = "abs(estimate - double(known_value)) / double(known_value)"
     held_out = scored.where("held_out AND known_value IS NOT NULL")
-    summary = held_out.selectExpr("count(*) AS assets", f"percentile_approx({error}, 0.5) AS median_error")
-    quality = summary.first().asDict()
+    median = f"percentile_approx({error}, 0.5) AS median_error"
+    quality = held_out.selectExpr("count(*) AS assets", median).first().asDict()
     logger.info("Value model on held-out assets: %s", quality)
     return quality

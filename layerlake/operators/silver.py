@@ -10,9 +10,11 @@ from layerlake.functions import casts
 from layerlake.functions.expressions import column, quoted, text_literal
 from layerlake.spec import (
     BLOB_WIDTH,
+    COORDINATE_PLACES,
     GEOMETRY_COLUMNS,
     INGEST_FILE,
     INGEST_TS,
+    MEASURE_PLACES,
     PARK_LAYER,
     ZONE_LAYERS,
     DerivedColumn,
@@ -76,13 +78,14 @@ def convert(source: FieldSpec, options: CastOptions = CastOptions()) -> Column:
 
 
 def _fitted(columns: Sequence[DerivedColumn]) -> list[Column]:
-    def fit(derived: DerivedColumn) -> str:
-        name = quoted(derived.name)
-        if derived.places is not None:
-            return f"round({name}, {derived.places}) AS {name}"
-        return f"left({name}, {derived.width}) AS {name}" if derived.width else f"{name} AS {name}"
+    rounding = {COORDINATE_PLACES: casts.round_coordinate, MEASURE_PLACES: casts.round_measure}
 
-    return [F.expr(fit(derived)) for derived in columns]
+    def fit(derived: DerivedColumn) -> Column:
+        if derived.places is None:
+            return casts.cast_string(column(derived.name), derived.width)
+        return rounding[derived.places](column(derived.name))
+
+    return [fit(derived).alias(derived.name) for derived in columns]
 
 
 def _in_silver_order(names: Sequence[str]) -> list[str]:

@@ -27,7 +27,8 @@ WITH extract_rows AS (
 )
 SELECT ingest_ts, objectid, change_type,
     CASE WHEN change_type = 'update' THEN array_to_string(
-        [name FOR name IN json_keys(state) IF (state ->> name) IS DISTINCT FROM (old_state ->> name)],
+        [name FOR name IN json_keys(state)
+            IF (state ->> name) IS DISTINCT FROM (old_state ->> name)],
         ',') END AS changed_columns,
     old_status, status AS new_status
 FROM changes

@@ -130,8 +130,8 @@ def validate_layers(descriptors: DataFrame, conventions: Conventions = Conventio
             array_join({at_fault}.field_name, ', ')))"""
         for problem, test, reason, at_fault in rules
     )
-    judged = checked.selectExpr("*", f"inline(array(CASE {verdicts} END))")
-    return judged.drop("kept", "untyped", "clashing", "has_key")
+    decided = checked.selectExpr("*", f"inline(array(CASE {verdicts} END))")
+    return decided.drop("kept", "untyped", "clashing", "has_key")
 
 
 def plan_refresh(descriptors: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:

@@ -90,7 +90,9 @@ def nearest_lines(points: DataFrame, lines: DataFrame, limit_ft: float) -> DataF
     return nearest_line_join(probes, ["feature_id"], edges, limit_ft)
 
 
-def coverage_faults(shapes: DataFrame, zones: PolygonIndex, zone_layers: Sequence[str]) -> DataFrame:
+def coverage_faults(
+    shapes: DataFrame, zones: PolygonIndex, zone_layers: Sequence[str]
+) -> DataFrame:
     """Per feature, the layers that don't cover it exactly once, with their ``coverage``.
 
     Coverage is the feature's summed share of a layer's zones over its own positions, length or

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal
 from layerlake.functions.measures import with_size
-from layerlake.functions.rings import polygon_parts
+from layerlake.functions.rings import SAME_POSITION_FT, polygon_parts
 from layerlake.operators.execution import checkpointed, concurrently
 from layerlake.operators.joins import Lookup
 from layerlake.spatial.grid import SEGMENT_ENDS, SEGMENT_LENGTH, SEGMENT_PLACE, segments
@@ -26,8 +26,9 @@ _OPEN_WEIGHT = "if(along, least(weight, 0d), weight)"
 _INNER_WEIGHT = "if(along AND facing < 0, 0d, weight)"
 _OUTER_WEIGHT = "if(along AND facing > 0, 0d, weight)"
 
-# Stretches shorter than this, and differences in measure smaller, are rounding error.
+# Differences in measure below the first, and stretches below the second, are rounding error.
 _NEGLIGIBLE = "1e-7"
+_LEAST_STRETCH_FT = double_literal(SAME_POSITION_FT / 4)
 
 _FEATURE_CELL_FT = 256.0
 
@@ -42,8 +43,13 @@ def _with_stretch(pairs: DataFrame, cell_ft: float) -> DataFrame:
         return f"coalesce(({ordinate} - {axis}1) / ({axis}2 - {axis}1), 0d)"
 
     ceiling = f"cell_floor + {double_literal(cell_ft)}"
+    # The two are compared where both exist, so that it doesn't matter which one is the edge.
+    gaps = " + ".join(
+        f"abs(h1 + (h2 - h1) * {t_at(x, 'x')})"
+        for x in ("greatest(x1, left_x)", "least(x2, right_x)")
+    )
     along = f"""side != 0 AND if(x1 = x2, left_x = right_x,
-        abs(h1) + abs(h2) < {ALONG_FT} * (right_x - left_x))"""
+        left_x < right_x AND {gaps} < {ALONG_FT} * (right_x - left_x + abs(right_y - left_y)))"""
     crossing = "coalesce(h1 / (h1 - h2), 0d)"
     # The stretch is what four ranges have in common: the segment itself, the cell's row,
     # the edge's range, and the part of the segment beneath the edge's line.
@@ -84,11 +90,12 @@ def _stretches(
         struct(t_from AS t, {weight} AS step), struct(t_to AS t, -({weight}) AS step)) END)"""
     pairs = index.pair_with(probes.withColumn("dimension", F.lit(1)), on)
     # From here on, segments run the way they were drawn, rings with their inside on the left.
-    drawn = zip([*SEGMENT_ENDS, "t", "step"], ["x2", "y2", "x1", "y1", "1 - t", "-step"])
+    backwards = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1", "t": "1 - t", "step": "-step"}
+    drawn = (f"if(facing > 0, {turned}, {name}) AS {name}" for name, turned in backwards.items())
     changes = (
         _with_stretch(pairs, index.cell_ft)
         .selectExpr(*segment, *SEGMENT_ENDS, "facing", steps)
-        .selectExpr(*segment, *(f"if(facing > 0, {back}, {name}) AS {name}" for name, back in drawn))
+        .selectExpr(*segment, *drawn)
     )
     in_order = f"OVER (PARTITION BY {', '.join(segment)} ORDER BY t)"
     wanted = f"(sum(step) {in_order} > 0) = {covered} AND lead(t) {in_order} IS NOT NULL"
@@ -99,7 +106,7 @@ def _stretches(
     )
     return (
         changes.selectExpr("*", f"{wanted} AS wanted", f"lead(t) {in_order} - t AS span")
-        .where(f"span IS NULL OR span * {SEGMENT_LENGTH} > {_NEGLIGIBLE}")
+        .where(f"span IS NULL OR span * {SEGMENT_LENGTH} > {_LEAST_STRETCH_FT}")
         .selectExpr("*", f"lag(wanted, 1, false) {in_order} AS wanted_before")
         .where("wanted != wanted_before")
         .selectExpr("*", f"lead(t) {in_order} AS t_end")
@@ -153,41 +160,30 @@ def clip(
         ],
     )
     zone_edges, pair = PolygonIndex(zones, zone_keys), [key, *zone_keys]
+    whole = f"abs(size - share) < {_NEGLIGIBLE}"
     matches = checkpointed(
         shared_measures(shapes, zone_edges, [key, "size"], LINES + POLYGONS)
-        .selectExpr(
-            *pair, "dimension", f"{MEASURE} AS measure", f"abs(size - share) < {_NEGLIGIBLE} AS whole"
-        )
+        .selectExpr(*pair, "dimension = 1 AS is_line", f"{MEASURE} AS measure", f"{whole} AS whole")
         .where(f"measure > 0 AND measure >= {min_measure}")
         .join(shapes.drop("size").hint("merge"), key)
     )
-    cut = matches.where("NOT whole")
+    cut, piece = matches.where("NOT whole"), [*pair, "measure"]
 
     # A piece is bounded by the shape's boundary in or on the zone and the zone's inside the shape.
-    own_boundary, piece_edges = concurrently(
-        shapes.sparkSession,
-        [
-            lambda: checkpointed(
-                _stretches(
-                    segments(cut, [*pair, "measure"]).withColumn("is_line", F.expr("dimension = 1")),
-                    zone_edges,
-                    [*pair, "measure", "is_line"],
-                    f"if(is_line, {_CLOSED_WEIGHT}, {_INNER_WEIGHT})",
-                    on=zone_keys,
-                )
-            ),
-            lambda: PolygonIndex(cut.where("dimension = 2"), [*pair, "measure"], _FEATURE_CELL_FT),
-        ],
-    )
-    piece = piece_edges.keys
-    zone_boundary = _stretches(
-        segments(zones, zone_keys), piece_edges, piece, _OPEN_WEIGHT, on=zone_keys
-    )
-    outlines = own_boundary.where("NOT is_line").drop("is_line").unionByName(zone_boundary)
+    def shape_boundary() -> DataFrame:
+        keys, weight = [*piece, "is_line"], f"if(is_line, {_CLOSED_WEIGHT}, {_INNER_WEIGHT})"
+        return checkpointed(_stretches(segments(cut, keys), zone_edges, keys, weight, on=zone_keys))
+
+    def zone_boundary() -> DataFrame:
+        polygons = PolygonIndex(cut.where("NOT is_line"), piece, _FEATURE_CELL_FT)
+        return _stretches(segments(zones, zone_keys), polygons, piece, _OPEN_WEIGHT, on=zone_keys)
+
+    of_shapes, of_zones = concurrently(shapes.sparkSession, [shape_boundary, zone_boundary])
+    outlines = of_shapes.where("NOT is_line").drop("is_line").unionByName(of_zones)
     return (
         matches.where("whole")
         .select(*piece, "geomtype", "parts")
-        .unionByName(_as_lines(own_boundary.where("is_line"), piece))
+        .unionByName(_as_lines(of_shapes.where("is_line"), piece))
         .unionByName(_as_polygons(outlines, piece))
     )
 

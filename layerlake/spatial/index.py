@@ -29,7 +29,8 @@ from layerlake.spatial.grid import (
 )
 
 # An index row is a whole edge from its left to its right end, and the x-range over which it counts
-# in this cell. ``side`` is a rim edge's ``facing`` and 0 for a lid. ``weight`` is the sign in the sum.
+# in this cell. ``side`` is a rim edge's ``facing`` and 0 for a lid. Beside these columns,
+# ``weight`` is the edge's sign in the sum, times the number of its copies.
 EDGE = ["left_x", "left_y", "right_x", "right_y", "from_x", "to_x", "side"]
 
 

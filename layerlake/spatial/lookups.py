@@ -45,7 +45,7 @@ def zone_list(matches: str) -> str:
 def zone_dominant(matches: str) -> str:
     """SQL for the smallest code whose measure is within 0.001 of the greatest."""
     leads = f"match.measure >= array_max({matches}.measure) - {_DOMINANT_MARGIN}"
-    return f"if(size({matches}) = 1, {matches}[0].code, filter({matches}, match -> {leads})[0].code)"
+    return f"if(size({matches}) = 1, {matches}, filter({matches}, match -> {leads}))[0].code"
 
 
 def zone_areas(matches: str) -> str:
@@ -148,7 +148,7 @@ class Places:
         )
         by_distance = "sort_array(collect_list(if(distance IS NULL, NULL, struct(distance, code))))"
         nearest = f"slice({by_distance}, 1, {NEAREST_PARKS}) AS nearest"
-        by_code = "sort_array(transform(nearest, park -> struct(park.code, park.distance AS measure)))"
+        by_code = "sort_array(transform(nearest, p -> struct(p.code, p.distance AS measure)))"
         return (
             _by_layer(measures, key, [*self.zone_layers, PARK_LAYER], nearest)
             .selectExpr("*", f"if(size(nearest) > 0, {by_code}, NULL) AS by_code")

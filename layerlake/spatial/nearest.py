@@ -69,7 +69,10 @@ class NearestIndex:
         edges = "sort_array(collect_set(struct(x1 AS u1, y1 AS v1, x2 AS u2, y2 AS v2))) AS edges"
         self.leaves = Lookup(
             _summarised(placed, [*self.keys, *_NODE], box_of(SEGMENT_ENDS), _NODE_BOX, edges),
-            **{f"{pick}_{axis}": f"{pick}(node_{axis})" for pick in ("min", "max") for axis in "xy"},
+            min_x="min(node_x)",
+            max_x="max(node_x)",
+            min_y="min(node_y)",
+            max_y="max(node_y)",
         )
 
     def gaps(self, probes: DataFrame, k: int, limit_ft: float | None = None) -> DataFrame:
@@ -252,7 +255,9 @@ def contacts(
     inside = share_terms(probes, polygons, on=edges.within).selectExpr(
         *dict.fromkeys([*keep, *polygons.keys]), "dimension", "share"
     )
-    beside = edges.gaps(probes, k).selectExpr(*dict.fromkeys([*keep, *edges.keys]), "dimension", "gap")
+    beside = edges.gaps(probes, k).selectExpr(
+        *dict.fromkeys([*keep, *edges.keys]), "dimension", "gap"
+    )
     return (
         inside.unionByName(beside, allowMissingColumns=True)
         .groupBy(*inside.columns[:-1])

@@ -48,11 +48,17 @@ def walks_from_points(lines: DataFrame, key: str, points: DataFrame, reach_ft: f
     """
     paths, starts = concurrently(
         lines.sparkSession,
-        [lambda: _paths(lines, key), lambda: PointIndex(points.select("x", "y").distinct(), reach_ft)],
+        [
+            lambda: _paths(lines, key),
+            lambda: PointIndex(points.select("x", "y").distinct(), reach_ft),
+        ],
     )
     entrances = starts.near(path_ends(paths).distinct()).select("x", "y").distinct()
     return (
         shortest_walks(paths.withColumn("place", z_order("x1", "y1")), entrances)
         .groupBy(key)
-        .agg(F.expr("min(least(walk1, walk2)) AS near"), F.expr("max(greatest(walk1, walk2)) AS far"))
+        .agg(
+            F.expr("min(least(walk1, walk2)) AS near"),
+            F.expr("max(greatest(walk1, walk2)) AS far"),
+        )
     )

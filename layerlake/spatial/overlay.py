@@ -16,8 +16,9 @@ from layerlake.spatial.grid import (
 )
 from layerlake.spatial.index import EDGE, PolygonIndex, cover_vote
 
-# A segment this close to an edge at both of its ends runs along it.
-ALONG_FT = "1e-9"
+# A segment that stays this close to an edge runs along it. Ordinates of a few million feet
+# carry a rounding error of about 1e-9 feet.
+ALONG_FT = "1e-8"
 
 # From the summed ``share`` of a shape and a polygon: whether they match, and by what measure.
 IS_MATCH = f"{rounded_measure('share')} > 0"
@@ -83,7 +84,7 @@ _LINE_TERM = f"""{SEGMENT_LENGTH}
     * CASE WHEN lo < hi THEN try_divide(hi - lo, x2 - x1)
            WHEN x1 = x2 AND if(left_x = right_x, side > 0, lo = hi AND x1 < to_x) THEN 1d
            ELSE 0d END
-    * if(side != 0 AND abs(over_edge_lo) + abs(over_edge_hi) <= {ALONG_FT},
+    * if(side != 0 AND abs(over_edge_lo) + abs(over_edge_hi) <= {ALONG_FT} * (1 + abs(edge_slope)),
          greatest(weight, 0d), weight * (over_floor - over_edge))"""
 
 # The signed area that the strips of a ring's segment and of the edge have in common.

@@ -10,14 +10,14 @@ from layerlake.spatial.distance import progress_along, side_of, squared
 from layerlake.spatial.grid import (
     CELL,
     SEGMENT_ENDS,
-    cell_range,
     clamped,
     in_cells,
+    in_cells_around,
     segments,
     with_cell,
 )
 
-_BORDER_CELL_FT = 512.0
+_CELL_FT = 512.0
 _OTHER_ENDS = ["u1", "v1", "u2", "v2"]
 _RING = ["zone_id", "member_no", "ring_no"]
 _NODE = ["zone_layer", "x", "y"]
@@ -34,11 +34,12 @@ def shared_borders(zones: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS copies"))
     )
     place = ["zone_layer", *CELL]
-    edges = Lookup(in_cells(counted, _BORDER_CELL_FT).select(*place, "code", "copies", *SEGMENT_ENDS))
+    placed = in_cells(counted, _CELL_FT)
+    edges = Lookup(placed.select(*place, "code", "copies", *SEGMENT_ENDS))
     pairs = edges.join(
         edges.rows, place, view=lambda rows: rows.toDF(*place, "code_b", "copies_b", *_OTHER_ENDS)
     )
-    size = double_literal(_BORDER_CELL_FT)
+    size = double_literal(_CELL_FT)
     in_line = f"{side_of('u1', 'v1', SEGMENT_ENDS)} = 0 AND {side_of('u2', 'v2', SEGMENT_ENDS)} = 0"
     start_1, stop_1, start_2, stop_2 = (
         f"struct({x} AS x, -{y} AS down)"
@@ -75,27 +76,45 @@ def snap_neighbours(zones: DataFrame, tolerance_ft: float) -> DataFrame:
         *_RING, "step_no", "0d AS t", "x1 AS x", "y1 AS y", "array(old_x, old_y) AS old", "shift"
     )
     vertices = corners.unionByName(_added_vertices(moved, tolerance_ft), allowMissingColumns=True)
+    return _as_zones(_as_rings(vertices))
+
+
+def _as_rings(vertices: DataFrame) -> DataFrame:
+    """Each ring's ``path``, without the repeats and spikes that snapping leaves behind."""
+
+    def neighbour(ring: str, step: int) -> str:
+        return f"{ring}[pmod(n + {step}, size({ring}))].new"
+
+    def without_repeats(ring: str) -> str:
+        return f"filter({ring}, (v, n) -> v.new != {neighbour(ring, -1)})"
+
+    def without_spikes(ring: str) -> str:
+        back = ["v.new[0]", "v.new[1]", f"{neighbour(ring, -1)}[0]", f"{neighbour(ring, -1)}[1]"]
+        x, y = f"{neighbour(ring, 1)}[0]", f"{neighbour(ring, 1)}[1]"
+        goes_on = f"{progress_along(x, y, back)} <= 0 OR abs({side_of(x, y, back)}) > 1e-4"
+        return f"filter({ring}, (v, n) -> {goes_on})"
+
     in_order = "sort_array(collect_list(struct(step_no, t, array(x, y) AS new, old, shift)))"
-    rings = (
+    unchanged = """transform(filter(drawn, v -> v.old IS NOT NULL),
+        v -> struct(v.step_no, v.t, v.old AS new, v.old, 0d AS shift))"""
+    return (
         vertices.groupBy(*_RING)
-        .agg(F.expr(f"{in_order} AS vertices"))
-        .selectExpr("*", f"{_without('vertices', _REPEATS)} AS apart")
-        .selectExpr("*", f"{_without('apart', _DOUBLES_BACK)} AS onward")
-        .selectExpr("*", f"{_without('onward', _REPEATS)} AS tidy")
-        .selectExpr(
-            *_RING,
-            """if(size(tidy) >= 3, tidy,
-                transform(filter(vertices, v -> v.old IS NOT NULL),
-                    v -> struct(v.step_no, v.t, v.old AS new, v.old, 0d AS shift))) AS vertices""",
-        )
+        .agg(F.expr(f"{in_order} AS drawn"))
+        .selectExpr("*", f"{without_repeats('drawn')} AS apart")
+        .selectExpr("*", f"{without_spikes('apart')} AS onward")
+        .selectExpr("*", f"{without_repeats('onward')} AS tidy")
+        .selectExpr(*_RING, f"if(size(tidy) >= 3, tidy, {unchanged}) AS ring")
         .selectExpr(
             *_RING,
-            "array_append(vertices.new, vertices[0].new) AS path",
-            "size(filter(vertices, v -> v.old IS NOT NULL AND v.shift > 0)) AS moved",
-            "size(filter(vertices, v -> v.old IS NULL)) AS added",
-            "array_max(vertices.shift) AS max_shift",
+            "array_append(ring.new, ring[0].new) AS path",
+            "size(filter(ring, v -> v.old IS NOT NULL AND v.shift > 0)) AS moved",
+            "size(filter(ring, v -> v.old IS NULL)) AS added",
+            "array_max(ring.shift) AS max_shift",
         )
     )
+
+
+def _as_zones(rings: DataFrame) -> DataFrame:
     parts = """transform(array_distinct(rings.member_no),
         member -> filter(rings, ring -> ring.member_no = member).path)"""
     return (
@@ -142,18 +161,15 @@ def _with_trust(edges: DataFrame) -> DataFrame:
 
 def _beside(nodes: DataFrame, edges: DataFrame, tolerance_ft: float) -> DataFrame:
     """Nodes paired with the edges of their layer in reach, whose nearest spot is at ``t``."""
-    reach = double_literal(tolerance_ft)
-    for axis in "xy":
-        low, high = f"least({axis}1, {axis}2) - {reach}", f"greatest({axis}1, {axis}2) + {reach}"
-        edges = edges.selectExpr("*", f"{cell_range(low, high, _BORDER_CELL_FT)} AS cell_{axis}")
-    fraction = f"try_divide({progress_along('x', 'y', SEGMENT_ENDS)}, {squared('x2 - x1', 'y2 - y1')})"
+    box = ["least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)"]
+    along, length = progress_along("x", "y", SEGMENT_ENDS), squared("x2 - x1", "y2 - y1")
     return (
-        Lookup(with_cell(nodes, _BORDER_CELL_FT))
-        .join(edges, ["zone_layer", *CELL])
-        .selectExpr("*", f"{clamped(fraction, '0d', '1d')} AS t")
+        Lookup(with_cell(nodes, _CELL_FT))
+        .join(in_cells_around(edges, box, tolerance_ft, _CELL_FT), ["zone_layer", *CELL])
+        .selectExpr("*", f"{clamped(f'try_divide({along}, {length})', '0d', '1d')} AS t")
         .selectExpr("*", "x1 + t * (x2 - x1) AS foot_x", "y1 + t * (y2 - y1) AS foot_y")
         .selectExpr("*", "hypot(x - foot_x, y - foot_y) AS gap")
-        .where(f"gap <= {reach}")
+        .where(f"gap <= {double_literal(tolerance_ft)}")
     )
 
 
@@ -169,7 +185,7 @@ def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
     # So does one that a fairly placed zone has in the middle of a neighbour's edge.
     stays = "gap < 1e-9 AND own_trust.agreement >= 0.25"
     to_corner = f"hypot(x - x1, y - y1) <= {double_literal(tolerance_ft)}"
-    preference = "stays, trust, to_corner, -hypot(x - to_x, y - to_y), to_x, to_y"
+    ranking = "stays, trust, to_corner, -hypot(x - to_x, y - to_y), to_x, to_y"
     moves = (
         _beside(loose, targets, tolerance_ft)
         .where("trust > own_trust")
@@ -180,7 +196,7 @@ def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
             "CASE WHEN stays THEN y WHEN to_corner THEN y1 ELSE foot_y END AS to_y",
         )
         .groupBy(*_NODE)
-        .agg(F.expr(f"max(struct({preference})) AS best"))
+        .agg(F.expr(f"max(struct({ranking})) AS best"))
     )
     around = f"OVER (PARTITION BY {', '.join(_RING)} ORDER BY step_no)"
     return (
@@ -229,14 +245,3 @@ def _added_vertices(edges: DataFrame, tolerance_ft: float) -> DataFrame:
         .where(f"nearest OR {to_an_end} <= {double_literal(tolerance_ft)}")
         .selectExpr(*_RING, "step_no", "t", "x", "y", "gap AS shift")
     )
-
-
-def _without(vertices: str, condition: str) -> str:
-    """SQL for a ring's vertices less each ``b`` that meets a condition with ``a`` and ``c``."""
-    before, after = (f"{vertices}[pmod(n + {step}, size({vertices}))].new" for step in (-1, 1))
-    return f"filter({vertices}, (v, n) -> NOT ({condition.format(a=before, b='v.new', c=after)}))"
-
-
-_REPEATS = "{a} = {b}"
-_DOUBLES_BACK = f"""{progress_along("{c}[0]", "{c}[1]", ["{b}[0]", "{b}[1]", "{a}[0]", "{a}[1]"])} > 0
-    AND abs({side_of("{c}[0]", "{c}[1]", ["{b}[0]", "{b}[1]", "{a}[0]", "{a}[1]"])}) < 1e-4"""

@@ -242,7 +242,8 @@ def schema_drift(tables):
     for page, _, properties, _ in page_features(tables):
         if not ((layer := known.get(page["layer"])) and layer.readable):
             continue
-        extract, kinds = (layer.name, page["ingest_ts"]), {f["name"]: f["kind"] for f in layer.fields}
+        extract = layer.name, page["ingest_ts"]
+        kinds = {field["name"]: field["kind"] for field in layer.fields}
         sizes[extract] += 1
         findings.update((*extract, name, "missing") for name in kinds if name not in properties)
         for name, value in properties.items():
@@ -255,7 +256,8 @@ def schema_drift(tables):
 
 
 def landed_file_audit(tables):
-    for copies in grouped(pages(tables), lambda p: (p["layer"], p["ingest_ts"], p["body"])).values():
+    alike = grouped(pages(tables), lambda page: (page["layer"], page["ingest_ts"], page["body"]))
+    for copies in alike.values():
         first = min(page["file_path"] for page in copies)
         for page in copies:
             body, value, readable = page["body"] or "", page["value"], page["features"] is not None

@@ -125,7 +125,8 @@ def point_zone_join(tables):
         for row in tables.usable(0)
         for position in row["shape"].positions
     ]
-    hits = Counter((r["feature_id"], z, code, r["layer"]) for r, z, code, _ in _matches(tables, singles))
+    matches = _matches(tables, singles)
+    hits = Counter((row["feature_id"], zone, code, row["layer"]) for row, zone, code, _ in matches)
     return [(*key, positions) for key, positions in hits.items()]
 
 
@@ -245,8 +246,11 @@ def _zone_pairs(firsts, seconds):
 
 
 def _neighbours(tables):
-    pairs = _zone_pairs(tables.zones, tables.zones)
-    pairs = [(a, b) for a, b in pairs if a["zone_layer"] == b["zone_layer"] and a["code"] < b["code"]]
+    pairs = [
+        (a, b)
+        for a, b in _zone_pairs(tables.zones, tables.zones)
+        if a["zone_layer"] == b["zone_layer"] and a["code"] < b["code"]
+    ]
     return grouped(pairs, lambda pair: (pair[0]["zone_layer"], pair[0]["code"], pair[1]["code"]))
 
 
@@ -274,7 +278,8 @@ def zone_adjacency(tables):
 
 def tract_crosswalk(tables):
     layers = tables.layer("CENSUSTRACT2010"), tables.layer("CENSUSTRACT2020")
-    for codes, pairs in grouped(_zone_pairs(*layers), lambda p: (p[0]["code"], p[1]["code"])).items():
+    by_codes = grouped(_zone_pairs(*layers), lambda pair: (pair[0]["code"], pair[1]["code"]))
+    for codes, pairs in by_codes.items():
         if (area := _area_of(pairs)) >= 1:
             wholes = (
                 sum(row["shape"].area for row in rows if row["code"] == code)
@@ -344,7 +349,8 @@ def _trail_ends(trails):
 def trail_networks(tables):
     trails = tables.usable(1, layers=["Trails"])
     junctions = grouped(_trail_ends(trails), lambda end: end[1][end[2]]).values()
-    links = [pair for ends in junctions for pair in combinations([e[0]["feature_id"] for e in ends], 2)]
+    meeting = ([row["feature_id"] for row, _, _ in ends] for ends in junctions)
+    links = [pair for keys in meeting for pair in combinations(keys, 2)]
     component = _components([row["feature_id"] for row in trails], links)
     for network, rows in grouped(trails, lambda row: component[row["feature_id"]]).items():
         length = sum(row["shape"].length for row in rows)
@@ -361,7 +367,8 @@ def trailhead_distances(tables):
         if end not in walks:
             walks[end] = walk
             for _, path, n in exits[end]:
-                heapq.heappush(queue, (walk + shapes.Shape("LineString", path).length, path[-1 - n]))
+                length = shapes.Shape("LineString", path).length
+                heapq.heappush(queue, (walk + length, path[-1 - n]))
     for row in trails:
         reached = [walks[path[n]] for _, path, n in _trail_ends([row]) if path[n] in walks]
         yield row["feature_id"], min(reached, default=None), max(reached, default=None)

@@ -17,8 +17,8 @@ def grouped(rows, key):
 
 def current(rows, key="objectid"):
     newest = max((row["ingest_ts"] or "" for row in rows), default="")
-    in_file_order = sorted(rows, key=lambda row: row["ingest_file"])
-    return [*{row[key]: row for row in in_file_order if (row["ingest_ts"] or "") == newest}.values()]
+    extract = [row for row in rows if (row["ingest_ts"] or "") == newest]
+    return list({row[key]: row for row in sorted(extract, key=lambda r: r["ingest_file"])}.values())
 
 
 def cleaned(code):

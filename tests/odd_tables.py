@@ -124,7 +124,8 @@ def descriptor(layer, kind, fields):
         {"name": name, "type": f"esriFieldType{source}"} | {"length": int(n) for n in length}
         for name, source, *length in (field.split(":") for field in fields.split())
     ]
-    text = json.dumps({"name": layer, "type": kind, "fields": described}, indent=len(layer) % 2 or None)
+    indent = len(layer) % 2 or None
+    text = json.dumps({"name": layer, "type": kind, "fields": described}, indent=indent)
     url = f"https://maps.example:6443/rest/{layer}/FeatureServer/0"
     return {"layer": layer, "url": url, "descriptor_json": text}
 
@@ -148,7 +149,9 @@ class OddTables:
             rings = [[[x0 + (x - 2) * unit, y0 + (y - 2) * unit] for x, y in r] for r in member]
             closed = [ring[: self.pick([0, 1])] + ring + ring[:1] for ring in rings]
             members.append([ring[:: self.pick([1, -1])] for ring in closed])
-        return geojson("MultiPolygon", members) if len(members) > 1 else geojson("Polygon", *members)
+        if len(members) > 1:
+            return geojson("MultiPolygon", members)
+        return geojson("Polygon", *members)
 
     def blob(self, radius):
         """A star-shaped polygon whose ordinates have no short binary form."""
@@ -173,7 +176,8 @@ class OddTables:
         return geojson("LineString", path())
 
     def layer_descriptors(self):
-        typed = dict.fromkeys("withdraw commiss created_date updated_date latest_qaqc".split(), "Date")
+        dates = "withdraw commiss created_date updated_date latest_qaqc".split()
+        typed = dict.fromkeys(dates, "Date")
         typed |= {"objectid": "OID", "gisobjid": "Integer", "cluster_id": "SmallInteger"}
         typed |= {"size_": "Double", "globalid": "GlobalID", "status": "String:20"}
         typed |= {"location_name": "String:100", "owner": "String:50", "updated_user": "String:50"}
@@ -206,7 +210,11 @@ class OddTables:
             "ImportLog": "OBJECTID:OID ingest_ts:String:30",
             "Nothing": "",
         }
-        unreadable = {"Tunnels": '{"error":{"code":403}}', "Wells": '{"fields":[{"name":"A"}', "Pits": ""}
+        unreadable = {
+            "Tunnels": '{"error":{"code":403}}',
+            "Wells": '{"fields":[{"name":"A"}',
+            "Pits": "",
+        }
         return [
             *(descriptor(layer, "Feature Layer", fields) for layer, fields in spatial.items()),
             *(descriptor(layer, "feature layer", fields) for layer, fields in plain.items()),
@@ -300,7 +308,7 @@ class OddTables:
 
     def zone_boundaries(self):
         for n, (layer, slot) in enumerate(product(ZONE_LAYERS, range(9))):
-            drawn = self.blob(3000) if slot == 0 else self.polygon(self.pick([256, 512, 1024, 2048]))
+            drawn = self.polygon(self.pick([256, 512, 1024, 2048])) if slot else self.blob(3000)
             yield {
                 "zone_id": n,
                 "zone_layer": layer,
@@ -310,12 +318,14 @@ class OddTables:
             }
 
     def park_units(self):
+        corners = [(0, 64), (64, 0), (128, 64), (64, 128)]
+        frame = [(0, 0, 9, 3), (0, 6, 9, 9), (0, 3, 3, 6), (6, 0, 9, 9)]
         drawn = [
             *((self.pick(PARK_CODES), self.polygon(self.pick([128, 256, 512]))) for _ in range(24)),
             *((self.pick(PARK_CODES), self.blob(900)) for _ in range(5)),
             *(("Copies", box(5000, 5000, 5100, 5100)) for _ in range(3)),
-            *(("Corners", box(x, y, x + 64, y + 64)) for x, y in ((0, 64), (64, 0), (128, 64), (64, 128))),
-            *(("Frame", box(*sides)) for sides in ((0, 0, 9, 3), (0, 6, 9, 9), (0, 3, 3, 6), (6, 0, 9, 9))),
+            *(("Corners", box(x, y, x + 64, y + 64)) for x, y in corners),
+            *(("Frame", box(*sides)) for sides in frame),
             ("Far", box(900_000, 0, 900_010, 10)),
             (None, box(0, 0, 9, 9)),
             ("Unmapped", None),
@@ -327,7 +337,7 @@ class OddTables:
         return self.pick([f"ab-{number}", f"{{AB-{number}}}", f" Ab-{number} "] * 3 + ["{ }", None])
 
     def _history(self, new_values, objects=30):
-        """Objects that change, vanish and return, in pages that repeat them and are loaded twice."""
+        """Objects that change, vanish and return, in pages that repeat or are loaded twice."""
         state = {n: new_values(n) for n in range(1, objects)}
         for extract, n in product([None, *EXTRACTS], state):
             if self.random.random() < (0.6 if extract in (None, EXTRACTS[2]) else 0.1):
@@ -393,20 +403,22 @@ class OddTables:
         parents |= {f"tail{n}": f"tail{n - 1}" if n else "circle4" for n in range(12)}
         parents |= {f"leaf{n}": "chain3" for n in range(40)}
         parents |= {"self": "self", "below": "self", "lost": "nobody", "Lost": "lost", "blank": ""}
+        created = [None, datetime(2020, 6, 1, tzinfo=UTC), datetime(2022, 6, 1, tzinfo=UTC)]
         for (code, parent), month in product(parents.items(), (1, 2, 3)):
             if month != 2 and self.random.random() < 0.6:
                 continue
             x, y = self.pick([self.spot(10, 40), self.spot(10, 40), self.spot(512), (None, 5)])
             link = self.random.randrange(40)
+            spellings = [f"{link}", f"00{link}", f"{link}.00", " 3", ""]
             row = {
                 "code": code,
                 "parent": parent,
                 "lastsaved": datetime(2023, 12, self.pick([1, 2]), tzinfo=UTC),
                 "input_file": f"export-{month}",
                 "last_update_ts": datetime(2024, month, 20, tzinfo=UTC),
-                "created": self.pick([None, *(datetime(y, 6, 1, tzinfo=UTC) for y in (2020, 2022))]),
+                "created": self.pick(created),
                 "obtype": self.pick(["A", "A", "A", "S", None]),
-                "gisobjid": self.pick([f"{link}", f"00{link}", f"{link}.00", " 3", ""] + [None] * 9),
+                "gisobjid": self.pick(spellings + [None] * 9),
                 "category": self.pick(["BENCH", "SIGN ", None]),
                 "subcategory": self.pick(["backed", None]),
                 "status": self.pick(STATUSES),

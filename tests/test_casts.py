@@ -27,7 +27,10 @@ def converted(spark, function, inputs, kind="string"):
     [
         (casts.cast_int, {"12.9": 12, "-12.9": -12, "1e3": 1000, "3000000000": None, "nan": None}),
         (casts.cast_oid, {" 7 ": 7, "12.0": None, "1e1": None, "2147483648": None, None: None}),
-        (casts.cast_bigint, {"9007199254740993": 2**53, f"{2**63 - 1}": None, f"-{2**63}": -(2**63)}),
+        (
+            casts.cast_bigint,
+            {"9007199254740993": 2**53, f"{2**63 - 1}": None, f"-{2**63}": -(2**63)},
+        ),
         (
             lambda text: casts.cast_bigint(text, exact=True),
             {
@@ -55,7 +58,10 @@ def converted(spark, function, inputs, kind="string"):
         (casts.cast_decimal_narrow, {"1000000": None, "999999.9999995": None, "5.": 5}),
         (casts.cast_guid, {BRACED: BRACED[:36], "😀": "😀" + " " * 35}),
         (lambda text: casts.cast_guid(text, strip_braces=True), {BRACED: BRACED[1:-1]}),
-        (casts.cast_blob, {"ab": b"ab" + bytes(28), "x" + "é" * 20: ("x" + "é" * 15).encode()[:30]}),
+        (
+            casts.cast_blob,
+            {"ab": b"ab" + bytes(28), "x" + "é" * 20: ("x" + "é" * 15).encode()[:30]},
+        ),
         (lambda text: casts.cast_blob(text, width=None), {"x" * 40: b"x" * 40}),
         (lambda text: casts.cast_string(text, 2), {"😀é!": "😀é", "": ""}),
         (lambda text: casts.cast_string(text, 8000), {"x" * 9000: "x" * 9000}),
@@ -93,7 +99,9 @@ def test_halves_go_away_from_zero(spark):
     assert converted(spark, casts.round_coordinate, coordinates, "double") == coordinates
 
 
-NEARLY_NUMBERS = st.from_regex(r" ?[+-]?[0-9]{0,20}\.?[0-9]{0,12}([eE][+-]?[0-9])?[ d]?", fullmatch=True)
+NEARLY_NUMBERS = st.from_regex(
+    r" ?[+-]?[0-9]{0,20}\.?[0-9]{0,12}([eE][+-]?[0-9])?[ d]?", fullmatch=True
+)
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)

@@ -51,7 +51,7 @@ def douglas_peucker(path):
     if max(gaps) <= 5:
         return [path[0], path[-1]], max(gaps)
     split = gaps.index(max(gaps))
-    (head, first), (tail, second) = douglas_peucker(path[: split + 1]), douglas_peucker(path[split:])
+    (head, first), (tail, second) = map(douglas_peucker, (path[: split + 1], path[split:]))
     return head + tail[1:], max(first, second)
 
 
@@ -150,7 +150,10 @@ def test_repair_closes_a_gap_and_an_overlap_and_leaves_the_rest(spark, tmp_path_
     crooked = [[1004, 0], [2000, 0], [2000, 1000], [996, 1000], [1010, 400], [1004, 0]]
     drawn = [box(0, 0, 1000, 1000), geojson("Polygon", [crooked]), box(9e3, 0, 9001, 1), None]
     source, target = tmp_path_factory.mktemp("source"), tmp_path_factory.mktemp("target")
-    zones = [{"zone_id": n, "zone_layer": "A", "code": f"{n}", "geometry": g} for n, g in enumerate(drawn)]
+    zones = [
+        {"zone_id": n, "zone_layer": "A", "code": str(n), "geometry": zone}
+        for n, zone in enumerate(drawn)
+    ]
     write_table(source, "zone_boundaries", zones)
     rows, after = repaired(spark, source, target)
     assert spatial_jobs.zone_overlap_audit(after) == []
@@ -192,7 +195,8 @@ def best_k_means_cost(points):
 
 @pytest.mark.parametrize("tables", ["odd", "medium"], indirect=True)
 def test_territories_are_compact_and_settled(spark, tables):
-    placed = {row["objectid"]: (row["x"], row["y"]) for row in current(tables.rows("bronze_assets"))}
+    assets = current(tables.rows("bronze_assets"))
+    placed = {row["objectid"]: (row["x"], row["y"]) for row in assets}
     placed = {key: p for key, p in placed.items() if np.isfinite(np.array(p, float)).all()}
     result = tuples(learning.crew_territories(spark, tables.folder))
     assert [row[0] for row in result] == sorted(placed)
@@ -202,7 +206,8 @@ def test_territories_are_compact_and_settled(spark, tables):
     assert len(numbered) == 12 and all(a[1:] < b[1:] for a, b in pairwise(numbered))
     distances = np.hypot(*(points[:, None] - centres).T).min(axis=0)
     assert [row[4] for row in result] == pytest.approx(distances)
-    around_means = sum(points[numbers == n].var(axis=0).sum() * (numbers == n).sum() for n in set(numbers))
+    groups = (points[numbers == number] for number in set(numbers))
+    around_means = sum(members.var(axis=0).sum() * len(members) for members in groups)
     assert around_means > 0.99 * (distances**2).sum()
     assert (distances**2).sum() <= 1.1 * best_k_means_cost(points)
 
@@ -220,18 +225,22 @@ def test_condition_risk_ranks_held_out_visits(spark, tables, least):
     result = tuples(learning.predict_poor_condition(spark, tables.folder))
     visits = sorted(current(tables.rows("bronze_inspections")), key=lambda row: row["objectid"])
     labels = {"POOR": True, "FAIR": False, "GOOD": False, "EXCELLENT": False}
-    assert [row[:2] for row in result] == [(v["objectid"], labels.get(cleaned(v["rating"]))) for v in visits]
+    expected = [(visit["objectid"], labels.get(cleaned(visit["rating"]))) for visit in visits]
+    assert [row[:2] for row in result] == expected
     assert all(0 <= row[3] <= 1 for row in result)
     if least:
-        poor, sound = (np.array([r[3] for r in result if r[2] and r[1] is is_poor]) for is_poor in (True, False))
+        held_out = grouped((row for row in result if row[2]), lambda row: row[1])
+        poor, sound = (np.array([row[3] for row in held_out[label]]) for label in (True, False))
         assert (poor[:, None] > sound).mean() >= least
-        assert np.append(poor, sound).mean() == pytest.approx(len(poor) / (len(poor) + len(sound)), abs=0.04)
+        risks = np.append(poor, sound)
+        assert risks.mean() == pytest.approx(len(poor) / len(risks), abs=0.04)
 
 
 def test_values_are_estimated_well_and_without_the_held_out_ones(spark, medium, tmp_path):
     result = tuples(learning.estimate_asset_value(spark, medium.folder))
-    assert [row[0] for row in result] == sorted(r["code"] for r in medium.records if r["obtype"] == "A")
-    errors = [abs(guess / float(known) - 1) for _, known, held_out, guess in result if held_out and known]
+    assets = sorted(record["code"] for record in medium.records if record["obtype"] == "A")
+    assert [row[0] for row in result] == assets
+    errors = [abs(guess / float(known) - 1) for _, known, held, guess in result if held and known]
     assert statistics.median(errors) < 0.2
 
     held_out = {row[0] for row in result if row[2]}
@@ -245,4 +254,5 @@ def test_values_are_estimated_well_and_without_the_held_out_ones(spark, medium,
 
 
 def test_odd_records_get_a_positive_value(spark, odd):
-    assert all(0 < row[3] < math.inf for row in tuples(learning.estimate_asset_value(spark, odd.folder)))
+    result = tuples(learning.estimate_asset_value(spark, odd.folder))
+    assert all(0 < row[3] < math.inf for row in result)

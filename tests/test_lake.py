@@ -85,7 +85,7 @@ def test_a_typed_export_reads_back_from_its_bronze_text(spark, odd):
     original = read_table(spark, odd.folder, "asset_register")
     restored = loaded.selectExpr(
         *(
-            f"timestamp_millis(bigint({name}))" if kind == "timestamp" else f"CAST({name} AS {kind})"
+            f"timestamp_millis(bigint({name}))" if kind == "timestamp" else f"{name}::{kind}"
             for name, kind in original.dtypes
         )
     )
@@ -130,8 +130,8 @@ def test_a_managed_table_is_never_replaced(spark, lake):
 def test_publishing_replaces_all_rows_but_a_strict_failure_replaces_none(spark, lake):
     strict = CastOptions(strict=True)
     rebuild_silver(history(spark, ("9", "1", "a", MARCH)), COUNTS, lake, strict)
-    superseded = history(spark, ("1", "x", "a", MARCH), ("1", "y", "a", APRIL), ("1", "2", "b", APRIL))
-    rebuild_silver(superseded, COUNTS, lake, strict)
+    superseded = [("1", "x", "a", MARCH), ("1", "y", "a", APRIL)]
+    rebuild_silver(history(spark, *superseded, ("1", "2", "b", APRIL)), COUNTS, lake, strict)
     with pytest.raises(Exception, match="Cannot convert N: many"):
         rebuild_silver(history(spark, ("1", "many", "c", APRIL)), COUNTS, lake, strict)
     assert tuples(spark.table("silver.S_GIS_COUNTS")) == [(1, 2, APRIL, "b")]
@@ -204,15 +204,16 @@ def test_a_replayed_old_version_cannot_roll_a_record_back(spark, tmp_path):
 
 def test_the_command_line_refreshes_a_folder_of_files_repeatably(spark, lake, tiny, tmp_path):
     features = [
-        {"geometry": {"type": "Point", "coordinates": [-83.35, 35.51]}, "properties": {"OBJECTID": 1}},
-        {"geometry": {"type": "Point", "coordinates": []}, "properties": {"OBJECTID": 2}},
+        {"geometry": {"type": "Point", "coordinates": position}, "properties": {"OBJECTID": n}}
+        for n, position in enumerate([[-83.35, 35.51], []], 1)
     ]
     file = Path(lake.root, "gis-raw/Fountains/20241216T063000Z/page.geojson")
     file.parent.mkdir(parents=True)
     file.write_text(json.dumps({"features": features}, indent=1))
     for run in ("first", "second"):
         out = str(tmp_path / run)
-        main(["refresh", lake.root, "--data", tiny.folder, "--out", out, "--layers", "Fountains", "Wells"])
+        layers = ["--layers", "Fountains", "Wells"]
+        main(["refresh", lake.root, "--data", tiny.folder, "--out", out, *layers])
         assert tuples(spark.read.parquet(out)) == [
             ("Fountains", "published", 1, 0, 2, 2, "2024-12-16T06:30:00Z"),
             ("Wells", "rejected", 0, 0, 0, 0, None),

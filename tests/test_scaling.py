@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerlake.functions.geojson import usable_shapes
+from layerlake.functions.measures import with_area, with_length, with_size
+from layerlake.functions.projection import to_plane
 from layerlake.operators.execution import checkpointed
 from layerlake.operators.graph import connected_components, shortest_walks
 from layerlake.operators.joins import Lookup
 from layerlake.queries import inputs
 from layerlake.session import scratch_folder, session_settings, shared_folder
+from layerlake.spatial.cutting import clip, dissolve
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.lookups import park_shapes, zone_matches, zone_shapes
 from layerlake.spatial.nearest import NearestIndex, nearest_zones_join, stored_segments
@@ -93,6 +96,34 @@ def test_nearest_parks_do_not_depend_on_the_pyramid(spark, odd, cell_ft, k):
     assert_same_rows(nearest_zones_join(probes, ["feature_id"], *indexes, k).toArrow(), expected)
 
 
+def test_turning_the_map_changes_no_clipped_or_dissolved_size(spark, odd):
+    """Turned, the edges that ran exactly along each other are apart by rounding errors."""
+
+    class Turned:
+        def forward(self, x, y):
+            cos, sin = "cos(0.3d)", "sin(0.3d)"
+            return f"1e6 + {x} * {cos} - {y} * {sin}", f"2e5 + {x} * {sin} + {y} * {cos}"
+
+    shapes, districts, units = (
+        to_plane(rows, Turned())
+        for rows in (
+            usable_shapes(inputs.features(spark, odd.folder), "LineString", "Polygon"),
+            zone_shapes(inputs.zones(spark, odd.folder), ["COUNCIL2021"]),
+            park_shapes(inputs.parks(spark, odd.folder)),
+        )
+    )
+    pieces = with_size(clip(shapes, "feature_id", districts, ["zone_id", "code"]), "size")
+    outlines = with_length(with_area(dissolve(units, "unit_id", "park_code")))
+    assert_same_rows(
+        pieces.select("feature_id", "zone_id", "code", "size").toArrow(),
+        (row[:4] for row in spatial_jobs.clip_to_districts(odd)),
+    )
+    assert_same_rows(
+        outlines.select("park_code", "units", "area", "length").toArrow(),
+        (row[:4] for row in spatial_jobs.dissolve_parks(odd)),
+    )
+
+
 def test_components_span_many_blocks(spark, as_if_large):
     path = random.Random(0).sample(range(1000, 1500), 500)
     edges = [(a, b, place) for place, (a, b) in enumerate(zip(path, path[1:]))]
@@ -106,6 +137,7 @@ def test_a_walk_takes_the_shorter_way_through_other_blocks(spark, as_if_large):
     paths = [(float(x), 0.0, x + 1.0, 0.0, 1.0, x) for x in range(100)]
     paths += [(0.0, 0.0, 100.0, 0.0, 500.0, 0), (0.0, 9.0, 1.0, 9.0, 1.0, 0)]
     schema = "x1 double, y1 double, x2 double, y2 double, length double, place long"
-    walks = shortest_walks(frame(spark, paths, schema), frame(spark, [(0, 0)], "x double, y double"))
+    entrance = frame(spark, [(0, 0)], "x double, y double")
+    walks = shortest_walks(frame(spark, paths, schema), entrance)
     for x1, y1, x2, _, _, walk1, walk2 in tuples(walks):
         assert (walk1, walk2) == ((None, None) if y1 else (x1, x2))
