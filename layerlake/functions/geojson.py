@@ -43,12 +43,16 @@ def _differ(first: str, second: str) -> str:
     return f"({first}[0] != {second}[0] OR {first}[1] != {second}[1])"
 
 
-_WELL_NESTED = """coalesce(
-    size(parts) > 0 AND forall(parts, member ->
-        size(member) > 0 AND forall(member, path ->
-            size(path) > 0 AND forall(path, p -> CASE size(p)
-                WHEN 2 THEN abs(p[0] + p[1]) < double('inf')
-                WHEN 3 THEN abs(p[0] + p[1]) < double('inf') AND p[2] IS NOT NULL END))),
+def _is_position(p: str) -> str:
+    return f"""(CASE size({p}) WHEN 2 THEN true WHEN 3 THEN {p}[2] IS NOT NULL ELSE false END
+        AND abs(get({p}, 0) + get({p}, 1)) < double('inf'))"""
+
+
+_WELL_NESTED = f"""coalesce(
+    if(geomtype = 'Point', {_is_position("parts[0][0][0]")},
+        size(parts) > 0 AND forall(parts, member ->
+            size(member) > 0 AND forall(member, path ->
+                size(path) > 0 AND forall(path, p -> {_is_position("p")})))),
     false)"""
 
 # Why parsed coordinates can't be used; null if they can.

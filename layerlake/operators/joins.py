@@ -42,6 +42,10 @@ class Lookup:
         )
         self.is_small = self.stats["bytes"] <= tuning(rows.sparkSession, BROADCAST_BYTES)
 
+    def prepared(self, probe: DataFrame) -> DataFrame:
+        """A costly ``probe``, stored if ``join`` would read it twice: to count keys and to join."""
+        return probe if self.is_small else checkpointed(probe)
+
     def join(
         self,
         probe: DataFrame,

@@ -9,6 +9,8 @@ from layerlake.functions.expressions import quoted
 from layerlake.operators.execution import checkpointed
 from layerlake.operators.joins import Lookup, hot_keys
 
+_MOST_RANGES = 20_000
+
 
 def numbered(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Add ``row_num``, from 1 in each key's order, and ``group_size``. Null is a key too.
@@ -32,7 +34,7 @@ def numbered(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     ranged = checkpointed(
         rows.where(is_hot)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(sum(hot.values()), key, *order, "_range")
+        .repartitionByRange(min(sum(hot.values()), _MOST_RANGES), key, *order, "_range")
         .withColumn("_range", F.expr(f"struct({key} AS key, spark_partition_id() AS number)"))
     )
     of_key = "PARTITION BY _range.key"

@@ -22,8 +22,8 @@ _MATCH = ["feature_id", "zone_layer", "code"]
 def point_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point feature with each zone that covers it, and how many of its positions it does."""
     index = lookups.zone_index(inputs.zones(spark, data_dir))
-    points = usable_shapes(inputs.features(spark, data_dir), "Point")
-    covered = overlay.covered_positions(points, index, ["feature_id", "layer"])
+    features = inputs.features(spark, data_dir)
+    covered = analysis.covered_positions(features, index, ["feature_id", "layer"])
     return covered.select(*_MATCH, "layer", "positions")
 
 

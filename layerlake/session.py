@@ -30,7 +30,7 @@ SETTINGS = {
 BROADCAST_BYTES = "spark.layerlake.broadcastBytes"
 HOT_KEY_ROWS = "spark.layerlake.hotKeyRows"
 BLOCK_EDGES = "spark.layerlake.blockEdges"
-_DEFAULTS = {BROADCAST_BYTES: 48 * 2**20, HOT_KEY_ROWS: 50_000, BLOCK_EDGES: 100_000}
+_DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, HOT_KEY_ROWS: 50_000, BLOCK_EDGES: 100_000}
 
 
 def tuning(spark: SparkSession, name: str) -> int:

@@ -21,11 +21,30 @@ from layerlake.spatial.nearest import (
     nearest_zones_join,
     stored_segments,
 )
-from layerlake.spatial.overlay import POLYGONS, overlay_join, shared_measures
+from layerlake.spatial.overlay import POLYGONS, overlay_join, point_zone_join, shared_measures
 from layerlake.spatial.proximity import PointIndex
 
 _FOOTPRINT_CELL_FT = 128.0
-_LINE_CELL_FT = 256.0
+_LINE_CELL_FT = 512.0
+
+
+def covered_positions(features: DataFrame, zones: PolygonIndex, keep: Sequence[str]) -> DataFrame:
+    """Per point feature and zone, the number of its ``positions`` covered, if there is any.
+
+    Only MultiPoints need adding up, so the many single points are never shuffled by feature.
+    """
+
+    def matches(points: DataFrame) -> DataFrame:
+        return point_zone_join(points, zones).selectExpr(*keep, "inline(zones)")
+
+    singles = single_points(features).select(*keep, "x", "y")
+    members = (
+        usable_shapes(features, "MultiPoint")
+        .selectExpr(*keep, "explode(parts) AS member")
+        .selectExpr(*keep, "member[0][0][0] AS x", "member[0][0][1] AS y")
+    )
+    counted = matches(members).groupBy(*keep, *zones.keys).agg(F.expr("int(count(*))"))
+    return matches(singles).selectExpr("*", "1 AS positions").union(counted)
 
 
 def nearest_parks(features: DataFrame, parks: DataFrame, k: int) -> DataFrame:
@@ -193,7 +212,8 @@ def crosswalk(sources: DataFrame, targets: DataFrame, min_area: float = 1) -> Da
     )
     probes = sources.withColumnRenamed("code", "source")
     pairs = shared_measures(probes, index, ["source"], POLYGONS).where(at_least("share", min_area))
-    return target_areas.join(source_areas.join(pairs, ["source"]), ["target"]).selectExpr(
+    sourced = source_areas.join(source_areas.prepared(pairs), ["source"])
+    return target_areas.join(sourced, ["target"]).selectExpr(
         "source",
         "target",
         "share AS area_sqft",

@@ -130,8 +130,8 @@ def _reach_events(pairs: DataFrame, key: str, distance_ft: float) -> DataFrame:
     intervals = pairs.selectExpr("*", f"{lift} AS lift", _scan_lines("y_low", "y_high"))
     for end, sign, flat in (("west", "-", "0d"), ("east", "+", "1d")):
         farthest = clamped(f"({_LINE_Y} {sign} lift - y1) / (y2 - y1)", "0d", "1d")
-        rise = f"y1 + t_{end} * (y2 - y1) - {_LINE_Y}"
-        half_chord = f"sqrt(greatest(pow({reach}, 2) - pow({rise}, 2), 0d))"
+        rise = f"(y1 + t_{end} * (y2 - y1) - {_LINE_Y})"
+        half_chord = f"sqrt(greatest({reach} * {reach} - {rise} * {rise}, 0d))"
         intervals = intervals.selectExpr("*", f"if(y1 = y2, {flat}, {farthest}) AS t_{end}")
         intervals = intervals.selectExpr("*", f"x1 + t_{end} * (x2 - x1) {sign} {half_chord} {end}")
     # Intervals that hold the same grid ordinate overlap, so they merge before the shuffle.

@@ -23,12 +23,12 @@ def progress_along(x: str, y: str, segment: Sequence[str]) -> str:
 
 
 def point_to_segment_squared(x: str, y: str, segment: Sequence[str]) -> str:
-    x1, y1, x2, y2 = segment
+    (x1, y1, x2, y2), side = segment, side_of(x, y, segment)
     return f"""CASE
         WHEN {progress_along(x, y, segment)} <= 0 THEN {squared(f"{x} - {x1}", f"{y} - {y1}")}
         WHEN {progress_along(x, y, (x2, y2, x1, y1))} <= 0
             THEN {squared(f"{x} - {x2}", f"{y} - {y2}")}
-        ELSE pow({side_of(x, y, segment)}, 2) / {squared(f"{x2} - {x1}", f"{y2} - {y1}")} END"""
+        ELSE {side} * {side} / {squared(f"{x2} - {x1}", f"{y2} - {y1}")} END"""
 
 
 def segments_cross(first: Sequence[str], second: Sequence[str]) -> str:

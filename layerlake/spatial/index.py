@@ -72,7 +72,8 @@ class PolygonIndex:
         edges = f"collect_list(struct({', '.join(EDGE)}, weight)) AS edges"
         tile = f"struct(struct({', '.join(self.keys)}) AS zone, edges)"
         return Lookup(
-            self.edges.rows.groupBy(*CELL, *self.keys)
+            self.edges.rows.repartition(*CELL)
+            .groupBy(*CELL, *self.keys)
             .agg(F.expr(edges))
             .groupBy(*CELL)
             .agg(F.expr(f"sort_array(collect_list({tile})) AS tiles"))

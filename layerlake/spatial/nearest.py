@@ -128,8 +128,9 @@ class NearestIndex:
             detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)
             pairs = pairs.where(_in_reach(f"parent_sure_reach + {detour}", limit_ft))
         bounds = ["anchor", "centre_x", "centre_y", "kth_reach"]
-        leaves = self._pruned(pairs, k, limit_ft).selectExpr(*self.keys, *CELL, *_NODE, *bounds)
-        return Lookup(self.leaves.join(leaves, [*self.keys, *_NODE]).drop(*_NODE))
+        chosen = self._pruned(pairs, k, limit_ft).selectExpr(*self.keys, *CELL, *_NODE, *bounds)
+        with_edges = self.leaves.join(self.leaves.prepared(chosen), [*self.keys, *_NODE])
+        return Lookup(with_edges.drop(*_NODE))
 
     def _node_range(self, axis: str, level: int) -> tuple[int, int]:
         stats = self.leaves.stats
@@ -159,7 +160,7 @@ class NearestIndex:
         """The nodes of a level, each with what is known about the codes in it.
 
         ``code_bits`` has one of 64 bits set per code, so its bit count never overstates the number
-        of codes. ``sole_code`` is set if there is just one. A leaf also has a ``sample`` edge.
+        of codes. ``sole_code`` is set if there is just one. A leaf also has a ``sample`` vertex.
         """
         leaves = self.leaves.rows.selectExpr(
             "*", f"shiftleft(1L, int(xxhash64({self.code}) & 63)) AS code_bits"
@@ -295,11 +296,11 @@ def nearest_line_join(
     probes: DataFrame, keep: Sequence[str], lines: NearestIndex, limit_ft: float | None = None
 ) -> DataFrame:
     """For points or lines, the code of the nearest line within the limit, and its ``distance``."""
-    distances = lines.gaps(probes, 1, limit_ft).groupBy(*keep, lines.code).agg(
-        F.expr(f"{rounded_measure('min(gap)')} AS distance")
-    )
     return (
-        distances.where(f"distance <= {_limit(limit_ft)}")
+        lines.gaps(probes, 1, limit_ft)
+        .groupBy(*keep, lines.code)
+        .agg(F.expr(f"{rounded_measure('min(gap)')} AS distance"))
+        .where(f"distance <= {_limit(limit_ft)}")
         .groupBy(*keep)
         .agg(F.expr(f"min(struct(distance, {lines.code})) AS nearest"))
         .select(*keep, "nearest.*")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.functions.expressions import double_literal
+from layerlake.functions.expressions import double_literal, with_once
 from layerlake.spatial.grid import (
     CELL,
     SEGMENT_ENDS,
@@ -24,7 +24,7 @@ ALONG_FT = "1e-8"
 IS_MATCH = f"{rounded_measure('share')} > 0"
 MEASURE = f"if(dimension = 0, 0d, {rounded_measure('share')})"
 
-
+# Sets of dimensions. Naming the ones that occur spares the arithmetic of the others.
 POINTS, LINES, POLYGONS = (0,), (1,), (2,)
 ALL_KINDS = POINTS + LINES + POLYGONS
 
@@ -33,7 +33,8 @@ def _with_heights(pairs: DataFrame, cell_ft: float) -> DataFrame:
     """Describe each segment over the x-range, ``lo`` to ``hi``, that it has in common with an edge.
 
     The edge's strip reaches from the cell's floor up to the edge; an upright edge is its own strip.
-    At both ends, ``over_floor`` and ``over_edge`` say how far the segment is above either limit.
+    ``over_floor_lo`` to ``over_edge_hi`` say how far the segment is above these two limits at
+    either end, and ``over_floor`` and ``over_edge`` in what fraction of the range it is.
     """
 
     def segment_y(x: str, end: int) -> str:
@@ -118,7 +119,7 @@ def shared_measures(
 
     ``keep`` names the columns that identify a shape or travel with it.
     """
-    terms = share_terms(segments(shapes, keep), index, kinds, on)
+    terms = share_terms(index.edges.prepared(segments(shapes, keep)), index, kinds, on)
     pair = dict.fromkeys([*keep, *index.keys, "dimension"])
     return terms.groupBy(*pair).agg(F.expr("sum(share) AS share"))
 
@@ -135,15 +136,6 @@ def overlay_join(
     return shares.where(IS_MATCH).selectExpr("*", f"{MEASURE} AS measure").drop("share")
 
 
-def covered_positions(points: DataFrame, index: PolygonIndex, keep: Sequence[str]) -> DataFrame:
-    """Per point shape and polygon key, the number of its ``positions`` covered, if there is any."""
-    positions = points.selectExpr(
-        *keep, "geomtype", "posexplode(parts) AS (position, member)"
-    ).selectExpr("* EXCEPT (member)", "array(member) AS parts")
-    covered = overlay_join(positions, index, [*keep, "position"], POINTS)
-    return covered.groupBy(*keep, *index.keys).agg(F.expr("int(count(*)) AS positions"))
-
-
 def point_zone_join(points: DataFrame, index: PolygonIndex) -> DataFrame:
     """Add ``zones`` to rows with ``x`` and ``y``: the sorted keys of the polygons that cover them.
 
@@ -151,6 +143,6 @@ def point_zone_join(points: DataFrame, index: PolygonIndex) -> DataFrame:
     aggregation. ``points`` may therefore be a stream.
     """
     votes = f"aggregate(tile.edges, 0d, (votes, edge) -> votes + {cover_vote('x', 'y', 'edge.')})"
-    zones = f"coalesce(filter(tiles, tile -> {votes} > 0).zone, array()) AS zones"
+    zones = f"coalesce(filter(tiles, tile -> {votes} > 0).zone, array())"
     joined = index.tiles.join(with_cell(points, index.cell_ft), CELL, "left")
-    return joined.selectExpr("*", zones).drop("tiles", *CELL)
+    return with_once(joined, "zones", zones).drop("tiles", *CELL)

@@ -73,7 +73,7 @@ def _weights_in_reach(points: DataFrame, sites: DataFrame, radius_ft: float) ->
         .selectExpr("*", f"{farthest_in_box('x', 'y', box)} > {radius} AS cut")
     )
     return (
-        members.join(touched, keys, "left", partial(_as_other, keys=keys))
+        members.join(members.prepared(touched), keys, "left", partial(_as_other, keys=keys))
         .where(f"NOT cut OR {_DISTANCE} <= {radius}")
         .selectExpr(*points.columns, "clique", "if(cut, other_weight, total) AS in_reach")
     )

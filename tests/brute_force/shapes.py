@@ -346,7 +346,7 @@ def project(longitude, latitude):
 
 def unproject(x, y):
     east, south, latitude, step = x - 2e6, _rho(35) - y, 0.0, 45.0
-    while step > 1e-11:
+    while step > 1e-15:
         latitude += step if _rho(latitude) > math.hypot(east, south) else -step
         step /= 2
     return math.degrees(math.atan2(east, south) / _N) - 80, latitude
