@@ -64,7 +64,7 @@ def fit_risk_model(examples: DataFrame) -> PipelineModel:
 
 def with_risk(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``risk``, between 0 and 1."""
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    risk = F.round(vector_to_array(F.col("probability"))[1], 6).alias("risk")
     return model.transform(examples).select(*examples.columns, risk)
 
 

@@ -6,7 +6,7 @@ the winner is refined over the whole table.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal
@@ -39,10 +39,14 @@ def learn_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
     return _refined(points, min(runs, key=lambda run: run[0])[1])
 
 
-def _means() -> list:
+def _means() -> list[Column]:
     """Mean position and count. Decimal sums are exact, so row order cannot change the result."""
-    means = (f"double(sum(CAST({axis} AS decimal(24, 9)))) / count(*) AS {axis}" for axis in "xy")
-    return [F.expr(aggregate) for aggregate in (*means, "count(*) AS members")]
+
+    def mean(axis: str) -> str:
+        total = f"double(sum(CAST({axis} AS decimal(38, 9))))"
+        return f"if(min({axis}) = max({axis}), min({axis}), {total} / count(*)) AS {axis}"
+
+    return [F.expr(aggregate) for aggregate in (mean("x"), mean("y"), "count(*) AS members")]
 
 
 def _k_means(
