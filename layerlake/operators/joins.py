@@ -60,6 +60,12 @@ class Lookup:
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}.")
         table, keys = view(self.rows) if view else self.rows, list(on)
+        probe_types, table_types = (
+            {name.lower(): kind for name, kind in side.dtypes} for side in (probe, table)
+        )
+        # Equal keys of different types hash differently, so they would not get the same salts.
+        if any(probe_types[key.lower()] != table_types[key.lower()] for key in keys):
+            raise ValueError(f"The keys {keys} must have the same types on both sides.")
         if self.is_small:
             return probe.join(F.broadcast(table), keys, how)
         return _salted_join(probe, table, keys, how)

@@ -9,11 +9,11 @@ import math
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.encodings import with_wkb, with_wkt
-from layerlake.functions.expressions import digest, quoted, text_literal
+from layerlake.functions.expressions import digest, quoted
 from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area, with_length, with_xy
 from layerlake.functions.projection import to_plane, with_lonlat
@@ -99,61 +99,68 @@ def append_pages(
     Returns the pages that are finished, with their ``outcome``. A readable page of a layer that
     has no spec is not finished: it can still be loaded once its descriptor is mended.
     """
-    parsed, seen = measured(
-        parse_pages(pages).select("file_path", "ingest_ts", "verdict", "features", "layer"),
-        partial(scratch_table, partition_by=["layer"]),
-        filled="collect_set(if(size(features) > 0, layer, NULL))",
-        extracts="collect_set(ingest_ts)",
-        unreadable="count_if(verdict != 'ok')",
-        features="sum(array_size(features))",
-    )
-    specs = list(specs)
-    filled = [spec for spec in specs if spec.name in seen["filled"]]
-    spatial = [spec.name for spec in filled if spec.spatial and places]
-    same_extracts = F.col("ingest_ts").isin(seen["extracts"])
-
-    jobs, located = [], None
-    if seen["unreadable"]:
-        unreadable = parsed.where("verdict != 'ok'")
-        jobs.append(partial(_set_aside, unreadable, lake, "files", same_extracts))
-    if spatial:
-        drawn = page_features(parsed.where(F.col("layer").isin(spatial))).where(where)
-        drawn = drawn.drop("properties").selectExpr("*", _GEOMETRY_KEY)
-        distinct = drawn.select("geometry_key", "geometry").distinct()
-        located = Lookup(geometry_columns(distinct, places, "geometry_key"))
-        unusable = located.join(drawn, ["geometry_key"], "anti")
-        jobs.append(partial(_set_aside, unusable, lake, "geometries", same_extracts))
-
-    def append_layer(spec: LayerSpec) -> None:
-        folder = lake.bronze_folder(spec.name)
-        stored = stored_pages(lake.spark, folder, seen["extracts"])
-        fresh = parsed.where(f"layer = {text_literal(spec.name)}").join(stored, "file_path", "anti")
-        # A small load is not cut into more small files than it has to be.
-        writers = math.ceil(seen["features"] / _FEATURES_PER_WRITER)
-        features = page_features(fresh.coalesce(writers)).where(where)
-        if spec.name in spatial:
-            append_bronze(ingest_features(features, spec, located), folder)
-        else:
-            append_bronze(ingest_table(features, spec), folder)
-
-    concurrently(lake.spark, [*(partial(append_layer, spec) for spec in filled), *jobs])
+    specs, batch = list(specs), _PageBatch(pages, lake, where)
+    filled = [spec for spec in specs if spec.name in batch.stats["filled"]]
+    spatial = [spec.name for spec in filled if spec.spatial]
+    located = batch.locate(spatial, places) if spatial and places else None
+
+    jobs = [partial(batch.append, spec, located if spec.spatial else None) for spec in filled]
+    if batch.stats["unreadable"]:
+        jobs.append(partial(batch.set_aside, batch.pages.where("verdict != 'ok'"), "files"))
+    if located:
+        unusable = located.join(batch.geometries(spatial), ["geometry_key"], "anti")
+        jobs.append(partial(batch.set_aside, unusable, "geometries"))
+    concurrently(lake.spark, jobs)
+
     loadable = F.col("layer").isin([spec.name for spec in specs])
-    return parsed.where(loadable | F.expr("verdict != 'ok'")).selectExpr(
+    return batch.pages.where(loadable | F.expr("verdict != 'ok'")).selectExpr(
         "file_path", "layer", "ingest_ts", "if(verdict = 'ok', 'loaded', 'quarantined') AS outcome"
     )
 
 
+class _PageBatch:
+    """The pages of one load, parsed once and stored by layer for the steps that follow."""
+
+    def __init__(self, pages: DataFrame, lake: Lake, where: str):
+        self.lake, self.where = lake, where
+        self.pages, self.stats = measured(
+            parse_pages(pages).select("file_path", "ingest_ts", "verdict", "features", "layer"),
+            partial(scratch_table, partition_by=["layer"]),
+            filled="collect_set(if(size(features) > 0, layer, NULL))",
+            extracts="collect_set(ingest_ts)",
+            unreadable="count_if(verdict != 'ok')",
+            features="sum(array_size(features))",
+        )
+
+    def geometries(self, layers: list[str]) -> DataFrame:
+        features = page_features(self.pages.where(F.col("layer").isin(layers))).where(self.where)
+        return features.drop("properties").selectExpr("*", _GEOMETRY_KEY)
+
+    def locate(self, layers: list[str], places: Places) -> Lookup:
+        distinct = self.geometries(layers).select("geometry_key", "geometry").distinct()
+        return Lookup(geometry_columns(distinct, places, "geometry_key"))
+
+    def append(self, spec: LayerSpec, located: Lookup | None) -> None:
+        folder = self.lake.bronze_folder(spec.name)
+        stored = stored_pages(self.lake.spark, folder, self.stats["extracts"])
+        fresh = self.pages.where(F.col("layer") == spec.name).join(stored, "file_path", "anti")
+        # A small load is not cut into more small files than it has to be.
+        writers = math.ceil(self.stats["features"] / _FEATURES_PER_WRITER)
+        features = page_features(fresh.coalesce(writers)).where(self.where)
+        rows = ingest_features(features, spec, located) if located else ingest_table(features, spec)
+        append_bronze(rows, folder)
+
+    def set_aside(self, rows: DataFrame, what: str) -> None:
+        listed = quarantined(self.lake, what).where(F.col("ingest_ts").isin(self.stats["extracts"]))
+        fresh = rows.join(listed, "file_path", "anti").select(*listed.columns)
+        fresh.repartition("file_path").write.parquet(self.lake.quarantine_folder(what), "append")
+
+
 def quarantined(lake: Lake, what: str) -> DataFrame:
     """The unreadable 'files' or unusable 'geometries' that loads have met, once each."""
     return read_folder(lake.spark, lake.quarantine_folder(what), QUARANTINE_SCHEMAS[what])
 
 
-def _set_aside(rows: DataFrame, lake: Lake, what: str, same_extracts: Column) -> None:
-    listed = quarantined(lake, what).where(same_extracts)
-    fresh = rows.join(listed, "file_path", "anti").select(*listed.columns)
-    fresh.repartition("file_path").write.parquet(lake.quarantine_folder(what), mode="append")
-
-
 def finished_files(lake: Lake) -> DataFrame:
     """The durable record of files that need not be read again, each with its ``outcome``."""
     return read_folder(lake.spark, lake.log_folder("finished"), FINISHED_SCHEMA)

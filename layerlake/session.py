@@ -21,6 +21,7 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording a call site for each Column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

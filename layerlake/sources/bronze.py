@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.functions.expressions import quoted
 from layerlake.sources.files import StoragePath, read_folder, read_parquet
-from layerlake.sources.lake import BRONZE_PREFIX, Lake
+from layerlake.sources.lake import BRONZE_PREFIX, REWRITE_PREFIX, Lake
 from layerlake.spec import INGEST_FILE, INGEST_TS, LayerSpec
 
 # Names the subfolders. No field of a map service has a hyphen in its name.
@@ -32,8 +32,11 @@ def append_bronze(rows: DataFrame, folder: str, mode: str = "append") -> None:
 
 def loaded_layers(lake: Lake, specs: Iterable[LayerSpec]) -> list[LayerSpec]:
     """Those of the layers that have a bronze folder."""
-    folders = StoragePath(lake.spark, f"{lake.root}/{BRONZE_PREFIX}*").matches()
-    names = {folder.rpartition("/")[2] for folder in folders}
+    names = {
+        folder.rpartition("/")[2]
+        for prefix in (BRONZE_PREFIX, REWRITE_PREFIX)
+        for folder in StoragePath(lake.spark, f"{lake.root}/{prefix}*").matches()
+    }
     return [spec for spec in specs if spec.name in names]
 
 

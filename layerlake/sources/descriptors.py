@@ -180,7 +180,12 @@ def layer_specs(
             for field in row.fields
             if field.in_bronze
         )
-        specs[row.layer] = LayerSpec(row.layer, row.spatial, fields, conventions.zone_layers)
+        spec = LayerSpec(row.layer, row.spatial, fields, conventions.zone_layers)
+        if spec.bronze_clashes and not readable_suffices:
+            names = ", ".join(spec.bronze_clashes)
+            logger.warning("Layer %s is rejected because bronze ignores case: %s", spec.name, names)
+            continue
+        specs[spec.name] = spec
     return specs
 
 

@@ -12,6 +12,7 @@ from layerlake.sources.versions import VersionedTable
 
 RAW_PREFIX = "gis-raw/"
 BRONZE_PREFIX = "bronze/gis-bronze/"
+REWRITE_PREFIX = "bronze/rewritten/"
 SILVER_PREFIX = "silver/gis-"
 BRONZE_TABLE_PREFIX = "B_GIS_"
 SILVER_TABLE_PREFIX = "S_GIS_"
@@ -32,7 +33,7 @@ class Lake:
         return rewrite.folder if rewrite else f"{self.root}/{BRONZE_PREFIX}{layer}"
 
     def bronze_rewrites(self, layer: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/bronze/rewritten/{layer}")
+        return VersionedTable(self.spark, f"{self.root}/{REWRITE_PREFIX}{layer}")
 
     def silver_folder(self, layer: str) -> str:
         return f"{self.root}/{SILVER_PREFIX}{layer.lower()}"

@@ -35,7 +35,8 @@ def land_pages(pages: DataFrame, lake: Lake) -> None:
 def discover_files(lake: Lake) -> None:
     """Log the non-empty GeoJSON files that another program has put in the landing zone.
 
-    Their extract's folder must be named for its UTC time, as in ``20241216T063000Z``.
+    Their extract's folder must be named for its UTC time, as in ``20241216T063000Z``,
+    and a file must get its ``.geojson`` name only when it is complete.
     """
     page = "'(" + RAW_PREFIX + "([^/]+)/([0-9]{8}T[0-9]{6}Z)/[^/]+[.]geojson)$'"
     with_separators = "'(....)(..)(..T..)(..)(..Z)', '$1-$2-$3:$4:$5'"

@@ -1,5 +1,6 @@
 """What a layer looks like in bronze and silver: its fields and the columns appended to them."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -173,3 +174,10 @@ class LayerSpec:
             [StructField(name, StringType()) for name in texts]
             + [StructField(column.name, column.type) for column in self.derived_columns]
         )
+
+    @property
+    def bronze_clashes(self) -> list[str]:
+        """The bronze columns that differ from another one in case at most."""
+        names = self.bronze_schema.names
+        counts = Counter(name.lower() for name in names)
+        return [name for name in names if counts[name.lower()] > 1]

@@ -31,13 +31,13 @@ class UpsertLog:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key at most, unless that batch is stored already."""
-        versions = self.table.versions()
-        if versions and versions[-1].position >= batch_id:
+        latest = self.table.latest()
+        if latest and latest.position >= batch_id:
             # The batch must still be computed, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
             return
         stamped = rows.selectExpr("*", f"{batch_id}L AS _batch")
-        if versions and len(versions) % self.fold_every == 0:
+        if latest and self._era(latest.position) < self._era(batch_id):
             stamped = greatest_per_key(stamped.unionByName(self._entries()), self.keys, ["_batch"])
         self.table.write(stamped, batch_id)
 
@@ -48,10 +48,17 @@ class UpsertLog:
             entries = entries.join(matching, matching.columns, "semi")
         return greatest_per_key(entries, self.keys, ["_batch"]).drop("_batch")
 
+    def _era(self, batch_id: int) -> int:
+        """Batches fall into eras, of which the first version holds the whole table."""
+        return batch_id // self.fold_every
+
     def _entries(self) -> DataFrame:
         versions = self.table.versions()
-        last_whole = (len(versions) - 1) // self.fold_every * self.fold_every
-        folders = [version.folder for version in versions[last_whole:]]
+        folders = [
+            version.folder
+            for version in versions
+            if self._era(version.position) == self._era(versions[-1].position)
+        ]
         return read_parquet(self.table.spark, folders, self.schema)
 
 

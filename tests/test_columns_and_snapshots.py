@@ -116,6 +116,18 @@ def test_rejections_name_the_fields_at_fault(spark, odd, caplog):
         inputs.spec_of(spark, odd.folder, "Sundials")
 
 
+def test_fields_that_bronze_cannot_tell_apart_reject_their_layer(spark):
+    with pytest.raises(ValueError, match="no sound descriptor"):
+        spec_from(spark, "Table", "OBJECTID:OID created_date:Date CREATED_DATE:Date")
+
+
+def test_rows_of_one_key_and_file_have_the_same_winner_in_any_order(spark):
+    rows = [(None, "T1", "a", name) for name in "abcdef"]
+    orders = (frame(spark, order, f"{LINEAGE}, NAME string") for order in (rows, rows[::-1]))
+    first, second = (snapshot.current_snapshot(bronze, then_by=["NAME"]) for bronze in orders)
+    assert tuples(first) == tuples(second) and first.count() == 1
+
+
 @pytest.mark.parametrize(
     ("rows", "kept"),
     [

@@ -34,6 +34,11 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in final_plan(lookup.join(skewed(spark), ["key"]))
 
 
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(ValueError, match="same types"):
+        Lookup(spark.range(1).toDF("key")).join(skewed(spark), ["key"])
+
+
 def test_a_lookup_counts_the_bytes_of_nested_values(spark):
     texts = "array_repeat(struct(repeat('x', 1000) AS text), 50) AS texts"
     assert 500_000 < Lookup(spark.range(10).selectExpr(texts)).stats["bytes"] < 550_000

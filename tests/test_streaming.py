@@ -1,6 +1,7 @@
 """Streams under late rows, and under a stop between writing a batch and committing it."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,3 +93,7 @@ def test_an_upsert_log_reads_the_same_across_folds(spark, tmp_path):
         log.upsert(frame(spark, [(None, batch), (batch, batch)], "key int, value int"), batch)
     assert tuples(log.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (None, 3)]
     assert len({file.split("/")[-2] for file in log.read().inputFiles()}) == 2
+
+    # Retention may take away versions from before the last fold.
+    Path(log.table.versions()[0].folder, "_COMMITTED").unlink()
+    assert tuples(log.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (None, 3)]
