@@ -142,6 +142,13 @@ def with_geometry_problem(rows: DataFrame, geometry: str = "geometry") -> DataFr
     )
 
 
+def with_standard_winding(shapes: DataFrame) -> DataFrame:
+    """Make outer rings run counter-clockwise and holes clockwise, as RFC 7946 asks."""
+    rewound = f"""transform(parts, member -> transform(member, (ring, n) ->
+        if(({twice_signed_area("ring")} > 0) = (n = 0), ring, reverse(ring))))"""
+    return shapes.withColumn("parts", F.expr(f"if({DIMENSION} = 2, {rewound}, parts)"))
+
+
 def geojson_text() -> Column:
     """A shape as GeoJSON text again."""
     return F.expr("""concat('{"type":"', geomtype, '","coordinates":', CASE geomtype

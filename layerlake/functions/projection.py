@@ -105,11 +105,15 @@ AGENCY_PLANE = LambertConformalConic(
 )
 
 
+def _mapped_parts(first: str, second: str) -> str:
+    """SQL for ``parts`` with each position ``p`` replaced by two expressions of it."""
+    return f"""transform(parts, member -> transform(member, path ->
+        transform(path, p -> array({first}, {second}))))"""
+
+
 def to_plane(shapes: DataFrame, projection: Projection = AGENCY_PLANE) -> DataFrame:
     """Project every position. ``parts`` becomes null if one of them has no place in the plane."""
-    x, y = projection.forward("p[0]", "p[1]")
-    planar = f"""transform(parts, member -> transform(member, path ->
-        transform(path, p -> array({x}, {y}))))"""
+    planar = _mapped_parts(*projection.forward("p[0]", "p[1]"))
     placed = "forall(flatten(flatten(_planar)), p -> abs(p[0] + p[1]) < double('inf'))"
     return (
         with_once(shapes, "_planar", planar)
@@ -118,6 +122,12 @@ def to_plane(shapes: DataFrame, projection: Projection = AGENCY_PLANE) -> DataFr
     )
 
 
+def to_degrees(shapes: DataFrame, projection: Projection = AGENCY_PLANE) -> DataFrame:
+    """Give every planar position as longitude and latitude, to 9 places or a tenth of a mm."""
+    angles = (f"rint(({angle}) * 1e9) / 1e9" for angle in projection.inverse("p[0]", "p[1]"))
+    return shapes.withColumn("parts", F.expr(_mapped_parts(*angles)))
+
+
 def with_lonlat(rows: DataFrame, projection: Projection = AGENCY_PLANE) -> DataFrame:
     """Add ``longitude`` and ``latitude``, the planar ``x`` and ``y`` in degrees."""
     longitude, latitude = projection.inverse("x", "y")

@@ -31,6 +31,9 @@ _SWAPPED_IN_SILVER = (("AREA", "LENGTH"), ("AGRESERVE", "REGIONALSERVICECENTER")
 
 _BAD_VALUES_TYPE = "array<struct<column_name: string, raw_value: string, reason: string>>"
 
+# Holds any bigint, and leaves room for the difference of two without losing a place.
+_FINE_DECIMAL = "decimal(37,18)"
+
 
 @dataclass(frozen=True)
 class CastOptions:
@@ -140,6 +143,32 @@ def with_bad_values(bronze: DataFrame, spec: LayerSpec) -> DataFrame:
     return bronze.withColumn("bad_values", F.array_compact(listed))
 
 
+def conversion_loss_report(bronze: DataFrame, spec: LayerSpec) -> DataFrame:
+    """Per numeric or date column: the values ``converted``, and how many are ``altered`` by that.
+
+    Conversions drop fractions, decimal places, milliseconds and the last digits of big integers.
+    ``greatest_loss`` is the largest such change, in the source's unit and to 18 places.
+    """
+    losses = []
+    for source in spec.silver_fields:
+        if source.numeric:
+            text, kept = column(source.name), convert(source)
+            if source.type == "Date":
+                kept = F.unix_millis(casts.epoch_ms_to_timestamp(text))
+            loss = F.abs(text.try_cast(_FINE_DECIMAL) - kept.try_cast(_FINE_DECIMAL))
+            losses.append(F.when(F.isnotnull(kept), F.zeroifnull(loss)).alias(source.name.lower()))
+    return (
+        bronze.select(*losses)
+        .unpivot([], None, "column_name", "loss")
+        .groupBy("column_name")
+        .agg(
+            F.expr("count(loss) AS converted"),
+            F.expr("count_if(loss > 0) AS altered"),
+            F.expr("double(max(loss)) AS greatest_loss"),
+        )
+    )
+
+
 def truncation_report(bronze: DataFrame, spec: LayerSpec) -> DataFrame:
     """Per column with a silver ``width``: values ``filled``, values ``cut`` and the ``longest``."""
     blobs = {source.name for source in spec.fields if source.type == "Blob"}

@@ -368,6 +368,19 @@ def truncation_audit(tables):
             yield layer.name, name, width, len(sizes), cut, max(sizes, default=None)
 
 
+def conversion_loss_audit(tables):
+    def loss(text, field):
+        kept = int(float(text) / 1000) * 1000 if field["kind"] == "Date" else convert(text, field)
+        return abs(Decimal(text) - kept)
+
+    for layer, rows in (history_of(tables, name) for name in HISTORIES):
+        for field in (field for field in layer.silver if field["kind"] in NUMBER_TYPES):
+            texts = (row[field["name"]] for row in rows)
+            losses = [float(loss(t, field)) for t in texts if convert(t, field) is not None]
+            counts = len(losses), sum(map(bool, losses))
+            yield layer.name, field["name"].lower(), *counts, max(losses, default=None)
+
+
 JOBS = [
     field_catalog,
     plan_layer_refresh,
@@ -385,4 +398,5 @@ JOBS = [
     publish_silver_spatial,
     quarantine_bad_values,
     truncation_audit,
+    conversion_loss_audit,
 ]

@@ -1,6 +1,7 @@
 """The mechanisms that keep jobs even and recoverable on large, skewed data."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from layerlake.functions.projection import to_plane
 from layerlake.operators.execution import checkpointed
 from layerlake.operators.graph import connected_components, shortest_walks
 from layerlake.operators.joins import Lookup
-from layerlake.queries import inputs
+from layerlake.queries import inputs, overlays
 from layerlake.session import scratch_folder, session_settings, shared_folder
 from layerlake.spatial.cutting import clip, dissolve
 from layerlake.spatial.index import PolygonIndex
@@ -72,6 +73,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_the_lookup_arithmetic_is_small_enough_for_the_jvm_to_compile(spark, tiny, capsys):
+    """A generated method of over 8000 bytes stays interpreted, which is many times slower."""
+    enriched = overlays.enrich_zones(spark, tiny.folder)
+    assert "Python" not in final_plan(enriched)
+    enriched.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 1000 < max(map(int, sizes)) < 7000
+
+
 def test_a_cell_inside_a_polygon_takes_one_index_row(spark):
     square = usable_shapes(frame(spark, [(box(5, 5, 95, 95),)], "geometry string"))
     cells = PolygonIndex(square, [], cell_ft=8).edges.rows.groupBy("cell_x", "cell_y").count()
