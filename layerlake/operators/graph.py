@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.execution import checkpointed, measured, scratch_table
+from layerlake.operators.joins import Lookup
 from layerlake.session import BLOCK_EDGES, tuning
 
 _LEAST_BLOCK_EDGES = 4000
@@ -71,8 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         bridges.where("node != other").groupBy("node", "other").agg(F.expr("min(place) AS place"))
     )
     return (
-        nodes.selectExpr("node", "array_min(labels) AS label")
-        .join(merged.withColumnRenamed("node", "label"), "label", "left")
+        Lookup(merged.withColumnRenamed("node", "label"))
+        .join(nodes.selectExpr("node", "array_min(labels) AS label"), ["label"], "left")
         .selectExpr("node", "coalesce(component, label) AS component")
     )
 

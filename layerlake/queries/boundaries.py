@@ -8,7 +8,7 @@ from layerlake.functions.geojson import geojson_text, usable_shapes
 from layerlake.functions.measures import with_area, with_length
 from layerlake.operators.execution import checkpointed
 from layerlake.queries import inputs
-from layerlake.spatial import analysis, topology
+from layerlake.spatial import areas, topology
 from layerlake.spatial.coverage import share_within
 from layerlake.spatial.cutting import dissolve
 from layerlake.spatial.grid import rounded_measure
@@ -25,7 +25,7 @@ def tract_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area weights that translate figures between the 2010 and 2020 census tracts."""
     zones = inputs.zones(spark, data_dir)
     old, new = zone_shapes(zones, ["CENSUSTRACT2010"]), zone_shapes(zones, [TRACTS])
-    return analysis.crosswalk(old, new).toDF(
+    return areas.crosswalk(old, new).toDF(
         "code_2010", "code_2020", "area_sqft", "share_of_2010", "share_of_2020"
     )
 
@@ -34,7 +34,7 @@ def apportion_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residents of every district, beat and reserve, estimated from tracts by shared area."""
     zones = zone_shapes(inputs.zones(spark, data_dir))
     is_tract = F.col("zone_layer") == TRACTS
-    totals = analysis.apportion(zones.where(is_tract), "population", zones.where(~is_tract))
+    totals = areas.apportion(zones.where(is_tract), "population", zones.where(~is_tract))
     return totals.selectExpr("* EXCEPT (total)", f"{rounded_measure('total')} AS residents")
 
 
@@ -61,8 +61,8 @@ def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones of one layer that overlap, and so would tag a feature twice."""
     zones = zone_shapes(inputs.zones(spark, data_dir))
-    overlaps = analysis.overlaps_within(zones, "zone_layer", "code")
-    return overlaps.where(analysis.at_least("area_sqft", 1))
+    overlaps = areas.overlaps_within(zones, "zone_layer", "code")
+    return overlaps.where(areas.at_least("area_sqft", 1))
 
 
 def repair_zone_topology(

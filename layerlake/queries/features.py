@@ -6,25 +6,25 @@ from layerlake.functions.geojson import single_points, usable_shapes
 from layerlake.functions.text import clean_code
 from layerlake.operators.sampling import stratified_sample
 from layerlake.queries import inputs
-from layerlake.spatial import analysis, networks
+from layerlake.spatial import areas, networks, placement
 from layerlake.spatial.proximity import density_clusters
 
 
 def near_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of one layer at most three feet apart, which may be one thing recorded twice."""
-    return analysis.close_pairs(inputs.features(spark, data_dir), radius_ft=3)
+    return placement.close_pairs(inputs.features(spark, data_dir), radius_ft=3)
 
 
 def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polygons of one layer that claim the same ground, which area totals would count twice."""
-    return analysis.overlapping_footprints(inputs.features(spark, data_dir))
+    return areas.overlapping_footprints(inputs.features(spark, data_dir))
 
 
 def nearest_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seat, signpost and toilet with the trail it stands beside, up to 500 feet away."""
     amenities = inputs.features(spark, data_dir, "Seats", "Signposts", "Toilets")
     trails = inputs.features(spark, data_dir, "Trails")
-    nearest = analysis.nearest_lines(amenities, trails, limit_ft=500)
+    nearest = placement.nearest_lines(amenities, trails, limit_ft=500)
     return amenities.join(nearest, "feature_id", "left").selectExpr(
         "feature_id", "layer", "line_id AS trail_id", "distance AS distance_ft"
     )

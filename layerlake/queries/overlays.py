@@ -11,7 +11,7 @@ from layerlake.functions.measures import with_area, with_bounds, with_length
 from layerlake.operators.columns import lower_names
 from layerlake.queries import inputs
 from layerlake.sources.tables import read_table
-from layerlake.spatial import analysis, lookups, overlay
+from layerlake.spatial import lookups, overlay, placement
 from layerlake.spatial.cutting import clip
 from layerlake.spatial.grid import rounded_measure
 from layerlake.spec import ZONE_LAYERS
@@ -23,7 +23,7 @@ def point_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point feature with each zone that covers it, and how many of its positions it does."""
     index = lookups.zone_index(inputs.zones(spark, data_dir))
     features = inputs.features(spark, data_dir)
-    covered = analysis.covered_positions(features, index, ["feature_id", "layer"])
+    covered = placement.covered_positions(features, index, ["feature_id", "layer"])
     return covered.select(*_MATCH, "layer", "positions")
 
 
@@ -81,7 +81,7 @@ def zone_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that a district layer misses or covers twice, so that totals won't add up."""
     index = lookups.zone_index(inputs.zones(spark, data_dir), inputs.DISTRICT_LAYERS)
     shapes = usable_shapes(inputs.features(spark, data_dir))
-    return analysis.coverage_faults(shapes, index, inputs.DISTRICT_LAYERS)
+    return placement.coverage_faults(shapes, index, inputs.DISTRICT_LAYERS)
 
 
 def clip_to_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def clip_to_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_park(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's nearest park and its distance, however far away."""
     features, parks = inputs.features(spark, data_dir), inputs.parks(spark, data_dir)
-    nearest = analysis.nearest_parks(features, parks, k=1).selectExpr(
+    nearest = placement.nearest_parks(features, parks, k=1).selectExpr(
         "feature_id", "park_code AS nearest_code", "distance AS distance_ft"
     )
     every_feature = read_table(spark, data_dir, "map_features").select("feature_id")
@@ -105,7 +105,7 @@ def nearest_park(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_three_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's three nearest parks, in order, with their distances."""
     features, parks = inputs.features(spark, data_dir), inputs.parks(spark, data_dir)
-    return analysis.nearest_parks(features, parks, k=3).selectExpr(
+    return placement.nearest_parks(features, parks, k=3).selectExpr(
         "feature_id", "nearness", "park_code", "distance AS distance_ft"
     )
 
@@ -113,4 +113,4 @@ def nearest_three_parks(spark: SparkSession, data_dir: str) -> DataFrame:
 def park_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The park that staff entered on each feature, checked against where the feature lies."""
     features = inputs.features(spark, data_dir)
-    return analysis.check_park_codes(features, inputs.parks(spark, data_dir))
+    return placement.check_park_codes(features, inputs.parks(spark, data_dir))

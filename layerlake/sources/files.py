@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -51,9 +52,11 @@ def read_parquet(spark: SparkSession, folders: list[str], schema: StructType | s
 
     A column that older files lack reads as null. Subfolder names give no columns.
     """
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    if folders:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
     # A limit of 0 lets Catalyst drop the joins and unions with a table that has no files yet.
-    return rows if folders else rows.limit(0)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

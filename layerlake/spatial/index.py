@@ -100,6 +100,7 @@ class PolygonIndex:
         return (
             self.edges.join(placed, [*on, *CELL])
             .where("left_x <= x2 AND right_x >= x1")
+            .where("dimension = 2 OR least(y1, y2) < greatest(left_y, right_y) + 1")
             .selectExpr("*", f"cell_y * {double_literal(self.cell_ft)} AS cell_floor")
         )
 

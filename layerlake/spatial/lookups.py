@@ -150,7 +150,8 @@ class Places:
         nearest = f"slice({by_distance}, 1, {NEAREST_PARKS}) AS nearest"
         by_code = "sort_array(transform(nearest, p -> struct(p.code, p.distance AS measure)))"
         return (
-            _by_layer(measures, key, [*self.zone_layers, PARK_LAYER], nearest)
+            measures.where("measure IS NOT NULL OR distance IS NOT NULL")
+            .transform(_by_layer, key, [*self.zone_layers, PARK_LAYER], nearest)
             .selectExpr("*", f"if(size(nearest) > 0, {by_code}, NULL) AS by_code")
             .selectExpr(
                 "*",

@@ -1,4 +1,4 @@
-"""Questions about features, zones and parks that come down to an overlay or a distance."""
+"""Where map features lie: in which zones, how far from parks and lines, and beside what."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import text_array
 from layerlake.functions.geojson import DIMENSION, single_points, usable_shapes, with_shape
-from layerlake.functions.measures import with_area, with_size
+from layerlake.functions.measures import with_size
 from layerlake.functions.text import clean_code
 from layerlake.operators.execution import checkpointed, concurrently
 from layerlake.operators.joins import Lookup
-from layerlake.spatial.grid import CELL_FT
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.lookups import park_shapes
 from layerlake.spatial.nearest import (
@@ -21,10 +20,9 @@ from layerlake.spatial.nearest import (
     nearest_zones_join,
     stored_segments,
 )
-from layerlake.spatial.overlay import POLYGONS, overlay_join, point_zone_join, shared_measures
+from layerlake.spatial.overlay import overlay_join, point_zone_join
 from layerlake.spatial.proximity import PointIndex
 
-_FOOTPRINT_CELL_FT = 128.0
 _LINE_CELL_FT = 512.0
 
 
@@ -157,86 +155,3 @@ def close_pairs(features: DataFrame, radius_ft: float) -> DataFrame:
             "objectid = other_objectid AS same_objectid",
         )
     )
-
-
-def overlaps_within(
-    polygons: DataFrame, layer: str, key: str, *carry: str, cell_ft: float = CELL_FT
-) -> DataFrame:
-    """The ``area_sqft`` that two keys of one layer share, for the pairs that lie close.
-
-    The smaller key and its ``carry`` columns get the suffix ``_a``, the greater ones ``_b``.
-    """
-    polygons = checkpointed(polygons.select(layer, key, *carry, "geomtype", "parts"))
-    first, second = ([layer, *(f"{name}_{side}" for name in (key, *carry))] for side in "ab")
-    index = PolygonIndex(polygons.toDF(*second, "geomtype", "parts"), second, cell_ft)
-    probes = polygons.toDF(*first, "geomtype", "parts")
-    return (
-        shared_measures(probes, index, first, POLYGONS, on=[layer])
-        .where(f"{key}_a < {key}_b")
-        .selectExpr(*first, *second[1:], "share AS area_sqft")
-    )
-
-
-def overlapping_footprints(features: DataFrame, min_area: float = 1) -> DataFrame:
-    """Pairs of polygon features in one layer that share ground, and how much of the smaller."""
-    polygons = with_area(usable_shapes(features, "Polygon"))
-    pairs = overlaps_within(polygons, "layer", "feature_id", "area", cell_ft=_FOOTPRINT_CELL_FT)
-    return pairs.where(at_least("area_sqft", min_area)).selectExpr(
-        "feature_id_a AS feature_a",
-        "feature_id_b AS feature_b",
-        "layer",
-        "area_sqft",
-        "least(area_sqft / least(area_a, area_b), 1d) AS share_of_smaller",
-    )
-
-
-def at_least(area: str, minimum: float) -> str:
-    """SQL for whether a summed area reaches a minimum, allowing for its rounding error."""
-    return f"{area} >= {minimum - 1e-7!r}d"
-
-
-def crosswalk(sources: DataFrame, targets: DataFrame, min_area: float = 1) -> DataFrame:
-    """The area that each ``source`` and ``target`` code share, and its share of either's area."""
-
-    def areas(polygons: DataFrame, side: str) -> Lookup:
-        sizes = with_area(polygons).groupBy(F.expr(f"code AS {side}"))
-        return Lookup(sizes.agg(F.expr(f"sum(area) AS {side}_area")))
-
-    index, source_areas, target_areas = concurrently(
-        sources.sparkSession,
-        [
-            lambda: PolygonIndex(targets.withColumnRenamed("code", "target"), ["target"]),
-            lambda: areas(sources, "source"),
-            lambda: areas(targets, "target"),
-        ],
-    )
-    probes = sources.withColumnRenamed("code", "source")
-    pairs = shared_measures(probes, index, ["source"], POLYGONS).where(at_least("share", min_area))
-    sourced = source_areas.join(source_areas.prepared(pairs), ["source"])
-    return target_areas.join(sourced, ["target"]).selectExpr(
-        "source",
-        "target",
-        "share AS area_sqft",
-        "share / source_area AS share_of_source",
-        "share / target_area AS share_of_target",
-    )
-
-
-def apportion(sources: DataFrame, amount: str, targets: DataFrame) -> DataFrame:
-    """Per ``zone_layer`` and ``code`` of the targets: its area, and the ``total`` that falls in it.
-
-    Each source polygon spreads its ``amount`` evenly over its own area.
-    """
-    dense = with_area(sources).selectExpr("*", f"try_divide({amount}, area) AS density")
-    zone = ["zone_layer", "code"]
-    index = PolygonIndex(dense.where("density != 0"), ["density"])
-    received = shared_measures(targets, index, zone, POLYGONS).selectExpr(
-        *zone, "0d AS area", "greatest(share, 0d) * density AS amount"
-    )
-    return (
-        with_area(targets)
-        .selectExpr(*zone, "area", "0d AS amount")
-        .union(received)
-        .groupBy(*zone)
-        .agg(F.expr("sum(area) AS area_sqft"), F.expr("sum(amount) AS total"))
-    )
