@@ -6,9 +6,10 @@ carries results only across the few nodes that blocks share.
 """
 
 import heapq
+import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,17 +22,21 @@ from layerlake.session import BLOCK_EDGES, tuning
 
 _LEAST_BLOCK_EDGES = 4000
 
+# Walks that still cross block borders after this many passes are given larger blocks.
+_PASSES_IN_SMALL_BLOCKS = 6
 
-def _in_blocks(edges: DataFrame, *order: str) -> tuple[DataFrame, int]:
+
+def _in_blocks(edges: DataFrame, *order: str, fewest: bool = False) -> tuple[DataFrame, int]:
     """The edges in even partitions of nearby edges, and the number of these.
 
     ``order`` breaks ties, so that a crowded place or a hot node is split like any other.
+    There are enough blocks to use all cores, unless ``fewest`` asks for the largest allowed.
     """
     spark = edges.sparkSession
     stored, stats = measured(edges, edges="count(*)")
     needed = math.ceil(stats["edges"] / tuning(spark, BLOCK_EDGES))
     worthwhile = min(spark.sparkContext.defaultParallelism, stats["edges"] // _LEAST_BLOCK_EDGES)
-    blocks = max(needed, worthwhile, 1)
+    blocks = max(needed, 1 if fewest else worthwhile, 1)
     return stored.repartitionByRange(blocks, "place", *order), blocks
 
 
@@ -109,21 +114,29 @@ def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
     ``paths`` are two-way, from ``x1``, ``y1`` to ``x2``, ``y2``, with ``length`` and ``place``.
     They meet at equal ends. ``entrances`` are ends, as ``x`` and ``y``.
     """
-    blocks, _ = _in_blocks(paths, *(name for name in paths.columns if name != "place"))
-    state = checkpointed(
-        blocks.selectExpr(
-            "*", "spark_partition_id() AS block", "double('inf') AS walk1", "double('inf') AS walk2"
-        )
-    )
+    order = [name for name in paths.columns if name != "place"]
+    state = _settled(_in_blocks(paths, *order)[0], entrances, range(_PASSES_IN_SMALL_BLOCKS + 1))
+    if state is None:
+        state = _settled(_in_blocks(paths, *order, fewest=True)[0], entrances, itertools.count())
+    return state.withColumns(
+        {walk: F.expr(f"nullif({walk}, double('inf'))") for walk in ("walk1", "walk2")}
+    ).drop("block", "place")
+
+
+def _settled(blocks: DataFrame, entrances: DataFrame, passes: Iterable[int]) -> DataFrame | None:
+    """The paths once no block can shorten a walk in another; None if the passes run out first."""
+    unreached = ["double('inf') AS walk1", "double('inf') AS walk2"]
+    state = checkpointed(blocks.selectExpr("*", "spark_partition_id() AS block", *unreached))
     offers = (
         path_ends(state, "block")
+        .distinct()
         .join(entrances, ["x", "y"], "semi")
         .selectExpr("block AS to_block", "x", "y", "0d AS walk")
     )
-    while True:
+    for _ in passes:
         offers, pending = measured(offers, blocks="collect_set(to_block)")
         if not pending["blocks"]:
-            break
+            return state
         active = F.col("block").isin(pending["blocks"])
         relaxed = (
             state.where(active)
@@ -133,9 +146,7 @@ def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
         )
         state = scratch_table(relaxed.union(state.where(~active)))
         offers = _better_walks(state)
-    return state.withColumns(
-        {walk: F.expr(f"nullif({walk}, double('inf'))") for walk in ("walk1", "walk2")}
-    ).drop("block", "place")
+    return None
 
 
 def _better_walks(state: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area
-from layerlake.operators.execution import checkpointed, concurrently
+from layerlake.operators.execution import checkpointed, concurrently, spread
 from layerlake.operators.joins import Lookup
-from layerlake.spatial.grid import CELL_FT
+from layerlake.spatial.grid import CELL_FT, segments
 from layerlake.spatial.index import PolygonIndex
-from layerlake.spatial.overlay import POLYGONS, shared_measures
+from layerlake.spatial.overlay import POLYGONS, share_terms, shared_measures
 
 _FOOTPRINT_CELL_FT = 128.0
 
@@ -29,11 +29,13 @@ def overlaps_within(
     polygons = checkpointed(polygons.select(layer, key, *carry, "geomtype", "parts"))
     first, second = ([layer, *(f"{name}_{side}" for name in (key, *carry))] for side in "ab")
     index = PolygonIndex(polygons.toDF(*second, "geomtype", "parts"), second, cell_ft)
-    probes = polygons.toDF(*first, "geomtype", "parts")
+    # Each edge meets its own polygon's edges too, so one detailed polygon is work for many tasks.
+    probes = spread(segments(polygons.toDF(*first, "geomtype", "parts"), first))
     return (
-        shared_measures(probes, index, first, POLYGONS, on=[layer])
+        share_terms(probes, index, POLYGONS, on=[layer])
         .where(f"{key}_a < {key}_b")
-        .selectExpr(*first, *second[1:], "share AS area_sqft")
+        .groupBy(*first, *second[1:])
+        .agg(F.expr("sum(share) AS area_sqft"))
     )
 
 

@@ -10,8 +10,9 @@ from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.projection import AGENCY_PLANE, Projection
 from layerlake.operators.execution import in_background
 from layerlake.spatial.index import PolygonIndex
-from layerlake.spatial.nearest import DISTANCE, NearestIndex, contacts, stored_segments
+from layerlake.spatial.nearest import DISTANCE, contacts, stored_segments
 from layerlake.spatial.overlay import IS_MATCH, MEASURE, overlay_join
+from layerlake.spatial.pyramid import NearestIndex
 from layerlake.spec import PARK_LAYER, ZONE_LAYERS
 
 NEAREST_PARKS = 3

@@ -1,242 +1,20 @@
-"""Exact k-nearest-neighbour joins between whole shapes, with no limit on the distance.
-
-Both sides are summarised on a pyramid of grids, each four times as wide as the one below. From
-the top down, every occupied cell of the searching side keeps only those nodes of the target side
-that can still hold one of its k nearest codes. A cell so ends with a few dozen runs of edges
-whether the targets are next door or a hundred miles away, and only these are measured.
-"""
+"""Exact k-nearest-neighbour joins between whole shapes, with no limit on the distance."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerlake.functions.expressions import double_literal, with_once
-from layerlake.operators.execution import checkpointed, spread
-from layerlake.operators.joins import Lookup
-from layerlake.spatial.distance import (
-    box_of,
-    box_to_box,
-    farthest_in_box,
-    point_to_segment_squared,
-    segments_cross,
-    squared,
-)
-from layerlake.spatial.grid import (
-    CELL,
-    SEGMENT_ENDS,
-    SEGMENT_PLACE,
-    clamped,
-    in_cells,
-    rounded_measure,
-    segments,
-)
+from layerlake.operators.execution import checkpointed
+from layerlake.spatial.grid import SEGMENT_PLACE, rounded_measure, segments
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.overlay import share_terms
-
-LEAF_FT = 1024.0
-
-# The top level is the first on which the targets span no more nodes than this along each axis.
-_TOP_NODES = 18
-
-# Covers rounding error, and codes that tie only once distances are rounded to 4 places.
-_SLACK_FT = "1e-3"
-
-_CELL_BOX = ["cell_west", "cell_south", "cell_east", "cell_north"]
-_NODE_BOX = ["west", "south", "east", "north"]
-_NODE = ["node_x", "node_y"]
-_TARGET_ENDS = ["u1", "v1", "u2", "v2"]
+from layerlake.spatial.pyramid import NearestIndex
 
 # From the summed ``share`` and least ``gap`` of a shape and a polygon: their distance.
 DISTANCE = f"if(share > 1e-7, 0d, {rounded_measure('gap')})"
 
 
-class NearestIndex:
-    """Target shapes, stored as runs of edges per cell and ``code``.
-
-    A shape only searches among the targets that have the same values in the ``within`` columns.
-    """
-
-    def __init__(
-        self, targets: DataFrame, code: str, within: Sequence[str] = (), cell_ft: float = LEAF_FT
-    ):
-        self.code, self.within, self.cell_ft = code, list(within), cell_ft
-        self.keys = list(dict.fromkeys([*within, code]))
-        size = double_literal(2 * cell_ft)
-        placed = segments(targets, self.keys).selectExpr(
-            "*", f"floor((x1 + x2) / {size}) AS node_x", f"floor((y1 + y2) / {size}) AS node_y"
-        )
-        edges = "sort_array(collect_set(struct(x1 AS u1, y1 AS v1, x2 AS u2, y2 AS v2))) AS edges"
-        self.leaves = Lookup(
-            _summarised(placed, [*self.keys, *_NODE], box_of(SEGMENT_ENDS), _NODE_BOX, edges),
-            min_x="min(node_x)",
-            max_x="max(node_x)",
-            min_y="min(node_y)",
-            max_y="max(node_y)",
-        )
-
-    def gaps(self, probes: DataFrame, k: int, limit_ft: float | None = None) -> DataFrame:
-        """Segments paired with target edges, and the distance ``gap`` between the two.
-
-        For the k codes whose edges come nearest to a shape, the least gap is exact.
-        For other codes it may be missing or too great, as it may beyond ``limit_ft``.
-        """
-        pieces = in_cells(probes, self.cell_ft)
-        candidates = self._candidates(pieces, k, limit_ft)
-        reach = f"""least(
-            kth_reach + sqrt({squared("x1 - centre_x", "y1 - centre_y")}),
-            sqrt({squared("x1 - anchor.x", "y1 - anchor.y")}),
-            {_limit(limit_ft)}) + {_SLACK_FT}"""
-        segment_box = box_of(SEGMENT_ENDS)
-        near_edges = (
-            candidates.join(pieces, [*self.within, *CELL])
-            .transform(with_once, "reach", reach)
-            .where(f"{box_to_box(segment_box, _NODE_BOX)} <= reach")
-            .selectExpr("*", "inline(edges)")
-            .where(f"{box_to_box(segment_box, box_of(_TARGET_ENDS))} <= reach")
-        )
-        from_start = point_to_segment_squared("x1", "y1", _TARGET_ENDS)
-        from_rest = f"""CASE WHEN dimension = 0 THEN double('inf')
-            WHEN {segments_cross(SEGMENT_ENDS, _TARGET_ENDS)} THEN 0d
-            ELSE least({point_to_segment_squared("x2", "y2", _TARGET_ENDS)},
-                       {point_to_segment_squared("u1", "v1", SEGMENT_ENDS)},
-                       {point_to_segment_squared("u2", "v2", SEGMENT_ENDS)}) END"""
-        return near_edges.selectExpr("*", f"sqrt(least({from_start}, {from_rest})) AS gap")
-
-    def _candidates(self, pieces: DataFrame, k: int, limit_ft: float | None) -> Lookup:
-        """For each cell that the segments touch, the leaves that may be among its nearest."""
-        size = double_literal(self.cell_ft)
-        ya, yb = (clamped(y, f"cell_y * {size}", f"cell_y * {size} + {size}") for y in ("ya", "yb"))
-        place = [*self.within, *CELL]
-        occupied = _summarised(pieces, place, box_of(["xa", ya, "xb", yb]), _CELL_BOX)
-
-        def cells(level: int) -> DataFrame:
-            if level == 0:
-                return occupied
-            return _summarised(_coarsened(occupied, CELL, level), place, _CELL_BOX, _CELL_BOX)
-
-        top = self._top_level()
-        pairs = self._with_top_nodes(cells(top), top)
-        for level in reversed(range(top)):
-            inherited = [*CELL, *_NODE, "centre_x", "centre_y", "sure_reach"]
-            parents = self._pruned(pairs, k, limit_ft).selectExpr(
-                *self.within, *(f"{name} AS parent_{name}" for name in inherited)
-            )
-            pairs = self._children(spread(parents), _NODE, self._nodes(level))
-            pairs = self._children(pairs, CELL, cells(level))
-            # What the parent cell was sure of rules out most pairs before they are shuffled.
-            detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)
-            pairs = pairs.where(_in_reach(f"parent_sure_reach + {detour}", limit_ft))
-        bounds = ["anchor", "centre_x", "centre_y", "kth_reach"]
-        chosen = self._pruned(pairs, k, limit_ft).selectExpr(*self.keys, *CELL, *_NODE, *bounds)
-        with_edges = self.leaves.join(self.leaves.prepared(chosen), [*self.keys, *_NODE])
-        return Lookup(with_edges.drop(*_NODE))
-
-    def _node_range(self, axis: str, level: int) -> tuple[int, int]:
-        stats = self.leaves.stats
-        return (stats[f"min_{axis}"] or 0) >> 2 * level, (stats[f"max_{axis}"] or 0) >> 2 * level
-
-    def _top_level(self) -> int:
-        def fits(level: int) -> bool:
-            ranges = (self._node_range(axis, level) for axis in "xy")
-            return all(last - first < _TOP_NODES for first, last in ranges)
-
-        return next(level for level in range(32) if fits(level))
-
-    def _with_top_nodes(self, cells: DataFrame, top: int) -> DataFrame:
-        """Offer each top cell all top nodes, of which there are a few hundred at most."""
-        if self.within:
-            return cells.join(self._nodes(top), self.within)
-        for axis in "xy":
-            first, last = self._node_range(axis, top)
-            cells = cells.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS node_{axis}")
-        return cells.join(self._nodes(top), _NODE)
-
-    def _children(self, parents: DataFrame, axes: list[str], level_below: DataFrame) -> DataFrame:
-        linked = level_below.selectExpr("*", *(f"shiftright({a}, 2) AS parent_{a}" for a in axes))
-        return parents.join(linked, [*self.within, *(f"parent_{axis}" for axis in axes)])
-
-    def _nodes(self, level: int) -> DataFrame:
-        """The nodes of a level, each with what is known about the codes in it.
-
-        ``code_bits`` has one of 64 bits set per code, so its bit count never overstates the number
-        of codes. ``sole_code`` is set if there is just one. A leaf also has a ``sample`` vertex.
-        """
-        leaves = self.leaves.rows.selectExpr(
-            "*", f"shiftleft(1L, int(xxhash64({self.code}) & 63)) AS code_bits"
-        )
-        if level == 0:
-            middle = "edges[int(size(edges) / 2)]"
-            sample = f"struct({middle}.u1 AS x, {middle}.v1 AS y) AS sample"
-            return leaves.selectExpr("* EXCEPT (edges)", f"{self.code} AS sole_code", sample)
-        return _summarised(
-            _coarsened(leaves, _NODE, level),
-            [*self.within, *_NODE],
-            _NODE_BOX,
-            _NODE_BOX,
-            "bit_or(code_bits) AS code_bits",
-            f"if(min({self.code}) = max({self.code}), min({self.code}), NULL) AS sole_code",
-        )
-
-    def _pruned(self, pairs: DataFrame, k: int, limit_ft: float | None) -> DataFrame:
-        """Keep the nodes that may hold a nearest edge for some position in the cell.
-
-        Every code in a node is within ``reach`` of the cell's centre. A node is out if k codes are
-        sure to be nearer, or if its only code is sure to be nearer in another node.
-        """
-        leaf = "sample" in pairs.columns
-        reach = farthest_in_box("centre_x", "centre_y", _NODE_BOX)
-        if leaf:
-            reach = f"sqrt({squared('centre_x - sample.x', 'centre_y - sample.y')})"
-        cell = ", ".join([*self.within, *CELL])
-        outwards = f"OVER (PARTITION BY {cell} ORDER BY reach ROWS UNBOUNDED PRECEDING)"
-        same_code = f"OVER (PARTITION BY {cell}, sole_code)"
-        kth_reach = f"min(if(codes_reached >= {k}, reach, NULL)) OVER (PARTITION BY {cell})"
-        own_reach = f"if(sole_code IS NULL, NULL, min(reach) {same_code})"
-        cell_radius = farthest_in_box("centre_x", "centre_y", _CELL_BOX)
-        return (
-            pairs.selectExpr(
-                "*",
-                "(cell_west + cell_east) * 0.5d AS centre_x",
-                "(cell_south + cell_north) * 0.5d AS centre_y",
-            )
-            .selectExpr("*", f"{reach} AS reach")
-            .selectExpr("*", f"bit_count(bit_or(code_bits) {outwards}) AS codes_reached")
-            .selectExpr("*", f"{kth_reach} AS kth_reach")
-            .selectExpr(
-                "*",
-                f"least(kth_reach, {own_reach}) AS sure_reach",
-                *([f"min_by(sample, reach) {same_code} AS anchor"] if leaf else []),
-            )
-            .where(_in_reach(f"sure_reach + {cell_radius}", limit_ft))
-        )
-
-
-def _in_reach(reach: str, limit_ft: float | None) -> str:
-    """SQL for whether a node comes within a reach, which may be null for any, of a cell."""
-    gap = box_to_box(_CELL_BOX, _NODE_BOX)
-    return f"{gap} <= least({reach}, {_limit(limit_ft)}) + {_SLACK_FT}"
-
-
-def _limit(limit_ft: float | None) -> str:
-    return "double('inf')" if limit_ft is None else double_literal(limit_ft)
-
-
-def _coarsened(rows: DataFrame, axes: list[str], level: int) -> DataFrame:
-    return rows.withColumns({axis: F.expr(f"shiftright({axis}, {2 * level})") for axis in axes})
-
-
-def _summarised(
-    rows: DataFrame, keys: list[str], box: Sequence[str], names: list[str], *more: str
-) -> DataFrame:
-    """Per key, the box around all ``box`` values under ``names``, and any further aggregates."""
-    sides = [
-        f"coalesce({pick}({side}), 0d) AS {name}"
-        for pick, side, name in zip(("min", "min", "max", "max"), box, names)
-    ]
-    return rows.groupBy(*keys).agg(*map(F.expr, [*sides, *more]))
-
-
 def stored_segments(shapes: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The shapes' segments, checkpointed for operators that read them several times."""
     return checkpointed(segments(shapes, keep).drop(*SEGMENT_PLACE))
@@ -293,14 +71,14 @@ def nearest_zone_join(
 
 
 def nearest_line_join(
-    probes: DataFrame, keep: Sequence[str], lines: NearestIndex, limit_ft: float | None = None
+    probes: DataFrame, keep: Sequence[str], lines: NearestIndex, limit_ft: float
 ) -> DataFrame:
     """For points or lines, the code of the nearest line within the limit, and its ``distance``."""
     return (
         lines.gaps(probes, 1, limit_ft)
         .groupBy(*keep, lines.code)
         .agg(F.expr(f"{rounded_measure('min(gap)')} AS distance"))
-        .where(f"distance <= {_limit(limit_ft)}")
+        .where(F.col("distance") <= limit_ft)
         .groupBy(*keep)
         .agg(F.expr(f"min(struct(distance, {lines.code})) AS nearest"))
         .select(*keep, "nearest.*")

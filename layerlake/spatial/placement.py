@@ -14,7 +14,6 @@ from layerlake.operators.joins import Lookup
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.lookups import park_shapes
 from layerlake.spatial.nearest import (
-    NearestIndex,
     nearest_line_join,
     nearest_zone_join,
     nearest_zones_join,
@@ -22,6 +21,7 @@ from layerlake.spatial.nearest import (
 )
 from layerlake.spatial.overlay import overlay_join, point_zone_join
 from layerlake.spatial.proximity import PointIndex
+from layerlake.spatial.pyramid import NearestIndex
 
 _LINE_CELL_FT = 512.0
 

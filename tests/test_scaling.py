@@ -18,10 +18,11 @@ from layerlake.session import scratch_folder, session_settings, shared_folder
 from layerlake.spatial.cutting import clip, dissolve
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.lookups import park_shapes, zone_matches, zone_shapes
-from layerlake.spatial.nearest import NearestIndex, nearest_zones_join, stored_segments
-from tests.brute_force import spatial_jobs
+from layerlake.spatial.nearest import nearest_zones_join, stored_segments
+from layerlake.spatial.pyramid import NearestIndex
+from tests.brute_force import shapes, spatial_jobs
 from tests.comparing import assert_same_rows, final_plan, frame, tuples
-from tests.odd_tables import box
+from tests.odd_tables import box, geojson
 
 
 def skewed(spark):
@@ -111,6 +112,27 @@ def test_nearest_parks_do_not_depend_on_the_pyramid(spark, odd, cell_ft, k):
     assert_same_rows(nearest_zones_join(probes, ["feature_id"], *indexes, k).toArrow(), expected)
 
 
+def test_crowds_on_both_sides_are_split_instead_of_paired(spark):
+    draw = random.Random(0).uniform
+
+    def strokes(count, spread_ft, length_ft):
+        starts = ((1000 + draw(0, spread_ft), draw(-spread_ft, 5)) for _ in range(count))
+        ends = ([p, [axis + draw(-length_ft, length_ft) for axis in p]] for p in starts)
+        return [geojson("LineString", path) for path in ends]
+
+    seekers = strokes(100, 30, 3) + [geojson("Point", [draw(1000, 1030), 0]) for _ in range(900)]
+    lines = strokes(400, 200, 150)
+    probes, targets = (
+        usable_shapes(frame(spark, enumerate(texts), f"{key} int, geometry string"))
+        for key, texts in (("seeker", seekers), ("line", lines))
+    )
+    gaps = NearestIndex(targets, "line").gaps(stored_segments(probes, ["seeker"]), k=1)
+    everything = shapes.Shape("MultiLineString", [shapes.parse(text).paths[0] for text in lines])
+    expected = [shapes.distance(shapes.parse(text), everything) for text in seekers]
+    assert_same_rows(gaps.groupBy("seeker").min("gap").toArrow(), enumerate(expected))
+    assert gaps.count() < len(seekers) * len(lines) / 3
+
+
 def test_turning_the_map_changes_no_clipped_or_dissolved_size(spark, odd):
     """Turned, the edges that ran exactly along each other are apart by rounding errors."""
 
