@@ -8,11 +8,18 @@ import math
 
 from pyspark.sql import DataFrame
 
+from layerlake.functions.expressions import digest
 from layerlake.operators.joins import Lookup
 from layerlake.sources.files import read_folder, read_text_files, write_text_files
 from layerlake.sources.lake import RAW_PREFIX, Lake
 
-LANDED_SCHEMA = "file_path string, layer string, ingest_ts string, landed_at timestamp, size bigint"
+LANDED_SCHEMA = """file_path string, layer string, ingest_ts string, landed_at timestamp,
+    size bigint, stored_as string"""
+
+# Spark hides names that start with a dot or underscore, and can't open some others.
+# A page with such a path is stored under a plain one, and keeps its own for lineage.
+_STORED_AS = f"""if(file_path RLIKE '(^|/)(_|[.](?![.]/)|/|$)|:',
+    '{RAW_PREFIX}renamed/' || {digest("file_path")}, file_path) AS stored_as"""
 
 _BYTES_PER_TASK = 32 * 2**20
 _FILES_PER_TASK = 2000
@@ -26,9 +33,10 @@ def landed_files(lake: Lake) -> DataFrame:
 def land_pages(pages: DataFrame, lake: Lake) -> None:
     """Write each new page's ``body`` to its ``file_path`` in the lake, and log it as landed."""
     size = "bigint(coalesce(octet_length(body), 0)) AS size"
-    sized = pages.selectExpr("file_path", "layer", "ingest_ts", "landed_at", size, "body")
+    lineage = ["file_path", "layer", "ingest_ts", "landed_at"]
+    sized = pages.selectExpr(*lineage, size, _STORED_AS, "body")
     fresh = sized.join(landed_files(lake), "file_path", "anti")
-    written = write_text_files(fresh, lake.root, "file_path", "body")
+    written = write_text_files(fresh, lake.root, "stored_as", "body")
     written.write.parquet(lake.log_folder("landed"), mode="append")
 
 
@@ -47,6 +55,7 @@ def discover_files(lake: Lake) -> None:
         f"regexp_replace(regexp_extract(path, {page}, 3), {with_separators}) AS ingest_ts",
         "modificationTime AS landed_at",
         "length AS size",
+        f"regexp_extract(path, {page}, 1) AS stored_as",
     )
     fresh = found.where("file_path != ''").join(landed_files(lake), "file_path", "anti")
     fresh.hint("rebalance").write.parquet(lake.log_folder("landed"), mode="append")
@@ -56,7 +65,7 @@ def read_pages(lake: Lake, files: DataFrame) -> DataFrame:
     """Add the ``body`` to some rows of ``landed_files``. Only their extracts' folders are read."""
     wanted = Lookup(
         files,
-        folders="collect_set(regexp_replace(file_path, '[^/]*$', ''))",
+        folders="collect_set(regexp_replace(stored_as, '[^/]*$', ''))",
         size="sum(size)",
         empty="count_if(size = 0)",
     )
@@ -69,5 +78,5 @@ def read_pages(lake: Lake, files: DataFrame) -> DataFrame:
     bodies = read_text_files(lake.spark, lake.root, wanted.stats["folders"]).coalesce(
         max(tasks, lake.spark.sparkContext.defaultParallelism)
     )
-    pages = wanted.join(bodies, ["file_path"])
+    pages = wanted.join(bodies.toDF("stored_as", "body"), ["stored_as"])
     return pages.unionByName(blanks.coalesce(tasks)) if empty else pages

@@ -7,7 +7,12 @@ order, on the map side, without ever holding a whole polygon.
 
 To keep the sum local, everything above a cell is replaced by *lids*: flat edges along the cell's
 top side. Lids of neighbouring edges cancel, so a cell deep inside a polygon holds one row, a cell
-outside none, and a cell on the border its few *rim* edges and lids.
+outside none, and a cell on the border its few *rim* edges and lids::
+
+    +======+======+      ====  a lid of weight 1: all beneath it counts as inside
+    |######|###/  |      /     a rim edge of weight -1, which takes back what is beneath it
+    |######|##/   |      ##    the polygon: where the weights above a position sum to 1
+    +------+------+
 """
 
 from collections.abc import Sequence

@@ -101,6 +101,14 @@ def test_a_typed_export_is_loaded_once_per_extract(spark, lake, tmp_path):
     assert [bronze.count() for bronze in loads] == [2, 2, 4] and "AREA" not in loads[0].columns
 
 
+def test_pages_load_whatever_their_paths_look_like(spark, lake):
+    paths = ["raw/_a", "raw/.b", "raw/6:3/c:d", "raw//e", "/f", "raw/./g", "raw/[h]*/{i}", "j", ""]
+    land_pages(frame(spark, [(path, *page("a", MARCH, 1)[1:]) for path in paths], PAGES), lake)
+    ingest.ingest_landed(lake, [COUNTS])
+    report = ingest.load_report(lake, [COUNTS]).select("file_path", "bronze_rows")
+    assert dict(tuples(report)) == dict.fromkeys(paths, 1)
+
+
 def test_a_page_cannot_land_outside_the_lake(spark, lake):
     with pytest.raises(Exception, match="is not below"):
         land_pages(frame(spark, [("../escaped", *page("a", MARCH, 1)[1:])], PAGES), lake)
