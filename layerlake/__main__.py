@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result."""
     options = _parser().parse_args(arguments)
     if options.action is None:
         for name, job in all_jobs().items():

@@ -48,6 +48,7 @@ def normalize_names(rows: DataFrame, renames: Sequence[tuple[str, str]] = RENAME
 
 
 def lower_names(rows: DataFrame) -> DataFrame:
+    """The same columns under lower-case names."""
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 

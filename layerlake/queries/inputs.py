@@ -23,19 +23,23 @@ DISTRICT_LAYERS = [layer for layer in ZONE_LAYERS if layer != "AGRESERVE"]
 
 
 def descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved service description of each layer."""
     return read_table(spark, data_dir, "layer_descriptors")
 
 
 def spec_of(spark: SparkSession, data_dir: str, layer: str) -> LayerSpec:
+    """The spec of one layer, from its descriptor."""
     return layer_spec(descriptors(spark, data_dir), layer)
 
 
 def pages(spark: SparkSession, data_dir: str, layers: Iterable[str] | None = None) -> DataFrame:
+    """The archived response pages of all or some layers."""
     rows = read_for_parsing(spark, data_dir, "extract_files")
     return rows if layers is None else rows.where(F.col("layer").isin(list(layers)))
 
 
 def features(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
+    """The map features of all or some layers, with planar GeoJSON geometry."""
     rows = read_for_parsing(spark, data_dir, "map_features")
     return rows.where(F.col("layer").isin(*layers)) if layers else rows
 
@@ -47,38 +51,47 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polygons of all boundary layers."""
     return read_for_parsing(spark, data_dir, "zone_boundaries")
 
 
 def parks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polygons of all park units."""
     return read_for_parsing(spark, data_dir, "park_units")
 
 
 def places(spark: SparkSession, data_dir: str, zone_layers: Sequence[str] = ZONE_LAYERS) -> Places:
+    """Boundary layers and parks, indexed for lookups."""
     return Places(zones(spark, data_dir), parks(spark, data_dir), zone_layers)
 
 
 def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract of the spatial layer ParkAssets."""
     return read_table(spark, data_dir, "bronze_assets")
 
 
 def inspection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract of the plain layer Inspections."""
     return read_table(spark, data_dir, "bronze_inspections")
 
 
 def current_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bronze row per asset of the newest extract."""
     return current_snapshot(asset_history(spark, data_dir))
 
 
 def current_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bronze row per inspection of the newest extract."""
     return current_snapshot(inspection_history(spark, data_dir))
 
 
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each register record."""
     return current_records(read_table(spark, data_dir, "asset_register"))
 
 
 def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake below the shared folder."""
     return Lake(spark, scratch_folder(spark, "lake"))
 
 

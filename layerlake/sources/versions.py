@@ -14,6 +14,8 @@ _COMMITTED = "_COMMITTED"
 
 
 class Version(NamedTuple):
+    """One committed state of a table."""
+
     position: int
     folder: str
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 
 def squared(dx: str, dy: str) -> str:
+    """The squared length of an offset."""
     return f"(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
 
@@ -23,6 +24,7 @@ def progress_along(x: str, y: str, segment: Sequence[str]) -> str:
 
 
 def point_to_segment_squared(x: str, y: str, segment: Sequence[str]) -> str:
+    """The squared distance to the nearest spot on a segment, which may have no length."""
     (x1, y1, x2, y2), side = segment, side_of(x, y, segment)
     return f"""CASE
         WHEN {progress_along(x, y, segment)} <= 0 THEN {squared(f"{x} - {x1}", f"{y} - {y1}")}

@@ -342,6 +342,7 @@ def unified_asset_table(tables):
 
 def publish_silver_spatial(tables):
     layer, rows = history_of(tables, "ParkAssets")
+    # Silver swaps area with length, and the reserve with the service centre columns.
     order = [*range(6), 7, 6, *range(8, 21), 24, 25, 26, 21, 22, 23, *range(27, 39)]
     for row in rows:
         rest = [fitted(row, DERIVED[n]) for n in order]

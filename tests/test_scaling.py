@@ -13,7 +13,7 @@ from layerlake.functions.projection import to_plane
 from layerlake.operators.execution import checkpointed
 from layerlake.operators.graph import connected_components, shortest_walks
 from layerlake.operators.joins import Lookup
-from layerlake.queries import inputs, overlays
+from layerlake.queries import features, inputs, overlays
 from layerlake.session import scratch_folder, session_settings, shared_folder
 from layerlake.spatial.cutting import clip, dissolve
 from layerlake.spatial.index import PolygonIndex
@@ -21,8 +21,9 @@ from layerlake.spatial.lookups import park_shapes, zone_matches, zone_shapes
 from layerlake.spatial.nearest import nearest_zones_join, stored_segments
 from layerlake.spatial.pyramid import NearestIndex
 from tests.brute_force import shapes, spatial_jobs
+from tests.brute_force.tables import Tables
 from tests.comparing import assert_same_rows, final_plan, frame, tuples
-from tests.odd_tables import box, geojson
+from tests.odd_tables import box, geojson, write_table
 
 
 def skewed(spark):
@@ -133,6 +134,19 @@ def test_crowds_on_both_sides_are_split_instead_of_paired(spark):
     assert gaps.count() < len(seekers) * len(lines) / 3
 
 
+def test_tight_crowds_of_seats_are_counted_exactly(spark, tmp_path):
+    draw = random.Random(0).uniform
+    seats = [
+        geojson("Point", [centre + draw(0, 9), draw(-4, 4)])
+        for centre, count in ((0, 300), (44, 30), (200, 100))
+        for _ in range(count)
+    ]
+    rows = [{"feature_id": n, "layer": "Seats", "geometry": seat} for n, seat in enumerate(seats)]
+    write_table(tmp_path, "map_features", rows)
+    clusters = features.amenity_clusters(spark, str(tmp_path))
+    assert_same_rows(clusters.toArrow(), spatial_jobs.amenity_clusters(Tables(tmp_path)))
+
+
 def test_turning_the_map_changes_no_clipped_or_dissolved_size(spark, odd):
     """Turned, the edges that ran exactly along each other are apart by rounding errors."""
 
