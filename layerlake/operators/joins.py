@@ -27,20 +27,22 @@ class Lookup:
     side are salted: their rows are dealt out to many tasks, each with a copy of the matching rows.
 
     ``aggregates`` are further SQL aggregates to compute on the way; ``stats`` holds their values
-    beside ``row_count`` and ``bytes``.
+    beside ``row_count`` and ``bytes``. ``most_bytes`` may lower the session's broadcast limit.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         store: Callable[[DataFrame], DataFrame] = checkpointed,
+        most_bytes: float = math.inf,
         **aggregates: str,
     ):
         row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in rows.schema)
         self.rows, self.stats = measured(
             rows, store, row_count="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates
         )
-        self.is_small = self.stats["bytes"] <= tuning(rows.sparkSession, BROADCAST_BYTES)
+        limit = min(most_bytes, tuning(rows.sparkSession, BROADCAST_BYTES))
+        self.is_small = self.stats["bytes"] <= limit
 
     def prepared(self, probe: DataFrame) -> DataFrame:
         """A costly ``probe``, stored if ``join`` would read it twice: to count keys and to join."""
@@ -68,7 +70,7 @@ class Lookup:
             raise ValueError(f"The keys {keys} must have the same types on both sides.")
         if self.is_small:
             return probe.join(F.broadcast(table), keys, how)
-        return _salted_join(probe, table, keys, how)
+        return salted_join(probe, table, keys, how)
 
 
 def _bytes(value: str, kind: DataType) -> str:
@@ -98,7 +100,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(math.ceil(count / limit), _MOST_SALTS) for key, count in hottest}
 
 
-def _salted_join(probe: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    probe: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that counts the keys of ``probe`` first, and deals out the hot ones."""
     if probe.isStreaming:
         # A stream can't be counted ahead, so all its keys are dealt out alike.
         probe, table = (rows.withColumn("_salts", F.lit(_STREAM_SALTS)) for rows in (probe, table))

@@ -37,6 +37,9 @@ class StoragePath:
         """The paths that match this one as a glob pattern."""
         return [found.getPath().toString() for found in self._system.globStatus(self._path) or []]
 
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file, and fail if it exists."""
         self._system.create(self._path, False).close()
