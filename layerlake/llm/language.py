@@ -90,9 +90,11 @@ def train_language_model(
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 own = counts[languages.index(language.as_py())]
+                # The spare bucket's place holds the number of documents.
+                own[-1] += len(texts)
                 for part in slices(texts):
                     for buckets in _buckets(texts[part], longest_gram, bits)[0]:
-                        own += np.bincount(buckets, minlength=width)
+                        own[:-1] += np.bincount(buckets, minlength=width)[:-1]
         cells = np.flatnonzero(counts)
         yield cells, counts.ravel()[cells]
 
@@ -100,8 +102,7 @@ def train_language_model(
     totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), width))
     counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    # Each text puts about equally many n-grams into the spare bucket, so that counts documents.
-    documents, grams = counts[:, -1] + 1, counts[:, :-1] + smoothing
+    documents, grams = counts[:, -1], counts[:, :-1] + smoothing
     # A bucket that no language has seen would favour the language with the least text.
     weights = np.log(grams / grams.sum(axis=1, keepdims=True)) * counts[:, :-1].any(axis=0)
     priors = np.log(documents / documents.sum())

@@ -48,8 +48,8 @@ def chunk_texts(texts: pa.Array, chunk_words: int) -> np.ndarray:
     rows = arrays.row_of(words.offsets, starts)
     digest_ends = np.minimum(np.maximum(ends, starts + _DIGEST_WORDS), words.offsets[rows + 1])
     digest_starts = np.maximum(np.minimum(starts, digest_ends - _DIGEST_WORDS), words.offsets[rows])
-    digests = span_hashes(words.hashes(), digest_starts, digest_ends - digest_starts).view(np.int64)
-    digests += (starts - digest_starts) << 32 | (ends - starts)
+    spans = span_hashes(words.hashes(), digest_starts, digest_ends - digest_starts).view(np.int64)
+    digests = arrays.mix(spans + ((starts - digest_starts) << 32) + ends - starts).view(np.int64)
     return np.stack([rows, starts - words.offsets[rows], ends - starts, digests])
 
 
