@@ -24,8 +24,9 @@ _INPUTS = ["decades", "age_unknown", *_TRAITS]
 # Older than this, an age is taken for a mistake in one of its two dates.
 _GREATEST_DECADES = 15
 
-# Quality is worked out from a histogram of the risks with this many steps.
-_RISK_STEPS = 1000
+# Risks have this many places, so there are few enough distinct ones to count on one machine.
+_RISK_PLACES = 6
+_MOST_ITERATIONS = 200
 
 
 def visit_examples(visits: DataFrame, bronze_assets: DataFrame, hold_out_from: str) -> DataFrame:
@@ -57,14 +58,17 @@ def fit_risk_model(examples: DataFrame) -> PipelineModel:
     )
     # Hashing needs no pass to list the values, and takes unseen and null ones in its stride.
     hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=4096)
-    learner = LogisticRegression(regParam=2 / (labelled.count() + 20), maxIter=12, tol=1e-4)
+    penalty = 2 / (labelled.count() + 20)
+    learner = LogisticRegression(regParam=penalty, maxIter=_MOST_ITERATIONS, tol=1e-4)
     model = learner.fit(hasher.transform(labelled.unionByName(prior, allowMissingColumns=True)))
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        logger.warning("The condition model did not converge in %d steps.", _MOST_ITERATIONS)
     return PipelineModel([hasher, model])
 
 
 def with_risk(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``risk``, between 0 and 1."""
-    risk = F.round(vector_to_array(F.col("probability"))[1], 6).alias("risk")
+    risk = F.round(vector_to_array(F.col("probability"))[1], _RISK_PLACES).alias("risk")
     return model.transform(examples).select(*examples.columns, risk)
 
 
@@ -72,7 +76,7 @@ def risk_quality(scored: DataFrame) -> dict[str, float | None]:
     """Log and return how well the risks fit the labelled held-out visits."""
     steps = sorted(
         scored.where("held_out AND poor IS NOT NULL")
-        .groupBy(F.expr(f"floor(risk * {_RISK_STEPS}) AS step"))
+        .groupBy(F.expr("risk AS step"))
         .agg(
             F.expr("count_if(poor) AS poor"),
             F.expr("count_if(NOT poor) AS sound"),

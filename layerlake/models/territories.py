@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from layerlake.functions.expressions import double_literal
 from layerlake.operators.execution import measured
 from layerlake.spatial.distance import squared
-from layerlake.spatial.grid import CELL, with_cell
 
 _SUMMARY_CELLS = 1024
-_CELL_SIZES = [2.0**power for power in (-20, *range(0, 24), 40)]
+# Grids to try, finest first, as cells across the points' extent. The last always fits the summary.
+_CELLS_ACROSS = [2.0**power for power in (*range(60, 24, -4), *range(24, 3, -1))]
 _STARTS = 12
 
 # Refining stops once moving the centres to their members' means would gain less than this share.
@@ -23,20 +23,26 @@ _SETTLED = 0.002
 
 
 def learn_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` centres for points with ``x`` and ``y``, sorted; none is without members."""
-    occupied = {
-        f"cells_{n}": f"approx_count_distinct(xxhash64(floor(x / {size}), floor(y / {size})), 0.1)"
-        for n, size in enumerate(map(double_literal, _CELL_SIZES))
-    }
-    points, cells = measured(points.select("x", "y"), **occupied)
-    size = next(size for size, n in zip(_CELL_SIZES, cells.values()) if n <= _SUMMARY_CELLS)
-    summary = with_cell(points, size).groupBy(*CELL).agg(*_means()).drop(*CELL).collect()
-    if not summary:
+    """Sorted centres for points with ``x`` and ``y``; none is without members.
+
+    There are ``count`` of them, or one per distinct position if those are fewer.
+    """
+    extent = "greatest(max(x) - min(x), max(y) - min(y))"
+    points, box = measured(points.select("x", "y"), x="min(x)", y="min(y)", extent=extent)
+    if box["extent"] is None:
         return np.empty((0, 2))
-    summary = np.array(sorted(summary))
+
+    def cell(across: float) -> list[Column]:
+        return [F.floor((F.col(axis) - box[axis]) / (box["extent"] or 1) * across) for axis in "xy"]
+
+    counts = (F.approx_count_distinct(F.xxhash64(*cell(across)), 0.1) for across in _CELLS_ACROSS)
+    occupied = zip(_CELLS_ACROSS, points.agg(*counts).first())
+    finest = next(across for across, cells in occupied if cells <= _SUMMARY_CELLS)
+    summary = points.groupBy(*cell(finest)).agg(*_means()).select("x", "y", "members")
+    summary = np.array(sorted(summary.collect()))
     random = np.random.default_rng(seed)
     runs = (_k_means(summary[:, :2], summary[:, 2], count, random) for _ in range(_STARTS))
-    return _refined(points, min(runs, key=lambda run: run[0])[1])
+    return _refined(points, min(runs, key=lambda run: run[0])[1], count)
 
 
 def _means() -> list[Column]:
@@ -71,21 +77,29 @@ def _k_means(
     return new_cost, centres
 
 
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration over all points, one aggregation per step."""
-    farthest = "max(struct(distance_ft, x, y)) AS farthest"
+def _refined(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    """Lloyd's iteration over all points, one aggregation per step.
+
+    A centre that is missing or has no members is put on the point farthest from any centre.
+    """
+    cost = F.expr("sum(distance_ft * distance_ft) AS cost")
+    outlier = F.expr("max(array(distance_ft, x, y)) AS outlier")
+    best, least = centres, np.inf
     while True:
         centres = np.array(sorted(centres.tolist()))
         assigned = assign_territories(points, centres)
-        cost = F.expr("sum(distance_ft * distance_ft) AS cost")
-        groups = assigned.groupBy("territory").agg(*_means(), cost).collect()
-        if empty := set(range(len(centres))) - {group.territory - 1 for group in groups}:
-            centres[min(empty)] = assigned.selectExpr(farthest).first().farthest[1:]
+        groups = sorted(assigned.groupBy("territory").agg(*_means(), cost, outlier).collect())
+        centres = centres[[group.territory - 1 for group in groups]]
+        distance, *farthest = max(group.outlier for group in groups)
+        if len(centres) < count and distance > 0:
+            centres = np.vstack([centres, farthest])
             continue
-        means = np.array(sorted(groups))[:, 1:]
-        gain = means[:, 2] @ ((means[:, :2] - centres) ** 2).sum(axis=1)
-        if gain <= _SETTLED * means[:, 3].sum():
-            return centres
+        means = np.array([group[1:-1] for group in groups])
+        if (total := means[:, 3].sum()) >= least:
+            return best
+        best, least = centres, total
+        if means[:, 2] @ ((means[:, :2] - centres) ** 2).sum(axis=1) <= _SETTLED * total:
+            return best
         centres = means[:, :2]
 
 
