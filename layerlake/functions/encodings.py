@@ -4,9 +4,6 @@ WKT is built from SQL functions. Spark has none that give the bytes of a double,
 so WKB goes through Arrow, a batch at a time.
 """
 
-import io
-import struct
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.geojson import PARTS_TYPE
-from layerlake.functions.nested import ARROW_PARTS, flatten_parts, grouped
+from layerlake.functions.nested import FlatParts, flatten_parts, grouped, nest_parts, offsets
 
 # Geometry types in the order of their WKB codes, which start at 1.
 _WKB_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
@@ -82,30 +79,75 @@ def with_wkb(shapes: DataFrame, name: str = "geomwkb") -> DataFrame:
     return shapes.withColumn(name, F.arrow_udf(_encode_wkb, "binary")("geomtype", "parts"))
 
 
-def _read_members(data: io.BytesIO) -> list:
-    def count() -> int:
-        return int.from_bytes(data.read(4), "little")
+class _Cursors:
+    """A reading position in each of a batch's WKB values, so that all are read side by side."""
+
+    def __init__(self, encoded: pa.Array):
+        values = encoded.cast(pa.large_binary()).fill_null(b"")
+        _, bounds, data = values.buffers()
+        bounds = np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset)
+        self.data = np.frombuffer(data or b"", np.uint8)
+        self.places, self.ends = bounds[:-1].copy(), bounds[1:]
+
+    def skip(self, rows: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Move on in some values, and return from where."""
+        starts = self.places[rows]
+        self.places[rows] += size
+        if (self.places[rows] > self.ends[rows]).any():
+            raise ValueError("The WKB is cut off.")
+        return starts
+
+    def values_at(self, places: np.ndarray, dtype: str) -> np.ndarray:
+        count = max(len(self.data) - np.dtype(dtype).itemsize + 1, 0)
+        return np.ndarray(count, dtype, self.data, strides=(1,))[places]
 
-    def path(size: int) -> list:
-        return list(struct.iter_unpack("<2d", data.read(16 * size)))
+    def counts(self, rows: np.ndarray, stated: np.ndarray) -> np.ndarray:
+        """Read a count in those of the values that state one. In the others it is 1."""
+        counts = np.ones(len(rows), np.int64)
+        counts[stated] = self.values_at(self.skip(rows[stated], 4), "<u4")
+        return counts
 
-    byte_order, code = data.read(1), count()
-    if byte_order != b"\x01" or not 1 <= code <= len(_WKB_TYPES):
-        raise ValueError("Expected flat, little-endian WKB of points, lines or polygons.")
-    if code > _MULTI_OFFSET:
-        return [_read_members(data)[0] for _ in range(count())]
-    if code == _POLYGON:
-        return [[path(count()) for _ in range(count())]]
-    return [[path(1 if code == _POINT else count())]]
+    def codes(self, rows: np.ndarray) -> np.ndarray:
+        starts = self.skip(rows, 5)
+        codes = self.values_at(starts + 1, "<u4")
+        if ((self.data[starts] != 1) | (codes < 1) | (codes > len(_WKB_TYPES))).any():
+            raise ValueError("Expected flat, little-endian WKB of points, lines or polygons.")
+        return codes
+
+
+def _in_byte_order(found: list[np.ndarray]) -> np.ndarray:
+    """Places and sizes that were noted turn by turn, in the order in which they nest."""
+    noted = np.hstack([np.empty((2, 0), np.int64), *found])
+    return noted[:, np.argsort(noted[0])]
 
 
 def _decode_wkb(encoded: pa.Array) -> pa.Array:
-    values = encoded.to_pylist()
-    parts = [_read_members(io.BytesIO(value)) if value else None for value in values]
-    types = [_WKB_TYPES[value[1] - 1] if value else None for value in values]
-    return pa.StructArray.from_arrays(
-        [pa.array(types, pa.string()), pa.array(parts, ARROW_PARTS)], ["geomtype", "parts"]
-    )
+    cursors, members, paths = _Cursors(encoded), [], []
+    codes, member_counts, paths_left = np.zeros((3, len(encoded)), np.int64)
+    rows = np.flatnonzero(cursors.places < cursors.ends)
+    codes[rows] = cursors.codes(rows)
+    multi = codes > _MULTI_OFFSET
+    member_counts[rows] = cursors.counts(rows, multi[rows])
+    kinds, members_left = codes - multi * _MULTI_OFFSET, member_counts.copy()
+    # Each turn reads the next path of every value that has one left.
+    while len(rows := rows[members_left[rows] + paths_left[rows] > 0]):
+        opening = rows[paths_left[rows] == 0]
+        cursors.codes(opening[multi[opening]])
+        paths_left[opening] = cursors.counts(opening, kinds[opening] == _POLYGON)
+        members_left[opening] -= 1
+        members.append(np.stack([cursors.places[opening], paths_left[opening]]))
+        reading = rows[paths_left[rows] > 0]
+        sizes = cursors.counts(reading, kinds[reading] != _POINT)
+        paths.append(np.stack([cursors.skip(reading, 16 * sizes), sizes]))
+        paths_left[reading] -= 1
+
+    starts, sizes = _in_byte_order(paths)
+    places = np.repeat(starts - 16 * offsets(sizes)[:-1], sizes) + 16 * np.arange(sizes.sum())
+    positions = cursors.values_at(places[:, None] + [0, 8], "<f8")
+    flat = FlatParts(member_counts, _in_byte_order(members)[1], sizes, positions)
+    types = pa.array([None, *_WKB_TYPES]).take(codes)
+    parts = pc.if_else(codes > 0, nest_parts(flat), None)
+    return pa.StructArray.from_arrays([types, parts], ["geomtype", "parts"])
 
 
 def with_shape_from_wkb(rows: DataFrame, encoded: str = "geomwkb") -> DataFrame:

@@ -1,98 +1,138 @@
 """The last step of clipping and dissolving: putting a result's boundary edges in ring order.
 
-Spark has already decided which edges bound the result. Positions are complex numbers here.
+Spark has already decided which edges bound each result. The edges of a whole batch of results are
+linked by sorting and ordered by pointer jumping. Positions are complex numbers here.
 """
 
-import cmath
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from layerlake.functions.geojson import PARTS_TYPE
-from layerlake.functions.nested import ARROW_PARTS
+from layerlake.functions.nested import FlatParts, nest_parts, offsets
 
 # A crossing is computed once on each of its two edges. The two results agree within this distance.
 SAME_POSITION_FT = 1e-4
+# How far an outline may be off. A wider opening in it is an error and is not papered over.
+_ACCURACY_FT = 1e-3
 
 
-def _snapped(positions: np.ndarray) -> np.ndarray:
-    """Give positions that differ only by rounding error the same value."""
-    group = np.zeros(len(positions), int)
+def _corners(positions: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """Number each shape's positions so that those differing only by rounding error are one."""
+    corners = shapes.copy()
     for axis in (positions.real, positions.imag):
-        order = np.lexsort([axis, group])
-        apart = (np.diff(axis[order]) > SAME_POSITION_FT) | (np.diff(group[order]) != 0)
-        group[order] = np.append(0, np.cumsum(apart))
-    return positions[np.unique(group, return_index=True)[1]][group]
-
+        order = np.lexsort([axis, corners])
+        apart = (np.diff(axis[order]) > SAME_POSITION_FT) | (np.diff(corners[order]) != 0)
+        corners[order] = np.append(0, np.cumsum(apart))
+    return corners
+
+
+def _closed(edges: np.ndarray, places: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """Add an edge from each dead end to the nearest corner of its shape that nothing leads to."""
+    leaving, arriving = (np.bincount(ends, minlength=len(places)) for ends in edges.T)
+    unreached, bridges = np.repeat(np.arange(len(places)), (leaving - arriving).clip(0)), []
+    for dead_end in np.repeat(np.arange(len(places)), (arriving - leaving).clip(0)):
+        gaps = abs(places[unreached] - places[dead_end])
+        gaps[shapes[unreached] != shapes[dead_end]] = np.inf
+        if gaps.min() > _ACCURACY_FT:
+            raise ValueError(f"An outline is open by {gaps.min():g} feet at {places[dead_end]}.")
+        bridges.append([dead_end, unreached[gaps.argmin()]])
+        unreached = np.delete(unreached, gaps.argmin())
+    return np.vstack([edges, *bridges])
+
+
+def _groups(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the first item with its keys, and the one before it in their circle."""
+    firsts = np.flatnonzero(np.any([np.diff(key, prepend=-1) != 0 for key in sorted_keys], axis=0))
+    sizes = np.diff(firsts, append=len(sorted_keys[0]))
+    previous = np.arange(sizes.sum()) - 1
+    previous[firsts] += sizes
+    return np.repeat(firsts, sizes), previous
+
+
+def _left_turns(edges: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The edge that follows each one, turning left where there is a choice."""
+    starts, ends = edges.T
+    onward, back = np.angle(places[ends] - places[starts]), np.angle(places[starts] - places[ends])
+    leaving, arriving = np.lexsort([onward, starts]), np.lexsort([back, ends])
+    # Around a corner, leaving and arriving edges alternate.
+    first, previous = _groups(starts[leaving])
+    following = np.empty_like(leaving)
+    in_step = onward[leaving[first]] < back[arriving[first]]
+    following[arriving] = np.where(in_step, leaving, leaving[previous])
+    return following
+
+
+def _circuits(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each edge the first edge of its circuit, and the steps that lead on to that one."""
+    first, steps, ahead, reach = np.arange(len(following)), np.zeros_like(following), following, 1
+    while (lower := first[ahead] < first).any():
+        steps = np.where(lower, steps[ahead] + reach, steps)
+        first, ahead, reach = np.minimum(first, first[ahead]), ahead[ahead], 2 * reach
+    return first, steps
+
+
+def _rings(edges: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of closed rings that do not touch themselves, and each ring's number of them."""
+    following = _left_turns(edges, places)
+    circuit, steps = _circuits(following)
+    # A circuit that comes back to a corner closes a ring there.
+    visits = np.lexsort([-steps, edges[:, 1], circuit])
+    following[visits] = following[visits[_groups(circuit[visits], edges[visits, 1])[1]]]
+    circuit, steps = _circuits(following)
+    corners = edges[np.lexsort([-steps, circuit]), 0]
+    sizes = np.unique(circuit, return_counts=True)[1]
+    bounds = offsets(sizes)
+    return np.insert(corners, bounds[1:], corners[bounds[:-1]]), sizes + 1
+
+
+def _shells(positions: np.ndarray, bounds: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """For each ring the outer ring that it is or is a hole of, and -1 if it encloses nothing."""
+    starts = positions[bounds[:-1]]
+    local = positions - np.repeat(starts, np.diff(bounds))
+    areas = np.add.reduceat((local.conj() * np.roll(local, -1)).imag, bounds[:-1]) / 2
+    spans = np.maximum.reduceat(abs(local), bounds[:-1])
+    shells = np.where(areas > 0, np.arange(len(areas)), -1)
+
+    def surrounds(ring: int, position: complex) -> bool:
+        around = positions[bounds[ring] : bounds[ring + 1]] - position
+        return abs(np.angle(around[:-1].conj() * around[1:]).sum()) > np.pi
 
-def _exits(starts: list[complex], ends: list[complex]) -> dict[complex, list[complex]]:
-    """Where one can go from each position.
-
-    Rounding error can lose the stretch on which two nearly upright edges coincide.
-    Each dead end is therefore joined to the nearest position that nothing leads to.
-    """
-    exits = defaultdict(list)
-    for start, end in zip(starts, ends):
-        if start != end:
-            exits[start].append(end)
-    unreached = list((Counter(starts) - Counter(ends)).elements())
-    for dead_end in (Counter(ends) - Counter(starts)).elements():
-        exits[dead_end].append(unreached.pop(abs(np.array(unreached) - dead_end).argmin()))
-    return exits
-
-
-def _loops(ends: list[complex]) -> Iterator[np.ndarray]:
-    """Walk the edges, turning left where there is a choice, and cut off each loop that closes."""
-    exits = _exits(ends[::2], ends[1::2])
-    for start in list(exits):
-        walk, visited = [start], {start: 0}
-        while choices := exits[walk[-1]]:
-            here = walk[-1]
-            heading = here - walk[-2] if len(walk) > 1 else 1
-            step = max(choices, key=lambda end: cmath.phase((end - here) / heading))
-            choices.remove(step)
-            if step in visited:
-                yield np.array([*walk[visited[step] :], step])
-                while walk[-1] != step:
-                    del visited[walk.pop()]
-            else:
-                visited[step] = len(walk)
-                walk.append(step)
-
-
-def _area(ring: np.ndarray) -> float:
-    local = ring - ring[0]
-    return (local[:-1].conj() * local[1:]).imag.sum() / 2
-
-
-def _surrounds(ring: np.ndarray, position: complex) -> bool:
-    local = ring - position
-    return abs(np.angle(local[:-1].conj() * local[1:]).sum()) > np.pi
-
-
-def _polygons(ordinates: np.ndarray) -> list:
-    rings = [(_area(ring), ring) for ring in _loops(_snapped(ordinates.view(complex)).tolist())]
-    rings.sort(key=lambda entry: entry[0])
-    polygons = [[ring] for area, ring in rings if area > 0]
     # A hole belongs to the smallest outer ring around it. Most are too far away to need testing.
-    starts = np.array([shell[0] for (shell,) in polygons])
-    spans = np.array([abs(shell - shell[0]).max() for (shell,) in polygons])
-    for hole in (ring for area, ring in rings if area < 0):
-        on_rim = (hole[0] + hole[1]) / 2
-        near = (polygons[n] for n in np.flatnonzero(abs(starts - on_rim) <= spans))
-        if around := next((polygon for polygon in near if _surrounds(polygon[0], on_rim)), None):
-            around.append(hole)
-    return [[ring.view(float).reshape(-1, 2).tolist() for ring in polygon] for polygon in polygons]
-
-
-def _polygons_of_batch(edges: pa.Array) -> pa.Array:
-    return pa.array([_polygons(row.values.to_numpy()) for row in edges], ARROW_PARTS)
+    for hole in np.flatnonzero(areas < 0):
+        on_rim = positions[bounds[hole] : bounds[hole] + 2].mean()
+        own = np.arange(*np.searchsorted(shapes, [shapes[hole], shapes[hole] + 1]))
+        near = own[(areas[own] > 0) & (abs(starts[own] - on_rim) <= spans[own])]
+        by_size = near[np.argsort(areas[near])]
+        shells[hole] = next((ring for ring in by_size if surrounds(ring, on_rim)), -1)
+        if shells[hole] < 0 and -areas[hole] > _ACCURACY_FT * spans[hole]:
+            raise ValueError(f"An outline has a hole at {on_rim} that no outer ring surrounds.")
+    return shells
+
+
+def _polygons(ordinates: pa.Array) -> pa.Array:
+    positions = ordinates.flatten().to_numpy().view(complex)
+    shapes = np.repeat(np.arange(len(ordinates)), ordinates.value_lengths().to_numpy() // 2)
+    numbers = _corners(positions, shapes)
+    firsts, edges = np.unique(numbers, return_index=True)[1], numbers.reshape(-1, 2)
+    places, shapes = positions[firsts], shapes[firsts]
+    corners, sizes = _rings(_closed(edges[edges[:, 0] != edges[:, 1]], places, shapes), places)
+    positions, bounds = places[corners], offsets(sizes)
+    shapes = shapes[corners[bounds[:-1]]]
+
+    shells = _shells(positions, bounds, shapes)
+    order = np.lexsort([shells != np.arange(len(shells)), shells])[np.count_nonzero(shells < 0) :]
+    outer, ring_counts = np.unique(shells[order], return_counts=True)
+    shifts = np.repeat(bounds[order] - offsets(sizes[order])[:-1], sizes[order])
+    kept = positions[shifts + np.arange(len(shifts))].view(float).reshape(-1, 2)
+    members = np.bincount(shapes[outer], minlength=len(ordinates))
+    return nest_parts(FlatParts(members, ring_counts, sizes[order], kept))
 
 
 def polygon_parts(edges: Column | str) -> Column:
-    """The polygons bounded by ``[x1, y1, x2, y2]`` edges that have the inside on their left."""
-    return F.arrow_udf(_polygons_of_batch, PARTS_TYPE)(F.flatten(F.sort_array(edges)))
+    """The polygons bounded by ``[x1, y1, x2, y2]`` edges that have the inside on their left.
+
+    Fails if the edges leave an outline open by more than 0.001 feet, or a hole outside all rings.
+    """
+    return F.arrow_udf(_polygons, PARTS_TYPE)(F.flatten(F.sort_array(edges)))

@@ -1,6 +1,7 @@
 """Round trips between the geometry encodings, and the projection against a published example."""
 
 import json
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,9 +9,11 @@ import pytest
 from layerlake.functions.encodings import with_shape_from_wkb, with_wkb
 from layerlake.functions.geojson import geojson_text, with_shape
 from layerlake.functions.projection import LambertConformalConic
+from layerlake.functions.rings import polygon_parts
 from layerlake.queries import inputs, publishing
 from tests.brute_force import layer_jobs, shapes
-from tests.comparing import tuples
+from tests.comparing import frame, tuples
+from tests.odd_tables import box
 
 
 def test_geojson_survives_a_trip_through_wkb(spark, odd):
@@ -50,3 +53,40 @@ def test_exported_pages_hold_each_current_asset_where_it_is(spark, tables):
         assert problem != "wrong_winding" and planar.kind == stored.kind
         expected = np.concatenate(stored.rings if stored.dimension == 2 else stored.paths)
         assert abs(expected - planar.positions).max() < 0.0005
+
+
+def outline_of(spark, *paths):
+    edges = [[*start, *stop] for path in paths for start, stop in pairwise(path)]
+    rows = frame(spark, [(edges,)], "edges array<array<double>>")
+    return rows.select(polygon_parts("edges")).first()[0]
+
+
+def test_rings_that_touch_are_parted_and_holes_find_the_smallest_shell(spark):
+    shell = [(0, 0), (9, 0), (9, 9), (0, 9), (0, 4), (0, 0)]
+    hole, island = [(0, 4), (8, 8), (8, 1), (0, 4)], [(4, 3), (7, 3), (7, 6), (4, 3)]
+    pond, neighbour = [(6, 4), (6.5, 5), (6.5, 4), (6, 4)], [(9, 9), (12, 9), (12, 12), (9, 9)]
+    parts = outline_of(spark, shell, hole, island, pond, neighbour)
+    assert [list(map(len, member)) for member in parts] == [[6, 4], [4, 4], [4]]
+    rings = [set(map(tuple, ring)) for member in parts for ring in member]
+    assert rings == list(map(set, (shell, hole, island, pond, neighbour)))
+
+
+@pytest.mark.parametrize(
+    ("path", "complaint"),
+    [
+        ([(0, 0), (9, 0), (9, 9), (0, 0.01)], "open by 0.01 feet"),
+        ([(0, 0), (9, 9), (9, 0), (0, 0)], "no outer ring surrounds"),
+    ],
+)
+def test_a_broken_outline_raises(spark, path, complaint):
+    assert len(outline_of(spark, [(0, 0), (9, 0), (9, 9), (0, 0.0005)])) == 1
+    with pytest.raises(Exception, match=complaint):
+        outline_of(spark, path)
+
+
+@pytest.mark.parametrize(("kept", "complaint"), [(slice(-1), "cut off"), (slice(1, 99), "flat")])
+def test_damaged_wkb_raises(spark, kept, complaint):
+    # The value is corrupted on purpose.
+    damaged = shapes.parse(box(0, 0, 1, 1)).wkb[kept]
+    with pytest.raises(Exception, match=complaint):
+        with_shape_from_wkb(frame(spark, [(damaged,)], "geomwkb binary")).collect()
