@@ -1,4 +1,4 @@
-"""The command line: ``python -m layerlake list | run | refresh | compact``."""
+"""The command line: ``python -m layerlake list | run | refresh | compact | expire``."""
 
 import argparse
 import logging
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from layerlake.operators.silver import CastOptions
 from layerlake.plans.maintenance import compact_bronze
 from layerlake.plans.refresh import refresh_layers
+from layerlake.plans.retention import expire_extracts
 from layerlake.queries import all_jobs, inputs
 from layerlake.session import build_session
+from layerlake.sources.descriptors import Conventions, layer_spec
 from layerlake.sources.lake import Lake
 from layerlake.sources.landing import discover_files
+from layerlake.spec import ZONE_LAYERS, LayerSpec
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -20,15 +23,30 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lake, places = Lake(spark, options.lake), inputs.places(spark, options.data)
+    lake = Lake(spark, options.lake)
+    places = inputs.places(spark, options.data, options.zone_layers)
     discover_files(lake)
-    descriptors = inputs.descriptors(spark, options.data)
-    return refresh_layers(lake, descriptors, places, options.layers, CastOptions(options.strict))
+    return refresh_layers(
+        lake,
+        inputs.descriptors(spark, options.data),
+        places,
+        options.layers,
+        CastOptions(strict=options.strict, keep_offset=options.keep_offset),
+        filters=dict(options.where),
+    )
+
+
+def _spec(spark: SparkSession, options: argparse.Namespace) -> LayerSpec:
+    conventions = Conventions(zone_layers=tuple(options.zone_layers))
+    return layer_spec(inputs.descriptors(spark, options.data), options.layer, conventions)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    spec = inputs.spec_of(spark, options.data, options.layer)
-    return compact_bronze(Lake(spark, options.lake), spec)
+    return compact_bronze(Lake(spark, options.lake), _spec(spark, options))
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return expire_extracts(Lake(spark, options.lake), _spec(spark, options), options.recent)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,9 +67,25 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("lake", help="the folder that holds gis-raw/<layer>/<extract>/")
     refresh.add_argument("--layers", nargs="+", help="the layers to refresh, instead of all")
     refresh.add_argument("--strict", action="store_true", help="fail on unconvertible values")
+    refresh.add_argument("--keep-offset", action="store_true", help="give dates their UTC offset")
+    refresh.add_argument(
+        "--where",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("LAYER", "CONDITION"),
+        help="load only the features of a layer that meet a SQL condition on its fields",
+    )
     compact = command("compact", _compact, "rewrite a layer's bronze files into few large ones")
-    compact.add_argument("lake")
-    compact.add_argument("layer")
+    expire = command("expire", _expire, "move a layer's old extracts to the archive")
+    expire.add_argument("--recent", type=int, default=2, help="how many newest extracts to keep")
+    for upkeep in (compact, expire):
+        upkeep.add_argument("lake")
+        upkeep.add_argument("layer")
+    for on_lake in (refresh, compact, expire):
+        on_lake.add_argument(
+            "--zone-layers", nargs="+", default=ZONE_LAYERS, help="the lake's boundary layers"
+        )
     return parser
 
 

@@ -73,14 +73,25 @@ def cast_bigint(text: Column, exact: bool = False) -> Column:
     return F.when(value < 2.0**63, value).try_cast("bigint")
 
 
-def _whole_part(number: Column) -> Column:
-    """The signed digits before the point once the exponent is applied, free of any rounding."""
+def _digits(number: Column) -> tuple[Column, Column]:
+    """All digits of a number, and how many stand before the point once the exponent is applied."""
     before = F.regexp_extract(number, r"^[ +-]*([0-9]*)", 1)
     after = F.regexp_extract(number, r"\.([0-9]*)", 1)
     exponent = F.regexp_substr(number, F.lit(r"(?<=[eE])[+-]?[0-9]+")).try_cast("int")
-    width = F.length(before) + F.coalesce(exponent, F.lit(0))
+    return F.concat(before, after), F.length(before) + F.coalesce(exponent, F.lit(0))
+
+
+def _whole_part(number: Column) -> Column:
+    """The signed digits before the point, free of any rounding."""
+    digits, width = _digits(number)
     sign = F.regexp_extract(number, r"^ *(-?)", 1)
-    return F.concat(sign, F.lit("0"), F.rpad(F.concat(before, after), width, "0"))
+    return F.concat(sign, F.lit("0"), F.rpad(digits, width, "0"))
+
+
+def fraction_part(number: Column) -> Column:
+    """The digits after the point of a number whose size is 1 or more, as text from ``0.`` on."""
+    digits, width = _digits(number)
+    return F.concat(F.lit("0."), F.substr(digits, width + 1))
 
 
 def _cast_decimal(text: Column, decimal_type: str) -> Column:
@@ -110,6 +121,12 @@ def _utc_wall_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def extract_time(instant: Column) -> Column:
+    """An instant as the text that identifies an extract, such as ``2024-12-16T06:30:00Z``."""
+    seconds = F.substring(_utc_wall_time(instant).cast("string"), 1, 19)
+    return F.concat(F.translate(seconds, " ", "T"), F.lit("Z"))
+
+
 def utc_to_local(instant: Column, time_zone: str = LOCAL_TIME_ZONE) -> Column:
     """The wall time of an instant in a time zone, daylight saving included."""
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), _utc_wall_time(instant))

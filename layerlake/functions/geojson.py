@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import quoted, text_literal, with_once
-from layerlake.functions.json_text import enveloped, is_json, parsed_json
+from layerlake.functions.json_text import is_json, is_sealed, parsed_json, sealed_object
 
 PARTS_TYPE = "array<array<array<array<double>>>>"
 
@@ -79,9 +79,8 @@ _BLEMISH = f"""
 
 def _with_unchecked_shape(rows: DataFrame, text: str) -> DataFrame:
     """Parse twice: once for the type, then with the nesting that this type requires."""
-    header = parsed_json(enveloped(text), "value struct<type: string>, complete boolean")
-    typed = with_once(rows, "_header", header).withColumn(
-        "geomtype", F.expr("CASE WHEN _header.complete THEN _header.value.type END")
+    typed = with_once(rows, "_header", sealed_object(text, "type: string")).withColumn(
+        "geomtype", F.expr(f"CASE WHEN {is_sealed('_header', text)} THEN _header[0].type END")
     )
     branches = []
     for name, (depth, wrap) in _NESTING.items():

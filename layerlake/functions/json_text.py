@@ -22,8 +22,11 @@ _UP_TO_FRAGILE_NUMBER = (
     rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRAGILE_NUMBER}))*+):\s*+({_FRAGILE_NUMBER})'
 )
 
-# A Unicode noncharacter, which is reserved for private use inside a program.
+# A Unicode noncharacter marks protected numbers. Where a text has one of its own, as it is or as a
+# JSON escape, an exclamation mark is put after it meanwhile.
 _NUMBER_MARK = "\ufdd0"
+_OWN_MARK = f"{_NUMBER_MARK}!"
+_ANY_MARK = rf"(?<!\\)((?:\\\\)*+)(?:{_NUMBER_MARK}|\\u(?i:fdd0))"
 
 
 def parsed_json(text: str, schema: str) -> str:
@@ -31,30 +34,57 @@ def parsed_json(text: str, schema: str) -> str:
     return f"from_json({text}, {text_literal(schema)}, {_STRICT})"
 
 
-def enveloped(text: str) -> str:
-    """The text as member ``value`` of an object whose last member is ``complete``.
+def _seal(text: str) -> str:
+    return f"""concat('{{"seal":', xxhash64({text}), '}}')"""
 
-    A parser reaches ``complete`` only if the text is neither cut off nor followed by more.
+
+def _enveloped(text: str) -> str:
+    """A JSON array of the text and its seal.
+
+    The seal is the second item only if the text is exactly one value. It holds the text's hash,
+    so the text cannot bring a seal of its own.
     """
-    return f"""concat('{{"value":', {text}, ',"complete":true}}')"""
+    return f"concat('[', {text}, ',', {_seal(text)}, ']')"
+
+
+def sealed_object(text: str, *members: str) -> str:
+    """An array whose first item has some members of a JSON object. Test it with ``is_sealed``."""
+    fields = ", ".join([*members, "seal: string"])
+    return parsed_json(_enveloped(text), f"array<struct<{fields}>>")
+
+
+def is_sealed(sealed: str, text: str) -> str:
+    """Whether the whole text behind a ``sealed_object`` is one valid JSON object."""
+    return f"(get({sealed}, 1).seal <=> string(xxhash64({text})))"
 
 
 def is_json(text: str) -> str:
     """Whether the whole text is one valid JSON value. Null is not."""
-    return f"({parsed_json(enveloped(text), 'complete boolean')}.complete IS NOT NULL)"
+    as_texts = parsed_json(_enveloped(text), "array<string>")
+    # An object's members can be skipped, where any other value has to be copied.
+    return f"""if({text} RLIKE {text_literal(r"^\s*+[{]")},
+        {is_sealed(sealed_object(text), text)}, get({as_texts}, 1) <=> {_seal(text)})"""
 
 
 def with_numbers_protected(text: str) -> str:
     """Valid JSON in which the numbers that parsing would respell have become marked strings."""
+    escaped = f"regexp_replace({text}, {text_literal(_ANY_MARK)}, '$1{_OWN_MARK}')"
+    hints = (f"contains({text}, {text_literal(hint)})" for hint in (_NUMBER_MARK, r"\uf", r"\uF"))
+    plain = f"if({' OR '.join(hints)}, {escaped}, {text})"
     replacement = text_literal(f'$1:"{_NUMBER_MARK}$2"')
-    protected = f"regexp_replace({text}, {text_literal(_UP_TO_FRAGILE_NUMBER)}, {replacement})"
+    protected = f"regexp_replace({plain}, {text_literal(_UP_TO_FRAGILE_NUMBER)}, {replacement})"
     # Most texts have no such number, and looking for one is quicker than stepping through.
     suspect = text_literal(rf":\s*+{_FRAGILE_NUMBER}")
-    return f"if({text} RLIKE {suspect}, {protected}, {text})"
+    return f"if({text} RLIKE {suspect}, {protected}, {plain})"
+
+
+def protected_name(name: str) -> str:
+    """A member's name as protected JSON spells it."""
+    return f"replace({name}, '{_NUMBER_MARK}', '{_OWN_MARK}')"
 
 
 def with_numbers_restored(value: str) -> str:
     """A value read from protected JSON, with its numbers as they were first written."""
-    marked = text_literal(f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"')
-    restored = f"regexp_replace({value}, {marked}, '$1')"
+    marked = text_literal(f'^{_NUMBER_MARK}(?!!)|"{_NUMBER_MARK}(?!!)([^"]*)"')
+    restored = f"replace(regexp_replace({value}, {marked}, '$1'), '{_OWN_MARK}', '{_NUMBER_MARK}')"
     return f"if(contains({value}, '{_NUMBER_MARK}'), {restored}, {value})"

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from layerlake.functions.expressions import quoted, text_literal
+from layerlake.functions.expressions import quoted
 from layerlake.spec import IGNORED_FIELDS, INGEST_FILE, INGEST_TS, RENAMES, FieldSpec
 
 
@@ -32,11 +33,15 @@ def bronze_strings(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*(f"string({value(name)}) AS {quoted(name)}" for name in names))
 
 
-def stamp_lineage(rows: DataFrame, ingest_ts: str) -> DataFrame:
-    """Add to rows read from files their source file, and the one time of their whole extract."""
-    return rows.selectExpr(
-        "*", f"_metadata.file_path AS {INGEST_FILE}", f"{text_literal(ingest_ts)} AS {INGEST_TS}"
-    )
+def stamp_lineage(
+    rows: DataFrame, ingest_ts: Column | str, ingest_file: str = "_metadata.file_path"
+) -> DataFrame:
+    """Add the time of each row's extract, a text or a column, and its source file.
+
+    That is the file that the row was read from, unless ``ingest_file`` names another column.
+    """
+    lineage = [F.col(ingest_file).alias(INGEST_FILE), F.lit(ingest_ts).alias(INGEST_TS)]
+    return rows.select("*", *lineage)
 
 
 def normalize_names(rows: DataFrame, renames: Sequence[tuple[str, str]] = RENAMES) -> DataFrame:

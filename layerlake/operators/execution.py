@@ -1,7 +1,8 @@
 """Storing intermediate results where they survive lost executors, and overlapping jobs."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.session import scratch_folder, shared_folder
+from layerlake.sources.files import StoragePath
 
 CONCURRENT_JOBS = 8
 
@@ -19,17 +21,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
     """Write the rows as Parquet below the shared folder and read them back.
 
     Unlike a checkpoint, the table can be pruned by its readers and has true size statistics,
     where a checkpoint's estimate would multiply up in every pass of a long loop.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = folder or scratch_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path below the shared folder for one block's own files, which go when it ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        StoragePath(spark, folder).remove(recursive=True)
+
+
 def measured(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:

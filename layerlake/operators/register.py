@@ -1,6 +1,7 @@
 """The maintenance system's asset register, and how it relates to the map."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from layerlake.functions.expressions import names_where, text_literal
 from layerlake.functions.measures import is_finite_position
 from layerlake.functions.text import folded, link_number
 from layerlake.operators.columns import prefix_columns
-from layerlake.operators.execution import checkpointed
+from layerlake.operators.execution import checkpointed, concurrently
 from layerlake.operators.joins import Lookup
 from layerlake.operators.snapshot import greatest_per_key
 from layerlake.spatial.index import PolygonIndex
@@ -43,9 +44,11 @@ def prefixed_join(
         return prefixed.withColumnRenamed(f"{prefix}__key", "_key")
 
     left_rows, right_rows = map(keyed, (left, right), on, prefixes)
-    stored = Lookup(right_rows)
     if how != "full":
-        return stored.join(left_rows, ["_key"], how).drop("_key")
+        stored = Lookup(right_rows)
+        return stored.join(stored.prepared(left_rows), ["_key"], how).drop("_key")
+    storing = [partial(checkpointed, left_rows), partial(Lookup, right_rows)]
+    left_rows, stored = concurrently(left.sparkSession, storing)
     unmatched = Lookup(left_rows.select("_key").distinct()).join(stored.rows, ["_key"], "anti")
     matched = stored.join(left_rows, ["_key"], "left")
     return matched.unionByName(unmatched, allowMissingColumns=True).drop("_key")

@@ -156,6 +156,11 @@ def conversion_loss_report(bronze: DataFrame, spec: LayerSpec) -> DataFrame:
             if source.type == "Date":
                 kept = F.unix_millis(casts.epoch_ms_to_timestamp(text))
             loss = F.abs(text.try_cast(_FINE_DECIMAL) - kept.try_cast(_FINE_DECIMAL))
+            if source.type == "Double":
+                # Its whole part always survives, but may not fit beside 18 places.
+                fraction = casts.fraction_part(text).try_cast(_FINE_DECIMAL)
+                rounding = F.abs(fraction - F.round(fraction, 8))
+                loss = F.when(F.abs(kept) > 1, rounding).otherwise(loss)
             losses.append(F.when(F.isnotnull(kept), F.zeroifnull(loss)).alias(source.name.lower()))
     return (
         bronze.select(*losses)

@@ -6,10 +6,10 @@ and nothing ever has to be deleted.
 """
 
 import math
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.encodings import with_wkb, with_wkt
@@ -18,13 +18,19 @@ from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area, with_length, with_xy
 from layerlake.functions.projection import to_plane, with_lonlat
 from layerlake.operators.columns import bronze_strings, drop_ignored, stamp_lineage
-from layerlake.operators.execution import checkpointed, concurrently, measured, scratch_table
+from layerlake.operators.execution import (
+    checkpointed,
+    concurrently,
+    measured,
+    scratch_table,
+    temporary_folder,
+)
 from layerlake.operators.joins import Lookup
 from layerlake.sources.bronze import append_bronze, loaded_layers, stored_pages
 from layerlake.sources.files import read_folder, read_parquet
 from layerlake.sources.lake import Lake
 from layerlake.sources.landing import landed_files, read_pages
-from layerlake.sources.pages import page_features, parse_pages, property_text
+from layerlake.sources.pages import field_texts, filter_features, page_features, parse_pages
 from layerlake.spatial.lookups import Places
 from layerlake.spec import INGEST_FILE, INGEST_TS, LayerSpec
 
@@ -35,6 +41,9 @@ QUARANTINE_SCHEMAS = {
     "geometries": f"{_PAGE}, feature_no int, geometry string",
 }
 
+# For some layers, the condition that a feature must meet to be loaded. See ``filter_features``.
+RowFilters = Mapping[str, Column | str]
+
 _FEATURES_PER_WRITER = 20_000
 
 # Extracts repeat most geometries, so each distinct one is measured once, under its digest.
@@ -54,12 +63,8 @@ def geometry_columns(geometries: DataFrame, places: Places, key: str) -> DataFra
 
 def ingest_table(features: DataFrame, spec: LayerSpec, *keep: str) -> DataFrame:
     """Page features as bronze rows: the layer's fields as text, lineage, then ``keep``."""
-    return features.selectExpr(
-        *(f"{property_text(field.name)} AS {quoted(field.name)}" for field in spec.fields),
-        f"file_path AS {INGEST_FILE}",
-        f"ingest_ts AS {INGEST_TS}",
-        *keep,
-    )
+    lineage = [f"file_path AS {INGEST_FILE}", f"ingest_ts AS {INGEST_TS}"]
+    return features.selectExpr(*field_texts(spec), *lineage, *keep)
 
 
 def ingest_features(features: DataFrame, spec: LayerSpec, located: Lookup) -> DataFrame:
@@ -71,17 +76,24 @@ def ingest_features(features: DataFrame, spec: LayerSpec, located: Lookup) -> Da
     return rows if located.is_small else rows.repartition(INGEST_FILE)
 
 
-def ingest_export(export: DataFrame, layer: str, lake: Lake, ingest_ts: str) -> DataFrame:
-    """Append typed rows read from files as one extract of a layer, and return its history.
+def ingest_export(
+    export: DataFrame,
+    layer: str,
+    lake: Lake,
+    ingest_ts: Column | str,
+    ingest_file: str = "_metadata.file_path",
+) -> DataFrame:
+    """Append typed rows to a layer's history, with lineage as in ``stamp_lineage``, and return it.
 
-    This is for sources that deliver tables and not pages. A history that has the extract is left
-    as it is.
+    This is for sources that deliver tables and not pages. Source files that the history has for
+    their extract are skipped, so loading again completes an extract that arrived in parts.
     """
     names = [*drop_ignored(export).columns, INGEST_FILE, INGEST_TS]
-    rows = bronze_strings(stamp_lineage(export, ingest_ts), names)
-    folder = lake.bronze_folder(layer)
-    if read_folder(lake.spark, folder, rows.schema).where(F.col(INGEST_TS) == ingest_ts).isEmpty():
-        append_bronze(rows, folder)
+    rows = bronze_strings(stamp_lineage(export, ingest_ts, ingest_file), names)
+    folder, source = lake.bronze_folder(layer), f"struct({INGEST_FILE}, {INGEST_TS}) AS _source"
+    stored = Lookup(read_folder(lake.spark, folder, rows.schema).selectExpr(source).distinct())
+    fresh = stored.join(rows.selectExpr("*", source), ["_source"], "anti")
+    append_bronze(fresh.drop("_source"), folder)
     return read_folder(lake.spark, folder, rows.schema)
 
 
@@ -90,54 +102,65 @@ def append_pages(
     specs: Iterable[LayerSpec],
     lake: Lake,
     places: Places | None = None,
-    where: str = "1=1",
+    filters: RowFilters | None = None,
 ) -> DataFrame:
     """Append the features of pages to their layers' bronze folders, skipping pages already there.
 
     Unreadable pages and unusable geometries are listed in quarantine. Without ``places``, spatial
-    layers get only attributes and lineage. ``where`` filters features as in ``stage_extract``.
+    layers get only attributes and lineage. A layer without a filter keeps all its features.
     Returns the pages that are finished, with their ``outcome``. A readable page of a layer that
     has no spec is not finished: it can still be loaded once its descriptor is mended.
     """
-    specs, batch = list(specs), _PageBatch(pages, lake, where)
-    filled = [spec for spec in specs if spec.name in batch.stats["filled"]]
-    spatial = [spec.name for spec in filled if spec.spatial]
-    located = batch.locate(spatial, places) if spatial and places else None
-
-    jobs = [partial(batch.append, spec, located if spec.spatial else None) for spec in filled]
-    if batch.stats["unreadable"]:
-        jobs.append(partial(batch.set_aside, batch.pages.where("verdict != 'ok'"), "files"))
-    if located:
-        unusable = located.join(batch.geometries(spatial), ["geometry_key"], "anti")
-        jobs.append(partial(batch.set_aside, unusable, "geometries"))
-    concurrently(lake.spark, jobs)
-
-    loadable = F.col("layer").isin([spec.name for spec in specs])
-    return batch.pages.where(loadable | F.expr("verdict != 'ok'")).selectExpr(
-        "file_path", "layer", "ingest_ts", "if(verdict = 'ok', 'loaded', 'quarantined') AS outcome"
-    )
+    with temporary_folder(lake.spark, "pages") as folder:
+        return _PageBatch(pages, folder, lake, filters or {}).load(list(specs), places)
 
 
 class _PageBatch:
     """The pages of one load, parsed once and stored by layer for the steps that follow."""
 
-    def __init__(self, pages: DataFrame, lake: Lake, where: str):
-        self.lake, self.where = lake, where
+    def __init__(self, pages: DataFrame, folder: str, lake: Lake, filters: RowFilters):
+        self.lake, self.filters = lake, filters
         self.pages, self.stats = measured(
             parse_pages(pages).select("file_path", "ingest_ts", "verdict", "features", "layer"),
-            partial(scratch_table, partition_by=["layer"]),
+            partial(scratch_table, partition_by=["layer"], folder=folder),
             filled="collect_set(if(size(features) > 0, layer, NULL))",
             extracts="collect_set(ingest_ts)",
             unreadable="count_if(verdict != 'ok')",
             features="sum(array_size(features))",
         )
 
-    def geometries(self, layers: list[str]) -> DataFrame:
-        features = page_features(self.pages.where(F.col("layer").isin(layers))).where(self.where)
-        return features.drop("properties").selectExpr("*", _GEOMETRY_KEY)
+    def load(self, specs: list[LayerSpec], places: Places | None) -> DataFrame:
+        filled = [spec for spec in specs if spec.name in self.stats["filled"]]
+        spatial = [spec for spec in filled if spec.spatial]
+        located = self.locate(spatial, places) if spatial and places else None
 
-    def locate(self, layers: list[str], places: Places) -> Lookup:
-        distinct = self.geometries(layers).select("geometry_key", "geometry").distinct()
+        loadable = F.col("layer").isin([spec.name for spec in specs])
+        outcomes = self.pages.where(loadable | F.expr("verdict != 'ok'")).selectExpr(
+            "file_path", "layer", "ingest_ts", "if(verdict = 'ok', 'loaded', 'quarantined') outcome"
+        )
+        jobs = [partial(self.append, spec, located if spec.spatial else None) for spec in filled]
+        if self.stats["unreadable"]:
+            jobs.append(partial(self.set_aside, self.pages.where("verdict != 'ok'"), "files"))
+        if located:
+            unusable = located.join(self.geometries(spatial), ["geometry_key"], "anti")
+            jobs.append(partial(self.set_aside, unusable, "geometries"))
+        return concurrently(self.lake.spark, [*jobs, partial(checkpointed, outcomes)])[-1]
+
+    def features(self, pages: DataFrame, spec: LayerSpec) -> DataFrame:
+        features, condition = page_features(pages), self.filters.get(spec.name)
+        return features if condition is None else filter_features(features, spec, condition)
+
+    def geometries(self, specs: list[LayerSpec]) -> DataFrame:
+        whole = [spec.name for spec in specs if spec.name not in self.filters]
+        parts = [page_features(self.pages.where(F.col("layer").isin(whole)))] + [
+            self.features(self.pages.where(F.col("layer") == spec.name), spec)
+            for spec in specs
+            if spec.name in self.filters
+        ]
+        return reduce(DataFrame.union, parts).drop("properties").selectExpr("*", _GEOMETRY_KEY)
+
+    def locate(self, specs: list[LayerSpec], places: Places) -> Lookup:
+        distinct = self.geometries(specs).select("geometry_key", "geometry").distinct()
         return Lookup(geometry_columns(distinct, places, "geometry_key"))
 
     def append(self, spec: LayerSpec, located: Lookup | None) -> None:
@@ -146,7 +169,7 @@ class _PageBatch:
         fresh = self.pages.where(F.col("layer") == spec.name).join(stored, "file_path", "anti")
         # A small load is not cut into more small files than it has to be.
         writers = math.ceil(self.stats["features"] / _FEATURES_PER_WRITER)
-        features = page_features(fresh.coalesce(writers)).where(self.where)
+        features = self.features(fresh.coalesce(writers), spec)
         rows = ingest_features(features, spec, located) if located else ingest_table(features, spec)
         append_bronze(rows, folder)
 
@@ -180,12 +203,15 @@ def record_finished(outcomes: DataFrame, lake: Lake) -> None:
 
 
 def ingest_landed(
-    lake: Lake, specs: Iterable[LayerSpec], places: Places | None = None, where: str = "1=1"
+    lake: Lake,
+    specs: Iterable[LayerSpec],
+    places: Places | None = None,
+    filters: RowFilters | None = None,
 ) -> None:
     """Load the files of some layers that have landed since the last finished run."""
     specs = list(specs)
     pages = pending_pages(lake, [spec.name for spec in specs])
-    record_finished(append_pages(pages, specs, lake, places, where), lake)
+    record_finished(append_pages(pages, specs, lake, places, filters), lake)
 
 
 def load_report(lake: Lake, specs: Iterable[LayerSpec]) -> DataFrame:

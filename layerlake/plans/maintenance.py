@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.encodings import with_shape_from_wkb
-from layerlake.functions.expressions import digest, quoted, text_literal
+from layerlake.functions.expressions import digest, quoted, text_array
 from layerlake.functions.projection import Projection, to_plane
 from layerlake.operators.execution import measured
 from layerlake.operators.joins import Lookup
 from layerlake.sources.bronze import append_bronze, register_bronze, scan_bronze
+from layerlake.sources.files import read_folder
 from layerlake.sources.lake import Lake
 from layerlake.spatial.lookups import zone_lookup_columns
 from layerlake.spec import INGEST_FILE, INGEST_TS, LayerSpec, zone_columns
@@ -72,8 +73,7 @@ def with_fresh_lookups(
     """The rows with some layers' lookup columns computed anew from their ``GEOMWKB``.
 
     ``projection`` leads from the stored positions to the plane of the zones. A layer that the rows
-    lack is added, and the former values are kept in the struct ``replaced``. Each distinct
-    geometry is measured once, however many extracts repeat it.
+    lack is added. Each distinct geometry is measured once, however many extracts repeat it.
     """
     keyed = bronze.selectExpr("*", f"{digest('GEOMWKB')} AS geometry_key")
     geometries = keyed.where("GEOMWKB IS NOT NULL").select("geometry_key", "GEOMWKB").distinct()
@@ -82,13 +82,8 @@ def with_fresh_lookups(
 
     fresh = [column.name for column in zone_columns(zone_layers)]
     added = [name for name in fresh if name.upper() not in map(str.upper, bronze.columns)]
-    replaced = ", ".join(
-        f"{'string(NULL)' if name in added else quoted(name)} AS {quoted(name)}" for name in fresh
-    )
-    bare = keyed.selectExpr("*", f"struct({replaced}) AS replaced").drop(*fresh)
-    return lookups.join(bare, ["geometry_key"], "left").selectExpr(
-        *(f"{name} AS {name}" for name in map(quoted, bronze.columns + added)), "replaced"
-    )
+    joined = lookups.join(keyed.drop(*fresh), ["geometry_key"], "left")
+    return joined.selectExpr(*(f"{name} AS {name}" for name in map(quoted, bronze.columns + added)))
 
 
 def backfill_lookups(
@@ -100,19 +95,31 @@ def backfill_lookups(
 ) -> DataFrame:
     """Write a copy of a history with fresh lookups of some boundary layers into a new folder.
 
-    Returns per source row and layer the new ``codes`` and ``dominant``, and if that ``changed``.
+    Returns per source row and layer the ``codes`` and ``dominant`` that the copy holds, and
+    whether the latter has ``changed``.
     """
     refreshed = with_fresh_lookups(bronze, zones, zone_layers, projection)
-    append_bronze(refreshed.drop("replaced"), folder, mode="errorifexists")
+    append_bronze(refreshed, folder, mode="errorifexists")
+    copy = read_folder(bronze.sparkSession, folder, refreshed.schema)
 
-    def finding(layer: str) -> str:
-        dominant = quoted(f"{layer}_DOMINANT")
-        return f"""struct({text_literal(layer)} AS zone_layer, {quoted(layer)} AS codes,
-            {dominant} AS dominant, NOT {dominant} <=> replaced.{dominant} AS changed)"""
+    def lookups(rows: DataFrame, name: str, **suffixes: str) -> DataFrame:
+        def value(wanted: str) -> str:
+            return quoted(wanted) if wanted.upper() in map(str.upper, rows.columns) else "NULL"
+
+        per_layer = (
+            ", ".join(f"string({value(layer + end)}) AS {field}" for field, end in suffixes.items())
+            for layer in zone_layers
+        )
+        found = ", ".join(f"struct({fields})" for fields in per_layer)
+        return rows.selectExpr("objectid", "ingest_file", f"array({found}) AS {name}")
 
-    findings = f"array({', '.join(map(finding, zone_layers))}) AS findings"
+    new = lookups(copy, "new", codes="", dominant="_DOMINANT")
+    old = lookups(bronze, "old", dominant="_DOMINANT")
+    findings = f"""transform({text_array(zone_layers)}, (layer, n) -> struct(layer AS zone_layer,
+        new[n].codes, new[n].dominant, NOT new[n].dominant <=> old[n].dominant AS changed))"""
     return (
-        refreshed.selectExpr("objectid", "ingest_file", findings)
-        .distinct()
-        .selectExpr("objectid", "ingest_file", "inline(findings)")
+        new.unionByName(old, allowMissingColumns=True)
+        .groupBy("objectid", "ingest_file")
+        .agg(F.expr("max(new) AS new"), F.expr("max(old) AS old"))
+        .selectExpr("objectid", "ingest_file", f"inline({findings})")
     )

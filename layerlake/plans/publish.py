@@ -1,5 +1,6 @@
 """Publishing a layer's current state as its typed silver table."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
@@ -10,8 +11,9 @@ from layerlake.functions.expressions import quoted, text_literal
 from layerlake.operators.execution import checkpointed, concurrently
 from layerlake.operators.silver import CastOptions, typed_projection, with_bad_values
 from layerlake.operators.snapshot import current_snapshot
-from layerlake.sources.lake import Lake
-from layerlake.sources.versions import VersionedTable
+from layerlake.sources.files import StoragePath, read_parquet
+from layerlake.sources.lake import Lake, folder_name
+from layerlake.sources.versions import ReplacedTable, VersionedTable
 from layerlake.spec import INGEST_TS, LayerSpec
 
 
@@ -20,21 +22,28 @@ def _current(bronze: DataFrame, spec: LayerSpec) -> DataFrame:
     return current_snapshot(bronze, spec.key, then_by=[field.name for field in spec.fields])
 
 
-def publish_silver(rows: DataFrame, spec: LayerSpec, lake: Lake) -> DataFrame:
+def publish_silver(
+    rows: DataFrame, spec: LayerSpec, lake: Lake, files: ReplacedTable | None = None
+) -> DataFrame:
     """Replace ``silver.S_GIS_<LAYER>`` with the rows, and return them as read through the table.
 
-    The table switches only once all rows are written. If the job fails, the old rows stay.
+    Its folder is replaced only once all rows are written. If the job fails, the old rows stay.
+    A job that publishes again and again passes its ``files``, and so leaves no copies behind.
     """
-    version = VersionedTable(lake.spark, lake.silver_folder(spec.name)).write(rows)
-    return lake.switch_table(lake.silver_table(spec.name), version.folder, rows.schema)
+    files = files or lake.silver_files(spec.table_name)
+    files.write(rows)
+    return lake.refresh_table(lake.silver_table(spec.table_name), files.folder, rows.schema)
+
 
+def read_silver(lake: Lake, spec: LayerSpec, options: CastOptions = CastOptions()) -> DataFrame:
+    """A layer's published rows, read from their files.
 
-def read_silver(lake: Lake, spec: LayerSpec) -> DataFrame:
-    """A layer's published rows, read from their files; none if it was never published."""
-    table = VersionedTable(lake.spark, lake.silver_folder(spec.name))
-    if version := table.latest():
-        return lake.spark.read.parquet(version.folder)
-    return typed_projection(table.read(spec.bronze_schema), spec)
+    A layer that was never published has none, in the columns that ``options`` would give it.
+    """
+    folder = lake.silver_folder(spec.table_name)
+    if StoragePath(lake.spark, folder).exists():
+        return lake.spark.read.parquet(folder)
+    return typed_projection(read_parquet(lake.spark, [], spec.bronze_schema), spec, options)
 
 
 def rebuild_silver(
@@ -47,6 +56,22 @@ def rebuild_silver(
     return publish_silver(typed_projection(_current(bronze, spec), spec, options), spec, lake)
 
 
+def update_silver(
+    bronze: DataFrame, spec: LayerSpec, lake: Lake, options: CastOptions = CastOptions()
+) -> DataFrame:
+    """As ``rebuild_silver`` for a stored bronze table, unless silver was built from just its files.
+
+    The layer's fields and the options must be the same too. Own converters cannot be compared, so
+    they always cause a rebuild.
+    """
+    rows = typed_projection(_current(bronze, spec), spec, options)
+    sources = hashlib.sha256(repr((sorted(bronze.inputFiles()), spec, options)).encode())
+    files, label = lake.silver_files(spec.table_name), f"SOURCES_{sources.hexdigest()}"
+    if options.converters or not files.has_label(label):
+        files.write(rows, label)
+    return lake.refresh_table(lake.silver_table(spec.table_name), files.folder, rows.schema)
+
+
 def publish_or_quarantine(bronze: DataFrame, spec: LayerSpec, lake: Lake) -> DataFrame:
     """Publish the current rows whose values all convert, and set the others aside unchanged.
 
@@ -54,7 +79,8 @@ def publish_or_quarantine(bronze: DataFrame, spec: LayerSpec, lake: Lake) -> Dat
     """
     checked = checkpointed(with_bad_values(_current(bronze, spec), spec))
     sound = typed_projection(checked.where("size(bad_values) = 0"), spec)
-    quarantine = VersionedTable(lake.spark, lake.quarantine_folder(f"rows/{spec.name}"))
+    folder = lake.quarantine_folder(f"rows/{folder_name(spec.name)}")
+    quarantine = VersionedTable(lake.spark, folder)
     concurrently(
         lake.spark,
         [

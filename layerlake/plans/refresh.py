@@ -1,6 +1,7 @@
 """The whole refresh: from landed files through bronze to silver, for any list of layers."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,14 @@ from pyspark.sql import functions as F
 from layerlake.functions.expressions import text_array, text_literal
 from layerlake.operators.execution import concurrently
 from layerlake.operators.silver import CastOptions
-from layerlake.plans.ingest import append_pages, finished_files, pending_pages, record_finished
-from layerlake.plans.publish import rebuild_silver
+from layerlake.plans.ingest import (
+    RowFilters,
+    append_pages,
+    finished_files,
+    pending_pages,
+    record_finished,
+)
+from layerlake.plans.publish import update_silver
 from layerlake.sources.bronze import loaded_layers, register_bronze
 from layerlake.sources.descriptors import Conventions, layer_specs
 from layerlake.sources.lake import Lake
@@ -26,21 +33,25 @@ def refresh_layers(
     layers: Sequence[str] | None = None,
     options: CastOptions = CastOptions(),
     conventions: Conventions = Conventions(),
+    filters: RowFilters | None = None,
 ) -> DataFrame:
-    """Load the new files of all or some layers, then rebuild their silver tables.
+    """Load the new files of all or some layers, then rebuild the silver tables that are outdated.
+
+    ``places`` decides which boundary layers get lookup columns, ``options`` how text converts, and
+    ``filters`` which features of a layer's new files are loaded.
 
     Descriptors are validated before any data is read, and a rejected layer doesn't stop the others.
     Running again without new files changes no row. Returns one report row per layer, whose
     ``outcome`` is 'unknown_layer', 'rejected', 'no_data' or 'published'.
     """
-    if places and places.zone_layers != conventions.zone_layers:
-        raise ValueError("The places and the conventions must list the same boundary layers.")
+    if places:
+        conventions = replace(conventions, zone_layers=places.zone_layers)
     specs = layer_specs(descriptors, layers, conventions)
-    outcomes = append_pages(pending_pages(lake, layers), specs.values(), lake, places)
+    outcomes = append_pages(pending_pages(lake, layers), specs.values(), lake, places, filters)
 
     def publish(spec: LayerSpec) -> DataFrame:
         bronze = register_bronze(lake, spec)
-        silver = rebuild_silver(bronze, spec, lake, options)
+        silver = update_silver(bronze, spec, lake, options)
         layer = f"{text_literal(spec.name)} AS layer"
         return bronze.selectExpr(layer, "'bronze' AS fact", "string(NULL) AS ts").union(
             silver.selectExpr(layer, "'silver'", INGEST_TS)

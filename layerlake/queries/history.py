@@ -10,8 +10,10 @@ from layerlake.operators import history, quality
 from layerlake.operators.snapshot import snapshots_as_of
 from layerlake.plans.maintenance import backfill_lookups
 from layerlake.plans.merge import merge_new_extracts
+from layerlake.plans.retention import expire_extracts
 from layerlake.queries import inputs
 from layerlake.session import scratch_folder
+from layerlake.sources.bronze import append_bronze
 from layerlake.sources.tables import ASSET_ATTRIBUTES, read_table
 from layerlake.sources.versions import VersionedTable
 
@@ -107,3 +109,10 @@ def backfill_zone_lookups(
     bronze, zones = inputs.asset_history(spark, data_dir), inputs.zones(spark, data_dir)
     folder = scratch_folder(spark, "backfill")
     return backfill_lookups(bronze, zones, zone_layers, Identity(), folder)
+
+
+def expire_bronze_history(spark: SparkSession, data_dir: str, recent: int = 2) -> DataFrame:
+    """Keep the newest asset extracts and one per quarter in bronze, and archive the others."""
+    spec, lake = inputs.spec_of(spark, data_dir, "ParkAssets"), inputs.new_lake(spark)
+    append_bronze(inputs.asset_history(spark, data_dir), lake.bronze_folder(spec.name))
+    return expire_extracts(lake, spec, recent)

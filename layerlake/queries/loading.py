@@ -1,16 +1,17 @@
 """From descriptors and landed pages to bronze, and on to silver."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerlake.functions.expressions import quoted, text_literal
+from layerlake.functions import casts
+from layerlake.functions.expressions import column, names_where, quoted, text_literal
 from layerlake.functions.json_text import parsed_json
 from layerlake.operators import page_checks
 from layerlake.operators.columns import lower_names
-from layerlake.plans.ingest import ingest_export, ingest_landed
+from layerlake.operators.silver import CastOptions
+from layerlake.plans.ingest import RowFilters, ingest_export, ingest_landed
 from layerlake.plans.publish import read_silver
 from layerlake.plans.refresh import refresh_layers
 from layerlake.queries import inputs
@@ -79,11 +80,10 @@ def ingest_table_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the typed asset register into bronze as text, as an extract of its last load time."""
-    register = read_table(spark, data_dir, "asset_register")
-    seconds = register.selectExpr("unix_seconds(max(last_update_ts))").first()[0]
-    ingest_ts = f"{datetime.fromtimestamp(seconds or 0, UTC):%Y-%m-%dT%H:%M:%SZ}"
-    return lower_names(ingest_export(register, "AssetRegister", inputs.new_lake(spark), ingest_ts))
+    """Load the typed asset register into bronze as text, each monthly export as one extract."""
+    register, lake = read_table(spark, data_dir, "asset_register"), inputs.new_lake(spark)
+    loaded_at = casts.extract_time(column("last_update_ts"))
+    return lower_names(ingest_export(register, "AssetRegister", lake, loaded_at, "input_file"))
 
 
 def ingest_spatial_layers(
@@ -109,16 +109,23 @@ def ingest_spatial_layers(
 
 
 def refresh_all_layers(
-    spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    layers: Sequence[str] | None = None,
+    root: str | None = None,
+    filters: RowFilters | None = None,
+    zone_layers: Sequence[str] = ZONE_LAYERS,
+    options: CastOptions = CastOptions(),
 ) -> DataFrame:
     """Take all or some layers from landed files through bronze to silver, and report on each.
 
     With a ``root``, the lake in that folder is brought up to date and no new one is made.
     """
-    places = inputs.places(spark, data_dir)
+    places = inputs.places(spark, data_dir, zone_layers)
     lake = Lake(spark, root) if root else inputs.new_lake(spark)
     land_pages(inputs.pages(spark, data_dir, layers), lake)
-    return refresh_layers(lake, inputs.descriptors(spark, data_dir), places, layers)
+    described = inputs.descriptors(spark, data_dir)
+    return refresh_layers(lake, described, places, layers, options, filters=filters)
 
 
 def refresh_spatial_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +137,35 @@ def refresh_spatial_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         council2021 council2021_dominant censustract2020 censustract2020_dominant geom_park_code
         geom_park_code_dominant geom_park_code_nearest geom_park_code_nearestdistance""".split()
     return lower_names(read_silver(lake, spec).selectExpr(*shown))
+
+
+def refresh_configured_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh active fountains, larger lawns and all footpaths, with offsets and districts only.
+
+    Shows each silver row's dates, some lookups, the boundary layers that it lies in, and the
+    number of rows in its layer's bronze table.
+    """
+    filters = {
+        "Fountains": "STATUS = 'Active'",
+        "Lawns": casts.cast_decimal_wide(column("SIZE_")) >= 10,
+    }
+    layers, districts = [*filters, "Footpaths"], tuple(inputs.DISTRICT_LAYERS)
+    lake, options = inputs.new_lake(spark), CastOptions(keep_offset=True)
+    report = refresh_all_layers(spark, data_dir, layers, lake.root, filters, districts, options)
+    bronze_rows = dict(report.select("layer", "bronze_rows").collect())
+
+    shown = """objectid creationdate creationdate_utc_offset editdate editdate_utc_offset ingest_ts
+        ingest_file council2021_dominant censustract2020 geom_park_code_nearest""".split()
+    matched = names_where({name: f"{name} IS NOT NULL" for name in sorted(districts)})
+    conventions = descriptors.Conventions(zone_layers=districts)
+    specs = descriptors.layer_specs(inputs.descriptors(spark, data_dir), layers, conventions)
+    tables = [
+        read_silver(lake, spec, options).selectExpr(
+            f"{text_literal(name)} AS layer",
+            *shown,
+            f"nullif({matched}, '') AS matched_layers",
+            f"{bronze_rows[name]}L AS bronze_rows",
+        )
+        for name, spec in specs.items()
+    ]
+    return lower_names(reduce(DataFrame.union, tables))

@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.functions.expressions import quoted
 from layerlake.sources.files import StoragePath, read_folder, read_parquet
-from layerlake.sources.lake import BRONZE_PREFIX, REWRITE_PREFIX, Lake
+from layerlake.sources.lake import BRONZE_PREFIX, REWRITE_PREFIX, Lake, folder_name
 from layerlake.spec import INGEST_FILE, INGEST_TS, LayerSpec
 
 # Names the subfolders. No field of a map service has a hyphen in its name.
 _EXTRACT_FOLDER = "extract-time"
 _PUNCTUATION = "[^0-9A-Za-z]"
+_UNDATED = "unknown"
 
 
 def append_bronze(rows: DataFrame, folder: str, mode: str = "append") -> None:
     """Add rows to their extracts' subfolders. A task's rows of one extract become one file."""
-    subfolder = f"coalesce(regexp_replace({INGEST_TS}, '{_PUNCTUATION}', ''), 'unknown')"
+    subfolder = f"coalesce(regexp_replace({INGEST_TS}, '{_PUNCTUATION}', ''), '{_UNDATED}')"
     (
         rows.selectExpr("*", f"{subfolder} AS {quoted(_EXTRACT_FOLDER)}")
         .write.option("maxRecordsPerFile", 0)
@@ -37,7 +38,7 @@ def loaded_layers(lake: Lake, specs: Iterable[LayerSpec]) -> list[LayerSpec]:
         for prefix in (BRONZE_PREFIX, REWRITE_PREFIX)
         for folder in StoragePath(lake.spark, f"{lake.root}/{prefix}*").matches()
     }
-    return [spec for spec in specs if spec.name in names]
+    return [spec for spec in specs if folder_name(spec.name) in names]
 
 
 def scan_bronze(spark: SparkSession, folder: str, spec: LayerSpec) -> DataFrame:
@@ -45,11 +46,16 @@ def scan_bronze(spark: SparkSession, folder: str, spec: LayerSpec) -> DataFrame:
     return read_folder(spark, folder, spec.bronze_schema)
 
 
+def extract_folders(spark: SparkSession, folder: str, extracts: Iterable[str | None]) -> list[str]:
+    """The subfolders that some extracts have in a bronze folder."""
+    wanted = {re.sub(_PUNCTUATION, "", ingest_ts or _UNDATED) for ingest_ts in extracts}
+    subfolders = StoragePath(spark, f"{folder}/{_EXTRACT_FOLDER}=*").matches()
+    return [path for path in subfolders if path.rpartition("=")[2] in wanted]
+
+
 def stored_pages(spark: SparkSession, folder: str, extracts: Iterable[str]) -> DataFrame:
     """The ``file_path`` of each page that has rows in some extracts. No other extract is listed."""
-    wanted = {re.sub(_PUNCTUATION, "", ingest_ts) for ingest_ts in extracts}
-    subfolders = StoragePath(spark, f"{folder}/{_EXTRACT_FOLDER}=*").matches()
-    chosen = [path for path in subfolders if path.rpartition("=")[2] in wanted]
+    chosen = extract_folders(spark, folder, extracts)
     return read_parquet(spark, chosen, f"{INGEST_FILE} string").toDF("file_path").distinct()
 
 
@@ -59,4 +65,4 @@ def register_bronze(lake: Lake, spec: LayerSpec, folder: str | None = None) -> D
     Call it again after a field is added; files from before then show that field as null.
     """
     folder = folder or lake.bronze_folder(spec.name)
-    return lake.recreate_table(lake.bronze_table(spec.name), folder, spec.bronze_schema)
+    return lake.recreate_table(lake.bronze_table(spec.table_name), folder, spec.bronze_schema)

@@ -1,10 +1,11 @@
 """Saved layer descriptors: the catalog of their fields, their validation, and layer specs."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import text_array, text_literal, with_once
@@ -41,8 +42,13 @@ class Conventions:
 
 
 def save_descriptor_files(descriptors: DataFrame, folder: str) -> None:
-    """Write each descriptor to ``<folder>/<layer>.json``."""
-    files = descriptors.selectExpr("layer || '.json' AS path", r"descriptor_json || '\n' AS text")
+    """Write each descriptor to a new file ``<folder>/<layer>.json``.
+
+    The name is percent-encoded, as is a first character that would make Spark hide the file.
+    """
+    encoded = "replace(replace(url_encode(layer), '+', '%20'), '*', '%2A') || '.json'"
+    visible = f"regexp_replace(regexp_replace({encoded}, '^_', '%5F'), '^[.]', '%2E')"
+    files = descriptors.selectExpr(f"{visible} AS path", r"descriptor_json || '\n' AS text")
     write_text_files(files, folder, "path", "text").write.format("noop").mode("append").save()
 
 
@@ -52,10 +58,11 @@ def read_descriptor_files(spark: SparkSession, folder: str) -> DataFrame:
     The files don't say where the service is, so ``url`` is null.
     """
     return (
-        read_text_files(spark, folder, [""])
-        .where("endswith(file_path, '.json')")
+        read_text_files(spark, folder)
+        .withColumn("name", F.expr("coalesce(try_url_decode(replace(name, '+', '%2B')), name)"))
+        .where("endswith(name, '.json')")
         .selectExpr(
-            "left(file_path, length(file_path) - 5) AS layer",
+            "left(name, length(name) - 5) AS layer",
             "string(NULL) AS url",
             "body AS descriptor_json",
         )
@@ -168,27 +175,33 @@ def layer_specs(
     With ``readable_suffices``, layers that can be staged but not published are included.
     Descriptors are configuration, one row per layer, so collecting them doesn't grow with the data.
     """
-    if layers is not None:
-        descriptors = descriptors.where(F.col("layer").isin(*layers))
-    specs = {}
-    for row in validate_layers(descriptors, conventions).collect():
+    specs, spellings = {}, {}
+    for row in sorted(validate_layers(descriptors, conventions).collect(), key=lambda r: r.layer):
+        namesake = spellings.setdefault(row.layer.upper(), row.layer) != row.layer
+        if layers is not None and row.layer not in layers:
+            continue
         if row.fields is None or (row.problem and not readable_suffices):
             logger.warning(row.message)
             continue
-        fields = tuple(
-            FieldSpec(field.field_name, field.field_type, field.field_length, field.silver_name)
-            for field in row.fields
-            if field.in_bronze
-        )
-        spec = LayerSpec(row.layer, row.spatial, fields, conventions.zone_layers)
-        if spec.bronze_clashes and not readable_suffices:
-            names = ", ".join(spec.bronze_clashes)
-            logger.warning("Layer %s is rejected because bronze ignores case: %s", spec.name, names)
-            continue
-        specs[spec.name] = spec
+        bare = LayerSpec(row.layer, row.spatial, (), conventions.zone_layers, namesake)
+        fields = _field_specs(row.fields, taken=bare.bronze_schema.names)
+        specs[row.layer] = replace(bare, fields=tuple(fields))
     return specs
 
 
+def _field_specs(fields: Iterable[Row], taken: Iterable[str]) -> Iterator[FieldSpec]:
+    """The fields that bronze keeps. Its columns ignore case, so a taken name gets a number."""
+    taken = {name.lower() for name in taken}
+    for field in fields:
+        if field.in_bronze:
+            source = field.field_name
+            names = chain([source], (f"{source}_{number}" for number in count(2)))
+            name = next(name for name in names if name.lower() not in taken)
+            taken.add(name.lower())
+            renamed = source if name != source else None
+            yield FieldSpec(name, field.field_type, field.field_length, field.silver_name, renamed)
+
+
 def layer_spec(
     descriptors: DataFrame, layer: str, conventions: Conventions = Conventions()
 ) -> LayerSpec:

@@ -1,7 +1,8 @@
-"""The few file operations that Spark's readers and writers don't offer. None of them deletes."""
+"""The few file operations that Spark's readers and writers don't offer."""
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES = 8 * 2**20
+
 
 class StoragePath:
     """A path on any file system that the session's Hadoop settings can reach."""
@@ -44,6 +47,14 @@ class StoragePath:
         """Create an empty file, and fail if it exists."""
         self._system.create(self._path, False).close()
 
+    def names(self) -> set[str]:
+        """The names in this folder."""
+        return {found.getPath().getName() for found in self._system.listStatus(self._path)}
+
+    def remove(self, recursive: bool = False) -> None:
+        """Delete a file or folder. This is only for what the running job has made itself."""
+        self._system.delete(self._path, recursive)
+
     def move_to(self, target: "StoragePath") -> None:
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
@@ -67,37 +78,74 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return read_parquet(spark, [folder] if StoragePath(spark, folder).exists() else [], schema)
 
 
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path under which a task finds a ``StoragePath.qualified`` path."""
+    scheme, host, rest = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups()
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    system, base = pyarrow.fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}/")
+    return system, base.rstrip("/") + rest
+
+
+def _below(base: str, names: pa.Array) -> list[str]:
+    paths = [posixpath.normpath(f"{base}/{name}") for name in names.to_pylist()]
+    if outside := [path for path in paths if not path.startswith(base.rstrip("/") + "/")]:
+        raise ValueError(f"{outside[0]} is not below {base}.")
+    return paths
+
+
 def write_text_files(rows: DataFrame, root: str, path: str, text: str) -> DataFrame:
     """Have the tasks write each row's ``text`` to its own ``path`` below ``root``.
 
-    Returns the rows without the text; the files are written as these rows are computed.
-    Null gives an empty file, and a retried task writes the same bytes again.
+    Returns the rows without the text; the files are written as these rows are computed. Null gives
+    an empty file. A file gets its name only when it is complete, and one that exists is left alone.
     """
-    location = StoragePath(rows.sparkSession, root)
-    address = re.sub("^s3[an]:", "s3:", location.qualified())
-    if address.startswith("file:"):
-        address = location.absolute()
+    address = StoragePath(rows.sparkSession, root).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = pyarrow.fs.FileSystem.from_uri(address)
+        system, base = arrow_location(address)
         for batch in batches:
-            targets = [posixpath.normpath(f"{base}/{name}") for name in batch[path].to_pylist()]
-            if outside := [name for name in targets if not name.startswith(base.rstrip("/") + "/")]:
-                raise ValueError(f"{outside[0]} is not below {base}.")
+            targets = _below(base, batch[path])
             for parent in set(map(posixpath.dirname, targets)):
                 system.create_dir(parent)
-            for target, content in zip(targets, batch[text].fill_null("")):
-                with system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_buffer())
+            for target, content in zip(system.get_file_info(targets), batch[text].fill_null("")):
+                if not target.is_file:
+                    unfinished = f"{posixpath.dirname(target.path)}/.{uuid.uuid4().hex}"
+                    with system.open_output_stream(unfinished, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(unfinished, target.path)
             yield batch.drop_columns([text])
 
     return rows.mapInArrow(write, rows.drop(text).schema)
 
 
-def read_text_files(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
-    """The non-empty files in some folders below ``root``, as relative ``file_path``, ``body``."""
-    prefix = StoragePath(spark, root).qualified().rstrip("/") + "/"
-    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix + folder) for folder in folders]
-    return spark.read.load(patterns, "binaryFile").selectExpr(
-        f"substring(path, {len(prefix) + 1}) AS file_path", "string(content) AS body"
+def with_file_text(rows: DataFrame, root: str, path: str, text: str) -> DataFrame:
+    """Add as ``text`` the content of each row's ``path`` below ``root``.
+
+    The tasks open exactly these files, so no folder is listed and no content is shuffled.
+    """
+    address = StoragePath(rows.sparkSession, root).qualified()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_location(address)
+        for batch in batches:
+            contents, size = [], 0
+            for done, source in enumerate(_below(base, batch[path]), 1):
+                with system.open_input_file(source) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or done == len(batch):
+                    own = batch[done - len(contents) : done]
+                    yield own.append_column(text, pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    schema = rows.withColumn(text, F.lit(None).cast("binary")).schema
+    return rows.mapInArrow(read, schema).withColumn(text, F.col(text).cast("string"))
+
+
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files in a folder, as ``name`` and ``body``."""
+    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    return spark.read.load(pattern, "binaryFile").selectExpr(
+        "substring_index(path, '/', -1) AS name", "string(content) AS body"
     )

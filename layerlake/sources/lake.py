@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from layerlake.functions.expressions import quoted, text_literal
 from layerlake.sources.files import StoragePath
-from layerlake.sources.versions import VersionedTable
+from layerlake.sources.versions import ReplacedTable, VersionedTable
 
 RAW_PREFIX = "gis-raw/"
 BRONZE_PREFIX = "bronze/gis-bronze/"
 REWRITE_PREFIX = "bronze/rewritten/"
+ARCHIVE_PREFIX = "archive/gis-bronze/"
 SILVER_PREFIX = "silver/gis-"
+SUPERSEDED_PREFIX = "superseded/gis-"
 BRONZE_TABLE_PREFIX = "B_GIS_"
 SILVER_TABLE_PREFIX = "S_GIS_"
 
@@ -30,13 +32,20 @@ class Lake:
     def bronze_folder(self, layer: str) -> str:
         """Where the layer's history is now: in its last rewrite, if it has had one."""
         rewrite = self.bronze_rewrites(layer).latest()
-        return rewrite.folder if rewrite else f"{self.root}/{BRONZE_PREFIX}{layer}"
+        return rewrite.folder if rewrite else f"{self.root}/{BRONZE_PREFIX}{folder_name(layer)}"
 
     def bronze_rewrites(self, layer: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{REWRITE_PREFIX}{layer}")
+        return VersionedTable(self.spark, f"{self.root}/{REWRITE_PREFIX}{folder_name(layer)}")
+
+    def archive_folder(self, layer: str) -> str:
+        return f"{self.root}/{ARCHIVE_PREFIX}{folder_name(layer)}"
 
     def silver_folder(self, layer: str) -> str:
-        return f"{self.root}/{SILVER_PREFIX}{layer.lower()}"
+        return f"{self.root}/{SILVER_PREFIX}{folder_name(layer).lower()}"
+
+    def silver_files(self, layer: str) -> ReplacedTable:
+        superseded = f"{self.root}/{SUPERSEDED_PREFIX}{folder_name(layer).lower()}"
+        return ReplacedTable(self.spark, self.silver_folder(layer), superseded)
 
     def quarantine_folder(self, what: str) -> str:
         return f"{self.root}/quarantine/{what}"
@@ -68,8 +77,8 @@ class Lake:
         )
         return self.spark.table(table)
 
-    def switch_table(self, table: str, folder: str, schema: StructType) -> DataFrame:
-        """As ``recreate_table``, but in one step if the columns stay, so readers never miss it."""
+    def refresh_table(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        """As ``recreate_table``, but a table whose columns stay is never dropped meanwhile."""
         if self._exists(table):
             if self.spark.table(table).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {table} SET {self._location(folder)}")
@@ -86,5 +95,11 @@ class Lake:
         return f"LOCATION {text_literal(StoragePath(self.spark, folder).qualified())}"
 
 
+def folder_name(layer: str) -> str:
+    """A layer's name as one visible path segment. Other characters become ``~`` and their bytes."""
+    return re.sub(r"^_|[^\w -]", lambda odd: f"~{odd[0].encode().hex()}", layer, flags=re.ASCII)
+
+
 def _identifier(layer: str) -> str:
-    return re.sub(r"\W", "_", layer.upper(), flags=re.ASCII)
+    """A layer's part of a table name. Characters that it cannot hold are spelled as bytes."""
+    return re.sub(r"\W", lambda odd: f"_x{odd[0].encode().hex()}_", layer, flags=re.ASCII).upper()

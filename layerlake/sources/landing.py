@@ -9,8 +9,8 @@ import math
 from pyspark.sql import DataFrame
 
 from layerlake.functions.expressions import digest
-from layerlake.operators.joins import Lookup
-from layerlake.sources.files import read_folder, read_text_files, write_text_files
+from layerlake.operators.execution import measured
+from layerlake.sources.files import read_folder, with_file_text, write_text_files
 from layerlake.sources.lake import RAW_PREFIX, Lake
 
 LANDED_SCHEMA = """file_path string, layer string, ingest_ts string, landed_at timestamp,
@@ -21,7 +21,8 @@ LANDED_SCHEMA = """file_path string, layer string, ingest_ts string, landed_at t
 _STORED_AS = f"""if(file_path RLIKE '(^|/)(_|[.](?![.]/)|/|$)|:',
     '{RAW_PREFIX}renamed/' || {digest("file_path")}, file_path) AS stored_as"""
 
-_BYTES_PER_TASK = 32 * 2**20
+# A task reads no more than the first, and is not worth starting for less than the second.
+_BYTES_PER_TASK, _LEAST_BYTES_PER_TASK = 32 * 2**20, 2**17
 _FILES_PER_TASK = 2000
 
 
@@ -35,9 +36,9 @@ def land_pages(pages: DataFrame, lake: Lake) -> None:
     size = "bigint(coalesce(octet_length(body), 0)) AS size"
     lineage = ["file_path", "layer", "ingest_ts", "landed_at"]
     sized = pages.selectExpr(*lineage, size, _STORED_AS, "body")
-    fresh = sized.join(landed_files(lake), "file_path", "anti")
-    written = write_text_files(fresh, lake.root, "stored_as", "body")
-    written.write.parquet(lake.log_folder("landed"), mode="append")
+    written = write_text_files(sized, lake.root, "stored_as", "body")
+    fresh = written.join(landed_files(lake), "file_path", "anti")
+    fresh.write.parquet(lake.log_folder("landed"), mode="append")
 
 
 def discover_files(lake: Lake) -> None:
@@ -62,21 +63,9 @@ def discover_files(lake: Lake) -> None:
 
 
 def read_pages(lake: Lake, files: DataFrame) -> DataFrame:
-    """Add the ``body`` to some rows of ``landed_files``. Only their extracts' folders are read."""
-    wanted = Lookup(
-        files,
-        folders="collect_set(regexp_replace(stored_as, '[^/]*$', ''))",
-        size="sum(size)",
-        empty="count_if(size = 0)",
-    )
-    size, count, empty = (wanted.stats[name] for name in ("size", "row_count", "empty"))
-    blanks = wanted.rows.where("size = 0").selectExpr("*", "'' AS body")
-    if not size:
-        return blanks
-    # Left alone, Spark would give a task only a few dozen of these small files.
-    tasks = math.ceil(max(size / _BYTES_PER_TASK, count / _FILES_PER_TASK))
-    bodies = read_text_files(lake.spark, lake.root, wanted.stats["folders"]).coalesce(
-        max(tasks, lake.spark.sparkContext.defaultParallelism)
-    )
-    pages = wanted.join(bodies.toDF("stored_as", "body"), ["stored_as"])
-    return pages.unionByName(blanks.coalesce(tasks)) if empty else pages
+    """Add the ``body`` to some rows of ``landed_files``. No other file is opened."""
+    wanted, stats = measured(files, files="count(*)", size="coalesce(sum(size), 0)")
+    needed = max(stats["size"] / _BYTES_PER_TASK, stats["files"] / _FILES_PER_TASK, 1)
+    cores = lake.spark.sparkContext.defaultParallelism
+    tasks = max(math.ceil(needed), min(cores, stats["size"] // _LEAST_BYTES_PER_TASK))
+    return with_file_text(wanted.repartition(tasks), lake.root, "stored_as", "body")

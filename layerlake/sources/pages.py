@@ -2,17 +2,21 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from layerlake.functions.expressions import text_array, text_literal, with_once
+from layerlake.functions.expressions import quoted, text_array, text_literal, with_once
 from layerlake.functions.json_text import (
     is_json,
     parsed_json,
+    protected_name,
     with_numbers_protected,
     with_numbers_restored,
 )
 from layerlake.spec import LayerSpec
 
+_PROPERTY_TEXTS = f"transform_values(properties, (name, text) -> {with_numbers_restored('text')})"
+
 
 def _parse(pages: DataFrame, feature_type: str, body: str = "body") -> DataFrame:
     collection = parsed_json(body, f"features array<{feature_type}>")
@@ -61,7 +65,21 @@ def page_features(parsed: DataFrame) -> DataFrame:
 
 def property_text(name: str) -> str:
     """SQL for the property of exactly this name: a string unescaped, another value as written."""
-    return with_numbers_restored(f"properties[{text_literal(name)}]")
+    return with_numbers_restored(f"properties[{protected_name(text_literal(name))}]")
+
+
+def field_texts(spec: LayerSpec) -> list[str]:
+    """SQL for each of a layer's fields as text, under its bronze name."""
+    return [f"{property_text(field.source_name)} AS {quoted(field.name)}" for field in spec.fields]
+
+
+def filter_features(features: DataFrame, spec: LayerSpec, condition: Column | str) -> DataFrame:
+    """The page features of one layer that meet a condition, such as ``STATUS = 'Active'``.
+
+    The condition sees the layer's fields as bronze text, and all others in ``properties``.
+    """
+    seen = ["struct(*) AS _feature", f"{_PROPERTY_TEXTS} AS properties", *field_texts(spec)]
+    return features.selectExpr(*seen).where(condition).select("_feature.*")
 
 
 def stage_extract(features: DataFrame, specs: Iterable[LayerSpec], where: str = "1=1") -> DataFrame:
@@ -73,14 +91,15 @@ def stage_extract(features: DataFrame, specs: Iterable[LayerSpec], where: str =
     specs = list(specs)
     layers = text_array(spec.name for spec in specs)
     spatial = text_array(spec.name for spec in specs if spec.spatial)
-    names = ", ".join(text_array(field.name for field in spec.fields) for spec in specs)
+    names = ", ".join(text_array(field.source_name for field in spec.fields) for spec in specs)
     fields = f"map_from_arrays({layers}, CAST(array({names}) AS array<array<string>>))[layer]"
-    value = with_numbers_restored("properties[name]")
+    value = with_numbers_restored(f"_properties[{protected_name('name')}]")
     return (
         features.where(f"array_contains({layers}, layer)")
+        .withColumns({"_properties": F.col("properties"), "properties": F.expr(_PROPERTY_TEXTS)})
         .where(where)
         .selectExpr(
-            "* EXCEPT (geometry, properties)",
+            "* EXCEPT (geometry, properties, _properties)",
             f"transform({fields}, name -> {value}) AS field_values",
             f"if(array_contains({spatial}, layer), geometry, NULL) AS geometry",
         )

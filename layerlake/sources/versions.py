@@ -1,14 +1,15 @@
-"""Replacing a Parquet table without overwriting it."""
+"""Two ways to replace a Parquet table without overwriting it."""
 
 import re
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from layerlake.sources.files import StoragePath, read_parquet
+from layerlake.sources.files import StoragePath, read_folder, read_parquet
 
 _COMMITTED = "_COMMITTED"
 
@@ -59,3 +60,50 @@ class VersionedTable:
         fill(folder)
         StoragePath(self.spark, f"{folder}/{_COMMITTED}").touch()
         return Version(position, folder)
+
+
+class ReplacedTable:
+    """A plain Parquet folder that holds only the current rows, so that any tool can read it.
+
+    New rows are written below ``aside``, and take the folder's place only when they are complete.
+    The former files are kept below ``aside``, unless this very object wrote them. There must be
+    one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, aside: str):
+        self.spark, self.folder, self.aside = spark, folder, aside
+        self._current, self._next = StoragePath(spark, folder), StoragePath(spark, f"{aside}/next")
+        self._own_names: set[str] = set()
+
+    def has_label(self, label: str) -> bool:
+        """Whether the current rows were written under this label."""
+        return StoragePath(self.spark, f"{self.folder}/_{label}").exists()
+
+    def write(self, rows: DataFrame, label: str | None = None) -> None:
+        """Replace the rows. If the job fails, the old ones stay."""
+        staged = f"{self.aside}/staged_{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        if label:
+            StoragePath(self.spark, f"{staged}/_{label}").touch()
+        self._finish_swap()
+        StoragePath(self.spark, staged).move_to(self._next)
+        former = self._finish_swap()
+        # Spark's file names are unique to a write, so equal names prove whose files these are.
+        if former and self._own_names and former.names() == self._own_names:
+            former.remove(recursive=True)
+        self._own_names = self._current.names()
+
+    def read_for_update(self, schema: StructType) -> DataFrame:
+        """The writer's view of the current rows, after finishing a swap that was interrupted."""
+        self._finish_swap()
+        return read_folder(self.spark, self.folder, schema)
+
+    def _finish_swap(self) -> StoragePath | None:
+        """Put complete new rows, if any are waiting, in place. Returns where the old ones went."""
+        former = None
+        if self._next.exists():
+            if self._current.exists():
+                name = f"until_{datetime.now(UTC):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:8]}"
+                self._current.move_to(former := StoragePath(self.spark, f"{self.aside}/{name}"))
+            self._next.move_to(self._current)
+        return former

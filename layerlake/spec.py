@@ -1,6 +1,5 @@
 """What a layer looks like in bronze and silver: its fields and the columns appended to them."""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -124,12 +123,20 @@ def spatial_columns(zone_layers: Sequence[str] = ZONE_LAYERS) -> list[DerivedCol
 
 @dataclass(frozen=True)
 class FieldSpec:
-    """A source field that bronze keeps. ``silver_name`` is None if silver leaves it out."""
+    """A source field under its bronze ``name``. ``silver_name`` is None if silver leaves it out.
+
+    ``renamed_from`` is the source's name where bronze could not use that.
+    """
 
     name: str
     type: str
     length: int | None
     silver_name: str | None
+    renamed_from: str | None = None
+
+    @property
+    def source_name(self) -> str:
+        return self.renamed_from or self.name
 
     @property
     def width(self) -> int | None:
@@ -146,12 +153,21 @@ class FieldSpec:
 
 @dataclass(frozen=True)
 class LayerSpec:
-    """A validated layer. Its descriptor is read once; this then drives every stage."""
+    """A validated layer. Its descriptor is read once; this then drives every stage.
+
+    ``namesake`` is set if a layer that sorts before this one has its name in another case.
+    """
 
     name: str
     spatial: bool
     fields: tuple[FieldSpec, ...]
     zone_layers: tuple[str, ...] = ZONE_LAYERS
+    namesake: bool = False
+
+    @property
+    def table_name(self) -> str:
+        """The name for its tables and silver folder, which ignore case."""
+        return f"{self.name}_{self.name.encode().hex()}" if self.namesake else self.name
 
     @property
     def silver_fields(self) -> list[FieldSpec]:
@@ -174,10 +190,3 @@ class LayerSpec:
             [StructField(name, StringType()) for name in texts]
             + [StructField(column.name, column.type) for column in self.derived_columns]
         )
-
-    @property
-    def bronze_clashes(self) -> list[str]:
-        """The bronze columns that differ from another one in case at most."""
-        names = self.bronze_schema.names
-        counts = Counter(name.lower() for name in names)
-        return [name for name in names if counts[name.lower()] > 1]

@@ -11,7 +11,6 @@ from layerlake.operators.snapshot import current_snapshot
 from layerlake.plans.ingest import append_pages
 from layerlake.plans.publish import publish_silver
 from layerlake.sources.lake import Lake
-from layerlake.sources.versions import VersionedTable
 from layerlake.spatial.lookups import Places
 from layerlake.spec import LayerSpec
 from layerlake.streaming.sinks import start_stream
@@ -43,10 +42,11 @@ def stream_to_silver(
     newer extract displaces them all, and a late or replayed row changes nothing that it should
     not. Conversion is lenient, since a row may yet be superseded.
     """
-    stored = VersionedTable(lake.spark, lake.silver_folder(spec.name))
+    files = lake.silver_files(spec.table_name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         typed = typed_projection(batch, spec)
-        publish_silver(current_snapshot(typed.union(stored.read(typed.schema))), spec, lake)
+        merged = current_snapshot(typed.union(files.read_for_update(typed.schema)))
+        publish_silver(merged, spec, lake, files)
 
     return start_stream(bronze, merge, checkpoint, every)

@@ -332,6 +332,61 @@ def refresh_all_layers(tables):
         yield name, outcome if name in known else "unknown_layer", *counts, newest
 
 
+def _with_offset(text, field):
+    if (local := convert(text, field)) is None:
+        return None, None
+    utc = datetime(1970, 1, 1) + timedelta(seconds=int(float(text) / 1000))
+    return local, int((local - utc) / timedelta(minutes=1))
+
+
+def refresh_configured_layers(tables):
+    filters = {
+        "Fountains": lambda row: row["STATUS"] == "Active",
+        "Lawns": lambda row: (convert(row["SIZE_"], {"kind": "Double"}) or 0) >= 10,
+        "Footpaths": lambda row: True,
+    }
+    shown = f"ingest_ts ingest_file council2021_dominant censustract2020 {PARK}_nearest".split()
+    for name, wanted in filters.items():
+        rows = list(filter(wanted, bronze_of(tables, name)[1]))
+        for row in located(tables, current(rows)):
+            created, edited = (
+                _with_offset(row[field], {"kind": "Date"})
+                for field in ("CREATED_DATE", "UPDATED_DATE")
+            )
+            matched = [zone for zone in ZONE_LAYERS if zone != "AGRESERVE" and row[zone.lower()]]
+            rest = *(fitted(row, column) for column in shown), ",".join(sorted(matched)) or None
+            yield name, int(row["objectid"]), *created, *edited, *rest, len(rows)
+
+
+def survey_species_totals(tables):
+    def typed(name, fields):
+        layer, rows = bronze_of(tables, name)
+        for row in current(rows):
+            if row["objectid"] is not None:
+                species, *rest = layer.typed(row, fields)
+                yield (species or "").strip(" ").lower() or None, *rest
+
+    taxa = grouped(typed("TaxaList", "SPECIES OBJECTID GROUP"), lambda row: row[0])
+    counts = typed("PondCounts", "SPECIES CREATED_DATE TALLY")
+    for (species, year), rows in grouped(counts, lambda r: (r[0], r[1] and r[1].year)).items():
+        taxon = min(taxa[species] if species else [], default=[None] * 3)[1:]
+        tallies = [tally for *_, tally in rows if tally is not None]
+        totals = len(rows), len(rows) - len(tallies), sum(tallies) if tallies else None
+        yield species, year, *taxon, *totals
+
+
+def expire_bronze_history(tables):
+    extracts = grouped(tables.rows("bronze_assets"), lambda row: row["ingest_ts"])
+    times = sorted(extracts, key=lambda time: time or "")
+    quarters = {(time[:4], (int(time[5:7]) + 2) // 3): time for time in times if time}
+    staying = dict.fromkeys(quarters.values(), "quarterly") | dict.fromkeys(times[-2:], "recent")
+    left = {row["objectid"] for time in staying for row in extracts[time]}
+    for time, rows in extracts.items():
+        sizes = (len(rows), 0) if time in staying else (0, len(rows))
+        gone = {row["objectid"] for row in rows} - left
+        yield time, staying.get(time, "archived"), *sizes, len(gone)
+
+
 def unified_asset_table(tables):
     common = "OBJECTID STATUS CATEGORY PARK_CODE GISOBJID MATERIAL SIZE GLOBALID EDITDATE"
     landed = [item for item in bronze_rows(tables).items() if item[0].name != "ParkAssets"]
@@ -372,7 +427,7 @@ def truncation_audit(tables):
 def conversion_loss_audit(tables):
     def loss(text, field):
         kept = int(float(text) / 1000) * 1000 if field["kind"] == "Date" else convert(text, field)
-        return abs(Decimal(text) - kept)
+        return abs(Context(prec=99).subtract(Decimal(text), Decimal(kept)))
 
     for layer, rows in (history_of(tables, name) for name in HISTORIES):
         for field in (field for field in layer.silver if field["kind"] in NUMBER_TYPES):
@@ -395,6 +450,9 @@ JOBS = [
     stream_ingest_bronze,
     refresh_spatial_layer,
     refresh_all_layers,
+    refresh_configured_layers,
+    survey_species_totals,
+    expire_bronze_history,
     unified_asset_table,
     publish_silver_spatial,
     quarantine_bad_values,

@@ -25,7 +25,8 @@ STATUSES = ["Active", " active ", "ACTIVE", "Closed", "", None, "😀" * 25]
 NUMBERS = [
     *("7", "12.0", "-3.7", "1e2", " 4 ", "+5", ".5", "5.", "-2147483648.9", "2147483648"),
     *("9007199254740993", "9223372036854775807", "1e19", "1e31", "2e-05", "999999.9999995"),
-    *("-1.123456785", "", "nan", "Infinity", "1,200", "1d", "0x10", "12\n", "\t1", "١٢", None),
+    *("-1.123456785", "12345678901234567890.123456789", "1.2345678901234567890123456789e19"),
+    *("", "nan", "Infinity", "1,200", "1d", "0x10", "12\n", "\t1", "١٢", None),
 ]
 DATES = [
     *("0", "-2500", "1710053999000", "1710054000000", "1730611800000", "1730615400000.0"),
@@ -39,6 +40,10 @@ BROKEN_GEOMETRIES = [
     "[1, 2]",
     '{"type":"Point","coordinates":[1,2]',
     '{"type":"Point","coordinates":[1,2]} and more',
+    '{"type":"Point","coordinates":[1,2]},"properties":{}',
+    '{"type":"Point","coordinates":[1,2]},{"type":"Point","coordinates":[3,4]}',
+    '{"type":"Point","coordinates":[1,2]},{"seal":1}] and more',
+    '[1, 2],"properties":{}',
     "{'type':'Point','coordinates':[1,2]}",
     '{"type":"Point","coordinates":[NaN,2]}',
     '{"type":"point","coordinates":[1,2]}',
@@ -76,6 +81,10 @@ BROKEN_BODIES = [
     '{"features":[{"properties":{"OBJECTID":1}},{"prop',
     '{"features":[{"properties":{"OBJECTID":1}}]} trailing',
     '{"features":[{"properties":{"OBJECTID":1,"WEIGHT":NaN}}]}',
+    '{"features":[{"properties":{"OBJECTID":1}}]},"exceededTransferLimit":true',
+    '{"features":[{"properties":{"OBJECTID":1}}]},{"features":[]}',
+    "4,2",
+    '{"seal":[{}],"features":[]}',
     '{"features":[]}',
 ]
 
@@ -183,12 +192,13 @@ class OddTables:
         typed |= {"location_name": "String:100", "owner": "String:50", "updated_user": "String:50"}
         assets = " ".join(f"{a.upper()}:{typed.get(a, 'String:30')}" for a in ASSET_ATTRIBUTES)
         common = """OBJECTID:OID STATUS:String:20 PARK_CODE:String:10 GISOBJID:Integer SIZE_:Double
-            GLOBALID:GlobalID:38 DESCRIPTION:String:255 UPDATED_DATE:Date"""
+            GLOBALID:GlobalID:38 DESCRIPTION:String:255 UPDATED_DATE:Date CREATED_DATE:Date"""
         spatial = {
             "ParkAssets": f"{assets} ASSET_TYPE:String:30 X:Double",
             "Lawns": f"{common} AREA:Double MOW_HEIGHT:Float SHAPE:Geometry Shape__Area:Double",
             "Footpaths": f"{common} CATEGORY:String:3",
             "Sheds": common,
+            "Fountains": common,
             "Railings": "OBJECTID:OID LENGTH:Double",
             "Orchards": "OBJECTID:OID Area:Double",
             "Sundials": "OBJECTID:OID SIZE_:Double SIZE:Integer",
@@ -205,6 +215,10 @@ class OddTables:
                 WEIGHT:Double DESC:String:8000 GROUP:String:12 USER:String:50
                 2040SERVICEAREA:String:12 created_date:Date X:Double AREA:String:20""",
             "Taxa": "FID:OID objectid:Integer LENGTH:Double Größe:String:5 Shape.len:Double",
+            "TaxaList": "OBJECTID:Integer SPECIES:String:6 GROUP:String:5",
+            "_Archive": "OBJECTID:OID updated_date:Date UPDATED_DATE:Date ingest_ts:Geometry",
+            "Parks/Benches é+%2F*": "OBJECTID:OID",
+            ".": "OBJECTID:OID",
             "Gates": "OBJECTID:OID OPENS:TimeOnly",
             "Plaques": "OBJECTID:OID WORDING:String",
             "ImportLog": "OBJECTID:OID ingest_ts:String:30",
@@ -224,12 +238,15 @@ class OddTables:
     def _feature_text(self, objectid):
         numbers = "3 3.0 1.50 -0 -0.0 1e-05 2E+3 0.0005 12345678.5 0.1234567890123456789".split()
         texts = [*map(json.dumps, STATUSES), r'": 1.50, \"a\": 2.50}"', r'"é\\"', '"tbd"']
+        texts[:0] = ['"\ufdd01.50"', r'"\uFDD0!\\ufdd0\\\ufdd0"', '"a \\"\ufdd07\\""']
         nested = ['{"depth":[1,2],"ratio":1.50}', '["a","b"]', "true"]
         values = {
             **dict.fromkeys(["STATUS", "status", "CATEGORY", "SPECIES", "DESC", "Größe"], texts),
             **dict.fromkeys(["SIZE_", "MOW_HEIGHT", "GISOBJID", "TALLY"], numbers + texts[-1:]),
             **dict.fromkeys(["WEIGHT", "AREA", "Shape.len"], numbers),
             "UPDATED_DATE": ["1730611800000", "1730615400000.0", "null", "1e20"],
+            "CREATED_DATE": ["1710053999000", "1710054000000", '"soon"'],
+            "created_date": ["1704085199000", "1704085200000", "null"],
             "GLOBALID": ['"{12345678-1234-1234-1234-123456789ABC}"', '"short"'],
             "GROUP": nested,
             "WHOLE": ["3", "4.0", "1e2", "null"],
@@ -251,6 +268,7 @@ class OddTables:
 
     def extract_files(self):
         layers = ["Lawns", "Footpaths", "PondCounts", "Taxa", "Railings", "Scratch"]
+        layers += ["Fountains", "TaxaList", "_Archive"]
         for layer, extract in product(layers, EXTRACTS[2:]):
             ids = [self.random.sample(range(1, 9), 4) for _ in range(3)]
             bodies = ['{"features":[' + ",".join(map(self._feature_text, i)) + "]}" for i in ids]

@@ -116,9 +116,12 @@ def test_rejections_name_the_fields_at_fault(spark, odd, caplog):
         inputs.spec_of(spark, odd.folder, "Sundials")
 
 
-def test_fields_that_bronze_cannot_tell_apart_reject_their_layer(spark):
-    with pytest.raises(ValueError, match="no sound descriptor"):
-        spec_from(spark, "Table", "OBJECTID:OID created_date:Date CREATED_DATE:Date")
+def test_fields_that_differ_only_in_case_get_distinct_bronze_names(spark):
+    spec = spec_from(spark, "Table", "OBJECTID:OID created_date:Date CREATED_DATE:Date")
+    assert [(field.source_name, field.name, field.silver_name) for field in spec.fields[1:]] == [
+        ("created_date", "created_date", "CREATED_DATE"),
+        ("CREATED_DATE", "CREATED_DATE_2", "CREATIONDATE"),
+    ]
 
 
 def test_rows_of_one_key_and_file_have_the_same_winner_in_any_order(spark):

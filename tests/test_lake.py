@@ -13,14 +13,19 @@ from layerlake.operators.silver import CastOptions
 from layerlake.plans import ingest, maintenance
 from layerlake.plans.merge import merge_new_extracts, upsert_load, upsert_new_loads
 from layerlake.plans.publish import publish_or_quarantine, read_silver, rebuild_silver
+from layerlake.plans.refresh import refresh_layers
+from layerlake.plans.retention import expire_extracts
 from layerlake.queries import inputs, loading
+from layerlake.session import shared_folder
 from layerlake.sources.bronze import append_bronze, register_bronze, scan_bronze
+from layerlake.sources.descriptors import layer_specs
+from layerlake.sources.files import StoragePath
 from layerlake.sources.landing import land_pages
 from layerlake.sources.tables import read_table
 from layerlake.sources.versions import VersionedTable
 from layerlake.spec import FieldSpec, LayerSpec
-from tests.comparing import frame, tuples
-from tests.odd_tables import box
+from tests.comparing import final_plan, frame, tuples
+from tests.odd_tables import box, descriptor
 
 COUNTS = LayerSpec(
     "Counts",
@@ -76,10 +81,56 @@ def test_a_load_completes_an_interrupted_one_and_then_has_nothing_to_do(spark, l
 
 def test_a_load_applies_its_row_filter(spark, lake):
     pages = frame(spark, [page("a", MARCH, 1, 2, 3)], PAGES)
-    ingest.append_pages(pages, [COUNTS], lake, where="properties['N'] != '20'")
+    ingest.append_pages(pages, [COUNTS], lake, filters={"Counts": "N != 20", "Other": "false"})
     assert stored_ids(lake) == [1, 3]
 
 
+def test_a_row_filter_sees_any_property_with_its_number_as_written(spark, lake):
+    body = '{"features":[{"properties":{"OBJECTID":1,"AREA":1.50}},{"properties":{"OBJECTID":2}}]}'
+    pages = frame(spark, [(*page("a", MARCH)[:4], body)], PAGES)
+    ingest.append_pages(pages, [COUNTS], lake, filters={"Counts": "properties['AREA'] = '1.50'"})
+    assert stored_ids(lake) == [1]
+
+
+def test_a_late_page_is_the_only_file_opened_and_no_body_is_shuffled(spark, lake, as_if_large):
+    land_pages(frame(spark, [page(n, MARCH, n) for n in range(1, 51)], PAGES), lake)
+    ingest.ingest_landed(lake, [COUNTS])
+    land_pages(frame(spark, [page("late", MARCH, 99), page(1, MARCH, 7)], PAGES), lake)
+    assert Path(lake.root, page(1, MARCH)[0]).read_text() == page(1, MARCH, 1)[-1]
+    pending = ingest.pending_pages(lake)
+    above_reading, reading, below = final_plan(pending).partition("MapInArrow")
+    assert reading and "Exchange" not in above_reading and "binaryFile" not in below
+    assert [row.body for row in pending.collect()] == [page("late", MARCH, 99)[-1]]
+
+
+def test_a_load_leaves_no_copy_of_its_pages(spark, lake):
+    finished = ingest.append_pages(frame(spark, [page("a", MARCH, 1)], PAGES), [COUNTS], lake)
+    assert finished.count() == 1
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("pages-*"))
+
+
+def test_layers_with_alike_names_publish_their_own_rows_and_only_when_outdated(spark, lake):
+    layers = ["Dog-Parks", "Dog_Parks", "DOG_PARKS", "Parks", "Parks/Dogs", "_Dogs*"]
+    described = [tuple(descriptor(name, "Table", "OBJECTID:OID").values()) for name in layers]
+    descriptors = frame(spark, described, "layer string, url string, descriptor_json string")
+    specs = layer_specs(descriptors)
+
+    def refreshed(*entries, options=CastOptions()):
+        pages = [(f"gis-raw/{n}", name, *page(n, MARCH, n)[2:]) for n, name in entries]
+        land_pages(frame(spark, pages, PAGES), lake)
+        report = refresh_layers(lake, descriptors, None, options=options)
+        assert tuples(report.select("outcome")) == [("published",)] * len(layers)
+        return [data_files(lake.silver_folder(specs[name].table_name)) for name in layers]
+
+    first, second = refreshed(*enumerate(layers)), refreshed((9, layers[0]))
+    assert first[0] != second[0] and first[1:] == second[1:]
+    assert refreshed(options=CastOptions(strict=True))[1] != first[1]
+    for n, name in enumerate(layers):
+        for table in (lake.bronze_table, lake.silver_table):
+            found = spark.table(table(specs[name].table_name)).selectExpr("int(OBJECTID)")
+            assert tuples(found) == [(n,)] + [(9,)] * (n == 0)
+
+
 def test_a_typed_export_reads_back_from_its_bronze_text(spark, odd):
     loaded = loading.ingest_register_export(spark, odd.folder)
     original = read_table(spark, odd.folder, "asset_register")
@@ -90,8 +141,15 @@ def test_a_typed_export_reads_back_from_its_bronze_text(spark, odd):
         )
     )
     assert tuples(restored) == tuples(original)
-    [(file, ingest_ts)] = tuples(loaded.select("ingest_file", "ingest_ts").distinct())
-    assert file.endswith("asset_register.parquet") and ingest_ts == "2024-03-20T00:00:00Z"
+    lineage = tuples(loaded.select("ingest_file", "ingest_ts").distinct())
+    assert lineage == [(f"export-{n}", f"2024-0{n}-20T00:00:00Z") for n in (1, 2, 3)]
+
+
+def test_a_partly_loaded_export_is_completed(spark, lake, tmp_path):
+    spark.range(0, 100, 1, 4).write.parquet(str(tmp_path / "export"))
+    sources = (data_files(tmp_path / "export")[0], tmp_path / "export")
+    loads = [ingest.ingest_export(spark.read.parquet(str(s)), "L", lake, MARCH) for s in sources]
+    assert [bronze.count() for bronze in loads] == [25, 100] and loads[1].distinct().count() == 100
 
 
 def test_a_typed_export_is_loaded_once_per_extract(spark, lake, tmp_path):
@@ -144,6 +202,50 @@ def test_publishing_replaces_all_rows_but_a_strict_failure_replaces_none(spark,
         rebuild_silver(history(spark, ("1", "many", "c", APRIL)), COUNTS, lake, strict)
     assert tuples(spark.table("silver.S_GIS_COUNTS")) == [(1, 2, APRIL, "b")]
     assert tuples(read_silver(lake, COUNTS)) == [(1, 2, APRIL, "b")]
+    for recursive in (False, True):
+        reader = spark.read.option("recursiveFileLookup", recursive)
+        assert tuples(reader.parquet(f"{lake.root}/silver/gis-counts")) == [(1, 2, APRIL, "b")]
+
+
+def test_a_swap_that_was_interrupted_is_finished_by_the_next_writer(spark, lake, monkeypatch):
+    files, move = lake.silver_files("Counts"), StoragePath.move_to
+    files.write(spark.range(1))
+
+    def stop_before_the_last_move(source, target):
+        assert not target.qualified().endswith("silver/gis-counts"), "stopped by the test"
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped by the test"):
+        patch.setattr(StoragePath, "move_to", stop_before_the_last_move)
+        files.write(spark.range(5, 6))
+    assert tuples(lake.silver_files("Counts").read_for_update(spark.range(1).schema)) == [(5,)]
+
+
+def test_expiry_finishes_after_a_stop_and_then_changes_nothing(spark, lake, monkeypatch):
+    times = [None, "2024-01-01T00:00:00Z", MARCH, APRIL]
+    rows = [(key, "5", "a", time) for n, time in enumerate(times) for key in ("9", "9", str(n))]
+    append_bronze(history(spark, *rows), lake.bronze_folder("Counts"))
+    move = StoragePath.move_to
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoragePath, "move_to", lambda source, target: move(source, target) or 1 / 0)
+        expire_extracts(lake, COUNTS, recent=1)
+    for _ in range(2):
+        assert tuples(expire_extracts(lake, COUNTS, recent=1)) == [
+            (times[1], "archived", 0, 3, 1),
+            (MARCH, "quarterly", 3, 0, 0),
+            (APRIL, "recent", 3, 0, 0),
+            (None, "archived", 0, 3, 1),
+        ]
+    archive = scan_bronze(spark, lake.archive_folder("Counts"), COUNTS)
+    assert tuples(archive) == tuples(history(spark, *rows[:6]))
+    assert tuples(spark.table("bronze.B_GIS_COUNTS")) == tuples(history(spark, *rows[6:]))
+
+
+def test_expiry_refuses_files_that_mix_extracts(spark, lake):
+    mixed = history(spark, ("1", "5", "a", None), ("1", "5", "b", MARCH))
+    mixed.write.parquet(lake.bronze_folder("Counts"))
+    with pytest.raises(ValueError, match="Compact it first"):
+        expire_extracts(lake, COUNTS, recent=1)
 
 
 def test_each_current_row_is_published_or_quarantined(spark, lake):
@@ -231,6 +333,26 @@ def test_the_command_line_refreshes_a_folder_of_files_repeatably(spark, lake, ti
     assert tuples(silver) == [(1, -83.35), (2, None)]
 
 
+def test_the_command_line_takes_filters_zone_layers_and_offsets(spark, lake, tiny):
+    point = {"type": "Point", "coordinates": [-83.35, 35.51]}
+    rows = [(1, "Active", 1730611800000), (2, "Active", 1730615400000), (3, "Closed", 0)]
+    names = ("OBJECTID", "STATUS", "UPDATED_DATE")
+    features = [{"geometry": point, "properties": dict(zip(names, row))} for row in rows]
+    for extract in ("20241101T063000Z", "20241216T063000Z"):
+        file = Path(lake.root, f"gis-raw/Fountains/{extract}/page.geojson")
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps({"features": features}))
+    options = ["--layers", "Fountains", "--zone-layers", "CONGRESS2021", "--keep-offset"]
+    options += ["--where", "Fountains", "STATUS = 'Active'"]
+    main(["refresh", lake.root, "--data", tiny.folder, *options])
+    main(["expire", lake.root, "Fountains", "--data", tiny.folder, "--recent", "1"])
+    bronze, silver = spark.table("bronze.B_GIS_FOUNTAINS"), spark.table("silver.S_GIS_FOUNTAINS")
+    assert tuples(silver.select("OBJECTID", "EDITDATE_UTC_OFFSET")) == [(1, -240), (2, -300)]
+    for table in (bronze, silver):
+        assert table.count() == 2
+        assert "CONGRESS2021" in table.columns and "COUNCIL2021" not in table.columns
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tiny, capsys):
     main(["list"])
     main(["run", "preview_silver", "--data", tiny.folder])

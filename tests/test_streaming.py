@@ -61,6 +61,15 @@ def test_silver_follows_the_newest_extract_whatever_comes_late(lake, deliver, mo
     assert tuples(read_silver(lake, COUNTS)) == [(1, 6, APRIL, "c"), (3, 7, APRIL, "b")]
 
 
+def test_a_running_stream_keeps_no_copy_of_silver_per_batch(spark, lake, tmp_path):
+    schema, folder = COUNTS.bronze_schema.toDDL(), str(tmp_path / "arrived")
+    for n in "123":
+        frame(spark, [(n, "5", n, MARCH)], schema).coalesce(1).write.parquet(folder, mode="append")
+    bronze = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    layers.stream_to_silver(bronze, COUNTS, lake, str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.option("recursiveFileLookup", True).parquet(lake.root).count() == 3
+
+
 def test_late_pages_alter_and_withdraw_status_changes(spark, tmp_path, deliver, monkeypatch):
     job = StatusChanges(spark, str(tmp_path / "job"))
     schema = "objectid string, status string, ingest_file string, ingest_ts string"
