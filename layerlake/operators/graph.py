@@ -6,37 +6,35 @@ carries results only across the few nodes that blocks share.
 """
 
 import heapq
-import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.execution import checkpointed, measured, scratch_table
 from layerlake.operators.joins import Lookup
 from layerlake.session import BLOCK_EDGES, tuning
+from layerlake.sources.files import arrow_location
 
-_LEAST_BLOCK_EDGES = 4000
+_Walks = dict[tuple[float, float], float]
 
-# Walks that still cross block borders after this many passes are given larger blocks.
-_PASSES_IN_SMALL_BLOCKS = 6
 
-
-def _in_blocks(edges: DataFrame, *order: str, fewest: bool = False) -> tuple[DataFrame, int]:
+def _in_blocks(edges: DataFrame, order: list[str], least: int) -> tuple[DataFrame, int]:
     """The edges in even partitions of nearby edges, and the number of these.
 
     ``order`` breaks ties, so that a crowded place or a hot node is split like any other.
-    There are enough blocks to use all cores, unless ``fewest`` asks for the largest allowed.
+    There are as many blocks as their size limit needs, and ``least`` if there are enough edges.
     """
-    spark = edges.sparkSession
     stored, stats = measured(edges, edges="count(*)")
-    needed = math.ceil(stats["edges"] / tuning(spark, BLOCK_EDGES))
-    worthwhile = min(spark.sparkContext.defaultParallelism, stats["edges"] // _LEAST_BLOCK_EDGES)
-    blocks = max(needed, 1 if fewest else worthwhile, 1)
+    needed = math.ceil(stats["edges"] / tuning(edges.sparkSession, BLOCK_EDGES))
+    blocks = max(needed, min(least, stats["edges"]), 1)
     return stored.repartitionByRange(blocks, "place", *order), blocks
 
 
@@ -65,7 +63,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has bigint ``node`` and ``other``, and a ``place`` that sorts neighbours together.
     Blocks are contracted, then the much smaller graph of their components, until none is shared.
     """
-    blocks, count = _in_blocks(edges.select("node", "other", "place"), "node", "other")
+    return _contracted(edges, edges.sparkSession.sparkContext.defaultParallelism)
+
+
+def _contracted(edges: DataFrame, least_blocks: int) -> DataFrame:
+    ends = ["node", "other"]
+    blocks, count = _in_blocks(edges.select(*ends, "place"), ends, least_blocks)
     local = checkpointed(blocks.mapInPandas(_label_block, "node long, component long, place long"))
     if count == 1:
         return local.drop("place")
@@ -73,9 +76,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.expr("collect_set(component) AS labels"), F.expr("min(place) AS place")
     )
     bridges = nodes.selectExpr("explode(labels) AS node", "array_min(labels) AS other", "place")
-    merged = connected_components(
-        bridges.where("node != other").groupBy("node", "other").agg(F.expr("min(place) AS place"))
-    )
+    bridges = bridges.where("node != other").groupBy(*ends).agg(F.expr("min(place) AS place"))
+    merged = _contracted(bridges, least_blocks=1)
     return (
         Lookup(merged.withColumnRenamed("node", "label"))
         .join(nodes.selectExpr("node", "array_min(labels) AS label"), ["label"], "left")
@@ -83,29 +85,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _relax_block(paths: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's algorithm within a block, from the ends that were offered a shorter walk."""
-    starts, stops = (list(zip(paths[f"x{n}"], paths[f"y{n}"])) for n in (1, 2))
-    walks = dict(zip(starts + stops, [*paths["walk1"], *paths["walk2"]]))
-    exits = defaultdict(list)
-    for start, stop, length in zip(starts, stops, paths["length"]):
+def path_ends(paths: DataFrame, *keep: str) -> DataFrame:
+    """Two rows per path: its ends as ``x``, ``y``, with the ``keep`` columns."""
+    ends = "inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))"
+    return paths.selectExpr(*keep, ends)
+
+
+def _walk_block(borders: pa.Table) -> tuple[pa.Table, list, list, _Walks]:
+    """Dijkstra's algorithm within a block, from the walks known at its border.
+
+    A block is named by its file, which the task opens itself. Returns the block's paths, their
+    starts and stops, and the walk to each end that can be reached.
+    """
+    system, name = arrow_location(unquote(borders["block"][0].as_py()))
+    with system.open_input_file(name) as file:
+        paths = pq.ParquetFile(file).read()
+    x1, y1, x2, y2, lengths = paths.select(["x1", "y1", "x2", "y2", "length"]).to_pydict().values()
+    starts, stops, exits = list(zip(x1, y1)), list(zip(x2, y2)), defaultdict(list)
+    for start, stop, length in zip(starts, stops, lengths):
         exits[start].append((stop, length))
         exits[stop].append((start, length))
-    queue = sorted(zip(offers["walk"], zip(offers["x"], offers["y"])))
+    known = borders.select(["walk", "x", "y"]).drop_null().to_pydict()
+    queue, walks = sorted(zip(known["walk"], zip(known["x"], known["y"]))), {}
     while queue:
         walk, end = heapq.heappop(queue)
-        if walk < walks[end]:
+        if end not in walks:
             walks[end] = walk
             for onward, length in exits[end]:
-                if walk + length < walks[onward]:
+                if onward not in walks:
                     heapq.heappush(queue, (walk + length, onward))
-    return paths.assign(walk1=[walks[end] for end in starts], walk2=[walks[end] for end in stops])
+    return paths, starts, stops, walks
 
 
-def path_ends(paths: DataFrame, *keep: str) -> DataFrame:
-    """Two rows per path: its ends as ``x``, ``y``, with the ``keep`` columns."""
-    ends = "inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))"
-    return paths.selectExpr(*keep, ends)
+def _relax_border(borders: pa.Table) -> pa.Table:
+    *_, walks = _walk_block(borders)
+    ends = zip(borders["x"].to_pylist(), borders["y"].to_pylist())
+    known = pa.array(map(walks.get, ends), pa.float64())
+    return borders.select(["block", "x", "y"]).append_column("known", known)
+
+
+def _with_walks(borders: pa.Table) -> pa.Table:
+    paths, starts, stops, walks = _walk_block(borders)
+    for name, ends in {"walk1": starts, "walk2": stops}.items():
+        paths = paths.append_column(name, pa.array(map(walks.get, ends), pa.float64()))
+    return paths
 
 
 def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
@@ -113,50 +136,39 @@ def shortest_walks(paths: DataFrame, entrances: DataFrame) -> DataFrame:
 
     ``paths`` are two-way, from ``x1``, ``y1`` to ``x2``, ``y2``, with ``length`` and ``place``.
     They meet at equal ends. ``entrances`` are ends, as ``x`` and ``y``.
+
+    The paths are stored once, a file per block. A pass solves only the blocks that were offered a
+    shorter walk, and shuffles and writes only borders: entrances and ends that blocks share.
     """
+    cores = paths.sparkSession.sparkContext.defaultParallelism
     order = [name for name in paths.columns if name != "place"]
-    state = _settled(_in_blocks(paths, *order)[0], entrances, range(_PASSES_IN_SMALL_BLOCKS + 1))
-    if state is None:
-        state = _settled(_in_blocks(paths, *order, fewest=True)[0], entrances, itertools.count())
-    return state.withColumns(
-        {walk: F.expr(f"nullif({walk}, double('inf'))") for walk in ("walk1", "walk2")}
-    ).drop("block", "place")
-
-
-def _settled(blocks: DataFrame, entrances: DataFrame, passes: Iterable[int]) -> DataFrame | None:
-    """The paths once no block can shorten a walk in another; None if the passes run out first."""
-    unreached = ["double('inf') AS walk1", "double('inf') AS walk2"]
-    state = checkpointed(blocks.selectExpr("*", "spark_partition_id() AS block", *unreached))
-    offers = (
-        path_ends(state, "block")
+    stored = scratch_table(_in_blocks(paths, order, cores)[0].drop("place"))
+    placed = stored.selectExpr("*", "_metadata.file_path AS block")
+    starts = entrances.select("x", "y").distinct().selectExpr("*", "0d AS walk")
+    borders = (
+        path_ends(placed, "block")
         .distinct()
-        .join(entrances, ["x", "y"], "semi")
-        .selectExpr("block AS to_block", "x", "y", "0d AS walk")
+        .join(starts, ["x", "y"], "left")
+        .selectExpr("*", "count(*) OVER (PARTITION BY x, y) > 1 AS shared")
+        .where("shared OR walk IS NOT NULL")
+        .selectExpr("block", "x", "y", "walk", "walk IS NOT NULL AS shorter")
     )
-    for _ in passes:
-        offers, pending = measured(offers, blocks="collect_set(to_block)")
-        if not pending["blocks"]:
-            return state
-        active = F.col("block").isin(pending["blocks"])
-        relaxed = (
-            state.where(active)
-            .groupBy("block")
-            .cogroup(offers.groupBy("to_block"))
-            .applyInPandas(_relax_block, state.schema)
+    while True:
+        borders, offered = measured(
+            borders, scratch_table, blocks="collect_set(if(shorter, block, NULL))"
         )
-        state = scratch_table(relaxed.union(state.where(~active)))
-        offers = _better_walks(state)
-    return None
-
-
-def _better_walks(state: DataFrame) -> DataFrame:
-    """Offer each block the ends that another block reaches by a shorter walk."""
-    ends = """inline(array(
-        struct(x1 AS x, y1 AS y, walk1 AS known), struct(x2 AS x, y2 AS y, walk2 AS known)))"""
-    return (
-        state.selectExpr("block AS to_block", ends)
-        .distinct()
-        .selectExpr("*", "min(known) OVER (PARTITION BY x, y) AS walk")
-        .where("walk < known")
-        .drop("known")
-    )
+        if not offered["blocks"]:
+            break
+        active = F.col("block").isin(offered["blocks"])
+        schema = "block string, x double, y double, known double"
+        dealt = borders.where(active).repartition(len(offered["blocks"]), "block")
+        relaxed = dealt.groupBy("block").applyInArrow(_relax_border, schema)
+        borders = (
+            relaxed.union(borders.where(~active).drop("shorter"))
+            .selectExpr("*", "min(known) OVER (PARTITION BY x, y) AS walk")
+            .selectExpr("block", "x", "y", "walk", "NOT walk <=> known AS shorter")
+        )
+    every_block = borders.unionByName(placed.select("block").distinct(), allowMissingColumns=True)
+    schema = stored.selectExpr("*", "double(NULL) AS walk1", "double(NULL) AS walk2").schema
+    dealt = every_block.repartition(max(len(stored.inputFiles()), 1), "block")
+    return dealt.groupBy("block").applyInArrow(_with_walks, schema)

@@ -16,6 +16,9 @@ _SALTED_KEYS = 1000
 _MOST_SALTS = 4096
 _STREAM_SALTS = 8
 
+# A task is given so many pairs of one key for each row of one key that it may be given.
+_PAIRS_PER_ROW = 20
+
 # Types to derive a salt from. A floating-point sum may come out differently on a retry.
 _EXACT = (IntegralType, StringType)
 
@@ -72,6 +75,62 @@ class Lookup:
             return probe.join(F.broadcast(table), keys, how)
         return salted_join(probe, table, keys, how)
 
+    def pair_with(
+        self,
+        probe: DataFrame,
+        on: Sequence[str],
+        view: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """An inner ``join`` in which a key may have many rows on both sides.
+
+        Its work is then the product of the two counts. The pairs of a key with too many are cut
+        into tiles, which go to different tasks whether or not the table is small.
+        """
+        table, keys = view(self.rows) if view else self.rows, list(on)
+        tilings = Lookup(_tilings(probe, table, keys), tiles="sum(_bands * _stripes)")
+        if not tilings.stats["row_count"]:
+            return self.join(probe, keys, view=view)
+
+        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+            tiles = [f"{_salt(rows, f'{own}s')} AS {own}", f"{_every_salt(f'{other}s')} AS {other}"]
+            tiled = tilings.join(rows, keys).selectExpr("* EXCEPT (_bands, _stripes)", *tiles)
+            # Tiles are few bytes and much work, so Spark must not merge their partitions.
+            return tiled.repartition(tasks, *keys, "_band", "_stripe")
+
+        cores = probe.sparkSession.sparkContext.defaultParallelism
+        tasks = min(tilings.stats["tiles"], 4 * cores)
+        crowded = in_tiles(probe, "_band", "_stripe").join(
+            in_tiles(table, "_stripe", "_band").hint("merge"), [*keys, "_band", "_stripe"]
+        )
+        ordinary = self.join(tilings.join(probe, keys, "anti"), keys, view=view)
+        return ordinary.unionByName(crowded.drop("_band", "_stripe"))
+
+
+def _tilings(probe: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that make too many pairs for one task, and how many ways to cut each side."""
+    limit = _PAIRS_PER_ROW * tuning(probe.sparkSession, HOT_KEY_ROWS)
+    both = probe.select(*keys, F.lit(1).alias("_probe")).union(table.select(*keys, F.lit(0)))
+    return (
+        both.groupBy(*keys)
+        .agg(F.expr("double(sum(_probe)) AS _left"), F.expr("double(sum(1 - _probe)) AS _right"))
+        .where(f"_left * _right > {limit}")
+        .selectExpr("*", f"ceil(_right / greatest(sqrt({limit}), {limit} / _left)) AS _stripes")
+        .selectExpr("* EXCEPT (_left, _right)", f"ceil(_left * _right / _stripes / {limit}) _bands")
+    )
+
+
+def _salt(rows: DataFrame, salts: str) -> str:
+    """SQL for one of so many salts.
+
+    The partition id separates identical rows. Unlike a random salt, it is the same on a retry.
+    """
+    exact = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT)]
+    return f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *exact])}), {salts}))"
+
+
+def _every_salt(salts: str) -> str:
+    return f"explode(sequence(0, int({salts}) - 1))"
+
 
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for about the room that a value takes in a row: a constant if its size is fixed."""
@@ -120,9 +179,6 @@ def salted_join(
     else:
         return probe.join(table.hint("merge"), keys, how)
 
-    # The partition id separates identical rows. Unlike a random salt, it is the same on a retry.
-    exact = [quoted(field.name) for field in probe.schema if isinstance(field.dataType, _EXACT)]
-    salt = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(exact)}), _salts)) AS _salt"
-    dealt = probe.selectExpr("* EXCEPT (_salts)", salt)
-    copies = table.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
+    dealt = probe.selectExpr("* EXCEPT (_salts)", f"{_salt(probe, '_salts')} AS _salt")
+    copies = table.selectExpr("* EXCEPT (_salts)", f"{_every_salt('_salts')} AS _salt")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -17,7 +17,8 @@ from layerlake.spatial.lookups import park_shapes, zone_shapes
 TRACTS = "CENSUSTRACT2020"
 QUARTER_MILE_FT = 1320
 
-# Two misplaced neighbours are up to 35 feet apart; distinct corners are 45 feet apart or more.
+# Chosen to cover the slivers seen in the agency's boundaries, which are up to 35 feet wide.
+# For other boundaries, pass the positional error of their source as the tolerance.
 SLIVER_WIDTH_FT = 40
 
 

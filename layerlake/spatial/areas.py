@@ -1,17 +1,26 @@
 """The area that polygons share: within a layer, and as weights between two layers."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerlake.functions.expressions import double_literal
 from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area
-from layerlake.operators.execution import checkpointed, concurrently, spread
+from layerlake.operators.execution import concurrently, measured, spread
 from layerlake.operators.joins import Lookup
-from layerlake.spatial.grid import CELL_FT, segments
+from layerlake.spatial.grid import CELL, CELL_FT, segments
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.overlay import POLYGONS, share_terms, shared_measures
 
 _FOOTPRINT_CELL_FT = 128.0
+_BOX = ["west", "south", "east", "north"]
+
+# A polygon of level n spans 2^n cells at most. Each tier of levels has a grid 16 times as wide as
+# the one before, so that no polygon spans more than 32 cells of its own grid.
+_TIER = "greatest(level - 2, 0) DIV 4"
 
 
 def at_least(area: str, minimum: float) -> str:
@@ -19,24 +28,87 @@ def at_least(area: str, minimum: float) -> str:
     return f"{area} >= {minimum - 1e-7!r}d"
 
 
+def _with_boxes(polygons: DataFrame, cell_ft: float) -> DataFrame:
+    """Add each polygon's box, its ``level``, and a unique ``rank`` that grows with the level."""
+    sides = [
+        f"array_{pick}(transform(flatten(flatten(parts)), p -> p[{n % 2}])) AS {side}"
+        for n, (side, pick) in enumerate(zip(_BOX, ("min", "min", "max", "max")))
+    ]
+    size = double_literal(cell_ft)
+    level = f"ceil(log2(greatest(east - west, north - south, {size}) / {size})) AS level"
+    rank = "shiftleft(least(level, 127), 56) + monotonically_increasing_id() AS rank"
+    return polygons.selectExpr("*", *sides).selectExpr("*", level).selectExpr("*", rank)
+
+
+def _roles(
+    polygons: DataFrame, layer: str, key: str, levels: Sequence[int], cell_ft: float
+) -> DataFrame:
+    """The polygons whose box meets another key's: ``rank``, if it is the ``larger``, and the tier.
+
+    Two boxes are compared on the grid of the larger one's level, where each has four cells at most.
+    """
+
+    def in_own_cells(boxes: DataFrame) -> DataFrame:
+        size = f"({double_literal(cell_ft)} * pow(2, level))"
+        for axis, low, high in zip(CELL, _BOX[:2], _BOX[2:]):
+            cells = f"sequence(floor(box.{low} / {size}), floor(box.{high} / {size}))"
+            boxes = boxes.selectExpr("*", f"explode({cells}) AS {axis}")
+        return boxes
+
+    boxes = polygons.select(layer, "level", F.struct("rank", key, *_BOX).alias("box"))
+    from_own = F.filter(F.lit(list(levels)).cast("array<bigint>"), lambda n: n >= F.col("level"))
+    larger = Lookup(in_own_cells(boxes).withColumnRenamed("box", "other"))
+    smaller = in_own_cells(boxes.withColumn("level", F.explode(from_own)))
+    meet = """box.west < other.east AND other.west < box.east
+        AND box.south < other.north AND other.south < box.north"""
+    both = "stack(2, box.rank, false, other.rank, true) AS (rank, larger)"
+    return (
+        larger.pair_with(smaller, [layer, "level", *CELL])
+        .where(f"box.rank < other.rank AND box.{key} != other.{key} AND {meet}")
+        .selectExpr(both, f"{_TIER} AS tier")
+        .distinct()
+    )
+
+
 def overlaps_within(
     polygons: DataFrame, layer: str, key: str, *carry: str, cell_ft: float = CELL_FT
 ) -> DataFrame:
     """The ``area_sqft`` that two keys of one layer share, for the pairs that lie close.
 
-    The smaller key and its ``carry`` columns get the suffix ``_a``, the greater ones ``_b``.
+    The smaller key and its ``carry`` columns get the suffix ``_a``, the greater ones ``_b``. Boxes
+    are compared first, so a polygon that lies alone costs nothing more. Of two that meet, the
+    larger is indexed on a grid that suits its size, and the smaller is measured against it.
     """
-    polygons = checkpointed(polygons.select(layer, key, *carry, "geomtype", "parts"))
-    first, second = ([layer, *(f"{name}_{side}" for name in (key, *carry))] for side in "ab")
-    index = PolygonIndex(polygons.toDF(*second, "geomtype", "parts"), second, cell_ft)
-    # Each edge meets its own polygon's edges too, so one detailed polygon is work for many tasks.
-    probes = spread(segments(polygons.toDF(*first, "geomtype", "parts"), first))
-    return (
-        share_terms(probes, index, POLYGONS, on=[layer])
-        .where(f"{key}_a < {key}_b")
-        .groupBy(*first, *second[1:])
-        .agg(F.expr("sum(share) AS area_sqft"))
-    )
+    own = [key, *carry]
+    boxed = _with_boxes(polygons.select(layer, *own, "geomtype", "parts"), cell_ft)
+    boxed, found = measured(boxed, levels="collect_set(level)")
+    roles = _roles(boxed, layer, key, found["levels"], cell_ft)
+    meeting, found = measured(boxed.join(roles, "rank"), tiers="collect_set(tier)")
+    first, second = ([f"{name}_{side}" for name in own] for side in "ab")
+
+    def terms(tier: int) -> DataFrame:
+        def side(condition: str, *names: str) -> DataFrame:
+            rows = meeting.where(f"tier = {tier} AND {condition}")
+            shape = ["geomtype", "parts"]
+            return rows.select(layer, *own, "rank", *shape).toDF(layer, *names, *shape)
+
+        small, large = side("NOT larger", *first, "lower"), side("larger", *second, "higher")
+        index = PolygonIndex(large, large.columns[:-2], cell_ft * 16**tier, piled=True)
+        # One detailed polygon may be work for many tasks.
+        probes = spread(segments(small, small.columns[:-2]))
+        in_key_order = (
+            f"if({first[0]} < {second[0]}, {name}, {other}) AS {name}"
+            for name, other in zip(first + second, second + first)
+        )
+        return (
+            share_terms(probes, index, POLYGONS, on=[layer])
+            .where(f"lower < higher AND {first[0]} != {second[0]}")
+            .selectExpr(layer, *in_key_order, "share")
+        )
+
+    tiers = [partial(terms, tier) for tier in found["tiers"] or [0]]
+    shares = reduce(DataFrame.union, concurrently(polygons.sparkSession, tiers))
+    return shares.groupBy(layer, *first, *second).agg(F.expr("sum(share) AS area_sqft"))
 
 
 def overlapping_footprints(features: DataFrame, min_area: float = 1) -> DataFrame:

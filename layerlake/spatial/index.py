@@ -59,10 +59,20 @@ def cover_vote(x: str, y: str, prefix: str = "") -> str:
 
 
 class PolygonIndex:
-    """Polygons, stored as edges by cell under their ``keys``. Polygons with equal keys add up."""
-
-    def __init__(self, polygons: DataFrame, keys: Sequence[str], cell_ft: float = CELL_FT):
-        self.keys, self.cell_ft = list(keys), cell_ft
+    """Polygons, stored as edges by cell under their ``keys``. Polygons with equal keys add up.
+
+    Set ``piled`` if any number of them may cover one place. Joins then split crowded cells by the
+    pairs that they make.
+    """
+
+    def __init__(
+        self,
+        polygons: DataFrame,
+        keys: Sequence[str],
+        cell_ft: float = CELL_FT,
+        piled: bool = False,
+    ):
+        self.keys, self.cell_ft, self.piled = list(keys), cell_ft, piled
         self.edges = Lookup(
             _edges_by_cell(segments(polygons, keys), self.keys, cell_ft),
             west="min(left_x)",
@@ -102,8 +112,9 @@ class PolygonIndex:
             .selectExpr("*", f"{cell_range(low, high, self.cell_ft)} AS cell_y")
             .drop("xa", "ya", "xb", "yb", "ring_floor")
         )
+        join = self.edges.pair_with if self.piled else self.edges.join
         return (
-            self.edges.join(placed, [*on, *CELL])
+            join(placed, [*on, *CELL])
             .where("left_x <= x2 AND right_x >= x1")
             .where("dimension = 2 OR least(y1, y2) < greatest(left_y, right_y) + 1")
             .selectExpr("*", f"cell_y * {double_literal(self.cell_ft)} AS cell_floor")

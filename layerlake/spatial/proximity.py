@@ -41,7 +41,7 @@ class PointIndex:
         searching = in_cells_around(points, _POINT_BOX, self.radius_ft, self.cell_ft)
         keys = [*on, *CELL]
         return (
-            self.points.join(searching, keys, view=partial(_as_other, keys=keys))
+            self.points.pair_with(searching, keys, partial(_as_other, keys=keys))
             .selectExpr("*", f"{_DISTANCE} AS distance")
             .where(f"distance <= {double_literal(self.radius_ft)}")
             .drop(*CELL)

@@ -143,7 +143,7 @@ class _Search:
         return _summarised(pieces, self.place, box, _CELL_BOX, "count(*) AS pieces")
 
     def _descend(self, cells: DataFrame) -> DataFrame:
-        """Each cell with the leaves that it must consider, and their edges."""
+        """Each cell with the leaves that it must consider."""
         index = self.index
 
         def cells_at(level: int) -> DataFrame:
@@ -162,8 +162,12 @@ class _Search:
             detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)
             pairs = pairs.where(self._within(_BOX_GAP, f"parent_sure_reach + {detour}"))
         to_sample = f"sqrt({squared('centre_x - sample.x', 'centre_y - sample.y')})"
-        chosen, leaf = index.leaves.prepared(self._pruned(pairs, to_sample)), [*index.keys, *_NODE]
-        return index.leaves.join(chosen, leaf, view=lambda rows: rows.select(*leaf, "edges"))
+        return self._pruned(pairs, to_sample)
+
+    def _with_edges(self, rows: DataFrame) -> DataFrame:
+        """Fetch the ``edges`` of each row's leaf. Until then, a leaf is only its key and box."""
+        leaves, key = self.index.leaves, [*self.index.keys, *_NODE]
+        return leaves.join(leaves.prepared(rows), key, view=lambda own: own.select(*key, "edges"))
 
     def _with_top_nodes(self, cells: DataFrame, top: int) -> DataFrame:
         """Offer each top cell all top nodes, of which there are a few hundred at most."""
@@ -218,7 +222,7 @@ class _Search:
 
     def _candidates(self, pairs: DataFrame, may_split: bool) -> Lookup:
         crowded = f"leaves > {_CROWDED_LEAVES} AND leaves * pieces > {_CROWDED_PAIRS}"
-        leaf = [*self.index.keys, *_NODE_BOX, "edges", "code_bits"]
+        leaf = [*self.index.keys, *_NODE, *_NODE_BOX, "code_bits"]
         bounds = ["anchor", "centre_x", "centre_y", "kth_reach"]
         return Lookup(
             pairs.selectExpr(*CELL, *leaf, *bounds, f"{may_split} AND {crowded} AS crowded"),
@@ -243,7 +247,7 @@ class _Search:
         to_edge = point_to_segment_squared("centre_x", "centre_y", [f"e.{u}" for u in _TARGET_ENDS])
         exact = f"sqrt(array_min(transform(edges, e -> {to_edge})))"
         pairs = self._children(spread(parents), CELL, self._cells(finer, cell_ft))
-        return finer, self._pruned(pairs, exact, gap="reach - radius")
+        return finer, self._pruned(self._with_edges(pairs), exact, gap="reach - radius")
 
     def _measured(self, pieces: DataFrame, candidates: Lookup) -> DataFrame:
         """The pieces of cells that are not crowded, each with the edges in its own reach."""
@@ -262,6 +266,8 @@ class _Search:
             candidates.join(pieces, self.place, view=lambda rows: rows.where("NOT crowded"))
             .transform(with_once, "reach", reach)
             .where(f"{box_to_box(segment_box, _NODE_BOX)} <= reach")
+            .select(*dict.fromkeys([*pieces.columns, *self.index.keys]), *_NODE, "reach")
+            .transform(self._with_edges)
             .selectExpr("*", "inline(edges)")
             .where(f"{box_to_box(segment_box, box_of(_TARGET_ENDS))} <= reach")
             .selectExpr("*", f"sqrt(least({from_start}, {from_rest})) AS gap")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal
+from layerlake.functions.geojson import twice_signed_area
 from layerlake.operators.execution import checkpointed
 from layerlake.operators.joins import Lookup
 from layerlake.spatial.distance import progress_along, side_of, squared
@@ -65,12 +66,14 @@ def snap_neighbours(zones: DataFrame, tolerance_ft: float) -> DataFrame:
     Zones that share more of their vertices with neighbours are trusted more. First, vertices move
     onto the boundary of a more trusted zone nearby, onto one of its vertices if one is in reach.
     Then every edge that no neighbour has too takes up the neighbours' vertices beside it, so that
-    both sides of a border pass through the same positions. Sound borders stay where they are.
+    both sides of a border pass through the same positions. Sound borders stay where they are, and
+    a corner on a layer's outer edge stays on that edge.
 
     Returns ``zone_id``, the new ``parts``, ``moved`` and ``added`` vertices, and ``max_shift``.
     A ring that would collapse keeps its old positions.
     """
     edges = checkpointed(_with_trust(_ring_edges(zones)))
+    edges = checkpointed(_with_outer(edges, tolerance_ft))
     moved = checkpointed(_with_moves(edges, tolerance_ft))
     corners = moved.selectExpr(
         *_RING, "step_no", "0d AS t", "x1 AS x", "y1 AS y", "array(old_x, old_y) AS old", "shift"
@@ -130,16 +133,21 @@ def _as_zones(rings: DataFrame) -> DataFrame:
 
 
 def _ring_edges(zones: DataFrame) -> DataFrame:
-    """Edges in the direction their ring is drawn. ``x``, ``y`` repeat the start as a join key."""
+    """Edges in the direction their ring is drawn. ``x``, ``y`` repeat the start as a join key.
+
+    ``sense`` is 1 if the zone lies on an edge's left, else -1.
+    """
     zone = ["zone_id", "zone_layer"]
     return (
         zones.selectExpr(*zone, "posexplode(parts) AS (member_no, member)")
         .selectExpr(*zone, "member_no", "posexplode(member) AS (ring_no, path)")
+        .selectExpr("*", f"if(({twice_signed_area('path')} > 0) = (ring_no = 0), 1, -1) AS sense")
         .selectExpr("*", "posexplode(slice(path, 2, size(path))) AS (step_no, next)")
         .selectExpr(
             *_RING,
             "zone_layer",
             "step_no",
+            "sense",
             "path[step_no][0] AS x1",
             "path[step_no][1] AS y1",
             "next[0] AS x2",
@@ -173,18 +181,45 @@ def _beside(nodes: DataFrame, edges: DataFrame, tolerance_ft: float) -> DataFram
     )
 
 
+def _with_outer(edges: DataFrame, tolerance_ft: float) -> DataFrame:
+    """Add ``outer`` for an edge on the layer's outer edge, and ``outer_start`` if its start is.
+
+    Every other edge has a neighbour's edge in reach that runs against it.
+    """
+    edge = [*_RING, "step_no"]
+    middles = edges.selectExpr(
+        "zone_layer",
+        f"struct({', '.join(edge)}) AS own",
+        *(f"({axis}1 + {axis}2) / 2 AS {axis}" for axis in "xy"),
+        *(f"sense * ({axis}2 - {axis}1) AS d{axis}" for axis in "xy"),
+    )
+    cosine = "sense * (dx * (x2 - x1) + dy * (y2 - y1)) / hypot(dx, dy) / hypot(x2 - x1, y2 - y1)"
+    facing = _beside(middles, edges.drop("x", "y", "trust", "shared"), tolerance_ft)
+    inner = facing.where(f"own.zone_id != zone_id AND {cosine} < -0.5").select("own.*").distinct()
+    backwards = f"OVER (PARTITION BY {', '.join(_RING)} ORDER BY step_no DESC)"
+    before = f"coalesce(lead(outer) {backwards}, first(outer) {backwards})"
+    return (
+        edges.join(inner.withColumn("outer", F.lit(False)), edge, "left")
+        .fillna({"outer": True})
+        .selectExpr("*", f"outer OR {before} AS outer_start")
+    )
+
+
 def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
     """The edges after their ends have moved, with the old start and its ``shift``."""
     # A vertex that a well-placed zone shares with another is on a sound border, and stays.
     loose = (
         edges.groupBy(*_NODE, "shared")
-        .agg(F.expr("max(trust) AS own_trust"))
+        .agg(F.expr("max(trust) AS own_trust"), F.expr("max(outer_start) AS on_rim"))
         .where("NOT shared OR own_trust.agreement < 0.5")
     )
-    targets = edges.groupBy("zone_layer", *SEGMENT_ENDS).agg(F.expr("max(trust) AS trust"))
+    targets = edges.groupBy("zone_layer", *SEGMENT_ENDS).agg(
+        F.expr("max(trust) AS trust"), F.expr("max(outer_start) AS outer_start")
+    )
     # So does one that a fairly placed zone has in the middle of a neighbour's edge.
     stays = "gap < 1e-9 AND own_trust.agreement >= 0.25"
     to_corner = f"hypot(x - x1, y - y1) <= {double_literal(tolerance_ft)}"
+    to_corner += " AND (outer_start OR NOT on_rim)"
     ranking = "stays, trust, to_corner, -hypot(x - to_x, y - to_y), to_x, to_y"
     moves = (
         _beside(loose, targets, tolerance_ft)
@@ -205,6 +240,7 @@ def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
             *_RING,
             "zone_layer",
             "step_no",
+            "outer",
             "x AS old_x",
             "y AS old_y",
             "coalesce(best.to_x, x) AS x1",
@@ -222,26 +258,27 @@ def _with_moves(edges: DataFrame, tolerance_ft: float) -> DataFrame:
 def _added_vertices(edges: DataFrame, tolerance_ft: float) -> DataFrame:
     """Other zones' vertices beside a zone's unshared edges, each placed on the nearest one.
 
-    Just inside a corner, a vertex is placed on both edges, which cuts the corner off.
+    Just inside a corner, a vertex is placed on both edges, which cuts the corner off. An outer edge
+    takes a vertex only if no other edge can.
     """
     ends = "sort_array(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))"
     unshared = (
         edges.groupBy("zone_layer", F.expr(ends))
         .agg(
             F.expr("count(*) AS zones"),
-            F.expr(f"min(struct({', '.join([*_RING, 'step_no', *SEGMENT_ENDS])})) AS edge"),
+            F.min(F.struct(*_RING, "step_no", "outer", *SEGMENT_ENDS)).alias("edge"),
         )
         .where("zones = 1")
         .select("zone_layer", "edge.*")
     )
     corners = edges.selectExpr("zone_id", "zone_layer", "x1 AS x", "y1 AS y")
     to_an_end = "least(hypot(x - x1, y - y1), hypot(x - x2, y - y2))"
-    nearness = "PARTITION BY zone_id, x, y ORDER BY gap, member_no, ring_no, step_no"
+    nearness = "PARTITION BY zone_id, x, y ORDER BY outer, gap, member_no, ring_no, step_no"
     return (
         _beside(corners.select(*_NODE).distinct(), unshared, tolerance_ft)
         .where("t > 0 AND t < 1")
         .join(corners, ["zone_id", *_NODE], "anti")
         .selectExpr("*", f"row_number() OVER ({nearness}) = 1 AS nearest")
-        .where(f"nearest OR {to_an_end} <= {double_literal(tolerance_ft)}")
+        .where(f"nearest OR NOT outer AND {to_an_end} <= {double_literal(tolerance_ft)}")
         .selectExpr(*_RING, "step_no", "t", "x", "y", "gap AS shift")
     )

@@ -4,7 +4,7 @@ import math
 import statistics
 from collections import Counter
 from decimal import Decimal
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -161,19 +161,49 @@ def test_repair_closes_a_gap_and_an_overlap_and_leaves_the_rest(spark, tmp_path_
     assert [rows[n]["geometry"] for n in (2, 3)] == drawn[2:]
 
 
+@pytest.mark.parametrize("across", [-6, 6])
+@pytest.mark.parametrize("along", [0, 4])
+def test_repair_keeps_the_corners_of_a_finely_drawn_border_on_the_outer_edge(
+    spark, tmp_path_factory, across, along
+):
+    west = [[0, 0], *([1000, y] for y in range(0, 1001, 5)), [0, 1000], [0, 0]]
+    steps = [along, *range(12, 1000, 7), 1000]
+    east = [[2000, 1000], *([1000 + across, y] for y in reversed(steps)), [2000, 0], [2000, 1000]]
+    source, target = tmp_path_factory.mktemp("source"), tmp_path_factory.mktemp("target")
+    zones = [
+        {"zone_id": n, "zone_layer": "A", "code": str(n), "geometry": geojson("Polygon", [ring])}
+        for n, ring in enumerate((west, east))
+    ]
+    write_table(source, "zone_boundaries", zones)
+    rows, after = repaired(spark, source, target, boundaries.SLIVER_WIDTH_FT)
+    assert spatial_jobs.zone_overlap_audit(after) == []
+    assert [row["area_after_sqft"] for row in rows.values()] == pytest.approx([1e6, 1e6], abs=0.01)
+
+
+def assert_no_gaps(tables, *widths):
+    """Beside an edge that no neighbour shares, there is no neighbour a sliver's width away."""
+    for zones in grouped(tables.zones, lambda zone: zone["zone_layer"]).values():
+        polygons = [zone["shape"] for zone in zones]
+        for (start, stop), width in product(shapes.outline(polygons, any), widths):
+            across = shapes.beside(start, stop, -width)
+            assert not any(shapes.covers(polygon, across) for polygon in polygons)
+
+
+def test_the_default_tolerance_leaves_no_gaps_and_keeps_each_layers_area(spark, small, tmp_path):
+    rows, after = repaired(spark, small.folder, tmp_path, boundaries.SLIVER_WIDTH_FT)
+    assert_no_gaps(after, 1, 20, boundaries.SLIVER_WIDTH_FT)
+    for zones in grouped(rows.values(), lambda row: row["zone_layer"]).values():
+        before = sum(zone["area_before_sqft"] or 0 for zone in zones)
+        assert sum(zone["area_after_sqft"] or 0 for zone in zones) == pytest.approx(before, 1e-3)
+
+
 def test_repaired_layers_tile_their_area(spark, small, tmp_path):
     rows, after = repaired(spark, small.folder, tmp_path)
     assert len(rows) == len(small.rows("zone_boundaries"))
     assert len(after.zones) == len(small.zones)
     assert spatial_jobs.zone_overlap_audit(small) and not spatial_jobs.zone_overlap_audit(after)
     assert max(row["max_shift_ft"] or 0 for row in rows.values()) <= 25
-
-    # Beside an edge that no neighbour shares, there is no neighbour a sliver's width away.
-    for zones in grouped(after.zones, lambda zone: zone["zone_layer"]).values():
-        polygons = [zone["shape"] for zone in zones]
-        for start, stop in shapes.outline(polygons, any):
-            across = shapes.beside(start, stop, -20)
-            assert not any(shapes.covers(polygon, across) for polygon in polygons)
+    assert_no_gaps(after, 20)
 
 
 def test_the_default_tolerance_closes_the_widest_slivers_too(spark, medium, tmp_path):
@@ -212,6 +242,14 @@ def test_territories_are_compact_and_settled(spark, tables):
     assert (distances**2).sum() <= 1.1 * best_k_means_cost(points)
 
 
+@pytest.mark.parametrize("outliers", [[], [(3e18, 0.0)]])
+def test_close_positions_still_get_all_their_centres(spark, outliers):
+    close = (np.random.default_rng(0).uniform(0, 2, (2999, 2)) + [1e6, 2e5]).tolist()
+    points = frame(spark, close + outliers, "x double, y double")
+    assigned = territories.assign_territories(points, territories.learn_centres(points, 12, seed=0))
+    assert assigned.select("territory").distinct().count() == 12
+
+
 def test_few_positions_are_their_own_centres_and_can_be_stored(spark, tmp_path):
     points = frame(spark, [(5.0, 1.0)] * 9 + [(0.25, 2.0), (0.25, 2.5)], "x double, y double")
     centres = territories.learn_centres(points, 12, seed=3)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -10,21 +11,26 @@ from pyspark.sql import functions as F
 from layerlake.functions.geojson import usable_shapes
 from layerlake.functions.measures import with_area, with_length, with_size
 from layerlake.functions.projection import to_plane
-from layerlake.operators.execution import checkpointed
+from layerlake.operators import graph
+from layerlake.operators.execution import checkpointed, scratch_table
 from layerlake.operators.graph import connected_components, shortest_walks
 from layerlake.operators.joins import Lookup
 from layerlake.queries import features, inputs, overlays
 from layerlake.session import scratch_folder, session_settings, shared_folder
+from layerlake.spatial import areas
 from layerlake.spatial.cutting import clip, dissolve
 from layerlake.spatial.index import PolygonIndex
 from layerlake.spatial.lookups import park_shapes, zone_matches, zone_shapes
 from layerlake.spatial.nearest import nearest_zones_join, stored_segments
+from layerlake.spatial.proximity import PointIndex
 from layerlake.spatial.pyramid import NearestIndex
 from tests.brute_force import shapes, spatial_jobs
 from tests.brute_force.tables import Tables
 from tests.comparing import assert_same_rows, final_plan, frame, tuples
 from tests.odd_tables import box, geojson, write_table
 
+FEATURES = "feature_id long, layer string, geometry string"
+
 
 def skewed(spark):
     """A third of the rows are copies with key 0, and a third have no key."""
@@ -192,3 +198,45 @@ def test_a_walk_takes_the_shorter_way_through_other_blocks(spark, as_if_large):
     walks = shortest_walks(frame(spark, paths, schema), entrance)
     for x1, y1, x2, _, _, walk1, walk2 in tuples(walks):
         assert (walk1, walk2) == ((None, None) if y1 else (x1, x2))
+
+
+def test_a_chain_across_twenty_blocks_is_stored_once(spark, as_if_large, monkeypatch):
+    lengths = [random.Random(x).uniform(1, 9) for x in range(800)]
+    paths = [(float(x), 0.0, x + 1.0, 0.0, length, x) for x, length in enumerate(lengths)]
+    schema, written = "x1 double, y1 double, x2 double, y2 double, length double, place long", []
+
+    def counting(rows):
+        written.append((stored := scratch_table(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graph, "scratch_table", counting)
+    entrance = frame(spark, [(0, 0)], "x double, y double")
+    walks = shortest_walks(frame(spark, paths, schema), entrance)
+    assert [row[5:] for row in tuples(walks)] == list(pairwise(accumulate(lengths, initial=0)))
+    assert written[0] == 800 and len(written) > 20 and max(written[1:]) < 40
+
+
+def test_a_crowded_cell_is_spread_by_its_pairs_and_loses_none(spark):
+    crowd = spark.range(0, 4000, 1, 1).selectExpr("id", "3 + id / 4e3 AS x", "3d AS y")
+    index = PointIndex(crowd.union(frame(spark, [(-1, 99.0, 99.0)], crowd.schema.toDDL())), 3)
+    pairs = index.near(index.rows).selectExpr("spark_partition_id() AS task", "id * other_id AS n")
+    tasks = tuples(pairs.groupBy("task").agg(F.count("*"), F.sum("n")))
+    assert sum(row[1] for row in tasks) == 4000**2 + 1
+    assert sum(row[2] for row in tasks) == sum(range(4000)) ** 2 + 1
+    assert max(row[1] for row in tasks) < 4000**2 / 3
+
+
+@pytest.mark.parametrize("inside", [[], [box(1000, 1000, 1010, 1020)]])
+def test_a_vast_polygon_is_indexed_coarsely_or_not_at_all(spark, inside, monkeypatch):
+    drawn = [box(0, 0, 160_000, 160_000), box(-90, -90, -50, -50), box(-60, -60, -40, -40), *inside]
+    rows = frame(spark, [(n, "A", g) for n, g in enumerate(drawn)], FEATURES)
+    indexes = []
+
+    def recording(*arguments, **options):
+        indexes.append(index := PolygonIndex(*arguments, **options))
+        return index
+
+    monkeypatch.setattr(areas, "PolygonIndex", recording)
+    expected = [(1, 2, "A", 100, 0.25)] + [(0, 3, "A", 200, 1)] * len(inside)
+    assert_same_rows(areas.overlapping_footprints(rows).toArrow(), expected)
+    assert sum(index.edges.stats["row_count"] for index in indexes) < (2000 if inside else 10)
