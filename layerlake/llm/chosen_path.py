@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
 from layerlake.llm.batches import map_groups, sliced_udf
-from layerlake.llm.grouping import with_totals
+from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.shingles import SIGNATURE_SIZE, pack_rows
-from layerlake.operators.execution import measured, scratch_table
+from layerlake.operators.execution import scratch_table
 
 _SKETCH_BITS = 4
 # Splitting a large bucket costs a pass over its rows, so one pass descends several levels.
-_LEVELS_PER_PASS = 3
+_LEVELS_PER_PASS = 4
 _PROBED_SETS = 64
 # A bucket is dense if its mean similarity reaches this share of the threshold.
 _DENSE_SHARE = 0.85
@@ -99,6 +99,12 @@ def _sketches(packed: pa.Array) -> pa.Array:
     return pack_rows(np.hstack(planes))
 
 
+def _agreement(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many places each of some pairs of sketches agree."""
+    planes = np.hsplit(sketches.take(left, axis=0) ^ sketches.take(right, axis=0), _SKETCH_BITS)
+    return SIGNATURE_SIZE - sum(np.bitwise_count(reduce(np.bitwise_or, planes)).T)
+
+
 def _brute_force(small: DataFrame, least_agreement: int) -> DataFrame:
     """Edges that span the pairs with agreeing sketches in each bucket."""
 
@@ -110,9 +116,7 @@ def _brute_force(small: DataFrame, least_agreement: int) -> DataFrame:
         # Each row meets the one ``gap`` further on in its bucket, unless they are connected by now.
         while len(rows := rows[rows + gap < offsets[bucket[rows] + 1]]):
             left = rows[roots[member[rows]] != roots[member[rows + gap]]]
-            planes = sketches.take(left, axis=0) ^ sketches.take(left + gap, axis=0)
-            differing = np.bitwise_count(reduce(np.bitwise_or, np.hsplit(planes, _SKETCH_BITS)))
-            left = left[sum(differing.T) <= SIGNATURE_SIZE - least_agreement]
+            left = left[_agreement(sketches, left, left + gap) >= least_agreement]
             roots = arrays.unite(roots, member[left], member[left + gap])
             if gap.bit_count() == 1:
                 apart = roots[member] != roots[member[offsets[bucket]]]
@@ -121,68 +125,55 @@ def _brute_force(small: DataFrame, least_agreement: int) -> DataFrame:
         joined = roots != np.arange(len(nodes))
         yield nodes[joined], nodes[roots[joined]]
 
-    sketch = sliced_udf(lambda: _sketches, "binary")("signature").alias("sketch")
-    rows = small.select("node", "paths", sketch)
-    rows = rows.selectExpr("node", "sketch", "explode(paths) AS path")
-    return map_groups(rows, ["path"], span, "a long, b long")
+    return map_groups(small, ["path"], span, "a long, b long")
 
 
-def _mean_similarities(samples: pa.Array) -> pa.Array:
-    def mean(packed: pa.Array) -> float:
-        tokens, count = _matrix(packed), len(packed)
-        agreeing = (tokens[:, None] == tokens).sum() / SIGNATURE_SIZE - count
-        return agreeing / max(count * (count - 1), 1)
+def _dense_buckets(large: DataFrame, threshold: float) -> DataFrame:
+    """The ``path`` of each large bucket whose sets are mostly alike.
 
-    return pa.array([mean(sample.values) for sample in samples], pa.float64())
+    Some sets of each bucket are probed. That only steers the search: either way no pair is lost.
+    """
 
+    def similarities(samples: pa.Array) -> pa.Array:
+        def mean(packed: pa.Array) -> float:
+            agreeing = _agreement(_matrix(packed, np.uint64), *np.triu_indices(len(packed), 1))
+            share, by_chance = agreeing.mean() / SIGNATURE_SIZE, 2.0**-_SKETCH_BITS
+            return (share - by_chance) / (1 - by_chance)
 
-def _with_hubs(large: DataFrame, search: Search) -> DataFrame:
-    """Add to the rows of large buckets ``hub``: a set of the bucket if that is dense, else null.
+        return pa.array([mean(sample.values) for sample in samples], pa.float64())
 
-    Some sets of each bucket are probed. That only steers the search: either way no pair is lost.
-    """
-    probed = large.where(F.pmod(F.xxhash64("path", "signature"), "size") < _PROBED_SETS)
-    buckets = probed.groupBy("path", "size").agg(
-        F.collect_list("signature").alias("sample"), F.min("node").alias("hub")
-    )
-    similarity = sliced_udf(lambda: _mean_similarities, "double")("sample")
-    dense = buckets.where(similarity >= _DENSE_SHARE * search.threshold)
-    salts = F.ceil(F.sqrt("size"))
-    hubs = dense.select("path", "hub", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    salted = large.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
-    return salted.join(hubs.hint("merge"), ["path", "salt"], "left").select("node", "path", "hub")
+    probed = large.where(F.pmod(F.xxhash64("path", "node"), "size") < _PROBED_SETS)
+    samples = probed.groupBy("path").agg(F.collect_list("sketch").alias("sample"))
+    similarity = sliced_udf(lambda: similarities, "double")("sample").alias("similarity")
+    measured = samples.where("size(sample) > 1").select("path", similarity)
+    return measured.where(F.col("similarity") >= _DENSE_SHARE * threshold).select("path")
 
 
 def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]:
     """The edges that some runs find side by side, and the depth that they reach."""
     roots = F.lit(arrays.mix(np.array(runs) + 1).view(np.int64).tolist()).cast("array<long>")
-    frontier, levels, depth = sets.withColumn("paths", roots), 1, 0
+    sketch = sliced_udf(lambda: _sketches, "binary")("signature").alias("sketch")
+    sets, levels, depth = sets.withColumn("paths", roots), 1, 0
     small, edges = [], []
     while True:
-        depth += levels
         children = _children(F.col("paths"), search.threshold, levels).alias("paths")
-        members = scratch_table(frontier.select("node", children))
-        members = members.selectExpr("node", "explode(paths) AS path")
-        shared = with_totals(members, "path", "node", having="size > 1", size="count(*)")
-        is_small = F.col("size") <= search.bucket_sets
-        buckets = shared.groupBy("node").agg(
-            F.collect_list(F.when(is_small, F.col("path"))).alias("paths"),
-            F.collect_list(F.when(~is_small, F.struct("path", "size"))).alias("large"),
-        )
-        placed = sets.join(buckets.hint("merge"), "node")
-        placed, stats = measured(placed, scratch_table, large="count_if(size(large) > 0)")
-        small.append(placed.where("size(paths) > 0").select("node", "signature", "paths"))
-        if not stats["large"]:
+        members = scratch_table(sets.select("node", sketch, children))
+        members = members.selectExpr("explode(paths) AS path", "node", "sketch")
+        depth, levels = depth + levels, _LEVELS_PER_PASS
+        buckets = members.groupBy("path").agg(F.expr("count(*) size"), F.expr("min(node) hub"))
+        large = stored_lookup(buckets.where(F.col("size") > search.bucket_sets))
+        small.append(large.join(members, ["path"], "anti"))
+        if not large.stats["row_count"]:
             break
 
-        sets = placed.where("size(large) > 0").select("node", "signature")
-        judged = _with_hubs(placed.selectExpr("node", "signature", "inline(large)"), search)
-        judged, stats = measured(judged, scratch_table, sparse="count_if(hub IS NULL)")
-        edges.append(judged.where("hub IS NOT NULL").selectExpr("node AS a", "hub AS b"))
-        if not stats["sparse"]:
+        crowds = scratch_table(large.join(members, ["path"]))
+        dense = stored_lookup(_dense_buckets(crowds, search.threshold))
+        edges.append(dense.join(crowds, ["path"], "semi").selectExpr("node AS a", "hub AS b"))
+        if dense.stats["row_count"] == large.stats["row_count"]:
             break
-        sparse = judged.where("hub IS NULL").groupBy("node")
-        frontier = sets.join(sparse.agg(F.collect_list("path").alias("paths")).hint("merge"), "node")
+        sparse = dense.join(crowds.select("path", "node"), ["path"], "anti").groupBy("node")
+        paths = sparse.agg(F.collect_list("path").alias("paths"))
+        sets = scratch_table(sets.drop("paths").join(paths.hint("merge"), "node"))
     compared = _brute_force(reduce(DataFrame.union, small), search.least_agreement())
     return reduce(DataFrame.union, edges, compared), depth
 

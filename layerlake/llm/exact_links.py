@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
 from layerlake.llm.batches import map_batches, map_groups, sliced_udf, with_fields
-from layerlake.llm.grouping import with_totals
+from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.shingles import shingle_sets
 from layerlake.operators.execution import scratch_table
 
@@ -139,30 +139,26 @@ def _around_centres(members: DataFrame, threshold: Fraction) -> DataFrame:
             core.append(2 * radius <= (below - above) * len(centre))
         return arrays.structs(tokens=found, core=core)
 
-    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), "blocks"))
-    samples = salted.where("salt = 0").groupBy("group", "blocks")
+    samples = members.where(F.pmod(F.xxhash64("node"), "blocks") == 0).groupBy("group")
     samples = samples.agg(F.collect_list("tokens").alias("sample"))
-    centres = samples.withColumn("centre", sliced_udf(lambda: majorities, "binary")("sample"))
-    centres = centres.selectExpr("group", "centre", "explode(sequence(0, blocks - 1)) AS salt")
+    centre = sliced_udf(lambda: majorities, "binary")("sample").alias("centre")
+    centred = stored_lookup(samples.select("group", centre)).join(members, ["group"], "left")
     difference = sliced_udf(lambda: differences, "tokens binary, core boolean")
-    centred = salted.join(centres.hint("merge"), ["group", "salt"], "left")
-    return with_fields(centred, difference("centre", "tokens")).drop("salt", "centre", "blocks")
+    return with_fields(centred, difference("centre", "tokens")).drop("centre", "blocks")
 
 
 def _links_in_large(members: DataFrame, threshold: Fraction, block_load: int) -> DataFrame:
     load = f"(octet_length(tokens) / 8 + {SET_LOAD}) / {block_load}"
-    members = with_totals(
-        scratch_table(_around_centres(members, threshold)),
-        "group",
-        "node",
-        fringe_blocks=f"ceil(sum(if(core, 0, {load})))",
-        core_blocks=f"ceil(sum(if(core, {load}, 0)))",
-        core_copies="sum(if(core, copies, 0))",
-        core_root="min(if(core, node, NULL))",
+    members = scratch_table(_around_centres(scratch_table(members), threshold))
+    totals = members.groupBy("group").agg(
+        F.expr(f"ceil(sum(if(core, 0, {load}))) AS fringe_blocks"),
+        F.expr(f"ceil(sum(if(core, {load}, 0))) AS core_blocks"),
+        F.expr("sum(if(core, copies, 0)) AS core_copies"),
+        F.expr("min(if(core, node, NULL)) AS core_root"),
     )
     block = """if(core, fringe_blocks + pmod(xxhash64(node), core_blocks),
         pmod(xxhash64(node), fringe_blocks))"""
-    members = scratch_table(members.withColumn("block", F.expr(block)))
+    members = stored_lookup(totals).join(members, ["group"]).withColumn("block", F.expr(block))
     in_core = members.where("core").selectExpr("node", "core_root", "core_copies - copies")
 
     # A block of the fringe meets every block, and one of the core only those of the fringe.

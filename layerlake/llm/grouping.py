@@ -1,11 +1,16 @@
 """Bringing results back to documents and to the members of groups, however large a group is."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
-from layerlake.llm.batches import text_of
-from layerlake.operators.execution import measured, scratch_table
+from layerlake.llm.arrays import unite
+from layerlake.llm.batches import map_batches, text_of
+from layerlake.operators.execution import scratch_table
 from layerlake.operators.joins import Lookup
 
 # A document is known by its id and a hash of its text, so ids may be null or shared.
@@ -58,25 +63,33 @@ def with_totals(
     return salted.join(copies.hint("merge"), [group, "salt"]).drop("salt")
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    """Replace each batch of edges by stars with the same components, around their smallest nodes."""
+    for batch in batches:
+        nodes, ends = np.unique([batch["a"], batch["b"]], return_inverse=True)
+        roots = nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]
+        yield nodes[roots < nodes], roots[roots < nodes]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with ``root``, the smallest node of its component.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add edges, until every component is a star.
+    A node's parent is its smallest neighbour. Each pass points nodes at their grandparents and
+    hands their other edges up to the parents (Liu and Tarjan, "Simple Concurrent Labeling
+    Algorithms for Connected Components", 2019). Edges never multiply, and only nodes that are not
+    yet part of a star are looked up. An edge from a node to itself is ignored.
     """
-    stars = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    stars, moved = scratch_table(stars.distinct()), True
-    while moved:
-        both_ways = stars.selectExpr("stack(2, node, root, root, node) AS (hub, node)")
-        lowered = with_totals(both_ways, "hub", "node", root="least(hub, min(node))")
-        lowered = lowered.where("node > hub").withColumn(
-            "lowest", F.min("root").over(Window.partitionBy("node"))
+    while True:
+        edges = scratch_table(map_batches(edges, _local_stars, "node long, root long"))
+        ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+        nodes = ends.groupBy("node").agg(
+            F.expr("min(root) AS parent"),
+            F.expr("min(root) < max(root) OR count(root) BETWEEN 1 AND count(*) - 1 AS unsettled"),
         )
-        merged = lowered.selectExpr(
-            "if(root = lowest, node, root) AS node", "lowest AS root", "hub != lowest AS moved"
+        parents = stored_lookup(nodes.where("unsettled").select("node", "parent"))
+        if not parents.stats["row_count"]:
+            return nodes.selectExpr("node", "coalesce(parent, node) AS root")
+        edges = parents.join(edges, ["root"], "left", lambda rows: rows.toDF("root", "above"))
+        edges = parents.join(parents.prepared(edges), ["node"], "left").selectExpr(
+            "if(parent < root, parent, node) AS a", "coalesce(above, root) AS b"
         )
-        distinct = merged.groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        stars, stats = measured(distinct, scratch_table, moved="count_if(moved)")
-        moved = stats["moved"]
-    roots = stars.selectExpr("root AS node", "root").distinct()
-    return stars.select("node", "root").unionByName(roots)

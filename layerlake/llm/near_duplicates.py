@@ -24,7 +24,7 @@ from layerlake.llm.grouping import (
     with_totals,
 )
 from layerlake.llm.shingles import pack_rows, shingle_sets, signatures
-from layerlake.operators.execution import scratch_table
+from layerlake.operators.execution import measured, scratch_table
 from layerlake.operators.joins import salted_join
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -53,12 +53,15 @@ def _linked_sets(
     """Each set that has a link, with its ``links`` and the ``leader`` of its class."""
     groups = connected_components(candidate_edges(sets, search)).withColumnRenamed("root", "group")
     members = scratch_table(sets.select("node", "size", "copies", "first").join(groups, "node"))
-    blocks = f"ceil(sum(size + {SET_LOAD}) / {block_load})"
-    wanted = with_totals(members, "group", "node", blocks=blocks).select("*", "first.*")
-    wanted = stored_lookup(wanted.drop("first"), large="count_if(blocks > 1)")
-    # A repeated row brings its text twice.
-    fetched = scratch_table(wanted.join(texts, KEY).drop(*KEY).distinct())
-    any_large = wanted.stats["large"] > 0
+    loads = members.groupBy("group").agg(F.ceil(F.sum(members["size"] + SET_LOAD) / block_load))
+    large = stored_lookup(loads.toDF("group", "blocks").where("blocks > 1"))
+    wanted = large.join(members, ["group"], "left").fillna({"blocks": 1})
+    wanted = stored_lookup(wanted.select("*", "first.*").drop("first"))
+    fetched, stats = measured(wanted.join(texts, KEY).drop(*KEY), scratch_table, texts="count(*)")
+    if stats["texts"] > wanted.stats["row_count"]:
+        # A repeated row has brought its text twice.
+        fetched = scratch_table(fetched.distinct())
+    any_large = large.stats["row_count"] > 0
     links = exact_links(fetched, search.threshold, shingle_words, block_load, any_large)
     links = scratch_table(links.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
