@@ -1,34 +1,23 @@
 """Flat binary files that tasks write one each, and read in byte ranges of bounded size."""
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.operators.execution import measured, scratch_table
-from layerlake.sources.files import StoragePath
+from layerlake.sources.files import StoragePath, arrow_location
 
 BLOCK_BYTES = 2**23
 _BLOCKS_PER_TASK = 16
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified path of Spark, which has no escapes."""
-    scheme, host, rest = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups()
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    system, base = pyarrow.fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}/")
-    return system, base.rstrip("/") + rest
-
-
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for random access, inside a task."""
-    system, name = _locate(path)
+    system, name = arrow_location(path)
     return system.open_input_file(name)
 
 
@@ -49,8 +38,8 @@ def part_file(folder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """
     task = TaskContext.get()
     path = f"{folder}/part-{task.partitionId():05}{suffix}"
-    system, final = _locate(path)
-    _, unfinished = _locate(f"{folder}/.attempt-{task.taskAttemptId()}")
+    system, final = arrow_location(path)
+    _, unfinished = arrow_location(f"{folder}/.attempt-{task.taskAttemptId()}")
     with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
         yield path, stream
     system.move(unfinished, final)

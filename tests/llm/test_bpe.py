@@ -26,6 +26,7 @@ _PIECES = [*" \n\t  　\x85\x1c'sa1!=Σİẹ́́각😀à", "'ll", "the"
 _PIECES += ["ab", " a", "<|endoftext|>", "<|", "ing ", "\r\n"]
 _RUNS = st.tuples(st.sampled_from(_PIECES), st.sampled_from([1, 1, 1, 2, 3, 17, 150]))
 TRICKY = st.lists(_RUNS, max_size=25).map(lambda runs: "".join(piece * n for piece, n in runs))
+LETTERS = st.text(st.characters(max_codepoint=0x52F) | st.sampled_from("  .,aZ"))
 
 
 @cache
@@ -54,10 +55,11 @@ def test_joined_leaves_equal_the_whole_text(name, value, leaf_chars):
 
 @with_each_tokenizer
 @settings(deadline=None, max_examples=150)
-@given(values=st.lists(TRICKY | st.text(), min_size=1, max_size=4))
+@given(values=st.lists(TRICKY | st.text() | LETTERS, min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_the_whole_text(name, values):
     packed = encoder(name).encode(pa.array(values)).to_pylist()
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [whole(name, v) for v in values]
+    for ids, value in zip(packed, values, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole(name, value)
 
 
 def test_a_join_in_prose_encodes_only_a_small_window(monkeypatch):
@@ -102,7 +104,8 @@ def test_repeated_rows_and_shared_or_null_ids_each_get_their_result(spark):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    rows = frame(spark, [(0, None), (1, [99_999, None, *whole(WORD, "a")])], "n int, ids array<int>")
+    partly_known = [99_999, None, *whole(WORD, "a")]
+    rows = frame(spark, [(0, None), (1, partly_known)], "n int, ids array<int>")
     assert tuples(bpe.decode(rows, tokenizer_path(WORD)).drop("ids")) == [(0, ""), (1, "a</w>")]
 
 

@@ -43,7 +43,7 @@ def either_join(request):
 def test_every_ten_words_of_an_item_are_found_and_no_nine(spark, either_join):
     item = prose(0, 40)
     excerpts = [item[start : start + size] for size in (9, 10) for start in range(31)]
-    texts = [text(prose(n + 1, n % 7), part, prose(-n - 99, n % 3)) for n, part in enumerate(excerpts)]
+    texts = [text(prose(n + 1, n % 7), part, prose(~n, n % 3)) for n, part in enumerate(excerpts)]
     rows = check(spark, texts, [(7, text(item))])
     assert [row.n_hit for row in rows] == [0] * 31 + [10] * 31
 

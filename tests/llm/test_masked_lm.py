@@ -78,7 +78,8 @@ def test_odd_rows_are_scored_by_their_texts_alone(spark):
             assert row.n_tokens == len(spaced_words(row.text))
             assert (row.pseudo_perplexity is None) == (row.n_tokens == 0)
             score = row.pseudo_log_likelihood
-            assert -math.inf < score <= 0 and score == pytest.approx(scores.setdefault(row.text, score))
+            assert -math.inf < score <= 0
+            assert score == pytest.approx(scores.setdefault(row.text, score))
         assert score_documents(docs.limit(0), model).count() == 0
 
 

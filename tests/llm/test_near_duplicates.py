@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from layerlake.llm import chosen_path, queries
 from layerlake.llm.chosen_path import Search
 from layerlake.llm.near_duplicates import drop_near_duplicates, jaccard_classes

@@ -35,7 +35,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         6: text(prose(6, 20_000)),
         None: text(prose(7, 3)),
     }
-    rows = [(n, value, None if n == 4 else "xx", None, len(value or "")) for n, value in texts.items()]
+    rows = [(n, own, None if n == 4 else "xx", None, len(own or "")) for n, own in texts.items()]
     docs = write_tables(spark, tmp_path, [*rows, rows[0]], [(0, text(item))])
     ids, dropped = bag(docs.select("doc_id")), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -86,7 +86,8 @@ def test_the_loss_of_shuffle_output_changes_nothing(spark, tiny):
         (queries.bpe_round_trip, "doc_id n_tokens ids_sha256:string decoded_sha256:string"),
         (
             queries.license_notices,
-            "doc_id n_words n_base first_word last_word base_labels:string labels:string score:double",
+            """doc_id n_words n_base first_word last_word base_labels:string labels:string
+            score:double""",
         ),
         (
             queries.quality_verdicts,

@@ -48,7 +48,7 @@ def test_shares_of_character_kinds(spark):
 
 
 def test_a_conjunction_and_a_threshold_are_recovered_from_noisy_labels(spark):
-    draws = (f"pmod(hash(id, '{name}'), 1000) / 1000 AS {name}" for name in ("x", "y", "z", "noise"))
+    draws = (f"pmod(hash(id, '{name}'), 1000) / 1000 AS {name}" for name in [*"xyz", "noise"])
     rows = spark.range(8000).selectExpr("id", *draws)
     truth = F.expr("x >= 0.8 OR (y < 0.3 AND z >= 0.5)")
     steps, label = dict.fromkeys("xyz", 0.05), truth != (F.col("noise") < 0.04)
@@ -70,7 +70,8 @@ def test_odd_rows_and_labels(spark):
     docs = corpus.with_clashing_columns(frame(spark, rows, DOCS), "kept", "N_WORDS", "rule", "poor")
     labels = frame(spark, [(None, 0), (1, None), (2, 0), (2, 1)], "doc_id long, quality int")
     statistics = quality.text_statistics(docs)
-    judged = quality.apply_quality_rules(statistics, quality.learn_quality_rules(statistics, labels))
+    rules = quality.learn_quality_rules(statistics, labels)
+    judged = quality.apply_quality_rules(statistics, rules)
     assert bag(judged.select("doc_id", "kept")) == {(None, True): 1, (1, False): 1, (2, True): 2}
     assert quality.text_statistics(docs.limit(0)).count() == 0
 

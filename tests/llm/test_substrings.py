@@ -25,7 +25,8 @@ def one_by_one(texts):
         for _, _, size, digest in chunk_texts(pa.array([value], pa.string()), 8).T.tolist():
             repeated += [digest in seen] * size
             seen.add(digest)
-        runs = (list(run) for flag, run in groupby(range(len(repeated)), repeated.__getitem__) if flag)
+        alike = groupby(range(len(repeated)), repeated.__getitem__)
+        runs = (list(run) for is_repeated, run in alike if is_repeated)
         yield {word for run in runs if len(run) >= 31 for word in run}
 
 
@@ -54,10 +55,10 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_every_repeat_of_fifty_words_is_cut_and_none_of_thirty(spark):
     draw = random.Random(0)
-    passages = [prose(seed, 50) for seed in range(150)] + [prose(-1 - n, 30) for n in range(999, 1099)]
+    passages = [prose(seed, 50 if seed < 150 else 30) for seed in range(250)]
     passages += [draw.choices("abcdefghijklmnopqrstuvwxyz", k=50) for _ in range(100)]
     texts = [
-        text([f"{copy}-{n}-{k}" for k in range(20)], passage, [f"{k}+{n}+{copy}" for k in range(20)])
+        text([f"{copy}{n}-{k}" for k in range(20)], passage, [f"{k}+{n}{copy}" for k in range(20)])
         for copy in (0, 1)
         for n, passage in enumerate(passages)
     ]
@@ -70,7 +71,9 @@ def test_every_repeat_of_fifty_words_is_cut_and_none_of_thirty(spark):
 
 def test_odd_texts_and_a_passage_in_a_third_of_them(spark, as_if_large):
     passage, lines = prose(0, 70), "\n".join([text(prose(1, 20))] * 9)
-    texts = [text(prose(n + 2, n % 40), passage * (n % 3 == 0), prose(-n, n % 9)) for n in range(240)]
+    texts = [
+        text(prose(n + 2, n % 40), passage * (n % 3 == 0), prose(-n, n % 9)) for n in range(240)
+    ]
     texts += [*ODD_TEXTS, *ODD_TEXTS, lines, f" {lines}\n", text(prose(5, 30_000), prose(5, 99))]
     check(by_id(remove_repeated_passages(documents(spark, texts))), texts)
 

@@ -81,7 +81,8 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, as_if_large):
     rows = [(n, "é" * 50) for n in range(90, 10, -1)] + [(11, "é" * 50), (None, "é" * 50)]
     rows += [(1, "x" * 99), (2, "x" * 99), (3, None), (4, ""), (None, "y" * 100), (None, "y" * 100)]
     ids, texts = zip(*rows)
-    pq.write_table(pa.table({"page_id": ids, "url": texts, "html": texts}), tmp_path / "pages.parquet")
+    pages = pa.table({"page_id": ids, "url": texts, "html": texts})
+    pq.write_table(pages, tmp_path / "pages.parquet")
     assert sum(row[3:] == ("revisit", 11) for row in check_job(spark, tmp_path)) == 80
 
 
