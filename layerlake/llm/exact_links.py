@@ -167,7 +167,8 @@ def _links_in_large(members: DataFrame, threshold: Fraction, block_load: int) ->
     tiles = (
         _blocks(members.where("fringe_blocks > 0"), *keys)
         .withColumn("partner", F.explode(F.expr(partners)))
-        .selectExpr("group", "least(block, partner) low", "greatest(block, partner) high", "members")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .select("group", "low", "high", "members")
     )
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:

@@ -64,7 +64,7 @@ def with_totals(
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    """Replace each batch of edges by stars with the same components, around their smallest nodes."""
+    """Replace each batch of edges by a star around the smallest node of each of its components."""
     for batch in batches:
         nodes, ends = np.unique([batch["a"], batch["b"]], return_inverse=True)
         roots = nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]

@@ -68,7 +68,8 @@ def _linked_sets(
     classes = connected_components(links.selectExpr("node AS a", "root AS b"))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = scratch_table(classes.join(totals, "node").join(members, "node"))
-    return with_totals(linked, "root", "node", leader="min(first)").select("node", "links", "leader")
+    led = with_totals(linked, "root", "node", leader="min(first)")
+    return led.select("node", "links", "leader")
 
 
 def _classes(texts: DataFrame, search: Search, shingle_words: int, block_load: int) -> DataFrame:
@@ -85,8 +86,8 @@ def _classes(texts: DataFrame, search: Search, shingle_words: int, block_load: i
     outcomes = sets.join(linked.hint("merge"), "node", "left").selectExpr(
         *_DIGEST, "copies - 1 + zeroifnull(links) AS n_links", "coalesce(leader, first) AS leader"
     )
-    rows = salted_join(signed.select(*KEY, *_DIGEST), outcomes.where("n_links > 0"), _DIGEST, "left")
-    return rows.select(
+    rows = signed.select(*KEY, *_DIGEST)
+    return salted_join(rows, outcomes.where("n_links > 0"), _DIGEST, "left").select(
         *KEY,
         F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("leader", F.struct(*KEY)).alias("leader"),

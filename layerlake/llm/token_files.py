@@ -38,7 +38,8 @@ def write_token_files(
     ids may be in either form that ``bpe.encode`` gives, and null is an empty document. Fails on an
     id that is the separator or does not fit.
     """
-    id_type, target = _id_type(separator, token_bytes), blocks.new_folder(encoded.sparkSession, folder)
+    id_type = _id_type(separator, token_bytes)
+    target = blocks.new_folder(encoded.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         if (first := next(batches, None)) is None:

@@ -66,7 +66,8 @@ def _reached_offsets(candidates: DataFrame, most_blocks: int) -> DataFrame:
     for _ in range(most_blocks.bit_length()):
         ahead = nodes.selectExpr("file", "offset AS jump", "jump AS further")
         landed = nodes.where("reached").selectExpr("file", "jump AS offset", "true AS landed")
-        jumped = nodes.join(ahead, ["file", "jump"], "left").join(landed, ["file", "offset"], "left")
+        jumped = nodes.join(ahead, ["file", "jump"], "left")
+        jumped = jumped.join(landed, ["file", "offset"], "left")
         changes = {"jump": F.col("further"), "reached": F.expr("reached OR landed IS NOT NULL")}
         nodes = scratch_table(jumped.withColumns(changes).drop("further", "landed"))
     return nodes.where("reached")

@@ -30,8 +30,8 @@ class Record(NamedTuple):
 def format_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """A record with those of the fields that have a value."""
     named = {**fields, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in named.items() if value is not None)]
-    record = b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
+    lines = (f"{name}: {value}" for name, value in named.items() if value is not None)
+    record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
     return zlib.compress(record, 1, _GZIP_WINDOW) if compress else record
 
 
