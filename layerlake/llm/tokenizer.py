@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from layerlake.llm.arrays import pack, unpack
+from layerlake.llm.arrays import offsets_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS, _CACHED_CHARS = 300_000, 40
 
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -31,6 +32,8 @@ _WORD_SPLITTERS = (
 _BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False}
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# The Latin, Greek and Cyrillic letters. None of them combines with a letter beside it.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,7 +54,10 @@ def _load(definition: str) -> Tokenizer:
 
 
 def _restarts_after_words(tokenizer: Tokenizer) -> bool:
-    """Whether a text's tokens are certainly those of its words, each with the space before it."""
+    """Whether a text's tokens are certainly those of its words, each with the space before it.
+
+    A full stop or comma after a letter begins a word too.
+    """
 
     def steps(stage, key: str) -> list[dict]:
         settings = json.loads(stage.__getstate__()) if stage is not None else {key: []}
@@ -67,10 +73,26 @@ def _restarts_after_words(tokenizer: Tokenizer) -> bool:
         all(among(step, _LOCAL_NORMALIZERS) for step in normalizers)
         and among(splitter, _WORD_SPLITTERS)
         and all(among(step, (_BYTE_MAPPING,)) for step in later)
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(t.rstrip or t.single_word or re.search(r"[\s.,]", t.content) for t in added)
     )
 
 
+def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How plain letters, and a space before them, reach the merges of a word-splitting tokenizer.
+
+    There are none if an added token could hide among such letters.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    letters = (letter for letter in _PLAIN_LETTERS if len(prepared(f"a{letter}a")) == 1)
+    return {ord(letter): prepared(letter)[0] for letter in letters} | {32: prepared(" a")[0][:-1]}
+
+
 class Encoder:
     """Texts to ids. Where the tokenizer allows it, each distinct word is encoded only once."""
 
@@ -79,6 +101,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = not parse_special_tokens
         self._by_word = _restarts_after_words(self._tokenizer)
         self._cache: dict[str, bytes] = {}
+        self._spellings = _plain_spellings(self._tokenizer) if self._by_word else {}
 
     def encode_each(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of a few texts, straight from the tokenizer."""
@@ -95,6 +118,8 @@ class Encoder:
         ends = np.flatnonzero(blank[1:] & (data[:-1] > ord(" "))) + 1
         doubtful = (data[ends - 1] >= 0x80) & np.isin(data[ends - 2], _WIDE_SPACE_BYTES)
         is_cut = np.zeros(len(data) + 1, bool)
+        after_letter = (data[:-1] | 32) - ord("a") < 26
+        is_cut[1:-1] = after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[ends[~doubtful]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).view(pa.large_string()).dictionary_encode()
@@ -102,12 +127,29 @@ class Encoder:
         return pack(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _known(self, distinct: pa.Array) -> pa.Array:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._cache]
-        self._cache.update(zip(new, (ids.tobytes() for ids in self.encode_each(new))))
-        return pa.array([self._cache[word] for word in words], pa.large_binary())
+        """The packed ids of distinct words. A full cache stays: frequent words came early."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._cache.get, words)), pa.large_binary())
+        new = words[known.is_null().to_numpy(zero_copy_only=False)]
+        encoded = self._encode_words(new)
+        if len(self._cache) < _CACHED_WORDS:
+            entries = zip(new, encoded.to_numpy(zero_copy_only=False))
+            self._cache.update(entry for entry in entries if len(entry[0]) <= _CACHED_CHARS)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        """Words of plain letters go straight to the merges, which is four times as fast."""
+        letters = "".join(map(chr, self._spellings.keys() - {32}))
+        is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        merge, ids, sizes = self._tokenizer.model.tokenize, [], []
+        for word in words:
+            if is_plain(word):
+                own = [token.id for token in merge(word.translate(self._spellings))]
+            else:
+                own = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids += own
+            sizes.append(len(own))
+        return pack(np.array(ids, ID_TYPE), offsets_of(sizes))
 
 
 class Decoder:
