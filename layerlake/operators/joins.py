@@ -11,10 +11,9 @@ from layerlake.functions.expressions import quoted
 from layerlake.operators.execution import checkpointed, measured
 from layerlake.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
 
-# Any key beyond the hottest thousand has less than a thousandth of the rows.
-_SALTED_KEYS = 1000
-_MOST_SALTS = 4096
-_STREAM_SALTS = 8
+# The most keys that are salted, and the most salts of one, per task of a shuffle. Any further key
+# has less than a quarter of a task's share of the rows, and further salts would find no idle task.
+_SALTS_PER_TASK, _LEAST_TASKS = 4, 256
 
 # A task is given so many pairs of one key for each row of one key that it may be given.
 _PAIRS_PER_ROW = 20
@@ -148,15 +147,21 @@ def _bytes(value: str, kind: DataType) -> str:
     return "8"
 
 
+def _most_salts(rows: DataFrame) -> int:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _SALTS_PER_TASK * max(tasks, _LEAST_TASKS)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The keys with too many rows for one task, and how many ways to split each.
 
-    Keys go by their ``xxhash64``, so null is one too. Only the hottest thousand are collected.
+    Keys go by their ``xxhash64``, so null is one too. How many are collected is bounded by the
+    number of shuffle partitions, whatever the data.
     """
-    limit = tuning(rows.sparkSession, HOT_KEY_ROWS)
+    limit, most = tuning(rows.sparkSession, HOT_KEY_ROWS), _most_salts(rows)
     counts = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
-    hottest = counts.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()
-    return {key: min(math.ceil(count / limit), _MOST_SALTS) for key, count in hottest}
+    hottest = counts.orderBy(F.desc("count")).limit(most).collect()
+    return {key: min(math.ceil(count / limit), most) for key, count in hottest}
 
 
 def salted_join(
@@ -164,8 +169,10 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled join that counts the keys of ``probe`` first, and deals out the hot ones."""
     if probe.isStreaming:
-        # A stream can't be counted ahead, so all its keys are dealt out alike.
-        probe, table = (rows.withColumn("_salts", F.lit(_STREAM_SALTS)) for rows in (probe, table))
+        # A stream can't be counted ahead, so all its keys are dealt out alike. The root balances
+        # a hot key's share per task against the copies of the whole table.
+        ways = math.isqrt(_most_salts(probe)) // _SALTS_PER_TASK
+        probe, table = (rows.withColumn("_salts", F.lit(ways)) for rows in (probe, table))
     elif hot := hot_keys(probe, keys):
         entries = ", ".join(f"({key}L, {ways})" for key, ways in hot.items())
         salts = probe.sparkSession.sql(f"VALUES {entries} AS salts(_key_hash, _salts)")

@@ -27,6 +27,11 @@ def compact_bronze(lake: Lake, spec: LayerSpec) -> DataFrame:
     later loads append there. No load may run meanwhile. Returns the counts per extract.
     """
     old = scan_bronze(lake.spark, lake.bronze_folder(spec.name), spec)
+    if old.inputFiles():
+        reader = lake.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        stored = reader.parquet(lake.bronze_folder(spec.name)).drop(*old.columns).columns
+        if stored:
+            raise ValueError(f"Compacting {spec.name} would lose its columns {', '.join(stored)}.")
     report = None
 
     def rewrite(folder: str) -> None:

@@ -143,6 +143,29 @@ def with_file_text(rows: DataFrame, root: str, path: str, text: str) -> DataFram
     return rows.mapInArrow(read, schema).withColumn(text, F.col(text).cast("string"))
 
 
+def list_files(folders: DataFrame, root: str, folder: str) -> DataFrame:
+    """Have the tasks list each row's ``folder`` below ``root``.
+
+    Returns the row once per file, with the file's ``name``, ``size`` and time ``modified``.
+    """
+    address = StoragePath(folders.sparkSession, root).qualified()
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_location(address)
+        for batch in batches:
+            for row, path in enumerate(_below(base, batch[folder])):
+                entries = system.get_file_info(pyarrow.fs.FileSelector(path))
+                if files := [entry for entry in entries if entry.is_file]:
+                    found = batch.take([row] * len(files))
+                    found = found.append_column("name", [file.base_name for file in files])
+                    found = found.append_column("size", [file.size for file in files])
+                    yield found.append_column("modified", [file.mtime_ns // 1000 for file in files])
+
+    schema = folders.selectExpr("*", "'' AS name", "0L AS size", "0L AS modified").schema
+    listed = folders.mapInArrow(list_each, schema)
+    return listed.withColumn("modified", F.timestamp_micros("modified"))
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files in a folder, as ``name`` and ``body``."""
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

@@ -1,22 +1,28 @@
 """The landing zone: pages as files under ``gis-raw/<layer>/<extract>/``, and a log of them.
 
-The log says which extract a file belongs to and when it came. It also shows the empty files,
-which Spark's file readers pass over, and it spares each load a listing of all that ever landed.
+The log says which extract a file belongs to and when it came. It spares each load a listing of all
+that ever landed.
 """
 
 import math
 
 from pyspark.sql import DataFrame
 
-from layerlake.functions.expressions import digest
-from layerlake.operators.execution import measured
-from layerlake.sources.files import read_folder, with_file_text, write_text_files
+from layerlake.functions.expressions import digest, text_array
+from layerlake.operators.execution import measured, spread
+from layerlake.sources.files import (
+    StoragePath,
+    list_files,
+    read_folder,
+    with_file_text,
+    write_text_files,
+)
 from layerlake.sources.lake import RAW_PREFIX, Lake
 
 LANDED_SCHEMA = """file_path string, layer string, ingest_ts string, landed_at timestamp,
     size bigint, stored_as string"""
 
-# Spark hides names that start with a dot or underscore, and can't open some others.
+# File systems and tools hide names that start with a dot or underscore, and refuse some others.
 # A page with such a path is stored under a plain one, and keeps its own for lineage.
 _STORED_AS = f"""if(file_path RLIKE '(^|/)(_|[.](?![.]/)|/|$)|:',
     '{RAW_PREFIX}renamed/' || {digest("file_path")}, file_path) AS stored_as"""
@@ -42,23 +48,26 @@ def land_pages(pages: DataFrame, lake: Lake) -> None:
 
 
 def discover_files(lake: Lake) -> None:
-    """Log the non-empty GeoJSON files that another program has put in the landing zone.
+    """Log the GeoJSON files that another program has put in the landing zone.
 
     Their extract's folder must be named for its UTC time, as in ``20241216T063000Z``,
     and a file must get its ``.geojson`` name only when it is complete.
     """
-    page = "'(" + RAW_PREFIX + "([^/]+)/([0-9]{8}T[0-9]{6}Z)/[^/]+[.]geojson)$'"
+    pattern = StoragePath(lake.spark, f"{lake.root}/{RAW_PREFIX}*/{'[0-9]' * 8}T{'[0-9]' * 6}Z")
+    extracts = ("/".join(path.split("/")[-2:]) for path in pattern.matches())
+    folders = spread(lake.spark.sql(f"SELECT explode({text_array(extracts)}) AS folder"))
+    files = list_files(folders, f"{lake.root}/{RAW_PREFIX}", "folder")
+    path = f"'{RAW_PREFIX}' || folder || '/' || name"
     with_separators = "'(....)(..)(..T..)(..)(..Z)', '$1-$2-$3:$4:$5'"
-    reader = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.load(f"{lake.root}/{RAW_PREFIX}").selectExpr(
-        f"regexp_extract(path, {page}, 1) AS file_path",
-        f"regexp_extract(path, {page}, 2) AS layer",
-        f"regexp_replace(regexp_extract(path, {page}, 3), {with_separators}) AS ingest_ts",
-        "modificationTime AS landed_at",
-        "length AS size",
-        f"regexp_extract(path, {page}, 1) AS stored_as",
+    found = files.where("endswith(name, '.geojson') AND NOT startswith(name, '.')").selectExpr(
+        f"{path} AS file_path",
+        "split_part(folder, '/', 1) AS layer",
+        f"regexp_replace(split_part(folder, '/', 2), {with_separators}) AS ingest_ts",
+        "modified AS landed_at",
+        "size",
+        f"{path} AS stored_as",
     )
-    fresh = found.where("file_path != ''").join(landed_files(lake), "file_path", "anti")
+    fresh = found.join(landed_files(lake), "file_path", "anti")
     fresh.hint("rebalance").write.parquet(lake.log_folder("landed"), mode="append")
 
 

@@ -20,7 +20,7 @@ from layerlake.session import shared_folder
 from layerlake.sources.bronze import append_bronze, register_bronze, scan_bronze
 from layerlake.sources.descriptors import layer_specs
 from layerlake.sources.files import StoragePath
-from layerlake.sources.landing import land_pages
+from layerlake.sources.landing import discover_files, land_pages
 from layerlake.sources.tables import read_table
 from layerlake.sources.versions import VersionedTable
 from layerlake.spec import FieldSpec, LayerSpec
@@ -276,6 +276,23 @@ def test_a_compaction_that_loses_rows_is_not_switched_to(spark, lake, monkeypatc
     assert spark.table("bronze.B_GIS_COUNTS").count() == 2 and stored_ids(lake) == [1, 2]
 
 
+def test_a_compaction_that_would_lose_a_column_is_refused(spark, lake):
+    append_bronze(history(spark, ("1", "5", "a", MARCH)), lake.bronze_folder("Counts"))
+    with pytest.raises(ValueError, match="would lose its columns N"):
+        maintenance.compact_bronze(lake, replace(COUNTS, fields=COUNTS.fields[:1]))
+
+
+def test_discovery_finds_empty_files_and_odd_layers_once(lake):
+    folder = Path(lake.root, "gis-raw/_Old layer/20240301T000000Z")
+    folder.mkdir(parents=True)
+    for name in ("empty.geojson", "unfinished.part", ".hidden.geojson"):
+        (folder / name).touch()
+    discover_files(lake)
+    discover_files(lake)
+    found = ingest.pending_pages(lake).select("layer", "ingest_ts", "body")
+    assert tuples(found) == [("_Old layer", MARCH, "")]
+
+
 def test_a_backfill_changes_only_the_lookups_and_can_add_a_layer(spark, tiny, tmp_path):
     bronze, folder = inputs.asset_history(spark, tiny.folder), str(tmp_path / "copy")
     everywhere = [(layer, "all", box(9e5, 1e5, 11e5, 3e5)) for layer in ("COUNCIL2021", "WARD")]
