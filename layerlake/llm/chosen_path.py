@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
@@ -105,7 +105,7 @@ def _agreement(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return SIGNATURE_SIZE - sum(np.bitwise_count(reduce(np.bitwise_or, planes)).T)
 
 
-def _brute_force(small: DataFrame, least_agreement: int) -> DataFrame:
+def _brute_force(small: DataFrame, sketched: DataFrame, least_agreement: int) -> DataFrame:
     """Edges that span the pairs with agreeing sketches in each bucket."""
 
     def span(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
@@ -125,7 +125,10 @@ def _brute_force(small: DataFrame, least_agreement: int) -> DataFrame:
         joined = roots != np.arange(len(nodes))
         yield nodes[joined], nodes[roots[joined]]
 
-    return map_groups(small, ["path"], span, "a long, b long")
+    # Most buckets have one set. Their rows end here, before a sketch makes them six times as wide.
+    size = F.count("*").over(Window.partitionBy("path")).alias("size")
+    shared = small.select("path", "node", size).where("size > 1").drop("size")
+    return map_groups(shared.join(sketched.hint("merge"), "node"), ["path"], span, "a long, b long")
 
 
 def _dense_buckets(large: DataFrame, threshold: float) -> DataFrame:
@@ -154,15 +157,15 @@ def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]
     roots = F.lit(arrays.mix(np.array(runs) + 1).view(np.int64).tolist()).cast("array<long>")
     sketch = sliced_udf(lambda: _sketches, "binary")("signature").alias("sketch")
     sets, levels, depth = sets.withColumn("paths", roots), 1, 0
-    small, edges = [], []
+    small, edges, passes = [], [], []
     while True:
         children = _children(F.col("paths"), search.threshold, levels).alias("paths")
-        members = scratch_table(sets.select("node", sketch, children))
-        members = members.selectExpr("explode(paths) AS path", "node", "sketch")
+        passes.append(scratch_table(sets.select("node", sketch, children)))
+        members = passes[-1].selectExpr("explode(paths) AS path", "node", "sketch")
         depth, levels = depth + levels, _LEVELS_PER_PASS
         buckets = members.groupBy("path").agg(F.expr("count(*) size"), F.expr("min(node) hub"))
         large = stored_lookup(buckets.where(F.col("size") > search.bucket_sets))
-        small.append(large.join(members, ["path"], "anti"))
+        small.append(large.join(members.drop("sketch"), ["path"], "anti"))
         if not large.stats["row_count"]:
             break
 
@@ -174,7 +177,8 @@ def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]
         sparse = dense.join(crowds.select("path", "node"), ["path"], "anti").groupBy("node")
         paths = sparse.agg(F.collect_list("path").alias("paths"))
         sets = scratch_table(sets.drop("paths").join(paths.hint("merge"), "node"))
-    compared = _brute_force(reduce(DataFrame.union, small), search.least_agreement())
+    sketched = passes[0].select("node", "sketch")
+    compared = _brute_force(reduce(DataFrame.union, small), sketched, search.least_agreement())
     return reduce(DataFrame.union, edges, compared), depth
 
 
