@@ -28,6 +28,12 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(sizes.fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(
     start: Callable[[], Callable[..., pa.Array]], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -45,6 +51,8 @@ def sliced_udf(
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arguments[0], limit):
                 yield compute(*(argument[part] for argument in arguments)).cast(arrow_type)
+        compute = batch = arguments = None
+        _release_memory()
 
     # Else Catalyst would copy the call into every filter on its result.
     return F.arrow_udf(over_columns, spark_type).asNondeterministic()
@@ -60,6 +68,7 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in produce(batches):
             yield pa.record_batch(list(columns), arrow_schema.names).cast(arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(typed, spark_schema)
 

@@ -17,11 +17,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import map_groups, sliced_udf
+from layerlake.llm.batches import map_groups, sliced_udf, with_fields
 from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.shingles import SIGNATURE_SIZE, pack_rows
 from layerlake.operators.execution import scratch_table
@@ -76,8 +76,15 @@ def _matrix(packed: pa.Array, dtype: np.typing.DTypeLike = np.uint32) -> np.ndar
     return arrays.unpack(packed, dtype)[0].reshape(len(packed), -1)
 
 
-def _children(paths: Column, threshold: float, levels: int) -> Column:
-    """The paths that a row's ``signature`` takes from some buckets, so many levels down."""
+def _sketches(tokens: np.ndarray) -> pa.Array:
+    """Four bits of each token, as four bit planes."""
+    digits = arrays.mix(tokens).astype(np.uint8)
+    planes = [np.packbits(digits >> bit & 1, axis=1) for bit in range(_SKETCH_BITS)]
+    return pack_rows(np.hstack(planes))
+
+
+def _descended(sets: DataFrame, threshold: float, levels: int) -> DataFrame:
+    """Each ``node`` with its ``sketch``, and the ``paths`` that it takes so many levels further."""
 
     def descend(packed: pa.Array, parents: pa.Array) -> pa.Array:
         tokens, taken = _matrix(packed), parents.flatten().to_numpy().view(np.uint64)
@@ -87,16 +94,11 @@ def _children(paths: Column, threshold: float, levels: int) -> Column:
             rows = np.repeat(rows, places)
             draws = arrays.mix(np.repeat(taken, places) + arrays.ranges(1, places).view(np.uint64))
             taken = arrays.mix(draws + tokens[rows, draws % SIGNATURE_SIZE])
-        return arrays.lists(taken.view(np.int64), rows, len(packed))
+        paths = arrays.lists(taken.view(np.int64), rows, len(packed))
+        return arrays.structs(sketch=_sketches(tokens), paths=paths)
 
-    return sliced_udf(lambda: descend, "array<long>")("signature", paths)
-
-
-def _sketches(packed: pa.Array) -> pa.Array:
-    """Four bits of each token, as four bit planes."""
-    digits = arrays.mix(_matrix(packed)).astype(np.uint8)
-    planes = [np.packbits(digits >> bit & 1, axis=1) for bit in range(_SKETCH_BITS)]
-    return pack_rows(np.hstack(planes))
+    found = sliced_udf(lambda: descend, "sketch binary, paths array<long>")("signature", "paths")
+    return with_fields(sets, found).select("node", "sketch", "paths")
 
 
 def _agreement(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -155,12 +157,10 @@ def _dense_buckets(large: DataFrame, threshold: float) -> DataFrame:
 def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]:
     """The edges that some runs find side by side, and the depth that they reach."""
     roots = F.lit(arrays.mix(np.array(runs) + 1).view(np.int64).tolist()).cast("array<long>")
-    sketch = sliced_udf(lambda: _sketches, "binary")("signature").alias("sketch")
     sets, levels, depth = sets.withColumn("paths", roots), 1, 0
     small, edges, passes = [], [], []
     while True:
-        children = _children(F.col("paths"), search.threshold, levels).alias("paths")
-        passes.append(scratch_table(sets.select("node", sketch, children)))
+        passes.append(scratch_table(_descended(sets, search.threshold, levels)))
         members = passes[-1].selectExpr("explode(paths) AS path", "node", "sketch")
         depth, levels = depth + levels, _LEVELS_PER_PASS
         buckets = members.groupBy("path").agg(F.expr("count(*) size"), F.expr("min(node) hub"))
@@ -179,7 +179,7 @@ def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]
         sets = scratch_table(sets.drop("paths").join(paths.hint("merge"), "node"))
     sketched = passes[0].select("node", "sketch")
     compared = _brute_force(reduce(DataFrame.union, small), sketched, search.least_agreement())
-    return reduce(DataFrame.union, edges, compared), depth
+    return reduce(DataFrame.union, edges, scratch_table(compared)), depth
 
 
 def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
