@@ -29,6 +29,15 @@ _CELLS_AT_ONCE = 2**21
 _LINKS = "node long, root long, links long"
 
 
+class Check(NamedTuple):
+    """How sets are compared. Unless links are ``counted``, only their components need be right."""
+
+    threshold: Fraction
+    shingle_words: int
+    block_load: int
+    counted: bool
+
+
 class _Block(NamedTuple):
     nodes: np.ndarray
     copies: np.ndarray
@@ -112,21 +121,26 @@ def _blocks(members: DataFrame, *keys: str) -> DataFrame:
     return members.groupBy(*keys).agg(F.collect_list(member).alias("members"))
 
 
-def _around_centres(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _around_centres(members: DataFrame, check: Check) -> DataFrame:
     """Replace ``tokens`` by the difference from the group's centre, and mark the ``core``.
 
     A set that lacks ``m`` tokens of centre ``C`` and has ``e`` others is in the core if
     ``m + threshold * e <= (1 - threshold) * |C| / 2``. Any two such sets reach the threshold.
-    That holds for any centre, so the majority of one block will do.
+    That holds for any centre, so the majority of one block will do. If links are not counted, the
+    centre is the set nearest to that majority, and the core is all sets that are linked to it.
     """
-    above, below = threshold.as_integer_ratio()
+    above, below = check.threshold.as_integer_ratio()
 
-    def majorities(samples: pa.Array) -> pa.Array:
-        def majority(sets: pa.Array) -> bytes:
-            tokens, counts = np.unique(arrays.unpack(sets, np.uint64)[0], return_counts=True)
-            return tokens[2 * counts > len(sets)].tobytes()
+    def centre_of(sets: pa.Array) -> bytes:
+        tokens, offsets = arrays.unpack(sets, np.uint64)
+        distinct, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        common = 2 * counts > len(sets)
+        if check.counted:
+            return distinct[common].tobytes()
+        return sets[arrays.row_sums(np.where(common[numbers], 1, -1), offsets).argmax()].as_py()
 
-        return pa.array([majority(sample.values) for sample in samples], pa.binary())
+    def centres_of(samples: pa.Array) -> pa.Array:
+        return pa.array([centre_of(sample.values) for sample in samples], pa.binary())
 
     def differences(centres: pa.Array, sets: pa.Array) -> pa.Array:
         found, core = [], []
@@ -136,20 +150,20 @@ def _around_centres(members: DataFrame, threshold: Fraction) -> DataFrame:
             missing = (len(difference) + len(centre) - len(tokens)) // 2
             radius = below * missing + above * (len(difference) - missing)
             found.append(difference.tobytes())
-            core.append(2 * radius <= (below - above) * len(centre))
+            core.append((2 if check.counted else 1) * radius <= (below - above) * len(centre))
         return arrays.structs(tokens=found, core=core)
 
     samples = members.where(F.pmod(F.xxhash64("node"), "blocks") == 0).groupBy("group")
     samples = samples.agg(F.collect_list("tokens").alias("sample"))
-    centre = sliced_udf(lambda: majorities, "binary")("sample").alias("centre")
+    centre = sliced_udf(lambda: centres_of, "binary")("sample").alias("centre")
     centred = stored_lookup(samples.select("group", centre)).join(members, ["group"], "left")
     difference = sliced_udf(lambda: differences, "tokens binary, core boolean")
     return with_fields(centred, difference("centre", "tokens")).drop("centre", "blocks")
 
 
-def _links_in_large(members: DataFrame, threshold: Fraction, block_load: int) -> DataFrame:
-    load = f"(octet_length(tokens) / 8 + {SET_LOAD}) / {block_load}"
-    members = scratch_table(_around_centres(scratch_table(members), threshold))
+def _links_in_large(members: DataFrame, check: Check) -> DataFrame:
+    load = f"(octet_length(tokens) / 8 + {SET_LOAD}) / {check.block_load}"
+    members = scratch_table(_around_centres(scratch_table(members), check))
     totals = members.groupBy("group").agg(
         F.expr(f"ceil(sum(if(core, 0, {load}))) AS fringe_blocks"),
         F.expr(f"ceil(sum(if(core, {load}, 0))) AS core_blocks"),
@@ -173,14 +187,12 @@ def _links_in_large(members: DataFrame, threshold: Fraction, block_load: int) ->
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
         for start, stop in zip(offsets, offsets[1:]):
-            yield _compare(batch["members"][start:stop], threshold)
+            yield _compare(batch["members"][start:stop], check.threshold)
 
     return map_groups(tiles, ["group", "low", "high"], compare, _LINKS).union(in_core)
 
 
-def exact_links(
-    members: DataFrame, threshold: float, shingle_words: int, block_load: int, any_large: bool
-) -> DataFrame:
+def exact_links(members: DataFrame, check: Check, any_large: bool) -> DataFrame:
     """Rows ``(node, root, links)``, of which a set may have several.
 
     ``members`` is a stored table with each set's ``node``, ``text``, ``size``, number of
@@ -188,10 +200,9 @@ def exact_links(
     ``links`` add up to the copies of all other sets that reach the threshold with it, and the
     edges ``(node, root)`` have the same components as these links.
     """
-    exact = Fraction(threshold).limit_denominator(10**6)
 
     def tokens(texts: pa.Array) -> pa.Array:
-        return arrays.pack(*shingle_sets(texts, shingle_words))
+        return arrays.pack(*shingle_sets(texts, check.shingle_words))
 
     def with_tokens(rows: DataFrame) -> DataFrame:
         return rows.withColumn("tokens", sliced_udf(lambda: tokens, "binary")("text")).drop("text")
@@ -199,10 +210,10 @@ def exact_links(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
             groups = (batch["members"][row : row + 1] for row in range(len(batch)))
-            yield np.hstack([_compare(group, exact) for group in groups])
+            yield np.hstack([_compare(group, check.threshold) for group in groups])
 
     small = _blocks(with_tokens(members.where("blocks = 1")), "group")
     links = map_batches(small.select("members"), compare, _LINKS)
     if not any_large:
         return links
-    return links.union(_links_in_large(with_tokens(members.where("blocks > 1")), exact, block_load))
+    return links.union(_links_in_large(with_tokens(members.where("blocks > 1")), check))

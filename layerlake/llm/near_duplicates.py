@@ -5,6 +5,8 @@ Documents with equal shingle sets are counted and searched as one. The chosen-pa
 then checked on the whole sets (``exact_links``). So no link is reported that isn't one.
 """
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from layerlake.llm import arrays
 from layerlake.llm.batches import sliced_udf, unused_name, with_fields
 from layerlake.llm.chosen_path import Search, candidate_edges
-from layerlake.llm.exact_links import SET_LOAD, exact_links
+from layerlake.llm.exact_links import SET_LOAD, Check, exact_links
 from layerlake.llm.grouping import (
     KEY,
     NULL_ID,
@@ -47,22 +49,19 @@ def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
     return scratch_table(signed.drop("text"))
 
 
-def _linked_sets(
-    texts: DataFrame, sets: DataFrame, search: Search, shingle_words: int, block_load: int
-) -> DataFrame:
+def _linked_sets(texts: DataFrame, sets: DataFrame, search: Search, check: Check) -> DataFrame:
     """Each set that has a link, with its ``links`` and the ``leader`` of its class."""
     groups = connected_components(candidate_edges(sets, search)).withColumnRenamed("root", "group")
     members = scratch_table(sets.select("node", "size", "copies", "first").join(groups, "node"))
-    loads = members.groupBy("group").agg(F.ceil(F.sum(members["size"] + SET_LOAD) / block_load))
-    large = stored_lookup(loads.toDF("group", "blocks").where("blocks > 1"))
+    blocks = F.expr(f"ceil(sum(size + {SET_LOAD}) / {check.block_load}) AS blocks")
+    large = stored_lookup(members.groupBy("group").agg(blocks).where("blocks > 1"))
     wanted = large.join(members, ["group"], "left").fillna({"blocks": 1})
     wanted = stored_lookup(wanted.select("*", "first.*").drop("first"))
     fetched, stats = measured(wanted.join(texts, KEY).drop(*KEY), scratch_table, texts="count(*)")
     if stats["texts"] > wanted.stats["row_count"]:
         # A repeated row has brought its text twice.
         fetched = scratch_table(fetched.distinct())
-    any_large = large.stats["row_count"] > 0
-    links = exact_links(fetched, search.threshold, shingle_words, block_load, any_large)
+    links = exact_links(fetched, check, any_large=large.stats["row_count"] > 0)
     links = scratch_table(links.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
     classes = connected_components(links.selectExpr("node AS a", "root AS b"))
@@ -72,8 +71,15 @@ def _linked_sets(
     return led.select("node", "links", "leader")
 
 
-def _classes(texts: DataFrame, search: Search, shingle_words: int, block_load: int) -> DataFrame:
-    """For each row its key, ``n_links``, and the ``leader``: the smallest key in its class."""
+def _classes(
+    texts: DataFrame, search: Search, shingle_words: int, block_load: int, counted: bool
+) -> DataFrame:
+    """For each row its key, ``n_links``, and the ``leader``: the smallest key in its class.
+
+    Unless links are ``counted``, ``n_links`` tells only whether there are any.
+    """
+    threshold = Fraction(search.threshold).limit_denominator()
+    check = Check(threshold, shingle_words, block_load, counted)
     signed = _signed(texts, shingle_words)
     sets = signed.where("size > 0").groupBy(*_DIGEST, "size")
     sets = sets.agg(
@@ -82,7 +88,7 @@ def _classes(texts: DataFrame, search: Search, shingle_words: int, block_load: i
         F.any_value("signature").alias("signature"),
     )
     sets = scratch_table(sets.withColumn("node", F.monotonically_increasing_id()))
-    linked = _linked_sets(texts, sets, search, shingle_words, block_load)
+    linked = _linked_sets(texts, sets, search, check)
     outcomes = sets.join(linked.hint("merge"), "node", "left").selectExpr(
         *_DIGEST, "copies - 1 + zeroifnull(links) AS n_links", "coalesce(leader, first) AS leader"
     )
@@ -114,7 +120,8 @@ def jaccard_classes(
     fewer than ``shingle_words`` words is one shingle. One without words, or null, has no links.
     A task compares blocks of about ``block_load`` shingles; results do not depend on that.
     """
-    classes = _classes(keyed_texts(docs, id_col, text_col), search, shingle_words, block_load)
+    texts = keyed_texts(docs, id_col, text_col)
+    classes = _classes(texts, search, shingle_words, block_load, counted=True)
     return classes.select(
         F.nullif("id", F.lit(NULL_ID)).alias(id_col),
         F.nullif("leader.id", F.lit(NULL_ID)).alias("class_id"),
@@ -135,7 +142,8 @@ def drop_near_duplicates(
     Null ids come last. A tie is decided by a hash of the text, then of the whole row, so one of
     several repeated rows stays. Rows without words all stay.
     """
-    classes = _classes(keyed_texts(docs, id_col, text_col), search, shingle_words, block_load)
+    texts = keyed_texts(docs, id_col, text_col)
+    classes = _classes(texts, search, shingle_words, block_load, counted=False)
     leads = (F.struct(*KEY) == F.col("leader")).alias("leads")
     surplus = classes.where("n_links > 0").groupBy(*KEY, leads).count()
     surplus = surplus.where("NOT leads OR count > 1").drop("count")

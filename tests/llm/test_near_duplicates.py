@@ -65,6 +65,12 @@ def test_a_large_group_with_a_fringe_beside_texts_that_share_a_passage(spark, as
     assert tuples(found) == brute_force(texts)
 
 
+def test_one_document_of_a_large_loose_group_stays_and_all_that_are_too_far_from_it(spark):
+    texts = [edited(prose(0, 300), seed, 1 + seed % 9) for seed in range(300)]
+    kept = drop_near_duplicates(documents(spark, texts), block_load=20_000).select("doc_id")
+    assert tuples(kept) == [(row,) for row, first, _ in brute_force(texts) if row == first]
+
+
 def test_another_threshold(spark):
     texts = [edited(prose(seed % 5, 100), seed, seed % 11) for seed in range(80)]
     assert tuples(jaccard_classes(documents(spark, texts), Search(0.6))) == brute_force(texts, 60)
