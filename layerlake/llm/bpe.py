@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
-from layerlake.llm.arrays import unpack, unpack_ids
-from layerlake.llm.batches import sliced_udf, text_of
-from layerlake.llm.tokenizer import ID_TYPE, Decoder, Encoder, share_definition
+from layerlake.llm.arrays import structs, unpack, unpack_ids
+from layerlake.llm.batches import sliced_udf, text_of, with_fields
+from layerlake.llm.tokenizer import ID_TYPE, Decoder, Encoder, load_tokenizer, share_definition
 
 _FIRST_WINDOW_CHARS = 64
 # One token would do for the merges. The others give the normaliser and the splitter their context.
 _AGREEING_TOKENS = 8
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 
 
 class Encoded(NamedTuple):
@@ -88,6 +88,7 @@ def encode(
     tokenizer_file: str,
     leaf_chars: int = 2**15,
     packed: bool = False,
+    decoded: bool = False,
     parse_special_tokens: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -95,22 +96,30 @@ def encode(
     """Each row's id and ``ids``, the tokens that the ``tokenizers`` library gives its whole text.
 
     Nothing is added, cut or padded. ``ids`` is an array of integers or, if ``packed``, a binary of
-    little-endian 32-bit integers. Without ``parse_special_tokens``, the spelling of a special
-    token in a text is ordinary text. A null text has no tokens. Ids may be null or shared, and a
-    repeated row gives a repeated result. Only texts longer than ``leaf_chars`` are shuffled.
+    little-endian 32-bit integers. ``decoded`` adds what ``decode`` would, without the second Python
+    worker and tokenizer that this would take in each task. Without ``parse_special_tokens``, the
+    spelling of a special token in a text is ordinary text.
+
+    A null text has no tokens. Ids may be null or shared, and a repeated row gives a repeated
+    result. Only texts longer than ``leaf_chars`` are shuffled.
     """
     if leaf_chars < 1:
         raise ValueError("A leaf needs at least one character.")
     definition = share_definition(docs.sparkSession, tokenizer_file)
-    ids_type = "binary" if packed else "array<int>"
 
-    def with_encoder(compute: Callable[[Encoder, pa.Array], pa.Array], result_type: str):
+    def with_encoder(compute: Callable[[Encoder, pa.Array], pa.Array], packed: bool, decoded: bool):
         def start() -> Callable[[pa.Array], pa.Array]:
-            encoder = Encoder(definition.value, parse_special_tokens)
-            if result_type == "binary":
-                return lambda values: compute(encoder, values)
-            return lambda values: _as_lists(compute(encoder, values))
+            tokenizer = load_tokenizer(definition.value)
+            encoder, decoder = Encoder(tokenizer, parse_special_tokens), Decoder(tokenizer)
+
+            def results(values: pa.Array) -> pa.Array:
+                ids = compute(encoder, values)
+                texts = {"decoded": decoder.decode(*unpack_ids(ids))} if decoded else {}
+                return structs(ids=ids if packed else _as_lists(ids), **texts)
+
+            return results
 
+        result_type = f"ids {'binary' if packed else 'array<int>'}" + ", decoded string" * decoded
         return sliced_udf(start, result_type, _SLICE_BYTES)
 
     def cut(texts: pa.Array) -> pa.Array:
@@ -127,20 +136,21 @@ def encode(
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     # Bytes are counted at once, characters one by one.
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    short = texts.where(~is_long).select("id", with_encoder(Encoder.encode, ids_type)("text"))
+    at_once = with_encoder(Encoder.encode, packed, decoded)("text").alias("result")
+    short = texts.where(~is_long).select("id", at_once)
 
     pieces = sliced_udf(lambda: cut, "array<string>")("text").alias("pieces")
     leaves = texts.where(is_long).select("id", F.md5("text").alias("tree"), pieces)
     leaves = leaves.select("id", "tree", F.posexplode("pieces").alias("leaf", "text"))
     # This shuffle deals the leaves out to all tasks, and those of a repeated row only once.
     dealt = leaves.groupBy("id", "tree", "leaf", "text").agg(F.count("*").alias("copies"))
-    encoded = dealt.withColumn("ids", with_encoder(Encoder.encode, "binary")("text"))
+    encoded = with_fields(dealt, with_encoder(Encoder.encode, packed=True, decoded=False)("text"))
     trees = encoded.groupBy("id", "tree", "copies").agg(
         F.sort_array(F.collect_list(F.struct("leaf", "text", "ids"))).alias("leaves")
     )
-    joined = trees.select("id", "copies", with_encoder(join_trees, ids_type)("leaves").alias("ids"))
-    long = joined.selectExpr("id", "ids", "explode(sequence(1, copies))").select("id", "ids")
-    return short.union(long).toDF(id_col, "ids")
+    roots = trees.withColumn("result", with_encoder(join_trees, packed, decoded)("leaves"))
+    long = roots.selectExpr("id", "result", "explode(sequence(1, copies))").select("id", "result")
+    return short.union(long).select(F.col("id").alias(id_col), "result.*")
 
 
 def decode(
@@ -153,7 +163,7 @@ def decode(
     definition = share_definition(rows.sparkSession, tokenizer_file)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        decoder = Decoder(definition.value)
+        decoder = Decoder(load_tokenizer(definition.value))
         return lambda ids: decoder.decode(*unpack_ids(ids))
 
     return rows.withColumn(text_col, sliced_udf(start, "string", _SLICE_BYTES)(column(ids_col)))

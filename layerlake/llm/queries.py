@@ -43,9 +43,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens and digests of their ids and their decoded text."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER)
+    return bpe.encode(docs, tokenizer, packed=True, decoded=True).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

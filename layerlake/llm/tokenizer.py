@@ -46,7 +46,8 @@ def share_definition(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-def _load(definition: str) -> Tokenizer:
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON definition, without any truncation or padding that it asks for."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -96,8 +97,8 @@ def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
 class Encoder:
     """Texts to ids. Where the tokenizer allows it, each distinct word is encoded only once."""
 
-    def __init__(self, definition: str, parse_special_tokens: bool = True):
-        self._tokenizer = _load(definition)
+    def __init__(self, tokenizer: Tokenizer, parse_special_tokens: bool = True):
+        self._tokenizer = tokenizer
         self._tokenizer.encode_special_tokens = not parse_special_tokens
         self._by_word = _restarts_after_words(self._tokenizer)
         self._cache: dict[str, bytes] = {}
@@ -155,8 +156,8 @@ class Encoder:
 class Decoder:
     """Ids to texts, special tokens included. Ids outside the vocabulary are skipped."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         size = max(self._tokenizer.get_vocab().values()) + 1
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(size)), pa.string())
 

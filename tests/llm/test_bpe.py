@@ -36,7 +36,7 @@ def library(name):
 
 @cache
 def encoder(name):
-    return Encoder(Path(tokenizer_path(name)).read_text())
+    return Encoder(library(name))
 
 
 def whole(name, value):
@@ -75,11 +75,12 @@ def test_a_join_in_prose_encodes_only_a_small_window(monkeypatch):
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_and_long_texts_encode_and_decode_as_in_the_library(spark, name, packed):
     texts = [*ODD_TEXTS, text(prose(0, 3000)), "".join(prose(1, 2000)), "a<|endoftext|>b" * 200]
-    encoded = bpe.encode(documents(spark, texts), tokenizer_path(name), 1000, packed)
-    for row, value in zip(by_id(bpe.decode(encoded, tokenizer_path(name))), texts, strict=True):
+    encoded = bpe.encode(documents(spark, texts), tokenizer_path(name), 1000, packed, decoded=True)
+    rows = by_id(bpe.decode(encoded, tokenizer_path(name), text_col="again"))
+    for row, value in zip(rows, texts, strict=True):
         ids = np.frombuffer(row.ids, "<u4").tolist() if packed else row.ids
         assert ids == whole(name, value)
-        assert row.decoded == library(name).decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.again == library(name).decode(ids, skip_special_tokens=False)
         assert name == WORD or row.decoded == (value or "")
 
 
