@@ -53,9 +53,11 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = bpe.encode(docs, tokenizer_path(WORD_TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's token ``ids``, their number and a digest of their decoded text. Null is empty."""
+    encoded = bpe.encode(docs, tokenizer_path(WORD_TOKENIZER), decoded=True)
+    return encoded.selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
