@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
 from layerlake.llm import blocks
-from layerlake.llm.arrays import unpack_ids
-from layerlake.llm.batches import map_batches, slices
+from layerlake.llm.arrays import unpack
+from layerlake.llm.batches import map_batches, slices, text_of
+from layerlake.llm.tokenizer import ID_TYPE, Encoder, load_tokenizer, share_definition
 from layerlake.operators.execution import scratch_table
 
+_SLICE_BYTES = 2**20
+
 
 def _id_type(separator: int, token_bytes: int) -> np.dtype:
     if token_bytes not in (2, 4) or not 0 <= separator < 256**token_bytes:
@@ -25,37 +28,40 @@ def _id_type(separator: int, token_bytes: int) -> np.dtype:
 
 
 def write_token_files(
-    encoded: DataFrame,
+    docs: DataFrame,
+    tokenizer_file: str,
     folder: str,
     separator: int,
     token_bytes: int = 2,
     id_col: str = "doc_id",
-    ids_col: str = "ids",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Write one little-endian file per partition into a new folder.
+    """Encode whole texts into a new folder, one little-endian file per partition, with no shuffle.
 
-    Returns each row's id with its ``file`` and its ``document`` number in that file, from 0. The
-    ids may be in either form that ``bpe.encode`` gives, and null is an empty document. Fails on an
-    id that is the separator or does not fit.
+    Returns each row's id with its ``file`` and its ``document`` number in that file, from 0. A null
+    text is an empty document, and a special token's spelling is ordinary text. Ids may be null and
+    rows may repeat. Fails on a token that is the separator or does not fit.
     """
     id_type = _id_type(separator, token_bytes)
-    target = blocks.new_folder(encoded.sparkSession, folder)
+    definition = share_definition(docs.sparkSession, tokenizer_file)
+    target = blocks.new_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         if (first := next(batches, None)) is None:
             return
+        encoder = Encoder(load_tokenizer(definition.value), parse_special_tokens=False)
         with blocks.part_file(target, ".bin") as (path, stream):
             done = 0
             for batch in chain([first], batches):
-                for part in slices(batch["ids"]):
-                    ids, offsets = unpack_ids(batch["ids"][part])
+                for part in slices(batch["text"], _SLICE_BYTES):
+                    ids, offsets = unpack(encoder.encode(batch["text"][part]), ID_TYPE)
                     if (ids == separator).any() or ids.max(initial=0) > np.iinfo(id_type).max:
                         raise ValueError("A document holds the separator or too large an id.")
                     stream.write(np.insert(ids.astype(id_type), offsets[1:], separator))
                 yield batch["id"], pa.repeat(path, len(batch)), np.arange(len(batch)) + done
                 done += len(batch)
 
-    rows = encoded.select(column(id_col).cast("long").alias("id"), column(ids_col).alias("ids"))
+    rows = docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     written = scratch_table(map_batches(rows, write, "id long, file string, document long"))
     return written.withColumnRenamed("id", id_col)
 

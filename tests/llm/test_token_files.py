@@ -4,14 +4,16 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from layerlake.llm.token_files import count_tokens, write_token_files
+from layerlake.llm.tokenizer import tokenizer_path
 from tests.comparing import frame, tuples
 from tests.llm import corpus
-from tests.llm.corpus import bag
+from tests.llm.corpus import DOCS, ODD_TEXTS, bag, documents, prose, text
 
 END = 0x0101
-ENCODED = "doc_id long, ids array<int>"
+TOKENIZER, END_OF_TEXT = "byte_bpe_50k.json", 50256
 
 
 @pytest.mark.parametrize(("token_bytes", "block_bytes"), [(2, 1), (2, 64), (4, 30), (4, 2**20)])
@@ -28,23 +30,26 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, bloc
 
 
 def test_written_documents_are_counted_again(spark, tmp_path):
-    rows = [(n, list(range(n % 200))) for n in range(500)] + [(None, None), (1, [0]), (1, [0])]
-    encoded = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, t array<int>"), "file")
-    order = write_token_files(encoded.repartition(3), str(tmp_path / "out"), END, ids_col="t")
-    counts = count_tokens(spark, str(tmp_path / "out"), END, block_bytes=1000)
+    rows = [(n, text(prose(n, n))) for n in range(99)] + [(None, value) for value in ODD_TEXTS]
+    rows += [(1, "a<|endoftext|>b")] * 2
+    docs, folder = corpus.with_clashing_columns(frame(spark, rows, DOCS), "file"), f"{tmp_path}/out"
+    order = write_token_files(docs.repartition(3), tokenizer_path(TOKENIZER), folder, END_OF_TEXT)
+    counts = count_tokens(spark, folder, END_OF_TEXT, block_bytes=1000)
     found = order.join(counts, ["file", "document"], "full").select("doc_id", "n_tokens")
-    assert bag(found) == bag((n, len(ids or [])) for n, ids in rows)
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER))
+    tokenizer.encode_special_tokens = True
+    assert bag(found) == bag((n, len(tokenizer.encode(value or ""))) for n, value in rows)
 
 
 def test_an_empty_table_gives_no_files_and_no_documents(spark, tmp_path):
-    assert write_token_files(frame(spark, [], ENCODED), str(tmp_path / "out"), END).count() == 0
-    assert count_tokens(spark, str(tmp_path / "out"), END).count() == 0
+    folder = f"{tmp_path}/out"
+    assert write_token_files(documents(spark, []), tokenizer_path(TOKENIZER), folder, END).isEmpty()
+    assert count_tokens(spark, folder, END).isEmpty()
 
 
-@pytest.mark.parametrize("token", [END, 2**16, -1])
-def test_an_id_that_would_corrupt_a_file_leaves_none(spark, tmp_path, token):
-    with pytest.raises(Exception, match="separator or too large"):
-        write_token_files(frame(spark, [(0, [token])], ENCODED), str(tmp_path / "out"), END)
+def test_a_separator_that_is_an_ordinary_token_leaves_no_file(spark, tmp_path):
+    with pytest.raises(Exception, match="holds the separator"):
+        write_token_files(documents(spark, ["!"]), tokenizer_path(TOKENIZER), f"{tmp_path}/out", 0)
     assert not list((tmp_path / "out").glob("part-*"))
 
 
