@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from layerlake.functions.expressions import column
 from layerlake.llm.arrays import structs, unpack, unpack_ids
 from layerlake.llm.batches import sliced_udf, text_of, with_fields
-from layerlake.llm.tokenizer import ID_TYPE, Decoder, Encoder, load_tokenizer, share_definition
+from layerlake.llm.tokenizer import ID_TYPE, Decoder, Encoder, share_tokenizer
 
 _FIRST_WINDOW_CHARS = 64
 # One token would do for the merges. The others give the normaliser and the splitter their context.
@@ -105,16 +105,16 @@ def encode(
     """
     if leaf_chars < 1:
         raise ValueError("A leaf needs at least one character.")
-    definition = share_definition(docs.sparkSession, tokenizer_file)
+    shared = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def with_encoder(compute: Callable[[Encoder, pa.Array], pa.Array], packed: bool, decoded: bool):
         def start() -> Callable[[pa.Array], pa.Array]:
-            tokenizer = load_tokenizer(definition.value)
-            encoder, decoder = Encoder(tokenizer, parse_special_tokens), Decoder(tokenizer)
+            encoder = Encoder(shared.value, parse_special_tokens)
+            decoder = Decoder(shared.value) if decoded else None
 
             def results(values: pa.Array) -> pa.Array:
                 ids = compute(encoder, values)
-                texts = {"decoded": decoder.decode(*unpack_ids(ids))} if decoded else {}
+                texts = {"decoded": decoder.decode(*unpack_ids(ids))} if decoder else {}
                 return structs(ids=ids if packed else _as_lists(ids), **texts)
 
             return results
@@ -160,10 +160,10 @@ def decode(
 
     The ids may be in either form that ``encode`` gives. Null ids give an empty text.
     """
-    definition = share_definition(rows.sparkSession, tokenizer_file)
+    shared = share_tokenizer(rows.sparkSession, tokenizer_file)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        decoder = Decoder(load_tokenizer(definition.value))
+        decoder = Decoder(shared.value)
         return lambda ids: decoder.decode(*unpack_ids(ids))
 
     return rows.withColumn(text_col, sliced_udf(start, "string", _SLICE_BYTES)(column(ids_col)))

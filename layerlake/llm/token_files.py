@@ -15,7 +15,7 @@ from layerlake.functions.expressions import column
 from layerlake.llm import blocks
 from layerlake.llm.arrays import unpack
 from layerlake.llm.batches import map_batches, slices, text_of
-from layerlake.llm.tokenizer import ID_TYPE, Encoder, load_tokenizer, share_definition
+from layerlake.llm.tokenizer import ID_TYPE, Encoder, share_tokenizer
 from layerlake.operators.execution import scratch_table
 
 _SLICE_BYTES = 2**20
@@ -43,13 +43,13 @@ def write_token_files(
     rows may repeat. Fails on a token that is the separator or does not fit.
     """
     id_type = _id_type(separator, token_bytes)
-    definition = share_definition(docs.sparkSession, tokenizer_file)
+    shared = share_tokenizer(docs.sparkSession, tokenizer_file)
     target = blocks.new_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         if (first := next(batches, None)) is None:
             return
-        encoder = Encoder(load_tokenizer(definition.value), parse_special_tokens=False)
+        encoder = Encoder(shared.value, parse_special_tokens=False)
         with blocks.part_file(target, ".bin") as (path, stream):
             done = 0
             for batch in chain([first], batches):

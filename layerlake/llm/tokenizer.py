@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +40,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_definition(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors. Its size does not depend on the corpus."""
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Send a JSON file's tokenizer to the executors, without any truncation or padding.
 
-
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition, without any truncation or padding that it asks for."""
-    tokenizer = Tokenizer.from_str(definition)
+    Its size does not depend on the corpus. A worker loads it once for all its tasks, which matters
+    because the library never frees the word cache of a tokenizer.
+    """
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return spark.sparkContext.broadcast(tokenizer)
 
 
 def _restarts_after_words(tokenizer: Tokenizer) -> bool:
