@@ -7,12 +7,15 @@ That is enough because a token sequence is the BPE encoding of its text as soon
 neighbours is (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
@@ -34,12 +37,18 @@ class Encoded(NamedTuple):
 
 
 def halves(text: str, leaf_chars: int) -> Iterator[str]:
-    """The leaves that come of halving a text until no piece is longer than ``leaf_chars``."""
-    if len(text) <= leaf_chars:
-        yield text
+    """The leaves that come of halving a text until no piece is longer than ``leaf_chars``.
+
+    Combining marks stay with their letter, since normalising can move them any distance.
+    """
+    middle = len(text) // 2
+    places = chain(range(middle, len(text)), range(middle - 1, 0, -1))
+    cuts = (place for place in places if not unicodedata.category(text[place]).startswith("M"))
+    if len(text) > leaf_chars and (cut := next(cuts, None)):
+        yield from halves(text[:cut], leaf_chars)
+        yield from halves(text[cut:], leaf_chars)
     else:
-        yield from halves(text[: len(text) // 2], leaf_chars)
-        yield from halves(text[len(text) // 2 :], leaf_chars)
+        yield text
 
 
 def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
@@ -83,13 +92,58 @@ def _as_lists(packed: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+def _join_trees(encoder: Encoder, trees: pa.Array) -> pa.Array:
+    def root(tree: pa.Scalar) -> bytes:
+        leaves = [Encoded(row["text"], np.frombuffer(row["ids"], ID_TYPE)) for row in tree.as_py()]
+        return concatenate(encoder, leaves).ids.tobytes()
+
+    return pa.array(map(root, trees), pa.large_binary())
+
+
+def _encoding_udf(
+    tokenizer: Broadcast,
+    compute: Callable[[Encoder, pa.Array], pa.Array],
+    packed: bool = True,
+    decoded: bool = False,
+) -> Callable[[str], Column]:
+    """A UDF for a struct of the ``ids`` that ``compute`` gives, and their text if ``decoded``."""
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = Encoder(tokenizer.value), Decoder(tokenizer.value) if decoded else None
+
+        def results(values: pa.Array) -> pa.Array:
+            ids = compute(encoder, values)
+            texts = {"decoded": decoder.decode(*unpack_ids(ids))} if decoder else {}
+            return structs(ids=ids if packed else _as_lists(ids), **texts)
+
+        return results
+
+    result_type = f"ids {'binary' if packed else 'array<int>'}" + ", decoded string" * decoded
+    return sliced_udf(start, result_type, _SLICE_BYTES)
+
+
+def _encoded_leaves(texts: DataFrame, tokenizer: Broadcast, leaf_chars: int) -> DataFrame:
+    """For each distinct row its ``id``, its number of ``copies``, and its ``leaves`` in order."""
+
+    def cut(values: pa.Array) -> pa.Array:
+        return pa.array([list(halves(text, leaf_chars)) for text in values.to_pylist()])
+
+    pieces = sliced_udf(lambda: cut, "array<string>")("text").alias("pieces")
+    leaves = texts.select("id", F.sha2("text", 256).alias("tree"), pieces)
+    leaves = leaves.select("id", "tree", F.posexplode("pieces").alias("leaf", "text"))
+    # This shuffle deals the leaves out to all tasks, and those of a repeated row only once.
+    dealt = leaves.groupBy("id", "tree", "leaf", "text").agg(F.count("*").alias("copies"))
+    encoded = with_fields(dealt, _encoding_udf(tokenizer, Encoder.encode)("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("leaf", "text", "ids")))
+    return encoded.groupBy("id", "tree", "copies").agg(in_order.alias("leaves"))
+
+
 def encode(
     docs: DataFrame,
     tokenizer_file: str,
     leaf_chars: int = 2**15,
     packed: bool = False,
     decoded: bool = False,
-    parse_special_tokens: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -97,59 +151,26 @@ def encode(
 
     Nothing is added, cut or padded. ``ids`` is an array of integers or, if ``packed``, a binary of
     little-endian 32-bit integers. ``decoded`` adds what ``decode`` would, without the second Python
-    worker and tokenizer that this would take in each task. Without ``parse_special_tokens``, the
-    spelling of a special token in a text is ordinary text.
+    worker and tokenizer that this would take in each task.
 
     A null text has no tokens. Ids may be null or shared, and a repeated row gives a repeated
     result. Only texts longer than ``leaf_chars`` are shuffled.
     """
     if leaf_chars < 1:
         raise ValueError("A leaf needs at least one character.")
-    shared = share_tokenizer(docs.sparkSession, tokenizer_file)
-
-    def with_encoder(compute: Callable[[Encoder, pa.Array], pa.Array], packed: bool, decoded: bool):
-        def start() -> Callable[[pa.Array], pa.Array]:
-            encoder = Encoder(shared.value, parse_special_tokens)
-            decoder = Decoder(shared.value) if decoded else None
-
-            def results(values: pa.Array) -> pa.Array:
-                ids = compute(encoder, values)
-                texts = {"decoded": decoder.decode(*unpack_ids(ids))} if decoder else {}
-                return structs(ids=ids if packed else _as_lists(ids), **texts)
-
-            return results
-
-        result_type = f"ids {'binary' if packed else 'array<int>'}" + ", decoded string" * decoded
-        return sliced_udf(start, result_type, _SLICE_BYTES)
-
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([list(halves(text, leaf_chars)) for text in texts.to_pylist()])
-
-    def join_trees(encoder: Encoder, trees: pa.Array) -> pa.Array:
-        def root(tree: pa.Scalar) -> bytes:
-            rows = tree.as_py()
-            leaves = [Encoded(row["text"], np.frombuffer(row["ids"], ID_TYPE)) for row in rows]
-            return concatenate(encoder, leaves).ids.tobytes()
-
-        return pa.array(map(root, trees), pa.large_binary())
-
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     # Bytes are counted at once, characters one by one.
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    at_once = with_encoder(Encoder.encode, packed, decoded)("text").alias("result")
+    at_once = _encoding_udf(tokenizer, Encoder.encode, packed, decoded)("text").alias("result")
+    joined = _encoding_udf(tokenizer, _join_trees, packed, decoded)("leaves").alias("result")
     short = texts.where(~is_long).select("id", at_once)
-
-    pieces = sliced_udf(lambda: cut, "array<string>")("text").alias("pieces")
-    leaves = texts.where(is_long).select("id", F.md5("text").alias("tree"), pieces)
-    leaves = leaves.select("id", "tree", F.posexplode("pieces").alias("leaf", "text"))
-    # This shuffle deals the leaves out to all tasks, and those of a repeated row only once.
-    dealt = leaves.groupBy("id", "tree", "leaf", "text").agg(F.count("*").alias("copies"))
-    encoded = with_fields(dealt, with_encoder(Encoder.encode, packed=True, decoded=False)("text"))
-    trees = encoded.groupBy("id", "tree", "copies").agg(
-        F.sort_array(F.collect_list(F.struct("leaf", "text", "ids"))).alias("leaves")
+    long = (
+        _encoded_leaves(texts.where(is_long), tokenizer, leaf_chars)
+        .select("id", joined, "copies")
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        .drop("copies")
     )
-    roots = trees.withColumn("result", with_encoder(join_trees, packed, decoded)("leaves"))
-    long = roots.selectExpr("id", "result", "explode(sequence(1, copies))").select("id", "result")
     return short.union(long).select(F.col("id").alias(id_col), "result.*")
 
 

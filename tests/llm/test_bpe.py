@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -45,6 +45,7 @@ def whole(name, value):
 
 @with_each_tokenizer
 @settings(deadline=None, max_examples=150)
+@example(value="a" + "\u0316" * 400 + "\u0301", leaf_chars=200)
 @given(value=TRICKY, leaf_chars=st.sampled_from([3, 40, 200]))
 def test_joined_leaves_equal_the_whole_text(name, value, leaf_chars):
     pieces = list(bpe.halves(value, leaf_chars))
