@@ -179,7 +179,7 @@ def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]
         sets = scratch_table(sets.drop("paths").join(paths.hint("merge"), "node"))
     sketched = passes[0].select("node", "sketch")
     compared = _brute_force(reduce(DataFrame.union, small), sketched, search.least_agreement())
-    return reduce(DataFrame.union, edges, scratch_table(compared)), depth
+    return reduce(DataFrame.union, edges, compared), depth
 
 
 def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
@@ -193,4 +193,5 @@ def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
         edges, depth = _wave(sets.select("node", "signature"), range(done, needed), search)
         waves.append(edges)
         done, deepest = needed, max(deepest, depth)
-    return reduce(DataFrame.union, waves)
+    # Most runs find the same edges. A set is the ``a`` of at most one edge per bucket of its own.
+    return reduce(DataFrame.union, waves).repartition("a").distinct().sortWithinPartitions("a")
