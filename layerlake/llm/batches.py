@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,7 @@ from layerlake.llm.arrays import portions
 
 SLICE_BYTES = 2**19
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 
 def text_of(name: str) -> Column:
@@ -28,6 +29,15 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(sizes.fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless it has been given a size of its own.
+
+    By default texts fill 64 MiB, of which the JVM and the worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Hand freed memory back. Workers outlive their tasks, and would each keep their peak."""
     pa.default_memory_pool().release_unused()
@@ -41,6 +51,7 @@ def sliced_udf(
 
     Each task calls ``start`` once, to load what it needs and get the function for a slice.
     """
+    _limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -62,6 +73,7 @@ def map_batches(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns."""
+    _limit_batches(rows.sparkSession)
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from layerlake.llm.arrays import offsets_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS, _CACHED_CHARS = 300_000, 40
+_CACHED_WORDS, _CACHED_CHARS = 100_000, 40
 
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
