@@ -25,6 +25,7 @@ from layerlake.llm.batches import map_groups, sliced_udf, with_fields
 from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.shingles import SIGNATURE_SIZE, pack_rows
 from layerlake.operators.execution import scratch_table
+from layerlake.operators.joins import Lookup
 
 _SKETCH_BITS = 4
 # Splitting a large bucket costs a pass over its rows, so one pass descends several levels.
@@ -133,8 +134,8 @@ def _brute_force(small: DataFrame, sketched: DataFrame, least_agreement: int) ->
     return map_groups(shared.join(sketched.hint("merge"), "node"), ["path"], span, "a long, b long")
 
 
-def _dense_buckets(large: DataFrame, threshold: float) -> DataFrame:
-    """The ``path`` of each large bucket whose sets are mostly alike.
+def _verdicts(members: DataFrame, large: Lookup, threshold: float) -> DataFrame:
+    """Each large bucket's ``path`` and ``hub``, and whether it is ``dense`` with alike sets.
 
     Some sets of each bucket are probed. That only steers the search: either way no pair is lost.
     """
@@ -147,11 +148,11 @@ def _dense_buckets(large: DataFrame, threshold: float) -> DataFrame:
 
         return pa.array([mean(sample.values) for sample in samples], pa.float64())
 
-    probed = large.where(F.pmod(F.xxhash64("path", "node"), "size") < _PROBED_SETS)
-    samples = probed.groupBy("path").agg(F.collect_list("sketch").alias("sample"))
-    similarity = sliced_udf(lambda: similarities, "double")("sample").alias("similarity")
-    measured = samples.where("size(sample) > 1").select("path", similarity)
-    return measured.where(F.col("similarity") >= _DENSE_SHARE * threshold).select("path")
+    is_probed = f"node = hub OR pmod(xxhash64(path, node), size) < {_PROBED_SETS}"
+    probed = large.join(members, ["path"]).where(is_probed)
+    samples = probed.groupBy("path", "hub").agg(F.collect_list("sketch").alias("sample"))
+    similarity = sliced_udf(lambda: similarities, "double")("sample")
+    return samples.select("path", "hub", (similarity >= _DENSE_SHARE * threshold).alias("dense"))
 
 
 def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]:
@@ -165,17 +166,18 @@ def _wave(sets: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]
         depth, levels = depth + levels, _LEVELS_PER_PASS
         buckets = members.groupBy("path").agg(F.expr("count(*) size"), F.expr("min(node) hub"))
         large = stored_lookup(buckets.where(F.col("size") > search.bucket_sets))
-        small.append(large.join(members.drop("sketch"), ["path"], "anti"))
         if not large.stats["row_count"]:
+            small.append(members.select("path", "node"))
             break
 
-        crowds = scratch_table(large.join(members, ["path"]))
-        dense = stored_lookup(_dense_buckets(crowds, search.threshold))
-        edges.append(dense.join(crowds, ["path"], "semi").selectExpr("node AS a", "hub AS b"))
-        if dense.stats["row_count"] == large.stats["row_count"]:
+        verdicts = _verdicts(members, large, search.threshold)
+        verdicts = stored_lookup(verdicts, sparse="count_if(NOT dense)")
+        routed = scratch_table(verdicts.join(members.drop("sketch"), ["path"], "left"))
+        small.append(routed.where("dense IS NULL").select("path", "node"))
+        edges.append(routed.where("dense").selectExpr("node AS a", "hub AS b"))
+        if not verdicts.stats["sparse"]:
             break
-        sparse = dense.join(crowds.select("path", "node"), ["path"], "anti").groupBy("node")
-        paths = sparse.agg(F.collect_list("path").alias("paths"))
+        paths = routed.where("NOT dense").groupBy("node").agg(F.collect_list("path").alias("paths"))
         sets = scratch_table(sets.drop("paths").join(paths.hint("merge"), "node"))
     sketched = passes[0].select("node", "sketch")
     compared = _brute_force(reduce(DataFrame.union, small), sketched, search.least_agreement())
