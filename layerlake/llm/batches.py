@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from layerlake.functions.expressions import column
 from layerlake.llm.arrays import portions
 
 SLICE_BYTES = 2**19
@@ -18,11 +17,6 @@ _ROW_BYTES = 64
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 
-def text_of(name: str) -> Column:
-    """A text column as the tasks get it: valid UTF-8, and empty instead of null."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
-
-
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column of texts, binaries or lists into slices of about ``limit`` bytes or items."""
     sizes = pc.list_value_length(values) if values.type.num_fields else pc.binary_length(values)
@@ -110,19 +104,3 @@ def map_groups(
             yield from produce(unfinished, np.array([0, len(unfinished)]))
 
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), whole_groups, schema)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    taken = {existing.lower() for existing in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add a struct's fields as columns, in place of any columns that have their names."""
-    name = unused_name(rows, "fields")
-    extended = rows.withColumn(name, struct)
-    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
-    return extended.withColumns(fields).drop(name)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
 from layerlake.llm.arrays import structs, unpack, unpack_ids
-from layerlake.llm.batches import sliced_udf, text_of, with_fields
+from layerlake.llm.batches import sliced_udf
+from layerlake.llm.columns import text_of, with_fields
 from layerlake.llm.tokenizer import ID_TYPE, Decoder, Encoder, share_tokenizer
 
 _FIRST_WINDOW_CHARS = 64

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
 from layerlake.llm import arrays
-from layerlake.llm.batches import sliced_udf, slices, text_of, unused_name, with_fields
+from layerlake.llm.batches import sliced_udf, slices
+from layerlake.llm.columns import text_of, unused_name, with_fields
 from layerlake.llm.grouping import KEY, attach, keyed_texts, stored_lookup
 from layerlake.llm.words import FOLDED, Words, fits, gram_hashes
 from layerlake.operators.joins import Lookup

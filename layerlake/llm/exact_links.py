@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import map_batches, map_groups, sliced_udf, with_fields
+from layerlake.llm.batches import map_batches, map_groups, sliced_udf
+from layerlake.llm.columns import with_fields
 from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.shingles import shingle_sets
 from layerlake.operators.execution import scratch_table

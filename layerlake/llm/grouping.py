@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
 from layerlake.llm.arrays import unite
-from layerlake.llm.batches import map_batches, text_of
+from layerlake.llm.batches import map_batches
+from layerlake.llm.columns import text_of
 from layerlake.operators.execution import scratch_table
 from layerlake.operators.joins import Lookup
 
@@ -46,10 +47,8 @@ def attach(docs: DataFrame, findings: Lookup, name: str, id_col: str, text_col:
     return findings.join(wrapped, KEY, "left").select("document.*", found.alias(name))
 
 
-def with_totals(
-    rows: DataFrame, group: str, member: str, having: str = "true", **aggregates: str
-) -> DataFrame:
-    """Add SQL aggregates of each row's group, and keep the groups that satisfy ``having``.
+def with_totals(rows: DataFrame, group: str, member: str, **aggregates: str) -> DataFrame:
+    """Add to each row some SQL aggregates of its group.
 
     A window would send a group to one task. Here the totals are aggregated on the map side and
     copied to each salt of the group, so its rows stay spread out. ``rows`` is read twice.
@@ -59,7 +58,7 @@ def with_totals(
         *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()),
         F.collect_set("salt").alias("salt"),
     )
-    copies = totals.where(having).withColumn("salt", F.explode("salt"))
+    copies = totals.withColumn("salt", F.explode("salt"))
     return salted.join(copies.hint("merge"), [group, "salt"]).drop("salt")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column
 from layerlake.llm import arrays
-from layerlake.llm.batches import map_batches, sliced_udf, slices, text_of, with_fields
+from layerlake.llm.batches import map_batches, sliced_udf, slices
+from layerlake.llm.columns import text_of, with_fields
 from layerlake.session import BROADCAST_BYTES, tuning
 
 UNDETERMINED = "und"

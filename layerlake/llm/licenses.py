@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import sliced_udf, text_of, with_fields
+from layerlake.llm.batches import sliced_udf
+from layerlake.llm.columns import text_of, with_fields
 from layerlake.llm.license_expressions import Terms, evaluate
 from layerlake.llm.words import FOLDED, SPACE, Words
 

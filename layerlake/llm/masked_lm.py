@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import map_batches, sliced_udf, slices, text_of, with_fields
+from layerlake.llm.batches import map_batches, sliced_udf, slices
+from layerlake.llm.columns import text_of, with_fields
 from layerlake.llm.window_network import Adagrad, Weights, WindowNetwork
 from layerlake.llm.words import VERBATIM, Words
 from layerlake.operators.execution import measured, scratch_table

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import sliced_udf, unused_name, with_fields
+from layerlake.llm.batches import sliced_udf
 from layerlake.llm.chosen_path import Search, candidate_edges
+from layerlake.llm.columns import unused_name, with_fields
 from layerlake.llm.exact_links import SET_LOAD, Check, exact_links
 from layerlake.llm.grouping import (
     KEY,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import column, quoted, with_once
-from layerlake.llm.batches import unused_name, with_fields
+from layerlake.llm.columns import unused_name, with_fields
 from layerlake.llm.decision_list import DecisionList, learn_decision_list
 
 # What rules may test, each with the distance between its candidate thresholds.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from layerlake.functions.expressions import column
 from layerlake.llm import blocks
 from layerlake.llm.arrays import unpack
-from layerlake.llm.batches import map_batches, slices, text_of
+from layerlake.llm.batches import map_batches, slices
+from layerlake.llm.columns import text_of
 from layerlake.llm.tokenizer import ID_TYPE, Encoder, share_tokenizer
 from layerlake.operators.execution import scratch_table
 

@@ -14,7 +14,7 @@ from tests.comparing import frame, tuples
 def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        totalled = with_totals(rows, "key", "id", having="size > 1", size="count(*)")
+        totalled = with_totals(rows, "key", "id", size="count(*)").where("size > 1")
         tasks = tuples(totalled.groupBy(F.spark_partition_id(), "size").count())
     assert {size for _, size, _ in tasks} == {3000} and sum(row[2] for row in tasks) == 3000
     assert max(count for _, _, count in tasks) < 3000 / 4
