@@ -77,7 +77,8 @@ def test_another_threshold(spark):
 
 
 def test_runs_are_added_when_buckets_had_to_be_split_deeper(spark, monkeypatch):
-    waves, search, rows = [], Search(), spark.range(1).selectExpr("id AS node", "id AS signature")
+    waves, search = [], Search()
+    rows = frame(spark, [], "node long, signature binary, a long, b long")
     monkeypatch.setattr(chosen_path, "_wave", lambda _, runs, __: waves.append(runs) or (rows, 19))
     chosen_path.candidate_edges(rows, search)
     assert len(waves) == 2 and [*waves[0], *waves[1]] == list(range(search.runs_needed(19)))
