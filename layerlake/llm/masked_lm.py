@@ -22,8 +22,8 @@ from layerlake.llm.words import VERBATIM, Words
 from layerlake.operators.execution import measured, scratch_table
 
 _ALPHABET = VERBATIM.lower()
-_COUNTED_BYTES = 2**24
-_TRAINING_BATCH, _SCORING_BATCH = 2**11, 2**13
+_COUNTED_BYTES, _SHUFFLED_BYTES = 2**24, 2**22
+_TRAINING_BATCH, _SCORING_BATCH = 2**11, 2**15
 # Small inputs take smaller batches, so that a slice still gives this many steps.
 _LEAST_STEPS = 32
 
@@ -38,12 +38,10 @@ class MaskedModel:
     weights: Weights
 
 
-def _windows(
-    texts: pa.Array, hashes: np.ndarray, network: WindowNetwork
-) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token of each word, and the texts' offsets."""
     words = Words(texts, _ALPHABET)
-    tokens = pc.index_in(words.hashes(), pa.array(hashes)).fill_null(-1).to_numpy() + 1
-    return network.windows(tokens, words.offsets), words.offsets
+    return pc.index_in(words.hashes(), pa.array(hashes)).fill_null(-1).to_numpy() + 1, words.offsets
 
 
 def _untrained(texts: DataFrame, vocabulary_size: int, reach: int, seed: int) -> MaskedModel:
@@ -67,26 +65,27 @@ def _untrained(texts: DataFrame, vocabulary_size: int, reach: int, seed: int) ->
     hashes, frequent = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
     # One more rare word stands for those that the corpus does not have.
     network = WindowNetwork(np.append(stats["total"] - frequent.sum() + 1, frequent), reach)
-    return MaskedModel(hashes, stats["words"] - len(hashes) + 1, network, network.initial_weights(seed))
+    rare_words = stats["words"] - len(hashes) + 1
+    return MaskedModel(hashes, rare_words, network, network.initial_weights(seed))
 
 
 def _train_round(
     texts: DataFrame, model: MaskedModel, mask_rate: float, rate: float, seed: int
 ) -> Weights:
-    """The weights after each task has trained on its rows, averaged by their numbers of examples."""
+    """The weights after each task has trained on its rows, averaged by numbers of examples."""
     shared = texts.sparkSession.sparkContext.broadcast(model.weights)
     hashes, network = model.hashes, model.network
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         learner, examples = Adagrad(network, shared.value, rate), 0
         for batch in batches:
-            for part in slices(batch["text"], 2**21):
-                windows, offsets = _windows(batch["text"][part], hashes, network)
+            for part in slices(batch["text"], _SHUFFLED_BYTES):
+                tokens, offsets = _tokens(batch["text"][part], hashes)
                 # Masks and order come from the texts, so a retried task does the same again.
                 sizes = np.diff(offsets)
                 draws = arrays.mix(arrays.ranges(batch["draw"][part].to_numpy() >> 1, sizes))
                 masked = np.flatnonzero(draws / 2**64 <= mask_rate)
-                windows = windows[masked[np.argsort(draws[masked])]]
+                windows = network.windows(tokens, offsets, masked[np.argsort(draws[masked])])
                 size = int(np.clip(len(windows) // _LEAST_STEPS, 2**7, _TRAINING_BATCH))
                 for start in range(0, len(windows), size):
                     learner.step(windows[start : start + size])
@@ -104,9 +103,9 @@ def _train_round(
     shared.destroy()
     if not np.ndim(total):
         return model.weights
-    bounds = np.cumsum([values.size for values in model.weights.values()])
-    means = np.split((total / total[-1]).astype(np.float32), bounds)
-    return {name: mean.reshape(old.shape) for (name, old), mean in zip(model.weights.items(), means)}
+    olds = model.weights.values()
+    means = np.split((total / total[-1]).astype(np.float32), np.cumsum([old.size for old in olds]))
+    return {name: mean.reshape(old.shape) for name, old, mean in zip(model.weights, olds, means)}
 
 
 def train_masked_model(
@@ -149,7 +148,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text")
     hashes, network, rare_cost = model.hashes, model.network, np.log(model.rare_words)
 
     def score(texts: pa.Array) -> pa.Array:
-        windows, offsets = _windows(texts, hashes, network)
+        tokens, offsets = _tokens(texts, hashes)
+        windows = network.windows(tokens, offsets)
         found = np.where(windows[:, 0] == 0, -rare_cost, 0.0)
         for start in range(0, len(windows), _SCORING_BATCH):
             part = slice(start, start + _SCORING_BATCH)

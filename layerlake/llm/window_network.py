@@ -7,6 +7,7 @@ Training", 2001). That is an exact distribution at a small part of the cost of o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -17,13 +18,13 @@ Weights = dict[str, np.ndarray]
 
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool) -> np.ndarray:
     """The log-probability of a row in each column. May turn ``logits`` into their gradient."""
-    columns = np.arange(len(chosen))
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, columns]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    flat, cells = logits.ravel(), chosen * len(chosen) + np.arange(len(chosen))
+    logits -= np.maximum.reduce(logits)
+    picked = flat.take(cells)
+    totals = np.add.reduce(np.exp(logits, out=logits))
     if with_errors:
-        logits /= totals
-        logits[chosen, columns] -= 1
+        logits *= 1 / totals
+        flat[cells] -= 1
     return picked - np.log(totals)
 
 
@@ -37,18 +38,24 @@ class WindowNetwork:
     hidden_size: int = 32
     classes: int = 48
 
+    @cached_property
     def class_offsets(self) -> np.ndarray:
         """Classes have equal sums of root counts, so frequent tokens are in small ones."""
         mass = np.cumsum(np.sqrt(self.counts))
         ends = np.searchsorted(mass, mass[-1] * np.arange(1, self.classes) / self.classes) + 1
         return np.unique([0, *ends, len(mass)])
 
+    @cached_property
+    def class_of(self) -> np.ndarray:
+        sizes = np.diff(self.class_offsets)
+        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
+
     def initial_weights(self, seed: int) -> Weights:
         """Weights under which the network predicts each token's share of the counts.
 
         The last column of the output weights is their bias.
         """
-        random, offsets = np.random.default_rng(seed), self.class_offsets()
+        random, offsets = np.random.default_rng(seed), self.class_offsets
         inputs = 2 * self.reach * self.embedding_size
 
         def biased(counts: np.ndarray) -> np.ndarray:
@@ -62,14 +69,16 @@ class WindowNetwork:
         }
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
-    def windows(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A row per token: itself, then its neighbours. Beyond its text lies the edge token."""
+    def windows(
+        self, tokens: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """A row per chosen token: itself, then its neighbours, or the edge beyond its text."""
         texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         places = np.arange(len(tokens)) + self.reach * (texts + 1)
         padded = np.full(len(tokens) + self.reach * len(offsets), len(self.counts), np.int32)
         padded[places] = tokens
         steps = [0, *range(-self.reach, 0), *range(1, self.reach + 1)]
-        return np.stack([padded[places + step] for step in steps], axis=1)
+        return padded.take(places[chosen, None] + steps)
 
     def log_probabilities(
         self, weights: Weights, windows: np.ndarray, gradients: Weights | None = None
@@ -78,9 +87,8 @@ class WindowNetwork:
 
         If ``gradients`` is given, it is filled with those of the summed negative log-probability.
         """
-        offsets, learning = self.class_offsets(), gradients is not None
-        class_of = np.repeat(np.arange(len(offsets) - 1, dtype=np.int16), np.diff(offsets))
-        order = np.argsort(class_of[windows[:, 0]], kind="stable")
+        offsets, learning = self.class_offsets.tolist(), gradients is not None
+        order = np.argsort(self.class_of.take(windows[:, 0]), kind="stable")
         ordered = windows.take(order, axis=0)
         targets, neighbours = ordered[:, 0], ordered[:, 1:]
         inputs = weights["embeddings"].take(neighbours, axis=0).reshape(len(ordered), -1)
@@ -88,21 +96,21 @@ class WindowNetwork:
         np.clip(inputs @ weights["hidden"], -1, 1, out=hidden[:, :-1])
 
         def softmaxes() -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-            classes = class_of[targets]
+            classes = self.class_of.take(targets).astype(np.intp)
             yield "classes", slice(None), slice(None), classes
-            bounds = np.searchsorted(classes, np.arange(len(offsets)))
+            bounds = np.searchsorted(classes, np.arange(len(offsets))).tolist()
+            within = targets - self.class_offsets.take(classes)
             for first, last, start, stop in zip(offsets, offsets[1:], bounds, bounds[1:]):
                 if stop > start and last > first + 1:
-                    rows = slice(start, stop)
-                    yield "tokens", slice(first, last), rows, targets[rows] - first
+                    yield "tokens", slice(first, last), slice(start, stop), within[start:stop]
 
-        found = np.zeros(len(ordered))
+        found = np.zeros(len(ordered), np.float32)
         if learning:
             back = np.zeros_like(hidden)
             gradients.update({name: np.zeros_like(values) for name, values in weights.items()})
         for name, outputs, rows, chosen in softmaxes():
             logits = weights[name][outputs] @ hidden[rows].T
-            found[order[rows]] += _log_softmax(logits, chosen, learning)
+            found[rows] += _log_softmax(logits, chosen, learning)
             if learning:
                 gradients[name][outputs] = logits @ hidden[rows]
                 back[rows] += logits.T @ weights[name][outputs]
@@ -112,7 +120,9 @@ class WindowNetwork:
             cells = neighbours[:, :, None] * self.embedding_size + np.arange(self.embedding_size)
             flat = gradients["embeddings"].ravel()
             np.add.at(flat, cells.ravel(), (back @ weights["hidden"].T).ravel())
-        return found
+        in_given_order = np.empty(len(found))
+        in_given_order[order] = found
+        return in_given_order
 
 
 class Adagrad:
@@ -127,6 +137,7 @@ class Adagrad:
         gradients: Weights = {}
         self._network.log_probabilities(self.weights, windows, gradients)
         for name, gradient in gradients.items():
-            self._squares[name] += gradient * gradient
-            gradient *= self._rate / np.sqrt(self._squares[name])
+            self._squares[name] += (scratch := np.square(gradient))
+            gradient /= np.sqrt(self._squares[name], out=scratch)
+            gradient *= self._rate
             self.weights[name] -= gradient
