@@ -225,6 +225,7 @@ def test_expiry_finishes_after_a_stop_and_then_changes_nothing(spark, lake, monk
     times = [None, "2024-01-01T00:00:00Z", MARCH, APRIL]
     rows = [(key, "5", "a", time) for n, time in enumerate(times) for key in ("9", "9", str(n))]
     append_bronze(history(spark, *rows), lake.bronze_folder("Counts"))
+    assert register_bronze(lake, COUNTS).count() == 12
     move = StoragePath.move_to
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(StoragePath, "move_to", lambda source, target: move(source, target) or 1 / 0)
