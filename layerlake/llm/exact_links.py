@@ -187,8 +187,11 @@ def _links_in_large(members: DataFrame, check: Check) -> DataFrame:
     )
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
+        diagonal = batch["low"].to_numpy() == batch["high"].to_numpy()
         for start, stop in zip(offsets, offsets[1:]):
-            yield _compare(batch["members"][start:stop], check.threshold)
+            # Hashing can leave a block empty. Its partner's inner links belong to another tile.
+            if diagonal[start] or stop - start == 2:
+                yield _compare(batch["members"][start:stop], check.threshold)
 
     return map_groups(tiles, ["group", "low", "high"], compare, _LINKS).union(in_core)
 

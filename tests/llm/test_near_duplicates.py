@@ -4,6 +4,7 @@ import random
 
 from layerlake.llm import chosen_path, queries
 from layerlake.llm.chosen_path import Search
+from layerlake.llm.exact_links import SET_LOAD
 from layerlake.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from tests.comparing import frame, tuples
 from tests.llm import corpus
@@ -65,6 +66,13 @@ def test_a_large_group_with_a_fringe_beside_texts_that_share_a_passage(spark, as
     assert tuples(found) == brute_force(texts)
 
 
+def test_links_are_counted_once_when_blocks_are_so_small_that_some_stay_empty(spark):
+    texts = [edited(prose(seed // 2, 300), seed, 1) for seed in range(60)]
+    texts += [edited(prose(99, 300), seed, seed % 9) for seed in range(40)]
+    found = jaccard_classes(documents(spark, texts), block_load=300 + SET_LOAD)
+    assert tuples(found) == brute_force(texts)
+
+
 def test_one_document_of_a_large_loose_group_stays_and_all_that_are_too_far_from_it(spark):
     texts = [edited(prose(0, 300), seed, 1 + seed % 9) for seed in range(300)]
     kept = drop_near_duplicates(documents(spark, texts), block_load=20_000).select("doc_id")
