@@ -1,51 +1,72 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring").
 
-The vocabulary comes from exact counts of all words of the corpus. The network is trained on masked
-words of every document, in rounds: each task trains a copy on its own rows, and the copies are
-averaged in a tree. Scoring then predicts every word of a text from both sides, without a shuffle.
+The vocabulary comes from exact counts of all words of the corpus, and grows with it. The network is
+trained on masked words of every document, in rounds: each task trains a copy on its own rows, and
+the copies are averaged piece by piece. Scoring then predicts every word of a text from both sides,
+and joins the rare words with the table of counts.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import map_batches, sliced_udf, slices
-from layerlake.llm.columns import text_of, with_fields
+from layerlake.llm.batches import map_batches, map_groups, sliced_udf, slices
+from layerlake.llm.columns import text_of, unused_name, with_fields
+from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.window_network import Adagrad, Weights, WindowNetwork
 from layerlake.llm.words import VERBATIM, Words
-from layerlake.operators.execution import measured, scratch_table
+from layerlake.operators.execution import scratch_table
+from layerlake.operators.joins import Lookup
 
 _ALPHABET = VERBATIM.lower()
 _COUNTED_BYTES, _SHUFFLED_BYTES = 2**24, 2**22
 _TRAINING_BATCH, _SCORING_BATCH = 2**11, 2**15
 # Small inputs take smaller batches, so that a slice still gives this many steps.
 _LEAST_STEPS = 32
+_RARE_WORDS_PER_TOKEN = 32
+_AVERAGED_WEIGHTS = 2**14
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained network. Token 0 is any of ``rare_words`` words, then come those of ``hashes``."""
+class Vocabulary:
+    """A token for each word of ``hashes``, then ``hashed_tokens`` over which the rest is spread."""
 
     hashes: np.ndarray
-    rare_words: int
-    network: WindowNetwork
-    weights: Weights
+    hashed_tokens: int
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.hashes)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash and the token of each word, and the texts' offsets."""
+        words = Words(texts, _ALPHABET)
+        hashes = words.hashes().view(np.int64)
+        tokens = self._index.get_indexer(hashes)
+        rare = np.flatnonzero(tokens < 0)
+        tokens[rare] = len(self.hashes) + hashes[rare] % self.hashed_tokens
+        return hashes, tokens, words.offsets
+
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained network, and the stored ``counts`` of all words of its corpus."""
 
-def _tokens(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token of each word, and the texts' offsets."""
-    words = Words(texts, _ALPHABET)
-    return pc.index_in(words.hashes(), pa.array(hashes)).fill_null(-1).to_numpy() + 1, words.offsets
+    counts: Lookup
+    vocabulary: Vocabulary
+    network: WindowNetwork
+    weights: Weights
 
 
-def _untrained(texts: DataFrame, vocabulary_size: int, reach: int, seed: int) -> MaskedModel:
-    """Count every word of the corpus, and give the most frequent ones a token each."""
+def _untrained(texts: DataFrame, min_count: int, reach: int, seed: int) -> MaskedModel:
+    """Count every word of the corpus, and give a token to each that has ``min_count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
@@ -55,32 +76,45 @@ def _untrained(texts: DataFrame, vocabulary_size: int, reach: int, seed: int) ->
                 yield np.unique(np.concatenate(found).view(np.int64), return_counts=True)
 
     counts = map_batches(texts, count, "word long, count long").groupBy("word")
-    counts, stats = measured(
-        counts.agg(F.sum("count").alias("count")),
-        scratch_table,
-        words="count(*)",
-        total="coalesce(sum(count), 0)",
-    )
-    top = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    hashes, frequent = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
-    # One more rare word stands for those that the corpus does not have.
-    network = WindowNetwork(np.append(stats["total"] - frequent.sum() + 1, frequent), reach)
-    rare_words = stats["words"] - len(hashes) + 1
-    return MaskedModel(hashes, rare_words, network, network.initial_weights(seed))
+    counts = stored_lookup(counts.agg(F.sum("count").alias("count")))
+    is_rare = F.col("count") < min_count
+    frequent = counts.rows.where(~is_rare).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    hashed_tokens = (counts.stats["row_count"] - len(frequent)) // _RARE_WORDS_PER_TOKEN + 1
+    rare = counts.rows.where(is_rare).groupBy(F.pmod("word", F.lit(hashed_tokens)).alias("token"))
+    rare = rare.agg(F.sum("count").alias("count")).toArrow()
+    # In each hashed token, one more word stands for those that the corpus does not have.
+    hashed_counts = np.ones(hashed_tokens, np.int64)
+    hashed_counts[rare["token"].to_numpy()] += rare["count"].to_numpy()
+    network = WindowNetwork(np.append(frequent["count"].to_numpy(), hashed_counts), reach)
+    vocabulary = Vocabulary(frequent["word"].to_numpy(), hashed_tokens)
+    return MaskedModel(counts, vocabulary, network, network.initial_weights(seed))
+
+
+def _averaged(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
+    """The mean of the copies of each piece of the weights, by their numbers of examples."""
+    means = []
+    for start, stop in zip(offsets, offsets[1:]):
+        copies = arrays.unpack(batch["weights"][start:stop], np.float32)[0]
+        examples = batch["examples"][start:stop].to_numpy()
+        mean = np.average(copies.reshape(len(examples), -1), axis=0, weights=examples)
+        means.append(mean.astype(np.float32).tobytes())
+    yield batch["piece"].take(offsets[:-1]), means
 
 
 def _train_round(
     texts: DataFrame, model: MaskedModel, mask_rate: float, rate: float, seed: int
 ) -> Weights:
     """The weights after each task has trained on its rows, averaged by numbers of examples."""
-    shared = texts.sparkSession.sparkContext.broadcast(model.weights)
-    hashes, network = model.hashes, model.network
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((model.vocabulary, model.network, model.weights))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        learner, examples = Adagrad(network, shared.value, rate), 0
+        vocabulary, network, weights = shared.value
+        learner, examples = Adagrad(network, weights, rate), 0
         for batch in batches:
             for part in slices(batch["text"], _SHUFFLED_BYTES):
-                tokens, offsets = _tokens(batch["text"][part], hashes)
+                _, tokens, offsets = vocabulary.encode(batch["text"][part])
                 # Masks and order come from the texts, so a retried task does the same again.
                 sizes = np.diff(offsets)
                 draws = arrays.mix(arrays.ranges(batch["draw"][part].to_numpy() >> 1, sizes))
@@ -91,26 +125,31 @@ def _train_round(
                     learner.step(windows[start : start + size])
                 examples += len(windows)
         if examples:
-            flat = np.concatenate([values.ravel() for values in learner.weights.values()])
-            yield [examples], [flat.tobytes()]
-
-    def weighted(row) -> np.ndarray:
-        return row.examples * np.append(np.frombuffer(row.weights, np.float32), 1.0)
-
+            pieces = (
+                values.ravel()[start : start + _AVERAGED_WEIGHTS]
+                for values in learner.weights.values()
+                for start in range(0, values.size, _AVERAGED_WEIGHTS)
+            )
+            for number, piece in enumerate(pieces):
+                yield [number], [examples], [piece.tobytes()]
+
+    # Each copy of the weights is shuffled, so there are no more of them than cores.
     drawn = texts.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    copies = map_batches(drawn, train, "examples long, weights binary").rdd.map(weighted)
-    total = copies.treeAggregate(0.0, np.add, np.add, depth=4)
+    drawn = drawn.coalesce(context.defaultParallelism)
+    copies = map_batches(drawn, train, "piece long, examples long, weights binary")
+    averaged = map_groups(copies, ["piece"], _averaged, "piece long, weights binary").toArrow()
     shared.destroy()
-    if not np.ndim(total):
+    if not len(averaged):
         return model.weights
+    flat, _ = arrays.unpack(averaged.sort_by("piece")["weights"].combine_chunks(), np.float32)
     olds = model.weights.values()
-    means = np.split((total / total[-1]).astype(np.float32), np.cumsum([old.size for old in olds]))
+    means = np.split(flat, np.cumsum([old.size for old in olds]))
     return {name: mean.reshape(old.shape) for name, old, mean in zip(model.weights, olds, means)}
 
 
 def train_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 2**13,
+    min_count: int = 20,
     reach: int = 2,
     mask_rate: float = 0.15,
     epochs: int = 1,
@@ -121,14 +160,18 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train a network to predict a word from the ``reach`` words on either side of it.
 
-    Words are what ASCII white space separates, with A-Z in lower case. An epoch masks
-    ``mask_rate`` of the words of every document. Each document belongs to one of its ``rounds``,
-    after each of which the tasks' weights are averaged. Ties in frequency are decided by hash, and
-    a repeated row counts each time. An empty corpus gives a model that knows no word. The weights
-    depend on how the rows are partitioned, but not on retries.
+    Words are what ASCII white space separates, with A-Z in lower case. Every word that occurs
+    ``min_count`` times has its own token, however many there are. Rarer words give too few examples
+    for that: they are hashed to further tokens, within which their own counts tell them apart. The
+    weights take about 200 bytes per token, and each task holds them all.
+
+    An epoch masks ``mask_rate`` of the words of every document. Each document belongs to one of its
+    ``rounds``, after each of which the tasks' weights are averaged. A repeated row counts each
+    time. An empty corpus gives a model that knows no word. The weights depend on how the rows are
+    partitioned and on the number of cores, but not on retries.
     """
     texts = docs.select(text_of(text_col).alias("text"))
-    model = _untrained(texts, vocabulary_size, reach, seed)
+    model = _untrained(texts, min_count, reach, seed)
     for step in range(epochs * rounds):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == step % rounds)
         rate = learning_rate / (step + 1) ** 0.5
@@ -136,27 +179,62 @@ def train_masked_model(
     return model
 
 
+def _rare_word_counts(texts: DataFrame, model: MaskedModel) -> Lookup:
+    """For the ``version`` of each text with rare words, the mean logarithm of their counts.
+
+    Unlike a sum, the mean is the same however many rows have that text.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model.vocabulary)
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                hashes, tokens, offsets = shared.value.encode(batch["text"][part])
+                rare = np.flatnonzero(tokens >= len(shared.value.hashes))
+                yield batch["version"][part].take(arrays.row_of(offsets, rare)), hashes[rare]
+
+    words = scratch_table(map_batches(texts, rare_words, "version long, word long"))
+    shared.destroy()
+    counted = model.counts.join(words, ["word"], "left").groupBy("version")
+    return stored_lookup(counted.agg(F.expr("avg(ln(coalesce(count, 1))) AS log_count")))
+
+
 def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood is the sum, over all words of the text, of the natural logarithm of the word's
-    probability given its neighbours. Words outside the vocabulary share one token's probability
-    equally. A null or empty text has no tokens, likelihood 0 and a null perplexity. Each row is
-    scored by its text alone.
+    probability given its neighbours. A rare word has the share of its token's probability that its
+    own count gives it, and an unseen word counts as seen once. A null or empty text has no tokens,
+    likelihood 0 and a null perplexity. Each row is scored by its text alone. ``docs`` is read once
+    at the call, to look up its rare words, and again for the result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
-    hashes, network, rare_cost = model.hashes, model.network, np.log(model.rare_words)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.vocabulary, model.network, model.weights))
 
     def score(texts: pa.Array) -> pa.Array:
-        tokens, offsets = _tokens(texts, hashes)
-        windows = network.windows(tokens, offsets)
-        found = np.where(windows[:, 0] == 0, -rare_cost, 0.0)
+        vocabulary, network, weights = shared.value
+        _, tokens, offsets = vocabulary.encode(texts)
+        windows, rare = network.windows(tokens, offsets), tokens >= len(vocabulary.hashes)
+        found = np.zeros(len(tokens))
+        found[rare] = -np.log(network.counts[tokens[rare]])
         for start in range(0, len(windows), _SCORING_BATCH):
             part = slice(start, start + _SCORING_BATCH)
-            found[part] += network.log_probabilities(shared.value, windows[part])
-        sums = arrays.row_sums(found, offsets)
-        return arrays.structs(n_tokens=np.diff(offsets), pseudo_log_likelihood=sums)
-
-    udf = sliced_udf(lambda: score, "n_tokens long, pseudo_log_likelihood double")
+            found[part] += network.log_probabilities(weights, windows[part])
+        return arrays.structs(
+            n_tokens=np.diff(offsets),
+            n_rare=arrays.row_sums(rare.astype(np.int64), offsets),
+            likelihood=arrays.row_sums(found, offsets),
+        )
+
+    text, name = text_of(text_col), unused_name(docs, "scores")
+    version = F.xxhash64(text).alias("version")
+    udf = sliced_udf(lambda: score, "n_tokens long, n_rare long, likelihood double")
+    scored = docs.select(F.struct("*").alias("document"), version, udf(text).alias("score"))
+    counts = _rare_word_counts(docs.select(version, text.alias("text")), model)
+    scores = F.struct(
+        "score.n_tokens",
+        F.expr("score.likelihood + score.n_rare * zeroifnull(log_count) AS pseudo_log_likelihood"),
+    )
+    scored = counts.join(scored, ["version"], "left").select("document.*", scores.alias(name))
     perplexity = F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))")
-    return with_fields(docs, udf(text_of(text_col))).withColumn("pseudo_perplexity", perplexity)
+    return with_fields(scored, F.col(name)).drop(name).withColumn("pseudo_perplexity", perplexity)

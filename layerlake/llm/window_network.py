@@ -1,8 +1,10 @@
 """A small network that predicts a token from the tokens on both sides of it.
 
 The neighbours' embeddings feed one hidden layer. The output is a softmax over classes of tokens of
-like frequency, then one over the tokens of the class (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001). That is an exact distribution at a small part of the cost of one large softmax.
+like frequency (Goodman, "Classes for Fast Maximum Entropy Training", 2001), then one over the
+groups of the class, then a binary tree over the tokens of the group (Morin and Bengio,
+"Hierarchical Probabilistic Neural Network Language Model", 2005). That is an exact distribution,
+and the cost of a prediction or a training step grows only with the logarithm of the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -14,6 +16,8 @@ import numpy as np
 from layerlake.llm import arrays
 
 Weights = dict[str, np.ndarray]
+# For each matrix some distinct rows and their gradient. That of the other rows is zero.
+RowGradients = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool) -> np.ndarray:
@@ -28,27 +32,65 @@ def _log_softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool) -> n
     return picked - np.log(totals)
 
 
+def _equal_parts(masses: np.ndarray, parts: int) -> np.ndarray:
+    """The offsets of at most so many runs, whose sums are about equal."""
+    mass = np.cumsum(masses, dtype=float)
+    ends = np.searchsorted(mass, mass[-1] * np.arange(1, parts) / parts) + 1
+    return np.unique([0, *ends, len(mass)])
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its rows of ``values``."""
+    distinct, numbers = np.unique(rows, return_inverse=True)
+    width = values.shape[1]
+    sums = np.zeros((len(distinct), width), values.dtype)
+    np.add.at(sums.ravel(), (numbers[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return distinct, sums
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's shape. Tokens are numbered by falling ``counts``, and one more is the edge."""
+    """The network's shape. Tokens have ``counts``, high ones first, and one more is the edge."""
 
     counts: np.ndarray
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
     classes: int = 48
+    groups: int = 2**12
+
+    @cached_property
+    def group_offsets(self) -> np.ndarray:
+        """Groups of tokens have equal sums of counts, so a frequent token is alone in its group."""
+        return _equal_parts(self.counts, self.groups)
+
+    @cached_property
+    def group_of(self) -> np.ndarray:
+        sizes = np.diff(self.group_offsets)
+        return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
     @cached_property
     def class_offsets(self) -> np.ndarray:
-        """Classes have equal sums of root counts, so frequent tokens are in small ones."""
-        mass = np.cumsum(np.sqrt(self.counts))
-        ends = np.searchsorted(mass, mass[-1] * np.arange(1, self.classes) / self.classes) + 1
-        return np.unique([0, *ends, len(mass)])
+        """Classes have equal sums of root counts, so frequent groups are in small ones."""
+        return _equal_parts(np.sqrt(arrays.row_sums(self.counts, self.group_offsets)), self.classes)
 
     @cached_property
     def class_of(self) -> np.ndarray:
         sizes = np.diff(self.class_offsets)
-        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
+        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes).take(self.group_of)
+
+    def _paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each fork above each token: the token's position, the fork, and the side taken.
+
+        The tree of a group of ``n`` is a heap, with forks 1 to ``n - 1`` and then the tokens.
+        """
+        groups = self.group_of.take(tokens)
+        first = self.group_offsets.take(groups)
+        leaves = (self.group_offsets.take(groups + 1) - first) + (tokens - first)
+        depths = np.frexp(leaves)[1] - 1
+        owners = np.repeat(np.arange(len(tokens)), depths)
+        children = leaves.take(owners) >> arrays.ranges(0, depths)
+        return owners, first.take(owners) + (children >> 1), children & 1
 
     def initial_weights(self, seed: int) -> Weights:
         """Weights under which the network predicts each token's share of the counts.
@@ -57,17 +99,23 @@ class WindowNetwork:
         """
         random, offsets = np.random.default_rng(seed), self.class_offsets
         inputs = 2 * self.reach * self.embedding_size
+        totals = arrays.row_sums(self.counts, self.group_offsets)
+        owners, forks, sides = self._paths(np.arange(len(self.counts)))
+        below = np.bincount(2 * forks + sides, self.counts[owners], 2 * len(self.counts))
+        left, right = np.where(below > 0, below, 1).reshape(-1, 2).T
 
         def biased(counts: np.ndarray) -> np.ndarray:
-            return np.pad(np.log(counts)[:, None], [(0, 0), (self.hidden_size, 0)])
+            biases = np.log(counts).astype(np.float32)
+            return np.pad(biases[:, None], [(0, 0), (self.hidden_size, 0)])
 
         weights = {
             "embeddings": random.normal(0, 0.1, (len(self.counts) + 1, self.embedding_size)),
             "hidden": random.normal(0, inputs**-0.5, (inputs, self.hidden_size)),
-            "classes": biased(arrays.row_sums(self.counts, offsets)),
-            "tokens": biased(self.counts),
+            "classes": biased(arrays.row_sums(totals, offsets)),
+            "groups": biased(totals),
+            "forks": biased(right / left),
         }
-        return {name: values.astype(np.float32) for name, values in weights.items()}
+        return {name: values.astype(np.float32, copy=False) for name, values in weights.items()}
 
     def windows(
         self, tokens: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | slice = slice(None)
@@ -87,7 +135,17 @@ class WindowNetwork:
 
         If ``gradients`` is given, it is filled with those of the summed negative log-probability.
         """
-        offsets, learning = self.class_offsets.tolist(), gradients is not None
+        found, row_gradients = self.evaluate(weights, windows, learning=gradients is not None)
+        for name, (rows, gradient) in row_gradients.items():
+            gradients[name] = np.zeros_like(weights[name])
+            gradients[name][rows] = gradient
+        return found
+
+    def evaluate(
+        self, weights: Weights, windows: np.ndarray, learning: bool
+    ) -> tuple[np.ndarray, RowGradients]:
+        """As ``log_probabilities``, with the gradients of only the rows in use if ``learning``."""
+        offsets = self.class_offsets.tolist()
         order = np.argsort(self.class_of.take(windows[:, 0]), kind="stable")
         ordered = windows.take(order, axis=0)
         targets, neighbours = ordered[:, 0], ordered[:, 1:]
@@ -99,30 +157,41 @@ class WindowNetwork:
             classes = self.class_of.take(targets).astype(np.intp)
             yield "classes", slice(None), slice(None), classes
             bounds = np.searchsorted(classes, np.arange(len(offsets))).tolist()
-            within = targets - self.class_offsets.take(classes)
+            within = self.group_of.take(targets) - self.class_offsets.take(classes)
             for first, last, start, stop in zip(offsets, offsets[1:], bounds, bounds[1:]):
                 if stop > start and last > first + 1:
-                    yield "tokens", slice(first, last), slice(start, stop), within[start:stop]
-
-        found = np.zeros(len(ordered), np.float32)
+                    yield "groups", slice(first, last), slice(start, stop), within[start:stop]
+
+        owners, forks, sides = self._paths(targets)
+        fork_weights = weights["forks"].take(forks, axis=0)
+        fork_inputs = hidden.take(owners, axis=0)
+        signs = (2 * sides - 1).astype(np.float32)
+        margins = signs * np.einsum("ij,ij->i", fork_weights, fork_inputs)
+        turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        found = np.bincount(owners, turns, len(ordered)).astype(np.float32)
+        gradients: RowGradients = {}
         if learning:
             back = np.zeros_like(hidden)
-            gradients.update({name: np.zeros_like(values) for name, values in weights.items()})
+            dense = {name: np.zeros_like(weights[name]) for name in ("classes", "groups")}
+            errors = (signs * np.expm1(turns))[:, None]
+            gradients["forks"] = _summed(forks, errors * fork_inputs)
+            forked, sums = _summed(owners, errors * fork_weights)
+            back[forked] = sums
         for name, outputs, rows, chosen in softmaxes():
             logits = weights[name][outputs] @ hidden[rows].T
             found[rows] += _log_softmax(logits, chosen, learning)
             if learning:
-                gradients[name][outputs] = logits @ hidden[rows]
+                dense[name][outputs] = logits @ hidden[rows]
                 back[rows] += logits.T @ weights[name][outputs]
         if learning:
             back = (back * (np.abs(hidden) < 1))[:, :-1]
-            gradients["hidden"] = inputs.T @ back
-            cells = neighbours[:, :, None] * self.embedding_size + np.arange(self.embedding_size)
-            flat = gradients["embeddings"].ravel()
-            np.add.at(flat, cells.ravel(), (back @ weights["hidden"].T).ravel())
+            dense["hidden"] = inputs.T @ back
+            gradients |= {name: (np.arange(len(values)), values) for name, values in dense.items()}
+            by_neighbour = (back @ weights["hidden"].T).reshape(-1, self.embedding_size)
+            gradients["embeddings"] = _summed(neighbours.ravel(), by_neighbour)
         in_given_order = np.empty(len(found))
         in_given_order[order] = found
-        return in_given_order
+        return in_given_order, gradients
 
 
 class Adagrad:
@@ -134,10 +203,11 @@ class Adagrad:
         self._squares = {name: np.ones_like(values) for name, values in weights.items()}
 
     def step(self, windows: np.ndarray) -> None:
-        gradients: Weights = {}
-        self._network.log_probabilities(self.weights, windows, gradients)
-        for name, gradient in gradients.items():
-            self._squares[name] += (scratch := np.square(gradient))
-            gradient /= np.sqrt(self._squares[name], out=scratch)
+        _, gradients = self._network.evaluate(self.weights, windows, learning=True)
+        for name, (rows, gradient) in gradients.items():
+            squares = self._squares[name].take(rows, axis=0)
+            squares += np.square(gradient)
+            self._squares[name][rows] = squares
+            gradient /= np.sqrt(squares, out=squares)
             gradient *= self._rate
-            self.weights[name] -= gradient
+            self.weights[name][rows] = self.weights[name].take(rows, axis=0) - gradient

@@ -2,8 +2,11 @@
 
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from layerlake.llm import queries
@@ -53,6 +56,26 @@ def test_gradients_equal_finite_differences():
             assert gradients[name][cell] == pytest.approx((sums[0] - sums[1]) / 4e-3, abs=5e-3)
 
 
+def test_tokens_that_share_a_group_have_exact_probabilities_and_gradients():
+    network, draw = replace(NETWORK, classes=2, groups=3), np.random.default_rng(0)
+    assert np.diff(network.group_offsets).max() > 4
+    windows = np.array([[token, 9, 0, 4, 4] for token in range(9)])
+    weights, gradients = network.initial_weights(0), {}
+    untrained = np.exp(network.log_probabilities(weights, windows))
+    assert untrained == pytest.approx(network.counts / network.counts.sum(), rel=1e-5)
+    for values in weights.values():
+        values[:] = draw.normal(0, 0.4, values.shape)
+    assert np.exp(network.log_probabilities(weights, windows, gradients)).sum() == pytest.approx(1)
+    for name, values in weights.items():
+        for cell in np.ndindex(values.shape):
+            sums = []
+            for step in (-2e-3, 2e-3):
+                moved = weights | {name: values.copy()}
+                moved[name][cell] += step
+                sums.append(network.log_probabilities(moved, windows).sum())
+            assert gradients[name][cell] == pytest.approx((sums[0] - sums[1]) / 4e-3, abs=5e-3)
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark):
     docs = documents(spark, [text(pairs(seed, 100)) for seed in range(300)])
     model = train_masked_model(docs, mask_rate=1, epochs=2, rounds=2)
@@ -69,6 +92,34 @@ def test_before_training_scores_come_from_the_counts_of_all_words(spark):
     assert row.pseudo_log_likelihood == pytest.approx(math.log(3 / 7 * (4 / 7 / 4) ** 2))
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_every_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("as_if_large")
+    counts = Counter({f"common{number}": 20 + number % 3 for number in range(9000)})
+    counts.update({f"rare{number}": 1 + number % 19 for number in range(500)})
+    words = list(counts.elements())
+    docs = documents(spark, [text(words[start::50]) for start in range(50)])
+    model = train_masked_model(docs, epochs=0)
+    texts = ["rare0", "rare7", "rare18 common4 rare18 unseen rare2", "unseen"]
+    texts += ["rare5 rare9"] * 30 + [f"common{number}" for number in range(0, 9000, 100)]
+    scored, total = score_documents(documents(spark, texts), model), model.network.counts.sum()
+    for value, row in zip(texts, by_id(scored), strict=True):
+        expected = sum(math.log(counts.get(word, 1) / total) for word in value.split())
+        assert row.pseudo_log_likelihood == pytest.approx(expected, rel=1e-5)
+    assert len(model.vocabulary.hashes) == 9000
+    assert total == len(words) + model.vocabulary.hashed_tokens
+
+
+def test_rare_words_differ_as_neighbours(spark):
+    texts = [f"rare{number} word{number % 7}" for number in range(10_000)]
+    model = train_masked_model(documents(spark, texts), rounds=1)
+    texts = [f"word0 rare{number} word0" for number in range(40)]
+    _, tokens, offsets = model.vocabulary.encode(pa.array(texts))
+    windows = model.network.windows(tokens, offsets, offsets[:-1])
+    assert len(set(model.network.log_probabilities(model.weights, windows))) > 30
+
+
 def test_odd_rows_are_scored_by_their_texts_alone(spark):
     rows = [(None, value) for value in ODD_TEXTS * 2]
     docs = corpus.with_clashing_columns(frame(spark, rows, DOCS), "n_tokens", "draw")
