@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring").
 
 The vocabulary comes from exact counts of all words of the corpus, and grows with it. The network is
-trained on masked words of every document, in rounds: each task trains a copy on its own rows, and
+trained on every word of every document, in rounds: each task trains a copy on its own rows, and
 the copies are averaged piece by piece. Scoring then predicts every word of a text from both sides,
 and joins the rare words with the table of counts.
 """
@@ -151,7 +151,7 @@ def train_masked_model(
     docs: DataFrame,
     min_count: int = 20,
     reach: int = 2,
-    mask_rate: float = 0.15,
+    mask_rate: float = 1.0,
     epochs: int = 1,
     rounds: int = 3,
     learning_rate: float = 0.1,
@@ -165,10 +165,11 @@ def train_masked_model(
     for that: they are hashed to further tokens, within which their own counts tell them apart. The
     weights take about 200 bytes per token, and each task holds them all.
 
-    An epoch masks ``mask_rate`` of the words of every document. Each document belongs to one of its
-    ``rounds``, after each of which the tasks' weights are averaged. A repeated row counts each
-    time. An empty corpus gives a model that knows no word. The weights depend on how the rows are
-    partitioned and on the number of cores, but not on retries.
+    A window never holds its own centre, so an epoch has every word of every document as a target,
+    unless ``mask_rate`` is lowered. Each document belongs to one of its ``rounds``, after each of
+    which the tasks' weights are averaged. A repeated row counts each time. An empty corpus gives a
+    model that knows no word. The weights depend on how the rows are partitioned and on the number
+    of cores, but not on retries.
     """
     texts = docs.select(text_of(text_col).alias("text"))
     model = _untrained(texts, min_count, reach, seed)

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from layerlake.llm import queries
+from layerlake.llm import masked_lm, queries
 from layerlake.llm.masked_lm import score_documents, train_masked_model
-from layerlake.llm.window_network import WindowNetwork
+from layerlake.llm.window_network import Adagrad, WindowNetwork
 from tests.comparing import frame
 from tests.llm import corpus
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, spaced_words, text
@@ -76,9 +76,10 @@ def test_tokens_that_share_a_group_have_exact_probabilities_and_gradients():
             assert gradients[name][cell] == pytest.approx((sums[0] - sums[1]) / 4e-3, abs=5e-3)
 
 
-def test_held_out_text_is_predicted_from_both_sides(spark):
+@pytest.mark.parametrize("settings", [{}, {"mask_rate": 1, "epochs": 2, "rounds": 2}])
+def test_held_out_text_is_predicted_from_both_sides(spark, settings):
     docs = documents(spark, [text(pairs(seed, 100)) for seed in range(300)])
-    model = train_masked_model(docs, mask_rate=1, epochs=2, rounds=2)
+    model = train_masked_model(docs, **settings)
     held_out = pairs(999, 200)
     texts = [text(held_out), text(random.Random(0).sample(held_out, len(held_out)))]
     fluent, shuffled = by_id(score_documents(documents(spark, texts), model))
@@ -86,6 +87,18 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     assert fluent.pseudo_perplexity < 2 and shuffled.pseudo_perplexity > 60
 
 
+def test_by_default_every_word_is_a_training_target(spark, monkeypatch):
+    targets = spark.sparkContext.accumulator(0)
+
+    class Counting(Adagrad):
+        def step(self, windows):
+            targets.add(len(windows))
+
+    monkeypatch.setattr(masked_lm, "Adagrad", Counting)
+    train_masked_model(documents(spark, [text(pairs(seed, 50)) for seed in range(30)]))
+    assert targets.value == 3000
+
+
 def test_before_training_scores_come_from_the_counts_of_all_words(spark):
     model = train_masked_model(documents(spark, ["a A b", "a c d", None]), 1, epochs=0)
     [row] = score_documents(documents(spark, ["a b unseen"]), model).collect()
