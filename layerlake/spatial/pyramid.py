@@ -5,6 +5,9 @@ the top down, every occupied *cell* of the searching side keeps only those *node
 side that can still hold one of its k nearest codes. A cell so ends with a few dozen *leaves*, runs
 of edges, whether the targets are next door or a hundred miles away. Where both sides crowd one
 cell, that cell alone is split further.
+
+Neighbouring cells want much the same leaves, so edges are sent once to each *block*, the 16 cells
+of one parent. Segments meet them there in a single join, whose pairs are never stored or shuffled.
 """
 
 from collections.abc import Sequence
@@ -43,6 +46,8 @@ _SLACK_FT = "1e-3"
 _CELL_BOX = ["cell_west", "cell_south", "cell_east", "cell_north"]
 _NODE_BOX = ["west", "south", "east", "north"]
 _NODE = ["node_x", "node_y"]
+_BLOCK = ["parent_cell_x", "parent_cell_y"]
+_CELL_NO = "int((cell_x & 3) * 4 + (cell_y & 3))"
 _TARGET_ENDS = ["u1", "v1", "u2", "v2"]
 _BOX_GAP = box_to_box(_CELL_BOX, _NODE_BOX)
 
@@ -120,6 +125,7 @@ class _Search:
 
     def __init__(self, index: NearestIndex, k: int, limit_ft: float | None):
         self.index, self.k, self.place = index, k, [*index.within, *CELL]
+        self.block = [*index.within, *_BLOCK]
         self.limit = "double('inf')" if limit_ft is None else double_literal(limit_ft)
 
     def gaps(self, probes: DataFrame) -> DataFrame:
@@ -165,9 +171,9 @@ class _Search:
         return self._pruned(pairs, to_sample)
 
     def _with_edges(self, rows: DataFrame) -> DataFrame:
-        """Fetch the ``edges`` of each row's leaf. Until then, a leaf is only its key and box."""
+        """Fetch the box and the ``edges`` of each row's leaf."""
         leaves, key = self.index.leaves, [*self.index.keys, *_NODE]
-        return leaves.join(leaves.prepared(rows), key, view=lambda own: own.select(*key, "edges"))
+        return leaves.join(leaves.prepared(rows), key, view=lambda own: own.drop("sample"))
 
     def _with_top_nodes(self, cells: DataFrame, top: int) -> DataFrame:
         """Offer each top cell all top nodes, of which there are a few hundred at most."""
@@ -179,7 +185,7 @@ class _Search:
         return cells.join(self.index.nodes(top), _NODE)
 
     def _children(self, parents: DataFrame, axes: list[str], level_below: DataFrame) -> DataFrame:
-        linked = level_below.selectExpr("*", *(f"shiftright({a}, 2) AS parent_{a}" for a in axes))
+        linked = _with_parent(level_below, axes)
         return parents.join(linked, [*self.index.within, *(f"parent_{axis}" for axis in axes)])
 
     def _pruned(self, pairs: DataFrame, reach: str, gap: str = _BOX_GAP) -> DataFrame:
@@ -221,39 +227,56 @@ class _Search:
         return f"{gap} <= least({reach}, {self.limit}) + {_SLACK_FT}"
 
     def _candidates(self, pairs: DataFrame, may_split: bool) -> Lookup:
+        """One row per block and leaf, with its edges; the ``crowded`` cells have their own rows.
+
+        ``cell_bits`` has a bit for each cell that wants the leaf, and ``bounds`` an entry per bit.
+        """
         crowded = f"leaves > {_CROWDED_LEAVES} AND leaves * pieces > {_CROWDED_PAIRS}"
-        leaf = [*self.index.keys, *_NODE, *_NODE_BOX, "code_bits"]
-        bounds = ["anchor", "centre_x", "centre_y", "kth_reach"]
-        return Lookup(
-            pairs.selectExpr(*CELL, *leaf, *bounds, f"{may_split} AND {crowded} AS crowded"),
-            crowded="count_if(crowded)",
+        bounds = "struct(cell_no, centre_x, centre_y, kth_reach, anchor.x AS x, anchor.y AS y)"
+        wanted = (
+            _with_parent(pairs, CELL)
+            .selectExpr("*", f"{_CELL_NO} AS cell_no", f"{may_split} AND {crowded} AS crowded")
+            .groupBy(*_BLOCK, *self.index.keys, *_NODE, "code_bits", "crowded")
+            .agg(
+                F.expr("bit_or(shiftleft(1, cell_no)) AS cell_bits"),
+                F.expr(f"sort_array(collect_list({bounds})) AS bounds"),
+            )
         )
+        return Lookup(self._with_edges(wanted), crowded="count_if(crowded)")
 
     def _split(
         self, pieces: DataFrame, candidates: Lookup, cell_ft: float
     ) -> tuple[DataFrame, DataFrame]:
         """The crowded cells' pieces in smaller cells, and the leaves that these must consider."""
-        crowded = candidates.rows.where("crowded")
+        crowded = (
+            candidates.rows.where("crowded")
+            .selectExpr("*", "inline(bounds)")
+            .selectExpr(
+                *(*self.index.keys, *_NODE, *_NODE_BOX, "code_bits", "edges"),
+                "parent_cell_x * 4 + shiftright(cell_no, 2) AS cell_x",
+                "parent_cell_y * 4 + (cell_no & 3) AS cell_y",
+                "struct(x, y) AS sample",
+                f"{self.index.code} AS sole_code",
+            )
+        )
         as_parent = {axis: f"parent_{axis}" for axis in CELL}
         inside = Lookup(crowded.select(*self.place).distinct()).join(pieces, self.place, "semi")
         in_parent = " AND ".join(f"shiftright({axis}, 2) = parent_{axis}" for axis in CELL)
         finer = checkpointed(
             in_cells(inside.withColumnsRenamed(as_parent), cell_ft).where(in_parent)
         )
-        parents = crowded.withColumnsRenamed(as_parent | {"anchor": "sample"}).selectExpr(
-            "* EXCEPT (centre_x, centre_y, kth_reach, crowded)", f"{self.index.code} AS sole_code"
-        )
+        parents = crowded.withColumnsRenamed(as_parent)
         # Leaves are now larger than the cells, so their boxes say little. Edges are measured.
         to_edge = point_to_segment_squared("centre_x", "centre_y", [f"e.{u}" for u in _TARGET_ENDS])
         exact = f"sqrt(array_min(transform(edges, e -> {to_edge})))"
         pairs = self._children(spread(parents), CELL, self._cells(finer, cell_ft))
-        return finer, self._pruned(self._with_edges(pairs), exact, gap="reach - radius")
+        return finer, self._pruned(pairs, exact, gap="reach - radius")
 
     def _measured(self, pieces: DataFrame, candidates: Lookup) -> DataFrame:
         """The pieces of cells that are not crowded, each with the edges in its own reach."""
         reach = f"""least(
-            kth_reach + sqrt({squared("x1 - centre_x", "y1 - centre_y")}),
-            sqrt({squared("x1 - anchor.x", "y1 - anchor.y")}),
+            own.kth_reach + sqrt({squared("x1 - own.centre_x", "y1 - own.centre_y")}),
+            sqrt({squared("x1 - own.x", "y1 - own.y")}),
             {self.limit}) + {_SLACK_FT}"""
         from_start = point_to_segment_squared("x1", "y1", _TARGET_ENDS)
         from_rest = f"""CASE WHEN dimension = 0 THEN double('inf')
@@ -262,18 +285,24 @@ class _Search:
                        {point_to_segment_squared("u1", "v1", SEGMENT_ENDS)},
                        {point_to_segment_squared("u2", "v2", SEGMENT_ENDS)}) END"""
         segment_box = box_of(SEGMENT_ENDS)
+        placed = _with_parent(pieces, CELL).selectExpr("*", f"shiftleft(1, {_CELL_NO}) AS cell_bit")
         return (
-            candidates.join(pieces, self.place, view=lambda rows: rows.where("NOT crowded"))
+            candidates.join(placed, self.block, view=lambda rows: rows.where("NOT crowded"))
+            .where("(cell_bits & cell_bit) != 0")
+            .selectExpr("*", "get(bounds, bit_count(cell_bits & (cell_bit - 1))) AS own")
             .transform(with_once, "reach", reach)
             .where(f"{box_to_box(segment_box, _NODE_BOX)} <= reach")
-            .select(*dict.fromkeys([*pieces.columns, *self.index.keys]), *_NODE, "reach")
-            .transform(self._with_edges)
+            .select(*dict.fromkeys([*pieces.columns, *self.index.keys]), "edges", "reach")
             .selectExpr("*", "inline(edges)")
             .where(f"{box_to_box(segment_box, box_of(_TARGET_ENDS))} <= reach")
             .selectExpr("*", f"sqrt(least({from_start}, {from_rest})) AS gap")
         )
 
 
+def _with_parent(rows: DataFrame, axes: list[str]) -> DataFrame:
+    return rows.withColumns({f"parent_{axis}": F.expr(f"shiftright({axis}, 2)") for axis in axes})
+
+
 def _coarsened(rows: DataFrame, axes: list[str], level: int) -> DataFrame:
     return rows.withColumns({axis: F.expr(f"shiftright({axis}, {2 * level})") for axis in axes})
 
