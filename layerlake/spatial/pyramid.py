@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.expressions import double_literal, with_once
-from layerlake.operators.execution import checkpointed, spread
+from layerlake.operators.execution import checkpointed, measured, spread
 from layerlake.operators.joins import Lookup
 from layerlake.spatial.distance import (
     box_of,
@@ -40,6 +40,9 @@ _CROWDED_LEAVES = 100
 _CROWDED_PAIRS = 100_000
 _SMALLEST_CELL_FT = 1.0
 
+# Each cell ranks some dozens of nodes. The pairs of this many cells are sorted within memory.
+_CELLS_PER_TASK = 5_000
+
 # Covers rounding error, and codes that tie only once distances are rounded to 4 places.
 _SLACK_FT = "1e-3"
 
@@ -126,12 +129,14 @@ class _Search:
     def __init__(self, index: NearestIndex, k: int, limit_ft: float | None):
         self.index, self.k, self.place = index, k, [*index.within, *CELL]
         self.block = [*index.within, *_BLOCK]
+        self.per_cell = f"PARTITION BY {', '.join([*CELL, *self.block])}"
         self.limit = "double('inf')" if limit_ft is None else double_literal(limit_ft)
 
     def gaps(self, probes: DataFrame) -> DataFrame:
         cell_ft, found = self.index.cell_ft, []
         pieces = in_cells(probes, cell_ft)
-        pairs = self._descend(checkpointed(self._cells(pieces, cell_ft)))
+        cells, stats = measured(self._cells(pieces, cell_ft), cells="count(*)")
+        pairs = self._descend(cells, stats["cells"])
         while True:
             candidates = self._candidates(pairs, may_split=cell_ft > _SMALLEST_CELL_FT)
             gaps = self._measured(pieces, candidates)
@@ -148,7 +153,7 @@ class _Search:
         box = box_of(["xa", ya, "xb", yb])
         return _summarised(pieces, self.place, box, _CELL_BOX, "count(*) AS pieces")
 
-    def _descend(self, cells: DataFrame) -> DataFrame:
+    def _descend(self, cells: DataFrame, cell_count: int) -> DataFrame:
         """Each cell with the leaves that it must consider."""
         index = self.index
 
@@ -157,14 +162,14 @@ class _Search:
             return _summarised(coarse, self.place, _CELL_BOX, _CELL_BOX) if level else cells
 
         top = index.top_level()
-        pairs = self._with_top_nodes(cells_at(top), top)
+        pairs = self._with_top_nodes(_with_parent(cells_at(top), CELL), top)
         for level in reversed(range(top)):
             kept = self._pruned(pairs, farthest_in_box("centre_x", "centre_y", _NODE_BOX))
             inherited = [*CELL, *_NODE, "centre_x", "centre_y", "sure_reach"]
             parents = kept.selectExpr(*index.within, *(f"{c} AS parent_{c}" for c in inherited))
-            pairs = self._children(spread(parents), _NODE, index.nodes(level))
-            pairs = self._children(pairs, CELL, cells_at(level))
-            # What the parent cell was sure of rules out most pairs before they are shuffled.
+            pairs = self._child_nodes(spread(parents), index.nodes(level))
+            pairs = self._child_cells(pairs, cells_at(level), cell_count >> 2 * level)
+            # What the parent cell was sure of rules out most pairs before they are sorted.
             detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)
             pairs = pairs.where(self._within(_BOX_GAP, f"parent_sure_reach + {detour}"))
         to_sample = f"sqrt({squared('centre_x - sample.x', 'centre_y - sample.y')})"
@@ -184,9 +189,19 @@ class _Search:
             cells = cells.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS node_{axis}")
         return cells.join(self.index.nodes(top), _NODE)
 
-    def _children(self, parents: DataFrame, axes: list[str], level_below: DataFrame) -> DataFrame:
-        linked = _with_parent(level_below, axes)
-        return parents.join(linked, [*self.index.within, *(f"parent_{axis}" for axis in axes)])
+    def _child_nodes(self, parents: DataFrame, nodes: DataFrame) -> DataFrame:
+        linked = _with_parent(nodes, _NODE)
+        return parents.join(linked, [*self.index.within, *(f"parent_{axis}" for axis in _NODE)])
+
+    def _child_cells(self, parents: DataFrame, cells: DataFrame, cell_count: int) -> DataFrame:
+        """Offer about ``cell_count`` cells the nodes of their parents.
+
+        Both sides go to their block before they multiply, and the pairs are ranked right there.
+        """
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, cell_count // _CELLS_PER_TASK)
+        linked = _with_parent(cells, CELL).repartition(tasks, *self.block).hint("shuffle_hash")
+        return parents.repartition(tasks, *self.block).join(linked, self.block)
 
     def _pruned(self, pairs: DataFrame, reach: str, gap: str = _BOX_GAP) -> DataFrame:
         """Keep the nodes that may hold a nearest edge for some position in the cell.
@@ -195,7 +210,7 @@ class _Search:
         codes, and ``gap`` for one from the cell within which it has none. A node is out if k codes
         are sure to be nearer, or if its only code is sure to be nearer in another node.
         """
-        cell = f"PARTITION BY {', '.join(self.place)}"
+        cell = self.per_cell
         reached = f"bit_or(code_bits) OVER ({cell} ORDER BY reach ROWS UNBOUNDED PRECEDING)"
         kth_reach = f"min(if(bit_count(reached) >= {self.k}, reach, NULL)) OVER ({cell})"
         own_reach = f"if(sole_code IS NULL, NULL, min(reach) OVER ({cell}, sole_code))"
@@ -218,7 +233,7 @@ class _Search:
         """For leaves, add their code's nearest sample, and the cell's number of ``leaves``."""
         if "sample" not in pairs.columns:
             return pairs
-        cell = f"PARTITION BY {', '.join(self.place)}"
+        cell = self.per_cell
         anchor = f"min_by(sample, reach) OVER ({cell}, sole_code) AS anchor"
         return pairs.selectExpr("*", anchor, f"count(*) OVER ({cell}) AS leaves")
 
@@ -269,7 +284,7 @@ class _Search:
         # Leaves are now larger than the cells, so their boxes say little. Edges are measured.
         to_edge = point_to_segment_squared("centre_x", "centre_y", [f"e.{u}" for u in _TARGET_ENDS])
         exact = f"sqrt(array_min(transform(edges, e -> {to_edge})))"
-        pairs = self._children(spread(parents), CELL, self._cells(finer, cell_ft))
+        pairs = self._child_cells(parents, self._cells(finer, cell_ft), candidates.stats["crowded"])
         return finer, self._pruned(pairs, exact, gap="reach - radius")
 
     def _measured(self, pieces: DataFrame, candidates: Lookup) -> DataFrame:

@@ -6,9 +6,11 @@ import re
 import pytest
 
 from layerlake.session import BROADCAST_BYTES, session_settings
+from layerlake.spatial import pyramid
 from layerlake.spatial.lookups import Places, enrich_zones
+from layerlake.spatial.placement import nearest_parks
 from tests.brute_force import shapes
-from tests.comparing import assert_same_rows, frame
+from tests.comparing import assert_same_rows, final_plan, frame
 from tests.odd_tables import box, geojson
 
 PARKS = [
@@ -68,3 +70,17 @@ def test_lookups_store_no_pairs_of_segments_and_parks(parks, points, no_broadcas
     shown = ["feature_id", "geom_park_code_nearest", "geom_park_code_nearestdistance"]
     assert_same_rows(enriched.select(shown).toArrow(), nearest_by_brute_force(1))
     assert max(table.count() for table in stored) == len(POINTS)
+
+
+def test_cells_rank_their_leaves_where_they_meet_them(spark, parks, points, monkeypatch):
+    candidates, plans = pyramid._Search._candidates, []
+
+    def recording(search, pairs, may_split):
+        plans.append(final_plan(pairs))
+        return candidates(search, pairs, may_split)
+
+    monkeypatch.setattr(pyramid._Search, "_candidates", recording)
+    far = frame(spark, [("far", box(30_000, 0, 30_100, 100))], parks.schema.toDDL())
+    found = nearest_parks(points, parks.union(far), k=3).drop("nearness")
+    assert_same_rows(found.toArrow(), nearest_by_brute_force(3))
+    assert re.search("Join|Exchange", plans[0]).group() == "Join"
