@@ -84,3 +84,9 @@ def test_cells_rank_their_leaves_where_they_meet_them(spark, parks, points, monk
     found = nearest_parks(points, parks.union(far), k=3).drop("nearness")
     assert_same_rows(found.toArrow(), nearest_by_brute_force(3))
     assert re.search("Join|Exchange", plans[0]).group() == "Join"
+
+
+def test_the_nearest_park_is_found_without_storing_pairs(parks, points, as_if_large, stored):
+    found = nearest_parks(points, parks, k=1).drop("nearness")
+    assert_same_rows(found.toArrow(), nearest_by_brute_force(1))
+    assert max(table.count() for table in stored) == len(POINTS)
