@@ -56,9 +56,12 @@ def geometry_columns(geometries: DataFrame, places: Places, key: str) -> DataFra
     The encodings keep the source's positions; all else is measured in the plane of ``places``.
     """
     encoded = with_wkt(with_wkb(usable_shapes(geometries.select(key, "geometry"))))
-    planar = checkpointed(to_plane(encoded, places.projection))
+    # Every segment and match of a shape carries its key, so a number stands in for a long one.
+    numbered = encoded.withColumn("_shape_no", F.monotonically_increasing_id())
+    planar = checkpointed(to_plane(numbered, places.projection))
     measures = with_lonlat(with_length(with_area(with_xy(planar))), places.projection)
-    return measures.drop("parts").join(places.lookups(planar, key), key, "left")
+    lookups = places.lookups(planar, "_shape_no")
+    return measures.drop("parts").join(lookups, "_shape_no", "left").drop("_shape_no")
 
 
 def ingest_table(features: DataFrame, spec: LayerSpec, *keep: str) -> DataFrame:

@@ -5,12 +5,13 @@ import re
 
 import pytest
 
+from layerlake.plans.ingest import geometry_columns
 from layerlake.session import BROADCAST_BYTES, session_settings
 from layerlake.spatial import pyramid
 from layerlake.spatial.lookups import Places, enrich_zones
 from layerlake.spatial.placement import nearest_parks
 from tests.brute_force import shapes
-from tests.comparing import assert_same_rows, final_plan, frame
+from tests.comparing import assert_same_rows, final_plan, frame, tuples
 from tests.odd_tables import box, geojson
 
 PARKS = [
@@ -90,3 +91,13 @@ def test_the_nearest_park_is_found_without_storing_pairs(parks, points, as_if_la
     found = nearest_parks(points, parks, k=1).drop("nearness")
     assert_same_rows(found.toArrow(), nearest_by_brute_force(1))
     assert max(table.count() for table in stored) == len(POINTS)
+
+
+def test_segments_do_not_carry_the_long_key_of_their_geometry(spark, parks, stored):
+    rows = [(f"{number:032}", geojson("Point", [-80 + number / 100, 36])) for number in range(20)]
+    keyed = frame(spark, rows, "name string, geometry string")
+    found = geometry_columns(keyed, places_of(parks), "name")
+    shown = ["int(name)", "geom_park_code_nearest IS NOT NULL"]
+    assert tuples(found.selectExpr(*shown)) == [(number, True) for number in range(20)]
+    segments = [table for table in stored if "x1" in table.columns]
+    assert segments and all(kind != "string" for table in segments for _, kind in table.dtypes)
