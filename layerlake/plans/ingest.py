@@ -50,12 +50,12 @@ _FEATURES_PER_WRITER = 20_000
 _GEOMETRY_KEY = f"{digest('geometry')} AS geometry_key"
 
 
-def geometry_columns(geometries: DataFrame, places: Places, key: str) -> DataFrame:
-    """``key`` and the geometry and lookup columns of each usable GeoJSON ``geometry``.
+def geometry_columns(geometries: DataFrame, places: Places, key: str, *keep: str) -> DataFrame:
+    """``key``, ``keep`` and the geometry and lookup columns of each usable GeoJSON ``geometry``.
 
     The encodings keep the source's positions; all else is measured in the plane of ``places``.
     """
-    encoded = with_wkt(with_wkb(usable_shapes(geometries.select(key, "geometry"))))
+    encoded = with_wkt(with_wkb(usable_shapes(geometries.select(key, *keep, "geometry"))))
     # Every segment and match of a shape carries its key, so a number stands in for a long one.
     numbered = encoded.withColumn("_shape_no", F.monotonically_increasing_id())
     planar = checkpointed(to_plane(numbered, places.projection))
@@ -71,8 +71,18 @@ def ingest_table(features: DataFrame, spec: LayerSpec, *keep: str) -> DataFrame:
 
 
 def ingest_features(features: DataFrame, spec: LayerSpec, located: Lookup) -> DataFrame:
-    """As ``ingest_table``, with the ``geometry_columns`` that ``located`` holds by digest."""
-    joined = located.join(ingest_table(features, spec, _GEOMETRY_KEY), ["geometry_key"], "left")
+    """As ``ingest_table``, with the ``geometry_columns`` that ``located`` holds by digest.
+
+    If it lists the ``_layers`` of each geometry, a shuffled join moves only those of this layer.
+    """
+
+    def own(rows: DataFrame) -> DataFrame:
+        if located.is_small or "_layers" not in rows.columns:
+            return rows
+        return rows.where(F.array_contains("_layers", spec.name))
+
+    keyed = ingest_table(features, spec, _GEOMETRY_KEY)
+    joined = located.join(keyed, ["geometry_key"], "left", lambda rows: own(rows).drop("_layers"))
     names = map(quoted, spec.bronze_schema.names)
     rows = joined.selectExpr(*(f"{name} AS {name}" for name in names))
     # A shuffled join scatters the rows of a page.
@@ -163,8 +173,9 @@ class _PageBatch:
         return reduce(DataFrame.union, parts).drop("properties").selectExpr("*", _GEOMETRY_KEY)
 
     def locate(self, specs: list[LayerSpec], places: Places) -> Lookup:
-        distinct = self.geometries(specs).select("geometry_key", "geometry").distinct()
-        return Lookup(geometry_columns(distinct, places, "geometry_key"))
+        alike = self.geometries(specs).groupBy("geometry")
+        distinct = alike.agg(F.expr("collect_set(layer) AS _layers")).selectExpr("*", _GEOMETRY_KEY)
+        return Lookup(geometry_columns(distinct, places, "geometry_key", "_layers"))
 
     def append(self, spec: LayerSpec, located: Lookup | None) -> None:
         folder = self.lake.bronze_folder(spec.name)

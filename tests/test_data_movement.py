@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from layerlake.operators import joins
 from layerlake.plans.ingest import geometry_columns
+from layerlake.queries import loading
 from layerlake.session import BROADCAST_BYTES, session_settings
 from layerlake.spatial import pyramid
 from layerlake.spatial.lookups import Places, enrich_zones
@@ -101,3 +103,16 @@ def test_segments_do_not_carry_the_long_key_of_their_geometry(spark, parks, stor
     assert tuples(found.selectExpr(*shown)) == [(number, True) for number in range(20)]
     segments = [table for table in stored if "x1" in table.columns]
     assert segments and all(kind != "string" for table in segments for _, kind in table.dtypes)
+
+
+def test_a_layer_shuffles_only_its_own_geometries(spark, odd, no_broadcasts, monkeypatch):
+    salted_join, strangers = joins.salted_join, []
+
+    def recording(probe, table, keys, how="inner"):
+        if keys == ["geometry_key"] and how == "left":
+            strangers.append(table.join(probe, keys, "anti").count())
+        return salted_join(probe, table, keys, how)
+
+    monkeypatch.setattr(joins, "salted_join", recording)
+    loading.ingest_spatial_layers(spark, odd.folder)
+    assert len(strangers) > 1 and not any(strangers)
