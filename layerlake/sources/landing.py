@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from layerlake.functions.expressions import digest, text_array
 from layerlake.operators.execution import measured, spread
+from layerlake.session import session_settings
 from layerlake.sources.files import (
+    SMALL_BATCHES,
     StoragePath,
     list_files,
     read_folder,
@@ -44,7 +46,8 @@ def land_pages(pages: DataFrame, lake: Lake) -> None:
     sized = pages.selectExpr(*lineage, size, _STORED_AS, "body")
     written = write_text_files(sized, lake.root, "stored_as", "body")
     fresh = written.join(landed_files(lake), "file_path", "anti")
-    fresh.write.parquet(lake.log_folder("landed"), mode="append")
+    with session_settings(lake.spark, SMALL_BATCHES):
+        fresh.write.parquet(lake.log_folder("landed"), mode="append")
 
 
 def discover_files(lake: Lake) -> None:

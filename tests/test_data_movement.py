@@ -9,6 +9,8 @@ from layerlake.operators import joins
 from layerlake.plans.ingest import geometry_columns
 from layerlake.queries import loading
 from layerlake.session import BROADCAST_BYTES, session_settings
+from layerlake.sources import files
+from layerlake.sources.landing import land_pages, landed_files, read_pages
 from layerlake.spatial import pyramid
 from layerlake.spatial.lookups import Places, enrich_zones
 from layerlake.spatial.placement import nearest_parks
@@ -116,3 +118,26 @@ def test_a_layer_shuffles_only_its_own_geometries(spark, odd, no_broadcasts, mon
     monkeypatch.setattr(joins, "salted_join", recording)
     loading.ingest_spatial_layers(spark, odd.folder)
     assert len(strangers) > 1 and not any(strangers)
+
+
+def test_pages_reach_python_a_few_at_a_time(spark, lake, monkeypatch):
+    below, batches = files._below, spark.sparkContext.accumulator(0)
+
+    def counting(base, names):
+        batches.add(1)
+        return below(base, names)
+
+    # The bodies are filler made up for the test, 20 MB in all.
+    pages = spark.range(0, 200, 1, 1).selectExpr(
+        "'gis-raw/A/' || id || '.geojson' AS file_path",
+        "'A' AS layer",
+        "'2024-01-01T00:00:00Z' AS ingest_ts",
+        "timestamp_seconds(id) AS landed_at",
+        "rpad(id, 100000, 'x') AS body",
+    )
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "_below", counting)
+        land_pages(pages, lake)
+    assert batches.value >= 15
+    shown, landed = ["file_path", "md5(body)"], read_pages(lake, landed_files(lake))
+    assert tuples(landed.selectExpr(*shown)) == tuples(pages.selectExpr(*shown))
