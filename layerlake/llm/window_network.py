@@ -7,7 +7,6 @@ groups of the class, then a binary tree over the tokens of the group (Morin and
 and the cost of a prediction or a training step grows only with the logarithm of the vocabulary.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,20 +15,31 @@ import numpy as np
 from layerlake.llm import arrays
 
 Weights = dict[str, np.ndarray]
-# For each matrix some distinct rows and their gradient. That of the other rows is zero.
-RowGradients = dict[str, tuple[np.ndarray, np.ndarray]]
+# For each matrix all or some distinct rows, and their gradient. That of the other rows is zero.
+RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
+_ALL = slice(None)
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool) -> np.ndarray:
-    """The log-probability of a row in each column. May turn ``logits`` into their gradient."""
-    flat, cells = logits.ravel(), chosen * len(chosen) + np.arange(len(chosen))
-    logits -= np.maximum.reduce(logits)
-    picked = flat.take(cells)
-    totals = np.add.reduce(np.exp(logits, out=logits))
+# Up to this size, the exponentials of logits and their sums are far from the limits of a float32.
+_SAFE_LOGIT = 60
+
+# So many rows stay in the processor's cache from being fetched until they are put back.
+_UPDATED_ROWS = 2**10
+
+
+def _log_softmax(
+    logits: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, with_errors: bool
+) -> np.ndarray:
+    """The log-probability of one member of each run of ``logits``, which may become the errors."""
+    starts = np.cumsum(sizes) - sizes
+    if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+        logits -= np.maximum.reduceat(logits, starts).repeat(sizes)
+    picked = logits.take(starts + chosen)
+    totals = np.add.reduceat(np.exp(logits, out=logits), starts)
     if with_errors:
-        logits *= 1 / totals
-        flat[cells] -= 1
-    return picked - np.log(totals)
+        logits *= (1 / totals).repeat(sizes)
+        logits[starts + chosen] -= 1
+    return np.minimum(picked - np.log(totals), 0)
 
 
 def _equal_parts(masses: np.ndarray, parts: int) -> np.ndarray:
@@ -39,13 +49,73 @@ def _equal_parts(masses: np.ndarray, parts: int) -> np.ndarray:
     return np.unique([0, *ends, len(mass)])
 
 
+def _paths(first: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each fork above each leaf: the leaf's position, the fork, and the side taken.
+
+    The forks come by height, and the last result is how many each height has. Deep leaves are
+    first, so the leaves of one height are the first of those of the height below.
+    """
+    depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
+    deep_first = np.argsort(-depths, kind="stable")
+    widths = len(leaves) - np.cumsum(np.bincount(depths))[:-1]
+    owners = deep_first.take(arrays.ranges(0, widths))
+    children = leaves.take(owners) >> np.arange(len(widths), dtype=np.int32).repeat(widths)
+    return owners, first.take(owners) + (children >> 1), children & 1, widths
+
+
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its rows of ``values``."""
-    distinct, numbers = np.unique(rows, return_inverse=True)
-    width = values.shape[1]
-    sums = np.zeros((len(distinct), width), values.dtype)
-    np.add.at(sums.ravel(), (numbers[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums
+    """The distinct ``rows``, and for each the sum of its rows of ``values``.
+
+    Copying a row is much cheaper than scattering its numbers, so only repeats are scattered.
+    """
+    keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    rows, order = keys >> 32, keys & (2**32 - 1)
+    is_first = np.ones(len(rows), bool)
+    np.not_equal(rows[1:], rows[:-1], out=is_first[1:])
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    sums, rest = (values.take(order.take(part), axis=0) for part in (firsts, repeats))
+    # A complex number adds two values at once.
+    unit = np.float32 if values.shape[1] % 2 else np.complex64
+    width, numbers = sums.view(unit).shape[1], repeats - np.arange(1, len(repeats) + 1)
+    cells = (numbers * width)[:, None] + np.arange(width)
+    np.add.at(sums.view(unit).ravel(), cells.ravel(), rest.view(unit).ravel())
+    return rows.take(firsts), sums
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, with each row copied as one item."""
+    row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(row).put(rows, values.view(row))
+
+
+def _fork_choices(
+    matrix: np.ndarray,
+    hidden: np.ndarray,
+    first: np.ndarray,
+    leaves: np.ndarray,
+    back: np.ndarray | None,
+    gradients: RowGradients,
+) -> np.ndarray:
+    """The log-probability of each row's leaf within the tree of its group.
+
+    With ``back``, the gradient of ``hidden`` is added to it, and ``gradients`` is filled.
+    """
+    owners, forks, sides, widths = _paths(first, leaves)
+    fork_weights, fork_inputs = matrix.take(forks, axis=0), hidden.take(owners, axis=0)
+    signs = (2 * sides - 1).astype(np.float32)
+    margins = signs * np.einsum("ij,ij->i", fork_weights, fork_inputs)
+    turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+    if back is not None:
+        errors = (signs * np.expm1(turns)).repeat(hidden.shape[1]).reshape(fork_inputs.shape)
+        fork_inputs *= errors
+        fork_weights *= errors
+        gradients["forks"] = _summed(forks, fork_inputs)
+        sums, *higher = np.split(fork_weights, np.cumsum(widths))
+        for terms in higher:
+            sums[: len(terms)] += terms
+        sums += back.take(owners[: len(sums)], axis=0)
+        _put_rows(back, owners[: len(sums)], sums)
+    return np.bincount(owners, turns, len(hidden))
 
 
 @dataclass(frozen=True)
@@ -79,18 +149,15 @@ class WindowNetwork:
         sizes = np.diff(self.class_offsets)
         return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes).take(self.group_of)
 
-    def _paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each fork above each token: the token's position, the fork, and the side taken.
+    @cached_property
+    def _leaves(self) -> np.ndarray:
+        """Per token: its group, the group's first token, and its own place in the group's tree.
 
         The tree of a group of ``n`` is a heap, with forks 1 to ``n - 1`` and then the tokens.
         """
-        groups = self.group_of.take(tokens)
-        first = self.group_offsets.take(groups)
-        leaves = (self.group_offsets.take(groups + 1) - first) + (tokens - first)
-        depths = np.frexp(leaves)[1] - 1
-        owners = np.repeat(np.arange(len(tokens)), depths)
-        children = leaves.take(owners) >> arrays.ranges(0, depths)
-        return owners, first.take(owners) + (children >> 1), children & 1
+        first, stop = (self.group_offsets.take(self.group_of + step) for step in (0, 1))
+        leaves = (stop - first) + (np.arange(len(self.counts)) - first)
+        return np.stack([self.group_of, first, leaves], axis=1).astype(np.int32)
 
     def initial_weights(self, seed: int) -> Weights:
         """Weights under which the network predicts each token's share of the counts.
@@ -100,7 +167,7 @@ class WindowNetwork:
         random, offsets = np.random.default_rng(seed), self.class_offsets
         inputs = 2 * self.reach * self.embedding_size
         totals = arrays.row_sums(self.counts, self.group_offsets)
-        owners, forks, sides = self._paths(np.arange(len(self.counts)))
+        owners, forks, sides, _ = _paths(*self._leaves.T[1:])
         below = np.bincount(2 * forks + sides, self.counts[owners], 2 * len(self.counts))
         left, right = np.where(below > 0, below, 1).reshape(-1, 2).T
 
@@ -145,54 +212,67 @@ class WindowNetwork:
         self, weights: Weights, windows: np.ndarray, learning: bool
     ) -> tuple[np.ndarray, RowGradients]:
         """As ``log_probabilities``, with the gradients of only the rows in use if ``learning``."""
-        offsets = self.class_offsets.tolist()
-        order = np.argsort(self.class_of.take(windows[:, 0]), kind="stable")
-        ordered = windows.take(order, axis=0)
-        targets, neighbours = ordered[:, 0], ordered[:, 1:]
+        classes = self.class_of.take(windows[:, 0])
+        order = np.argsort(classes, kind="stable")
+        ordered, classes = windows.take(order, axis=0), classes.take(order).astype(np.intp)
+        groups, first, leaves = self._leaves.take(ordered[:, 0], axis=0).T
+        neighbours = ordered[:, 1:].ravel()
         inputs = weights["embeddings"].take(neighbours, axis=0).reshape(len(ordered), -1)
+        active = inputs @ weights["hidden"]
         hidden = np.ones((len(ordered), self.hidden_size + 1), np.float32)
-        np.clip(inputs @ weights["hidden"], -1, 1, out=hidden[:, :-1])
-
-        def softmaxes() -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-            classes = self.class_of.take(targets).astype(np.intp)
-            yield "classes", slice(None), slice(None), classes
-            bounds = np.searchsorted(classes, np.arange(len(offsets))).tolist()
-            within = self.group_of.take(targets) - self.class_offsets.take(classes)
-            for first, last, start, stop in zip(offsets, offsets[1:], bounds, bounds[1:]):
-                if stop > start and last > first + 1:
-                    yield "groups", slice(first, last), slice(start, stop), within[start:stop]
-
-        owners, forks, sides = self._paths(targets)
-        fork_weights = weights["forks"].take(forks, axis=0)
-        fork_inputs = hidden.take(owners, axis=0)
-        signs = (2 * sides - 1).astype(np.float32)
-        margins = signs * np.einsum("ij,ij->i", fork_weights, fork_inputs)
-        turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-        found = np.bincount(owners, turns, len(ordered)).astype(np.float32)
+        hidden[:, :-1] = active.clip(-1, 1, out=active)
+
         gradients: RowGradients = {}
+        logits = hidden @ weights["classes"].T
+        sizes = np.full(len(logits), logits.shape[1])
+        found, back = _log_softmax(logits.ravel(), sizes, classes, learning), None
         if learning:
-            back = np.zeros_like(hidden)
-            dense = {name: np.zeros_like(weights[name]) for name in ("classes", "groups")}
-            errors = (signs * np.expm1(turns))[:, None]
-            gradients["forks"] = _summed(forks, errors * fork_inputs)
-            forked, sums = _summed(owners, errors * fork_weights)
-            back[forked] = sums
-        for name, outputs, rows, chosen in softmaxes():
-            logits = weights[name][outputs] @ hidden[rows].T
-            found[rows] += _log_softmax(logits, chosen, learning)
-            if learning:
-                dense[name][outputs] = logits @ hidden[rows]
-                back[rows] += logits.T @ weights[name][outputs]
+            gradients["classes"], back = (_ALL, logits.T @ hidden), logits @ weights["classes"]
+        found += self._group_choices(weights["groups"], hidden, classes, groups, back, gradients)
+        found += _fork_choices(weights["forks"], hidden, first, leaves, back, gradients)
         if learning:
-            back = (back * (np.abs(hidden) < 1))[:, :-1]
-            dense["hidden"] = inputs.T @ back
-            gradients |= {name: (np.arange(len(values)), values) for name, values in dense.items()}
+            back = back[:, :-1].copy()
+            back *= np.abs(active, out=active) < 1
+            gradients["hidden"] = _ALL, inputs.T @ back
             by_neighbour = (back @ weights["hidden"].T).reshape(-1, self.embedding_size)
-            gradients["embeddings"] = _summed(neighbours.ravel(), by_neighbour)
+            gradients["embeddings"] = _summed(neighbours, by_neighbour)
         in_given_order = np.empty(len(found))
         in_given_order[order] = found
         return in_given_order, gradients
 
+    def _group_choices(
+        self,
+        matrix: np.ndarray,
+        hidden: np.ndarray,
+        classes: np.ndarray,
+        groups: np.ndarray,
+        back: np.ndarray | None,
+        gradients: RowGradients,
+    ) -> np.ndarray:
+        """The log-probability of each row's group within its class, for rows sorted by class.
+
+        With ``back``, the gradient of ``hidden`` is added to it, and ``gradients`` is filled.
+        """
+        offsets, sizes = self.class_offsets.tolist(), np.diff(self.class_offsets).take(classes)
+        bounds = np.searchsorted(classes, np.arange(len(offsets))).tolist()
+        logits, blocks, used = np.empty(sizes.sum(), np.float32), [], 0
+        for first, last, start, stop in zip(offsets, offsets[1:], bounds, bounds[1:]):
+            if stop > start:
+                block = logits[used : (used := used + (stop - start) * (last - first))]
+                block = block.reshape(stop - start, -1)
+                np.dot(hidden[start:stop], matrix[first:last].T, out=block)
+                blocks.append((block, slice(start, stop), slice(first, last)))
+        within = groups - self.class_offsets.take(classes)
+        found = _log_softmax(logits, sizes, within, back is not None)
+        if back is not None:
+            gradient, by_row = np.zeros_like(matrix), np.empty_like(back)
+            for errors, rows, outputs in blocks:
+                np.dot(errors.T, hidden[rows], out=gradient[outputs])
+                np.dot(errors, matrix[outputs], out=by_row[rows])
+            back += by_row
+            gradients["groups"] = _ALL, gradient
+        return found
+
 
 class Adagrad:
     """Trains a copy of some weights, a batch of windows at a time."""
@@ -205,9 +285,20 @@ class Adagrad:
     def step(self, windows: np.ndarray) -> None:
         _, gradients = self._network.evaluate(self.weights, windows, learning=True)
         for name, (rows, gradient) in gradients.items():
-            squares = self._squares[name].take(rows, axis=0)
-            squares += np.square(gradient)
-            self._squares[name][rows] = squares
-            gradient /= np.sqrt(squares, out=squares)
-            gradient *= self._rate
-            self.weights[name][rows] = self.weights[name].take(rows, axis=0) - gradient
+            weights, squares = self.weights[name], self._squares[name]
+            if isinstance(rows, slice):
+                self._move(weights, squares, gradient)
+                continue
+            for start in range(0, len(rows), _UPDATED_ROWS):
+                own = rows[start : start + _UPDATED_ROWS]
+                own_weights, own_squares = weights.take(own, axis=0), squares.take(own, axis=0)
+                self._move(own_weights, own_squares, gradient[start : start + _UPDATED_ROWS])
+                _put_rows(weights, own, own_weights)
+                _put_rows(squares, own, own_squares)
+
+    def _move(self, weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+        spare = np.square(gradient)
+        squares += spare
+        gradient /= np.sqrt(squares, out=spare)
+        gradient *= self._rate
+        weights -= gradient

@@ -76,6 +76,27 @@ def test_tokens_that_share_a_group_have_exact_probabilities_and_gradients():
             assert gradients[name][cell] == pytest.approx((sums[0] - sums[1]) / 4e-3, abs=5e-3)
 
 
+def test_very_large_logits_still_give_probabilities():
+    weights, windows = random_weights(), np.array([[token, 9, 0, 4, 4] for token in range(9)])
+    expected = NETWORK.log_probabilities(weights, windows)
+    weights["classes"][:, -1] += 200
+    weights["groups"][:, -1] -= 200
+    assert NETWORK.log_probabilities(weights, windows) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_step_over_many_rows_equals_dense_adagrad():
+    network = WindowNetwork(np.arange(5000, 0, -1), groups=64)
+    windows = np.random.default_rng(0).integers(0, 5000, (2000, 5))
+    weights, gradients = network.initial_weights(0), {}
+    weights["forks"] += 0.1
+    network.log_probabilities(weights, windows, gradients)
+    learner = Adagrad(network, weights, 0.1)
+    learner.step(windows)
+    for name, gradient in gradients.items():
+        expected = weights[name] - 0.1 * gradient / np.sqrt(1 + gradient**2)
+        np.testing.assert_allclose(learner.weights[name], expected, atol=1e-5)
+
+
 @pytest.mark.parametrize("settings", [{}, {"mask_rate": 1, "epochs": 2, "rounds": 2}])
 def test_held_out_text_is_predicted_from_both_sides(spark, settings):
     docs = documents(spark, [text(pairs(seed, 100)) for seed in range(300)])
