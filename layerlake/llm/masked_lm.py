@@ -102,6 +102,31 @@ def _averaged(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
     yield batch["piece"].take(offsets[:-1]), means
 
 
+def _with_copies(windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """All windows of some texts, each followed by how often its own text has it."""
+    factors = arrays.mix(np.arange(1, windows.shape[1] + 1)).view(np.int64) | 1
+    texts = arrays.mix(np.arange(len(offsets) - 1) + 2**32).view(np.int64)
+    hashes = texts.repeat(np.diff(offsets)) + windows @ factors
+    _, numbers, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.column_stack([windows, copies.astype(windows.dtype).take(numbers)])
+
+
+def _examples(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, network: WindowNetwork, mask_rate: float
+) -> np.ndarray:
+    """The texts' masked windows, shuffled. They are built in slices, to keep temporaries small."""
+    windows, keys = [], []
+    for part in slices(batch["text"]):
+        _, tokens, offsets = vocabulary.encode(batch["text"][part])
+        # Masks and order come from the texts, so a retried task does the same again.
+        draws = arrays.mix(arrays.ranges(batch["draw"][part].to_numpy() >> 1, np.diff(offsets)))
+        masked = np.flatnonzero(draws / 2**64 <= mask_rate)
+        windows.append(_with_copies(network.windows(tokens, offsets), offsets).take(masked, axis=0))
+        keys.append(draws.take(masked))
+    windows, keys = np.concatenate(windows), np.concatenate(keys)
+    return windows.take(np.argsort(keys), axis=0)
+
+
 def _train_round(
     texts: DataFrame, model: MaskedModel, mask_rate: float, rate: float, seed: int
 ) -> Weights:
@@ -114,12 +139,7 @@ def _train_round(
         learner, examples = Adagrad(network, weights, rate), 0
         for batch in batches:
             for part in slices(batch["text"], _SHUFFLED_BYTES):
-                _, tokens, offsets = vocabulary.encode(batch["text"][part])
-                # Masks and order come from the texts, so a retried task does the same again.
-                sizes = np.diff(offsets)
-                draws = arrays.mix(arrays.ranges(batch["draw"][part].to_numpy() >> 1, sizes))
-                masked = np.flatnonzero(draws / 2**64 <= mask_rate)
-                windows = network.windows(tokens, offsets, masked[np.argsort(draws[masked])])
+                windows = _examples(batch[part], vocabulary, network, mask_rate)
                 size = int(np.clip(len(windows) // _LEAST_STEPS, 2**7, _TRAINING_BATCH))
                 for start in range(0, len(windows), size):
                     learner.step(windows[start : start + size])
@@ -170,6 +190,9 @@ def train_masked_model(
     which the tasks' weights are averaged. A repeated row counts each time. An empty corpus gives a
     model that knows no word. The weights depend on how the rows are partitioned and on the number
     of cores, but not on retries.
+
+    The copies of a window within one text share the weight of one example. Otherwise a text that
+    loops over a few words would teach them to the network, and then be scored as fluent.
     """
     texts = docs.select(text_of(text_col).alias("text"))
     model = _untrained(texts, min_count, reach, seed)

@@ -28,17 +28,20 @@ _UPDATED_ROWS = 2**10
 
 
 def _log_softmax(
-    logits: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, with_errors: bool
+    logits: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, shares: np.ndarray | None
 ) -> np.ndarray:
-    """The log-probability of one member of each run of ``logits``, which may become the errors."""
+    """The log-probability of one member of each run of ``logits``.
+
+    Given each run's share in the loss, ``logits`` are turned into their gradient.
+    """
     starts = np.cumsum(sizes) - sizes
     if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
         logits -= np.maximum.reduceat(logits, starts).repeat(sizes)
     picked = logits.take(starts + chosen)
     totals = np.add.reduceat(np.exp(logits, out=logits), starts)
-    if with_errors:
-        logits *= (1 / totals).repeat(sizes)
-        logits[starts + chosen] -= 1
+    if shares is not None:
+        logits *= (shares / totals).repeat(sizes)
+        logits[starts + chosen] -= shares
     return np.minimum(picked - np.log(totals), 0)
 
 
@@ -93,6 +96,7 @@ def _fork_choices(
     hidden: np.ndarray,
     first: np.ndarray,
     leaves: np.ndarray,
+    shares: np.ndarray | None,
     back: np.ndarray | None,
     gradients: RowGradients,
 ) -> np.ndarray:
@@ -106,7 +110,8 @@ def _fork_choices(
     margins = signs * np.einsum("ij,ij->i", fork_weights, fork_inputs)
     turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
     if back is not None:
-        errors = (signs * np.expm1(turns)).repeat(hidden.shape[1]).reshape(fork_inputs.shape)
+        errors = shares.take(owners) * signs * np.expm1(turns)
+        errors = errors.repeat(hidden.shape[1]).reshape(fork_inputs.shape)
         fork_inputs *= errors
         fork_weights *= errors
         gradients["forks"] = _summed(forks, fork_inputs)
@@ -202,19 +207,25 @@ class WindowNetwork:
 
         If ``gradients`` is given, it is filled with those of the summed negative log-probability.
         """
-        found, row_gradients = self.evaluate(weights, windows, learning=gradients is not None)
+        shares = None if gradients is None else np.ones(len(windows), np.float32)
+        found, row_gradients = self.evaluate(weights, windows, shares)
         for name, (rows, gradient) in row_gradients.items():
             gradients[name] = np.zeros_like(weights[name])
             gradients[name][rows] = gradient
         return found
 
     def evaluate(
-        self, weights: Weights, windows: np.ndarray, learning: bool
+        self, weights: Weights, windows: np.ndarray, shares: np.ndarray | None
     ) -> tuple[np.ndarray, RowGradients]:
-        """As ``log_probabilities``, with the gradients of only the rows in use if ``learning``."""
+        """As ``log_probabilities``, with the gradients of only the rows in use.
+
+        ``shares`` says how much each window counts in the loss. Without it there are no gradients.
+        """
         classes = self.class_of.take(windows[:, 0])
         order = np.argsort(classes, kind="stable")
         ordered, classes = windows.take(order, axis=0), classes.take(order).astype(np.intp)
+        if learning := shares is not None:
+            shares = shares.take(order)
         groups, first, leaves = self._leaves.take(ordered[:, 0], axis=0).T
         neighbours = ordered[:, 1:].ravel()
         inputs = weights["embeddings"].take(neighbours, axis=0).reshape(len(ordered), -1)
@@ -225,11 +236,12 @@ class WindowNetwork:
         gradients: RowGradients = {}
         logits = hidden @ weights["classes"].T
         sizes = np.full(len(logits), logits.shape[1])
-        found, back = _log_softmax(logits.ravel(), sizes, classes, learning), None
+        found, back = _log_softmax(logits.ravel(), sizes, classes, shares), None
         if learning:
             gradients["classes"], back = (_ALL, logits.T @ hidden), logits @ weights["classes"]
-        found += self._group_choices(weights["groups"], hidden, classes, groups, back, gradients)
-        found += _fork_choices(weights["forks"], hidden, first, leaves, back, gradients)
+        backward = shares, back, gradients
+        found += self._group_choices(weights["groups"], hidden, classes, groups, *backward)
+        found += _fork_choices(weights["forks"], hidden, first, leaves, *backward)
         if learning:
             back = back[:, :-1].copy()
             back *= np.abs(active, out=active) < 1
@@ -246,6 +258,7 @@ class WindowNetwork:
         hidden: np.ndarray,
         classes: np.ndarray,
         groups: np.ndarray,
+        shares: np.ndarray | None,
         back: np.ndarray | None,
         gradients: RowGradients,
     ) -> np.ndarray:
@@ -263,7 +276,7 @@ class WindowNetwork:
                 np.dot(hidden[start:stop], matrix[first:last].T, out=block)
                 blocks.append((block, slice(start, stop), slice(first, last)))
         within = groups - self.class_offsets.take(classes)
-        found = _log_softmax(logits, sizes, within, back is not None)
+        found = _log_softmax(logits, sizes, within, shares)
         if back is not None:
             gradient, by_row = np.zeros_like(matrix), np.empty_like(back)
             for errors, rows, outputs in blocks:
@@ -283,7 +296,10 @@ class Adagrad:
         self._squares = {name: np.ones_like(values) for name, values in weights.items()}
 
     def step(self, windows: np.ndarray) -> None:
-        _, gradients = self._network.evaluate(self.weights, windows, learning=True)
+        """A further column may say how many copies of a window share one example's weight."""
+        windows, copies = np.hsplit(windows, [2 * self._network.reach + 1])
+        shares = 1 / copies.prod(axis=1, dtype=np.float32)
+        _, gradients = self._network.evaluate(self.weights, windows, shares)
         for name, (rows, gradient) in gradients.items():
             weights, squares = self.weights[name], self._squares[name]
             if isinstance(rows, slice):

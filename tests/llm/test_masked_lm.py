@@ -120,6 +120,17 @@ def test_by_default_every_word_is_a_training_target(spark, monkeypatch):
     assert targets.value == 3000
 
 
+def test_copies_of_a_window_are_counted_within_their_own_text():
+    tokens, offsets = np.array([1] * 7 + [1] * 5), np.array([0, 7, 7, 12])
+    counted = masked_lm._with_copies(NETWORK.windows(tokens, offsets), offsets)
+    assert counted[:, -1].tolist() == [1, 1, 3, 3, 3, 1, 1] + [1] * 5
+    shared, once = (Adagrad(NETWORK, random_weights(), 0.1) for _ in range(2))
+    shared.step(counted[2:5])
+    once.step(counted[2:3, :-1])
+    for name, values in once.weights.items():
+        np.testing.assert_allclose(shared.weights[name], values, atol=1e-6)
+
+
 def test_before_training_scores_come_from_the_counts_of_all_words(spark):
     model = train_masked_model(documents(spark, ["a A b", "a c d", None]), 1, epochs=0)
     [row] = score_documents(documents(spark, ["a b unseen"]), model).collect()
