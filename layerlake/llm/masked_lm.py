@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm import arrays
-from layerlake.llm.batches import map_batches, map_groups, sliced_udf, slices
+from layerlake.llm.batches import map_batches, map_groups, slices
 from layerlake.llm.columns import text_of, unused_name, with_fields
 from layerlake.llm.grouping import stored_lookup
 from layerlake.llm.window_network import Adagrad, Weights, WindowNetwork
@@ -27,7 +27,7 @@ from layerlake.operators.joins import Lookup
 
 _ALPHABET = VERBATIM.lower()
 _COUNTED_BYTES, _SHUFFLED_BYTES = 2**24, 2**22
-_TRAINING_BATCH, _SCORING_BATCH = 2**11, 2**15
+_TRAINING_BATCH = 2**11
 # Small inputs take smaller batches, so that a slice still gives this many steps.
 _LEAST_STEPS = 32
 _RARE_WORDS_PER_TOKEN = 32
@@ -107,8 +107,8 @@ def _with_copies(windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     factors = arrays.mix(np.arange(1, windows.shape[1] + 1)).view(np.int64) | 1
     texts = arrays.mix(np.arange(len(offsets) - 1) + 2**32).view(np.int64)
     hashes = texts.repeat(np.diff(offsets)) + windows @ factors
-    _, numbers, copies = np.unique(hashes, return_inverse=True, return_counts=True)
-    return np.column_stack([windows, copies.astype(windows.dtype).take(numbers)])
+    numbers, _ = pd.factorize(hashes)
+    return np.column_stack([windows, np.bincount(numbers).astype(windows.dtype).take(numbers)])
 
 
 def _examples(
@@ -124,7 +124,10 @@ def _examples(
         windows.append(_with_copies(network.windows(tokens, offsets), offsets).take(masked, axis=0))
         keys.append(draws.take(masked))
     windows, keys = np.concatenate(windows), np.concatenate(keys)
-    return windows.take(np.argsort(keys), axis=0)
+    # Keys that end in their own position sort several times faster than by ``argsort``.
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low
+    return windows.take(order.view(np.int64), axis=0)
 
 
 def _train_round(
@@ -203,24 +206,37 @@ def train_masked_model(
     return model
 
 
-def _rare_word_counts(texts: DataFrame, model: MaskedModel) -> Lookup:
-    """For the ``version`` of each text with rare words, the mean logarithm of their counts.
-
-    Unlike a sum, the mean is the same however many rows have that text.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(model.vocabulary)
+def _text_scores(texts: DataFrame, model: MaskedModel) -> Lookup:
+    """For the ``version`` of each text, its ``n_tokens`` and ``pseudo_log_likelihood``."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((model.vocabulary, model.network, model.weights))
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        vocabulary, network, weights = shared.value
         for batch in batches:
             for part in slices(batch["text"]):
-                hashes, tokens, offsets = shared.value.encode(batch["text"][part])
-                rare = np.flatnonzero(tokens >= len(shared.value.hashes))
-                yield batch["version"][part].take(arrays.row_of(offsets, rare)), hashes[rare]
-
-    words = scratch_table(map_batches(texts, rare_words, "version long, word long"))
+                hashes, tokens, offsets = vocabulary.encode(batch["text"][part])
+                rare = np.flatnonzero(tokens >= len(vocabulary.hashes))
+                found = network.log_probabilities(weights, network.windows(tokens, offsets))
+                found[rare] -= np.log(network.counts[tokens[rare]])
+                words = arrays.lists(hashes[rare], arrays.row_of(offsets, rare), len(offsets) - 1)
+                sums = arrays.row_sums(found, offsets)
+                yield batch["version"][part], np.diff(offsets), sums, words
+
+    schema = "version long, n_tokens long, likelihood double, rare array<long>"
+    scored = scratch_table(map_batches(texts, score, schema))
     shared.destroy()
-    counted = model.counts.join(words, ["word"], "left").groupBy("version")
-    return stored_lookup(counted.agg(F.expr("avg(ln(coalesce(count, 1))) AS log_count")))
+    words = scored.selectExpr("version", "explode(rare) AS word")
+    counted = model.counts.join(words, ["word"], "left")
+    logs = counted.selectExpr("version", "ln(coalesce(count, 1)) AS log_count")
+    sums = scored.selectExpr("* EXCEPT (rare)", "size(rare) AS n_rare")
+    # Unlike a sum, the mean is the same however many rows have that text.
+    likelihood = "min(likelihood) + min(n_rare) * zeroifnull(avg(log_count))"
+    return stored_lookup(
+        sums.unionByName(logs, allowMissingColumns=True)
+        .groupBy("version")
+        .agg(F.expr("min(n_tokens) AS n_tokens"), F.expr(f"{likelihood} AS pseudo_log_likelihood"))
+    )
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text") -> DataFrame:
@@ -230,35 +246,12 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text")
     probability given its neighbours. A rare word has the share of its token's probability that its
     own count gives it, and an unseen word counts as seen once. A null or empty text has no tokens,
     likelihood 0 and a null perplexity. Each row is scored by its text alone. ``docs`` is read once
-    at the call, to look up its rare words, and again for the result.
+    at the call, to score its texts, and again for the result.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((model.vocabulary, model.network, model.weights))
-
-    def score(texts: pa.Array) -> pa.Array:
-        vocabulary, network, weights = shared.value
-        _, tokens, offsets = vocabulary.encode(texts)
-        windows, rare = network.windows(tokens, offsets), tokens >= len(vocabulary.hashes)
-        found = np.zeros(len(tokens))
-        found[rare] = -np.log(network.counts[tokens[rare]])
-        for start in range(0, len(windows), _SCORING_BATCH):
-            part = slice(start, start + _SCORING_BATCH)
-            found[part] += network.log_probabilities(weights, windows[part])
-        return arrays.structs(
-            n_tokens=np.diff(offsets),
-            n_rare=arrays.row_sums(rare.astype(np.int64), offsets),
-            likelihood=arrays.row_sums(found, offsets),
-        )
-
     text, name = text_of(text_col), unused_name(docs, "scores")
     version = F.xxhash64(text).alias("version")
-    udf = sliced_udf(lambda: score, "n_tokens long, n_rare long, likelihood double")
-    scored = docs.select(F.struct("*").alias("document"), version, udf(text).alias("score"))
-    counts = _rare_word_counts(docs.select(version, text.alias("text")), model)
-    scores = F.struct(
-        "score.n_tokens",
-        F.expr("score.likelihood + score.n_rare * zeroifnull(log_count) AS pseudo_log_likelihood"),
-    )
-    scored = counts.join(scored, ["version"], "left").select("document.*", scores.alias(name))
+    scores = _text_scores(docs.select(version, text.alias("text")), model)
+    scored = scores.join(docs.select(F.struct("*").alias("document"), version), ["version"], "left")
+    scored = scored.select("document.*", F.struct("n_tokens", "pseudo_log_likelihood").alias(name))
     perplexity = F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))")
     return with_fields(scored, F.col(name)).drop(name).withColumn("pseudo_perplexity", perplexity)

@@ -7,42 +7,82 @@ groups of the class, then a binary tree over the tokens of the group (Morin and
 and the cost of a prediction or a training step grows only with the logarithm of the vocabulary.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
 from layerlake.llm import arrays
 
 Weights = dict[str, np.ndarray]
-# For each matrix all or some distinct rows, and their gradient. That of the other rows is zero.
-RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
+# Takes a matrix's name, distinct rows that the batch no longer needs, their values, and their whole
+# gradient. It may overwrite both arrays. The values of a slice of rows are a view of the matrix.
+Learn = Callable[[str, np.ndarray | slice, np.ndarray, np.ndarray], None]
 
 _ALL = slice(None)
 
 # Up to this size, the exponentials of logits and their sums are far from the limits of a float32.
 _SAFE_LOGIT = 60
 
-# So many rows stay in the processor's cache from being fetched until they are put back.
-_UPDATED_ROWS = 2**10
+# So many rows stay in the processor's cache while they are worked on.
+_CACHED_ROWS = 2400
 
+# BLAS multiplies so few rows where they are. It would first copy more of them.
+_PRODUCT_ROWS = 416
 
-def _log_softmax(
-    logits: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, shares: np.ndarray | None
-) -> np.ndarray:
-    """The log-probability of one member of each run of ``logits``.
 
-    Given each run's share in the loss, ``logits`` are turned into their gradient.
-    """
-    starts = np.cumsum(sizes) - sizes
+def _parts(start: int, stop: int, size: int) -> list[slice]:
+    """As few slices of at most ``size`` as cover a range, about equally long."""
+    count = -((start - stop) // size)
+    ends = [start + (stop - start) * number // count for number in range(1, count + 1)]
+    return list(map(slice, [start, *ends], ends))
+
+
+def _multiply(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    for part in _parts(0, len(rows), _PRODUCT_ROWS):
+        np.matmul(rows[part], matrix, out=out[part])
+    return out
+
+
+def _may_be_extreme(outputs: np.ndarray) -> bool:
+    """Whether any hidden layer, which lies between -1 and 1, gives them an unsafe logit."""
+    return np.abs(outputs).sum(axis=1).max() > _SAFE_LOGIT
+
+
+def _log_softmax(outputs: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of ``hidden``, the log-probability of one of the ``outputs``."""
+    logits = _multiply(hidden, outputs.T.copy(), np.empty((len(hidden), len(outputs)), np.float32))
+    if _may_be_extreme(outputs):
+        logits -= logits.max(axis=1, keepdims=True)
+    picked = logits.take(np.arange(0, logits.size, len(outputs)) + chosen)
+    totals = np.exp(logits, out=logits).dot(np.ones(len(outputs), np.float32))
+    return np.minimum(picked - np.log(totals), 0)
+
+
+def _softmax_errors(
+    outputs: np.ndarray, hidden: np.ndarray, chosen: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """The gradient of those logits, a column per row, given each row's share in the loss."""
+    logits = outputs.dot(hidden.T)
+    if _may_be_extreme(outputs):
+        logits -= logits.max(axis=0)
+    totals = np.ones(len(logits), np.float32).dot(np.exp(logits, out=logits))
+    logits *= shares / totals
+    logits.ravel()[chosen * len(chosen) + np.arange(len(chosen))] -= shares
+    return logits
+
+
+def _to_errors(
+    logits: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, shares: np.ndarray
+) -> None:
+    """As ``_softmax_errors`` and in place, for runs of ``logits`` that differ in size."""
+    starts = sizes.cumsum() - sizes
     if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
         logits -= np.maximum.reduceat(logits, starts).repeat(sizes)
-    picked = logits.take(starts + chosen)
     totals = np.add.reduceat(np.exp(logits, out=logits), starts)
-    if shares is not None:
-        logits *= (shares / totals).repeat(sizes)
-        logits[starts + chosen] -= shares
-    return np.minimum(picked - np.log(totals), 0)
+    logits *= (shares / totals).repeat(sizes)
+    logits[starts + chosen] -= shares
 
 
 def _equal_parts(masses: np.ndarray, parts: int) -> np.ndarray:
@@ -66,63 +106,47 @@ def _paths(first: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
     return owners, first.take(owners) + (children >> 1), children & 1, widths
 
 
-def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its rows of ``values``.
+def _sorted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in ascending order, and where each one stood."""
+    keys = rows.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(rows))
+    keys.sort()
+    return keys >> 32, keys & (2**32 - 1)
 
-    Copying a row is much cheaper than scattering its numbers, so only repeats are scattered.
-    """
-    keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
-    rows, order = keys >> 32, keys & (2**32 - 1)
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows, where each comes first, where the repeats are, and which each repeats."""
+    rows, order = _sorted(rows)
     is_first = np.ones(len(rows), bool)
     np.not_equal(rows[1:], rows[:-1], out=is_first[1:])
-    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-    sums, rest = (values.take(order.take(part), axis=0) for part in (firsts, repeats))
+    (firsts,), (repeats,) = is_first.nonzero(), (~is_first).nonzero()
+    repeated = repeats - np.arange(1, len(repeats) + 1)
+    return rows.take(firsts), order.take(firsts), order.take(repeats), repeated
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at(matrix, rows, values)``, by its fast way for flat arrays."""
     # A complex number adds two values at once.
-    unit = np.float32 if values.shape[1] % 2 else np.complex64
-    width, numbers = sums.view(unit).shape[1], repeats - np.arange(1, len(repeats) + 1)
-    cells = (numbers * width)[:, None] + np.arange(width)
-    np.add.at(sums.view(unit).ravel(), cells.ravel(), rest.view(unit).ravel())
-    return rows.take(firsts), sums
+    unit = np.float32 if matrix.shape[1] % 2 else np.complex64
+    matrix, values = matrix.view(unit), values.view(unit)
+    width = matrix.shape[1]
+    cells = ((rows - np.arange(len(rows))) * width).repeat(width)
+    cells += np.arange(len(cells))
+    np.add.at(matrix.ravel(), cells, values.ravel())
+
+
+@cache
+def _row_type(size: int) -> np.dtype:
+    return np.dtype((np.void, size))
 
 
 def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``matrix[rows] = values``, with each row copied as one item."""
-    row = np.dtype((np.void, matrix.strides[0]))
+    row = _row_type(matrix.strides[0])
     matrix.view(row).put(rows, values.view(row))
 
 
-def _fork_choices(
-    matrix: np.ndarray,
-    hidden: np.ndarray,
-    first: np.ndarray,
-    leaves: np.ndarray,
-    shares: np.ndarray | None,
-    back: np.ndarray | None,
-    gradients: RowGradients,
-) -> np.ndarray:
-    """The log-probability of each row's leaf within the tree of its group.
-
-    With ``back``, the gradient of ``hidden`` is added to it, and ``gradients`` is filled.
-    """
-    owners, forks, sides, widths = _paths(first, leaves)
-    fork_weights, fork_inputs = matrix.take(forks, axis=0), hidden.take(owners, axis=0)
-    signs = (2 * sides - 1).astype(np.float32)
-    margins = signs * np.einsum("ij,ij->i", fork_weights, fork_inputs)
-    turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-    if back is not None:
-        errors = shares.take(owners) * signs * np.expm1(turns)
-        errors = errors.repeat(hidden.shape[1]).reshape(fork_inputs.shape)
-        fork_inputs *= errors
-        fork_weights *= errors
-        gradients["forks"] = _summed(forks, fork_inputs)
-        sums, *higher = np.split(fork_weights, np.cumsum(widths))
-        for terms in higher:
-            sums[: len(terms)] += terms
-        sums += back.take(owners[: len(sums)], axis=0)
-        _put_rows(back, owners[: len(sums)], sums)
-    return np.bincount(owners, turns, len(hidden))
-
-
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape. Tokens have ``counts``, high ones first, and one more is the edge."""
@@ -149,10 +173,14 @@ class WindowNetwork:
         """Classes have equal sums of root counts, so frequent groups are in small ones."""
         return _equal_parts(np.sqrt(arrays.row_sums(self.counts, self.group_offsets)), self.classes)
 
+    @cached_property
+    def class_sizes(self) -> np.ndarray:
+        return np.diff(self.class_offsets)
+
     @cached_property
     def class_of(self) -> np.ndarray:
-        sizes = np.diff(self.class_offsets)
-        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes).take(self.group_of)
+        """The class of each group."""
+        return np.repeat(np.arange(len(self.class_sizes)), self.class_sizes)
 
     @cached_property
     def _leaves(self) -> np.ndarray:
@@ -197,8 +225,8 @@ class WindowNetwork:
         places = np.arange(len(tokens)) + self.reach * (texts + 1)
         padded = np.full(len(tokens) + self.reach * len(offsets), len(self.counts), np.int32)
         padded[places] = tokens
-        steps = [0, *range(-self.reach, 0), *range(1, self.reach + 1)]
-        return padded.take(places[chosen, None] + steps)
+        steps, places = [0, *range(-self.reach, 0), *range(1, self.reach + 1)], places[chosen]
+        return np.stack([padded.take(places + step) for step in steps], axis=1)
 
     def log_probabilities(
         self, weights: Weights, windows: np.ndarray, gradients: Weights | None = None
@@ -207,84 +235,155 @@ class WindowNetwork:
 
         If ``gradients`` is given, it is filled with those of the summed negative log-probability.
         """
-        shares = None if gradients is None else np.ones(len(windows), np.float32)
-        found, row_gradients = self.evaluate(weights, windows, shares)
-        for name, (rows, gradient) in row_gradients.items():
-            gradients[name] = np.zeros_like(weights[name])
-            gradients[name][rows] = gradient
-        return found
+        batch = _Batch(self, weights, windows)
 
-    def evaluate(
-        self, weights: Weights, windows: np.ndarray, shares: np.ndarray | None
-    ) -> tuple[np.ndarray, RowGradients]:
-        """As ``log_probabilities``, with the gradients of only the rows in use.
+        def keep(name: str, rows: np.ndarray | slice, _: np.ndarray, gradient: np.ndarray) -> None:
+            gradients[name][rows] = gradient
 
-        ``shares`` says how much each window counts in the loss. Without it there are no gradients.
-        """
-        classes = self.class_of.take(windows[:, 0])
-        order = np.argsort(classes, kind="stable")
-        ordered, classes = windows.take(order, axis=0), classes.take(order).astype(np.intp)
-        if learning := shares is not None:
-            shares = shares.take(order)
-        groups, first, leaves = self._leaves.take(ordered[:, 0], axis=0).T
-        neighbours = ordered[:, 1:].ravel()
-        inputs = weights["embeddings"].take(neighbours, axis=0).reshape(len(ordered), -1)
-        active = inputs @ weights["hidden"]
-        hidden = np.ones((len(ordered), self.hidden_size + 1), np.float32)
-        hidden[:, :-1] = active.clip(-1, 1, out=active)
-
-        gradients: RowGradients = {}
-        logits = hidden @ weights["classes"].T
-        sizes = np.full(len(logits), logits.shape[1])
-        found, back = _log_softmax(logits.ravel(), sizes, classes, shares), None
-        if learning:
-            gradients["classes"], back = (_ALL, logits.T @ hidden), logits @ weights["classes"]
-        backward = shares, back, gradients
-        found += self._group_choices(weights["groups"], hidden, classes, groups, *backward)
-        found += _fork_choices(weights["forks"], hidden, first, leaves, *backward)
-        if learning:
-            back = back[:, :-1].copy()
-            back *= np.abs(active, out=active) < 1
-            gradients["hidden"] = _ALL, inputs.T @ back
-            by_neighbour = (back @ weights["hidden"].T).reshape(-1, self.embedding_size)
-            gradients["embeddings"] = _summed(neighbours, by_neighbour)
-        in_given_order = np.empty(len(found))
-        in_given_order[order] = found
-        return in_given_order, gradients
-
-    def _group_choices(
-        self,
-        matrix: np.ndarray,
-        hidden: np.ndarray,
-        classes: np.ndarray,
-        groups: np.ndarray,
-        shares: np.ndarray | None,
-        back: np.ndarray | None,
-        gradients: RowGradients,
-    ) -> np.ndarray:
-        """The log-probability of each row's group within its class, for rows sorted by class.
+        if gradients is not None:
+            gradients.update({name: np.zeros_like(values) for name, values in weights.items()})
+            batch.teach(np.ones(len(windows), np.float32), keep)
+        return batch.log_probabilities()
+
+
+class _Batch:
+    """Some windows on their way through the network, sorted by token and so by class."""
+
+    def __init__(self, network: WindowNetwork, weights: Weights, windows: np.ndarray):
+        tokens, self.order = _sorted(windows[:, 0])
+        self.weights, self.network = weights, network
+        self.neighbours = windows.take(self.order, axis=0)[:, 1 : 2 * network.reach + 1]
+        groups, self.first, self.leaves = network._leaves.take(tokens, axis=0).T.copy()
+        self.classes = network.class_of.take(groups)
+        self.groups = groups - network.class_offsets.take(self.classes)
+        offsets = network.class_offsets.tolist()
+        bounds = self.classes.searchsorted(np.arange(len(offsets))).tolist()
+        self.runs = list(zip(offsets, offsets[1:], bounds, bounds[1:]))
+
+    def _layers(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs of some rows, and their hidden layer with a last column of ones."""
+        neighbours, matrix = self.neighbours[rows], self.weights["hidden"]
+        inputs = self.weights["embeddings"].take(neighbours, axis=0).reshape(len(neighbours), -1)
+        hidden = np.empty((len(inputs), matrix.shape[1] + 1), np.float32)
+        _multiply(inputs, matrix, hidden[:, :-1])
+        hidden[:, -1] = 1
+        return inputs, hidden.clip(-1, 1, out=hidden)
+
+    def log_probabilities(self) -> np.ndarray:
+        """Each token's log-probability, in the order given: of its class, group, and turns."""
+        weights, found = self.weights, np.empty(len(self.order))
+        for first, last, start, stop in self.runs:
+            for rows in _parts(start, stop, _CACHED_ROWS):
+                hidden = self._layers(rows)[1]
+                own = self._turns(rows, hidden)
+                own += _log_softmax(weights["classes"], hidden, self.classes[rows])
+                own += _log_softmax(weights["groups"][first:last], hidden, self.groups[rows])
+                found[self.order[rows]] = own
+        return found
 
-        With ``back``, the gradient of ``hidden`` is added to it, and ``gradients`` is filled.
+    def _turns(self, rows: slice, hidden: np.ndarray) -> np.ndarray:
+        """The log-probability of each row's leaf within the tree of its group."""
+        first, leaves = self.first[rows], self.leaves[rows]
+        # The tokens of one class are about equally deep, so their paths are padded to the longest.
+        children = leaves[:, None] >> np.arange(int(leaves.max()).bit_length() - 1, dtype=np.int32)
+        forks, margins = first[:, None] + (children >> 1), np.empty(children.shape, np.float32)
+        if not forks.size:
+            return np.zeros(len(hidden))
+        for part in _parts(0, len(hidden), _CACHED_ROWS // forks.shape[1]):
+            values = self.weights["forks"].take(forks[part], axis=0)
+            np.matmul(values, hidden[part, :, None], out=margins[part, :, None])
+        margins *= (2 * (children & 1) - 1).astype(np.float32)
+        turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        return (turns * (children > 1)).dot(np.ones(turns.shape[1]))
+
+    def teach(self, shares: np.ndarray, learn: Learn) -> None:
+        """Hand ``learn`` the gradient of the loss, in which the windows count by their ``shares``.
+
+        It is the gradient at the present weights, also if ``learn`` moves the rows that it gets.
+        That of the other rows is zero.
         """
-        offsets, sizes = self.class_offsets.tolist(), np.diff(self.class_offsets).take(classes)
-        bounds = np.searchsorted(classes, np.arange(len(offsets))).tolist()
+        weights, shares = self.weights, shares.take(self.order)
+        inputs, hidden = self._layers(_ALL)
+        back = self._teach_classes(hidden, shares, learn)
+        back += self._teach_groups(hidden, shares, learn)
+        self._teach_forks(hidden, shares, back, learn)
+        clipped = np.floor(np.abs(hidden, out=hidden), out=hidden)
+        back -= np.multiply(clipped, back, out=clipped)
+        backwards, gradient = weights["hidden"].T.copy(), np.zeros_like(weights["hidden"])
+        for rows in _parts(0, len(back), _PRODUCT_ROWS):
+            gradient += inputs[rows].T @ back[rows, :-1]
+            np.matmul(back[rows, :-1], backwards, out=inputs[rows])
+        learn("hidden", _ALL, weights["hidden"], gradient)
+        self._teach_embeddings(inputs.reshape(self.neighbours.size, -1), learn)
+
+    def _teach_classes(self, hidden: np.ndarray, shares: np.ndarray, learn: Learn) -> np.ndarray:
+        """Teach the classes, and return the gradient of ``hidden``."""
+        matrix, parts = self.weights["classes"], _parts(0, len(hidden), _PRODUCT_ROWS)
+        errors = _softmax_errors(matrix, hidden, self.classes, shares)
+        back = _multiply(errors.T, matrix, np.empty_like(hidden))
+        learn("classes", _ALL, matrix, sum(errors[:, rows] @ hidden[rows] for rows in parts))
+        return back
+
+    def _teach_groups(self, hidden: np.ndarray, shares: np.ndarray, learn: Learn) -> np.ndarray:
+        """Teach the groups of each class, and return the gradient of ``hidden``."""
+        matrix, sizes = self.weights["groups"], self.network.class_sizes.take(self.classes)
         logits, blocks, used = np.empty(sizes.sum(), np.float32), [], 0
-        for first, last, start, stop in zip(offsets, offsets[1:], bounds, bounds[1:]):
-            if stop > start:
-                block = logits[used : (used := used + (stop - start) * (last - first))]
-                block = block.reshape(stop - start, -1)
-                np.dot(hidden[start:stop], matrix[first:last].T, out=block)
-                blocks.append((block, slice(start, stop), slice(first, last)))
-        within = groups - self.class_offsets.take(classes)
-        found = _log_softmax(logits, sizes, within, shares)
-        if back is not None:
-            gradient, by_row = np.zeros_like(matrix), np.empty_like(back)
-            for errors, rows, outputs in blocks:
-                np.dot(errors.T, hidden[rows], out=gradient[outputs])
-                np.dot(errors, matrix[outputs], out=by_row[rows])
-            back += by_row
-            gradients["groups"] = _ALL, gradient
-        return found
+        gradient, back = np.empty_like(matrix), np.empty_like(hidden)
+        for first, last, start, stop in self.runs:
+            block = logits[used : (used := used + (stop - start) * (last - first))]
+            block = block.reshape(stop - start, last - first)
+            rows, outputs = hidden[start:stop], matrix[first:last]
+            rows.dot(outputs.T, block)
+            blocks.append((block, rows, outputs, gradient[first:last], back[start:stop]))
+        _to_errors(logits, sizes, self.groups, shares)
+        for errors, rows, outputs, by_output, by_row in blocks:
+            errors.T.dot(rows, by_output)
+            errors.dot(outputs, by_row)
+        learn("groups", _ALL, matrix, gradient)
+        return back
+
+    def _teach_forks(
+        self, hidden: np.ndarray, shares: np.ndarray, back: np.ndarray, learn: Learn
+    ) -> None:
+        """Teach the forks above the tokens, and add the gradient of ``hidden`` to ``back``."""
+        owners, forks, sides, widths = _paths(self.first, self.leaves)
+        distinct, firsts, repeats, repeated = _distinct(forks)
+        order = np.concatenate([firsts, repeats])
+        rows, signs = owners.take(order), (2 * sides.take(order) - 1).astype(np.float32)
+        pulls, width = -signs * shares.take(rows), back.shape[1]
+        terms = np.empty((len(order), width), np.float32)
+
+        def visit(forks: np.ndarray, part: slice) -> tuple[np.ndarray, np.ndarray]:
+            values = self.weights["forks"].take(forks, axis=0)
+            gradient = hidden.take(rows[part], axis=0)
+            margins = np.minimum(signs[part] * np.einsum("ij,ij->i", values, gradient), _SAFE_LOGIT)
+            errors = (pulls[part] / (1 + np.exp(margins))).repeat(width).reshape(-1, width)
+            gradient *= errors
+            np.multiply(errors, values, out=terms[part])
+            return values, gradient
+
+        # Repeats go first, so that each fork's gradient is whole by the time it is moved.
+        _, further = visit(forks.take(repeats), slice(len(distinct), None))
+        for part in _parts(0, len(distinct), _CACHED_ROWS):
+            values, gradient = visit(distinct[part], part)
+            own = slice(*repeated.searchsorted((part.start, part.stop)))
+            _add_rows(gradient, repeated[own] - part.start, further[own])
+            learn("forks", distinct[part], values, gradient)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        sums, start = back.take(deep := owners[: widths.max(initial=0)], axis=0), 0
+        for count in widths.tolist():
+            sums[:count] += terms.take(places[start : (start := start + count)], axis=0)
+        _put_rows(back, deep, sums)
+
+    def _teach_embeddings(self, by_neighbour: np.ndarray, learn: Learn) -> None:
+        distinct, firsts, repeats, repeated = _distinct(self.neighbours.ravel())
+        for part in _parts(0, len(distinct), 2 * _CACHED_ROWS):
+            gradient = by_neighbour.take(firsts[part], axis=0)
+            own = slice(*repeated.searchsorted((part.start, part.stop)))
+            _add_rows(gradient, repeated[own] - part.start, by_neighbour.take(repeats[own], axis=0))
+            values = self.weights["embeddings"].take(distinct[part], axis=0)
+            learn("embeddings", distinct[part], values, gradient)
 
 
 class Adagrad:
@@ -297,24 +396,19 @@ class Adagrad:
 
     def step(self, windows: np.ndarray) -> None:
         """A further column may say how many copies of a window share one example's weight."""
-        windows, copies = np.hsplit(windows, [2 * self._network.reach + 1])
-        shares = 1 / copies.prod(axis=1, dtype=np.float32)
-        _, gradients = self._network.evaluate(self.weights, windows, shares)
-        for name, (rows, gradient) in gradients.items():
-            weights, squares = self.weights[name], self._squares[name]
-            if isinstance(rows, slice):
-                self._move(weights, squares, gradient)
-                continue
-            for start in range(0, len(rows), _UPDATED_ROWS):
-                own = rows[start : start + _UPDATED_ROWS]
-                own_weights, own_squares = weights.take(own, axis=0), squares.take(own, axis=0)
-                self._move(own_weights, own_squares, gradient[start : start + _UPDATED_ROWS])
-                _put_rows(weights, own, own_weights)
-                _put_rows(squares, own, own_squares)
-
-    def _move(self, weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+        copies = windows[:, 2 * self._network.reach + 1 :].prod(axis=1, dtype=np.float32)
+        _Batch(self._network, self.weights, windows).teach(1 / copies, self._move)
+
+    def _move(
+        self, name: str, rows: np.ndarray | slice, values: np.ndarray, gradient: np.ndarray
+    ) -> None:
+        in_place = isinstance(rows, slice)
+        squares = self._squares[name][rows] if in_place else self._squares[name].take(rows, axis=0)
         spare = np.square(gradient)
         squares += spare
         gradient /= np.sqrt(squares, out=spare)
         gradient *= self._rate
-        weights -= gradient
+        values -= gradient
+        if not in_place:
+            _put_rows(self._squares[name], rows, squares)
+            _put_rows(self.weights[name], rows, values)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from layerlake.llm import masked_lm, queries
+from layerlake.llm import batches, masked_lm, queries
 from layerlake.llm.masked_lm import score_documents, train_masked_model
 from layerlake.llm.window_network import Adagrad, WindowNetwork
 from tests.comparing import frame
@@ -97,6 +98,48 @@ def test_a_step_over_many_rows_equals_dense_adagrad():
         np.testing.assert_allclose(learner.weights[name], expected, atol=1e-5)
 
 
+def test_a_large_batch_gives_the_scores_and_summed_gradients_of_its_parts():
+    network, draw = WindowNetwork(np.arange(20_000, 0, -1), classes=2), np.random.default_rng(0)
+    windows = draw.integers(0, 20_000, (6000, 5))
+    weights, whole, own = network.initial_weights(0), {}, {}
+    for values in weights.values():
+        values[:] = draw.normal(0, 0.2, values.shape)
+    found = network.log_probabilities(weights, windows, whole)
+    for start in range(0, len(windows), 100):
+        expected = network.log_probabilities(weights, windows[start : start + 100], own)
+        np.testing.assert_allclose(found[start : start + 100], expected, atol=1e-4)
+        whole = {name: values - own[name] for name, values in whole.items()}
+    assert max(np.abs(rest).max() for rest in whole.values()) < 5e-3
+
+
+def test_scoring_never_holds_the_layers_of_all_its_windows():
+    network = WindowNetwork(np.arange(5000, 0, -1), groups=64)
+    windows = np.random.default_rng(0).integers(0, 5000, (100_000, 5), dtype=np.int32)
+    weights = network.initial_weights(0)
+    tracemalloc.start()
+    try:
+        network.log_probabilities(weights, windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * network.hidden_size * len(windows)
+
+
+def test_scoring_hands_each_text_to_python_once(spark, monkeypatch):
+    slices, handed = batches.slices, spark.sparkContext.accumulator(0)
+
+    def counting(texts, *limit):
+        handed.add(len(texts))
+        return slices(texts, *limit)
+
+    docs = documents(spark, [text([*pairs(seed, 50), f"rare{seed}"]) for seed in range(30)])
+    model = train_masked_model(docs, epochs=0)
+    for module in (batches, masked_lm):
+        monkeypatch.setattr(module, "slices", counting)
+    assert [row.n_tokens for row in score_documents(docs, model).collect()] == [101] * 30
+    assert handed.value == 30
+
+
 @pytest.mark.parametrize("settings", [{}, {"mask_rate": 1, "epochs": 2, "rounds": 2}])
 def test_held_out_text_is_predicted_from_both_sides(spark, settings):
     docs = documents(spark, [text(pairs(seed, 100)) for seed in range(300)])
