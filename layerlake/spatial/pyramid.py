@@ -165,9 +165,12 @@ class _Search:
         pairs = self._with_top_nodes(_with_parent(cells_at(top), CELL), top)
         for level in reversed(range(top)):
             kept = self._pruned(pairs, farthest_in_box("centre_x", "centre_y", _NODE_BOX))
-            inherited = [*CELL, *_NODE, "centre_x", "centre_y", "sure_reach"]
+            inherited = [*CELL, *_NODE, *_CELL_BOX, "centre_x", "centre_y", "radius", "sure_reach"]
             parents = kept.selectExpr(*index.within, *(f"{c} AS parent_{c}" for c in inherited))
             pairs = self._child_nodes(spread(parents), index.nodes(level))
+            # A node that the whole parent cell can do without is not shuffled to its children.
+            to_parent = box_to_box([f"parent_{side}" for side in _CELL_BOX], _NODE_BOX)
+            pairs = pairs.where(self._within(to_parent, "parent_sure_reach + parent_radius"))
             pairs = self._child_cells(pairs, cells_at(level), cell_count >> 2 * level)
             # What the parent cell was sure of rules out most pairs before they are sorted.
             detour = farthest_in_box("parent_centre_x", "parent_centre_y", _CELL_BOX)
@@ -248,9 +251,9 @@ class _Search:
         """
         crowded = f"leaves > {_CROWDED_LEAVES} AND leaves * pieces > {_CROWDED_PAIRS}"
         bounds = "struct(cell_no, centre_x, centre_y, kth_reach, anchor.x AS x, anchor.y AS y)"
+        # The pairs still lie by block, so they are grouped where they are.
         wanted = (
-            _with_parent(pairs, CELL)
-            .selectExpr("*", f"{_CELL_NO} AS cell_no", f"{may_split} AND {crowded} AS crowded")
+            pairs.selectExpr("*", f"{_CELL_NO} AS cell_no", f"{may_split} AND {crowded} AS crowded")
             .groupBy(*_BLOCK, *self.index.keys, *_NODE, "code_bits", "crowded")
             .agg(
                 F.expr("bit_or(shiftleft(1, cell_no)) AS cell_bits"),

@@ -97,6 +97,36 @@ def test_the_nearest_park_is_found_without_storing_pairs(parks, points, as_if_la
     assert max(table.count() for table in stored) == len(POINTS)
 
 
+def test_a_block_gathers_its_leaves_without_a_shuffle(spark, parks, points, monkeypatch):
+    with_edges, plans = pyramid._Search._with_edges, []
+
+    def recording(search, rows):
+        plans.append(final_plan(rows))
+        return with_edges(search, rows)
+
+    monkeypatch.setattr(pyramid._Search, "_with_edges", recording)
+    far = frame(spark, [("far", box(30_000, 0, 30_100, 100))], parks.schema.toDDL())
+    found = nearest_parks(points, parks.union(far), k=1).drop("nearness")
+    assert_same_rows(found.toArrow(), nearest_by_brute_force(1))
+    assert re.search("Join|Exchange", plans[0]).group() == "Join"
+
+
+def test_leaves_out_of_a_blocks_reach_are_not_shuffled_to_it(spark, parks, points, monkeypatch):
+    child_cells, offered = pyramid._Search._child_cells, []
+
+    def recording(search, parents, cells, cell_count):
+        offered.extend(tuples(parents.select("park_code")))
+        return child_cells(search, parents, cells, cell_count)
+
+    monkeypatch.setattr(pyramid._Search, "_child_cells", recording)
+    wests = {"near": 100, "next": -200, "beyond": -4000, "far": 30_000}
+    units = [(code, box(west, 100, west + 100, 200)) for code, west in wests.items()]
+    point = frame(spark, [(1, geojson("Point", [10, 150]))], points.schema.toDDL())
+    found = nearest_parks(point, frame(spark, units, parks.schema.toDDL()), k=1)
+    assert tuples(found.drop("nearness")) == [(1, "near", 90)]
+    assert sorted(offered) == [("near",), ("next",)]
+
+
 def test_segments_do_not_carry_the_long_key_of_their_geometry(spark, parks, stored):
     rows = [(f"{number:032}", geojson("Point", [-80 + number / 100, 36])) for number in range(20)]
     keyed = frame(spark, rows, "name string, geometry string")
