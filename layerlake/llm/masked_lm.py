@@ -16,22 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.llm import arrays
+from layerlake.functions.expressions import column
+from layerlake.llm import arrays, packed
 from layerlake.llm.batches import map_batches, map_groups, slices
 from layerlake.llm.columns import text_of, unused_name, with_fields
 from layerlake.llm.grouping import stored_lookup
-from layerlake.llm.window_network import Adagrad, Weights, WindowNetwork
+from layerlake.llm.window_network import Adagrad, Weights, WindowNetwork, aligned
 from layerlake.llm.words import VERBATIM, Words
 from layerlake.operators.execution import scratch_table
 from layerlake.operators.joins import Lookup
 
 _ALPHABET = VERBATIM.lower()
-_COUNTED_BYTES, _SHUFFLED_BYTES = 2**24, 2**22
+_COUNTED_BYTES, _SHUFFLED_BYTES, _SCORED_BYTES = 2**24, 2**22, 2**21
 _TRAINING_BATCH = 2**11
 # Small inputs take smaller batches, so that a slice still gives this many steps.
 _LEAST_STEPS = 32
 _RARE_WORDS_PER_TOKEN = 32
-_AVERAGED_WEIGHTS = 2**14
+_AVERAGED_WEIGHTS, _SENT_WEIGHTS = 2**14, 2**18
+_GUESSES = 2**18
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,25 @@ class Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
+    @cached_property
+    def _guesses(self) -> np.ndarray:
+        """For the low bits of a hash, the first and so most frequent token that has them."""
+        guesses = np.zeros(_GUESSES, np.int32)
+        endings, tokens = np.unique(self.hashes[:_GUESSES] & (_GUESSES - 1), return_index=True)
+        guesses[endings] = tokens
+        return guesses
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash and the token of each word, and the texts' offsets."""
         words = Words(texts, _ALPHABET)
         hashes = words.hashes().view(np.int64)
-        tokens = self._index.get_indexer(hashes)
-        rare = np.flatnonzero(tokens < 0)
-        tokens[rare] = len(self.hashes) + hashes[rare] % self.hashed_tokens
+        if not len(self.hashes):
+            return hashes, hashes % self.hashed_tokens, words.offsets
+        # A guess is right for most words, and is much cheaper than a search of the whole index.
+        tokens = self._guesses.take(hashes & (_GUESSES - 1)).astype(np.int64)
+        missed = np.flatnonzero(self.hashes.take(tokens) != hashes)
+        found = self._index.get_indexer(others := hashes.take(missed))
+        tokens[missed] = np.where(found < 0, len(self.hashes) + others % self.hashed_tokens, found)
         return hashes, tokens, words.offsets
 
 
@@ -68,15 +82,14 @@ class MaskedModel:
 def _untrained(texts: DataFrame, min_count: int, reach: int, seed: int) -> MaskedModel:
     """Count every word of the corpus, and give a token to each that has ``min_count``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[packed.Entries]:
         for batch in batches:
             for counted in slices(batch["text"], _COUNTED_BYTES):
                 own = batch["text"][counted]
                 found = [Words(own[part], _ALPHABET).hashes() for part in slices(own)]
                 yield np.unique(np.concatenate(found).view(np.int64), return_counts=True)
 
-    counts = map_batches(texts, count, "word long, count long").groupBy("word")
-    counts = stored_lookup(counts.agg(F.sum("count").alias("count")))
+    counts = stored_lookup(packed.sum_by_key(texts, count, "long").toDF("word", "count"))
     is_rare = F.col("count") < min_count
     frequent = counts.rows.where(~is_rare).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
@@ -93,22 +106,49 @@ def _untrained(texts: DataFrame, min_count: int, reach: int, seed: int) -> Maske
 
 def _averaged(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
     """The mean of the copies of each piece of the weights, by their numbers of examples."""
-    means = []
+    weights, ends = arrays.unpack(batch["weights"], np.float32)
+    examples, means = batch["examples"].to_numpy().astype(float), []
     for start, stop in zip(offsets, offsets[1:]):
-        copies = arrays.unpack(batch["weights"][start:stop], np.float32)[0]
-        examples = batch["examples"][start:stop].to_numpy()
-        mean = np.average(copies.reshape(len(examples), -1), axis=0, weights=examples)
+        copies, own = weights[ends[start] : ends[stop]], examples[start:stop]
+        mean = np.einsum("i,ij->j", own, copies.reshape(len(own), -1)) / own.sum()
         means.append(mean.astype(np.float32).tobytes())
     yield batch["piece"].take(offsets[:-1]), means
 
 
+def _pieces(weights: Weights) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The weights in numbered pieces, a few pieces at a time."""
+    count = 0
+    for values in weights.values():
+        for start in range(0, values.size, _SENT_WEIGHTS):
+            sent = values.ravel()[start : start + _SENT_WEIGHTS]
+            starts = np.arange(0, len(sent), _AVERAGED_WEIGHTS)
+            yield count + np.arange(len(starts)), arrays.pack(sent, np.append(starts, len(sent)))
+            count += len(starts)
+
+
+def _by_high_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The high bits of unsigned keys in ascending order, and where each key stood."""
+    # Keys that end in their own position sort several times faster than by ``argsort``.
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    keys = keys & ~low | np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    order = keys & low
+    keys ^= order
+    return keys, order.view(np.int64)
+
+
 def _with_copies(windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """All windows of some texts, each followed by how often its own text has it."""
     factors = arrays.mix(np.arange(1, windows.shape[1] + 1)).view(np.int64) | 1
     texts = arrays.mix(np.arange(len(offsets) - 1) + 2**32).view(np.int64)
     hashes = texts.repeat(np.diff(offsets)) + windows @ factors
-    numbers, _ = pd.factorize(hashes)
-    return np.column_stack([windows, np.bincount(numbers).astype(windows.dtype).take(numbers)])
+    # Most windows are alone even in their high bits, and need not be counted.
+    high, order = _by_high_bits(hashes.view(np.uint64))
+    tied = np.pad(high[1:] == high[:-1], 1)
+    alike = order.take(np.flatnonzero(tied[1:] | tied[:-1]))
+    numbers, copies = pd.factorize(hashes.take(alike))[0], np.ones(len(windows), windows.dtype)
+    copies[alike] = np.bincount(numbers).take(numbers)
+    return np.column_stack([windows, copies])
 
 
 def _examples(
@@ -120,14 +160,11 @@ def _examples(
         _, tokens, offsets = vocabulary.encode(batch["text"][part])
         # Masks and order come from the texts, so a retried task does the same again.
         draws = arrays.mix(arrays.ranges(batch["draw"][part].to_numpy() >> 1, np.diff(offsets)))
-        masked = np.flatnonzero(draws / 2**64 <= mask_rate)
-        windows.append(_with_copies(network.windows(tokens, offsets), offsets).take(masked, axis=0))
-        keys.append(draws.take(masked))
+        masked = draws / 2**64 <= mask_rate if mask_rate < 1 else slice(None)
+        windows.append(_with_copies(network.windows(tokens, offsets), offsets)[masked])
+        keys.append(draws[masked])
     windows, keys = np.concatenate(windows), np.concatenate(keys)
-    # Keys that end in their own position sort several times faster than by ``argsort``.
-    low = np.uint64(2 ** len(keys).bit_length() - 1)
-    order = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low
-    return windows.take(order.view(np.int64), axis=0)
+    return windows.take(_by_high_bits(keys)[1], axis=0)
 
 
 def _train_round(
@@ -148,13 +185,8 @@ def _train_round(
                     learner.step(windows[start : start + size])
                 examples += len(windows)
         if examples:
-            pieces = (
-                values.ravel()[start : start + _AVERAGED_WEIGHTS]
-                for values in learner.weights.values()
-                for start in range(0, values.size, _AVERAGED_WEIGHTS)
-            )
-            for number, piece in enumerate(pieces):
-                yield [number], [examples], [piece.tobytes()]
+            for numbers, pieces in _pieces(learner.weights):
+                yield numbers, np.full(len(numbers), examples), pieces
 
     # Each copy of the weights is shuffled, so there are no more of them than cores.
     drawn = texts.withColumn("draw", F.xxhash64("text", F.lit(seed)))
@@ -213,8 +245,9 @@ def _text_scores(texts: DataFrame, model: MaskedModel) -> Lookup:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         vocabulary, network, weights = shared.value
+        weights = {name: aligned(values) for name, values in weights.items()}
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], _SCORED_BYTES):
                 hashes, tokens, offsets = vocabulary.encode(batch["text"][part])
                 rare = np.flatnonzero(tokens >= len(vocabulary.hashes))
                 found = network.log_probabilities(weights, network.windows(tokens, offsets))
@@ -226,12 +259,13 @@ def _text_scores(texts: DataFrame, model: MaskedModel) -> Lookup:
     schema = "version long, n_tokens long, likelihood double, rare array<long>"
     scored = scratch_table(map_batches(texts, score, schema))
     shared.destroy()
-    words = scored.selectExpr("version", "explode(rare) AS word")
-    counted = model.counts.join(words, ["word"], "left")
-    logs = counted.selectExpr("version", "ln(coalesce(count, 1)) AS log_count")
-    sums = scored.selectExpr("* EXCEPT (rare)", "size(rare) AS n_rare")
-    # Unlike a sum, the mean is the same however many rows have that text.
-    likelihood = "min(likelihood) + min(n_rare) * zeroifnull(avg(log_count))"
+    logs = packed.sum_looked_up(
+        scored.selectExpr("version AS owner", "rare AS keys"),
+        model.counts.rows.where("count > 1").selectExpr("word AS key", "ln(count) AS value"),
+    ).toDF("version", "log_counts")
+    sums = scored.drop("rare")
+    # Each row with that text has added its own rare words to ``log_counts``.
+    likelihood = "min(likelihood) + zeroifnull(sum(log_counts)) / count(n_tokens)"
     return stored_lookup(
         sums.unionByName(logs, allowMissingColumns=True)
         .groupBy("version")
@@ -249,7 +283,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text")
     at the call, to score its texts, and again for the result.
     """
     text, name = text_of(text_col), unused_name(docs, "scores")
-    version = F.xxhash64(text).alias("version")
+    # Hashing the text as it is spares the second reading a check of all its UTF-8.
+    version = F.xxhash64(column(text_col).cast("string")).alias("version")
     scores = _text_scores(docs.select(version, text.alias("text")), model)
     scored = scores.join(docs.select(F.struct("*").alias("document"), version), ["version"], "left")
     scored = scored.select("document.*", F.struct("n_tokens", "pseudo_log_likelihood").alias(name))

@@ -21,6 +21,7 @@ Weights = dict[str, np.ndarray]
 Learn = Callable[[str, np.ndarray | slice, np.ndarray, np.ndarray], None]
 
 _ALL = slice(None)
+_SIGNS = np.array([-1, 1], np.float32)
 
 # Up to this size, the exponentials of logits and their sums are far from the limits of a float32.
 _SAFE_LOGIT = 60
@@ -31,6 +32,16 @@ _CACHED_ROWS = 2400
 # BLAS multiplies so few rows where they are. It would first copy more of them.
 _PRODUCT_ROWS = 416
 
+_CACHE_LINE = 64
+
+
+def aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that begins with a cache line, so that its rows lie in as few lines as can be."""
+    memory = np.empty(4 * values.size + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(values.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
+    copy[:] = values
+    return copy
+
 
 def _parts(start: int, stop: int, size: int) -> list[slice]:
     """As few slices of at most ``size`` as cover a range, about equally long."""
@@ -45,29 +56,40 @@ def _multiply(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarr
     return out
 
 
+@cache
+def _ones(size: int) -> np.ndarray:
+    return np.ones(size, np.float32)
+
+
 def _may_be_extreme(outputs: np.ndarray) -> bool:
     """Whether any hidden layer, which lies between -1 and 1, gives them an unsafe logit."""
-    return np.abs(outputs).sum(axis=1).max() > _SAFE_LOGIT
+    return np.abs(outputs).dot(_ones(outputs.shape[1])).max() > _SAFE_LOGIT
 
 
-def _log_softmax(outputs: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each row of ``hidden``, the log-probability of one of the ``outputs``."""
-    logits = _multiply(hidden, outputs.T.copy(), np.empty((len(hidden), len(outputs)), np.float32))
-    if _may_be_extreme(outputs):
-        logits -= logits.max(axis=1, keepdims=True)
-    picked = logits.take(np.arange(0, logits.size, len(outputs)) + chosen)
-    totals = np.exp(logits, out=logits).dot(np.ones(len(outputs), np.float32))
-    return np.minimum(picked - np.log(totals), 0)
+class _Softmax:
+    """A softmax over some ``outputs``, prepared for many rows."""
+
+    def __init__(self, outputs: np.ndarray):
+        self._matrix, self._is_shifted = outputs.T.copy(), _may_be_extreme(outputs)
+
+    def log_probabilities(self, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For each row of ``hidden``, the log-probability of one of the outputs."""
+        width = self._matrix.shape[1]
+        logits = _multiply(hidden, self._matrix, np.empty((len(hidden), width), np.float32))
+        if self._is_shifted:
+            logits -= logits.max(axis=1, keepdims=True)
+        picked = logits.take(np.arange(0, logits.size, width) + chosen)
+        return np.minimum(picked - np.log(np.exp(logits, out=logits).dot(_ones(width))), 0)
 
 
 def _softmax_errors(
     outputs: np.ndarray, hidden: np.ndarray, chosen: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
-    """The gradient of those logits, a column per row, given each row's share in the loss."""
+    """The gradient of a softmax's logits, a column per row, given each row's share in the loss."""
     logits = outputs.dot(hidden.T)
     if _may_be_extreme(outputs):
         logits -= logits.max(axis=0)
-    totals = np.ones(len(logits), np.float32).dot(np.exp(logits, out=logits))
+    totals = _ones(len(logits)).dot(np.exp(logits, out=logits))
     logits *= shares / totals
     logits.ravel()[chosen * len(chosen) + np.arange(len(chosen))] -= shares
     return logits
@@ -101,18 +123,20 @@ def _paths(first: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
     depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
     deep_first = np.argsort(-depths, kind="stable")
     widths = len(leaves) - np.cumsum(np.bincount(depths))[:-1]
-    owners = deep_first.take(arrays.ranges(0, widths))
-    children = leaves.take(owners) >> np.arange(len(widths), dtype=np.int32).repeat(widths)
+    owners = np.concatenate([deep_first[:width] for width in [0, *widths.tolist()]])
+    children = leaves.take(owners) >> np.arange(len(widths)).repeat(widths)
     return owners, first.take(owners) + (children >> 1), children & 1, widths
 
 
 def _sorted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers in ascending order, and where each one stood."""
-    keys = rows.astype(np.int64)
-    keys <<= 32
-    keys |= np.arange(len(rows))
+    # Keys of 32 bits sort twice as fast.
+    bits = (len(rows) - 1).bit_length()
+    keys = rows.astype(np.uint32 if int(rows.max(initial=0)) << bits < 2**32 else np.uint64)
+    keys <<= bits
+    keys |= np.arange(len(rows), dtype=keys.dtype)
     keys.sort()
-    return keys >> 32, keys & (2**32 - 1)
+    return (keys >> bits).astype(np.intp), (keys & (2**bits - 1)).astype(np.intp)
 
 
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -125,15 +149,19 @@ def _distinct(rows: np.ndarray) -> tuple[np.ndarray, ...]:
     return rows.take(firsts), order.take(firsts), order.take(repeats), repeated
 
 
+@cache
+def _cells(rows: int, width: int) -> np.ndarray:
+    """The flat position of each cell of a matrix."""
+    return np.arange(rows * width, dtype=np.int32).reshape(rows, width)
+
+
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``np.add.at(matrix, rows, values)``, by its fast way for flat arrays."""
     # A complex number adds two values at once.
     unit = np.float32 if matrix.shape[1] % 2 else np.complex64
     matrix, values = matrix.view(unit), values.view(unit)
-    width = matrix.shape[1]
-    cells = ((rows - np.arange(len(rows))) * width).repeat(width)
-    cells += np.arange(len(cells))
-    np.add.at(matrix.ravel(), cells, values.ravel())
+    cells = _cells(2 ** len(matrix).bit_length(), matrix.shape[1]).take(rows, axis=0)
+    np.add.at(matrix.ravel(), cells.ravel(), values.ravel())
 
 
 @cache
@@ -141,10 +169,23 @@ def _row_type(size: int) -> np.dtype:
     return np.dtype((np.void, size))
 
 
+def _items(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, and so is copied at once."""
+    return matrix.view(_row_type(matrix.shape[1] * matrix.itemsize))
+
+
 def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``matrix[rows] = values``, with each row copied as one item."""
-    row = _row_type(matrix.strides[0])
-    matrix.view(row).put(rows, values.view(row))
+    _items(matrix).put(rows, _items(values))
+
+
+def _with_own_embeddings(weights: Weights, windows: np.ndarray) -> tuple[Weights, np.ndarray]:
+    """Keep only the embeddings that the windows use, which fit the cache, and renumber them."""
+    used = np.zeros(len(weights["embeddings"]), bool)
+    used.put(windows, True)
+    renumbered = (used.cumsum(dtype=np.int32) - 1).take(windows)
+    renumbered[:, 0] = windows[:, 0]
+    return weights | {"embeddings": weights["embeddings"].compress(used, axis=0)}, renumbered
 
 
 @dataclass(frozen=True)
@@ -166,7 +207,7 @@ class WindowNetwork:
     @cached_property
     def group_of(self) -> np.ndarray:
         sizes = np.diff(self.group_offsets)
-        return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
 
     @cached_property
     def class_offsets(self) -> np.ndarray:
@@ -182,15 +223,14 @@ class WindowNetwork:
         """The class of each group."""
         return np.repeat(np.arange(len(self.class_sizes)), self.class_sizes)
 
-    @cached_property
-    def _leaves(self) -> np.ndarray:
+    def _leaves(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: its group, the group's first token, and its own place in the group's tree.
 
         The tree of a group of ``n`` is a heap, with forks 1 to ``n - 1`` and then the tokens.
         """
-        first, stop = (self.group_offsets.take(self.group_of + step) for step in (0, 1))
-        leaves = (stop - first) + (np.arange(len(self.counts)) - first)
-        return np.stack([self.group_of, first, leaves], axis=1).astype(np.int32)
+        groups = self.group_of.take(tokens).astype(np.intp)
+        first, stop = self.group_offsets.take(groups), self.group_offsets[1:].take(groups)
+        return groups, first, (stop - first) + (tokens - first)
 
     def initial_weights(self, seed: int) -> Weights:
         """Weights under which the network predicts each token's share of the counts.
@@ -200,7 +240,7 @@ class WindowNetwork:
         random, offsets = np.random.default_rng(seed), self.class_offsets
         inputs = 2 * self.reach * self.embedding_size
         totals = arrays.row_sums(self.counts, self.group_offsets)
-        owners, forks, sides, _ = _paths(*self._leaves.T[1:])
+        owners, forks, sides, _ = _paths(*self._leaves(np.arange(len(self.counts)))[1:])
         below = np.bincount(2 * forks + sides, self.counts[owners], 2 * len(self.counts))
         left, right = np.where(below > 0, below, 1).reshape(-1, 2).T
 
@@ -221,12 +261,16 @@ class WindowNetwork:
         self, tokens: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | slice = slice(None)
     ) -> np.ndarray:
         """A row per chosen token: itself, then its neighbours, or the edge beyond its text."""
-        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        places = np.arange(len(tokens)) + self.reach * (texts + 1)
-        padded = np.full(len(tokens) + self.reach * len(offsets), len(self.counts), np.int32)
-        padded[places] = tokens
-        steps, places = [0, *range(-self.reach, 0), *range(1, self.reach + 1)], places[chosen]
-        return np.stack([padded.take(places + step) for step in steps], axis=1)
+        reach, width, starts = self.reach, 2 * self.reach + 1, np.arange(len(tokens))
+        starts += (reach * np.arange(len(offsets) - 1)).repeat(np.diff(offsets))
+        padded = np.full(len(tokens) + reach * len(offsets) + width, len(self.counts), np.int32)
+        padded[reach:][starts] = tokens
+        spans = _items(np.lib.stride_tricks.sliding_window_view(padded, width))[:, 0]
+        windows = spans[starts[chosen]].view(np.int32).reshape(-1, width)
+        for column in range(reach, 0, -1):
+            windows[:, column] = windows[:, column - 1]
+        windows[:, 0] = tokens[chosen]
+        return windows
 
     def log_probabilities(
         self, weights: Weights, windows: np.ndarray, gradients: Weights | None = None
@@ -235,15 +279,14 @@ class WindowNetwork:
 
         If ``gradients`` is given, it is filled with those of the summed negative log-probability.
         """
-        batch = _Batch(self, weights, windows)
 
         def keep(name: str, rows: np.ndarray | slice, _: np.ndarray, gradient: np.ndarray) -> None:
             gradients[name][rows] = gradient
 
         if gradients is not None:
             gradients.update({name: np.zeros_like(values) for name, values in weights.items()})
-            batch.teach(np.ones(len(windows), np.float32), keep)
-        return batch.log_probabilities()
+            _Batch(self, weights, windows).teach(np.ones(len(windows), np.float32), keep)
+        return _Batch(self, *_with_own_embeddings(weights, windows)).log_probabilities()
 
 
 class _Batch:
@@ -253,7 +296,7 @@ class _Batch:
         tokens, self.order = _sorted(windows[:, 0])
         self.weights, self.network = weights, network
         self.neighbours = windows.take(self.order, axis=0)[:, 1 : 2 * network.reach + 1]
-        groups, self.first, self.leaves = network._leaves.take(tokens, axis=0).T.copy()
+        groups, self.first, self.leaves = network._leaves(tokens)
         self.classes = network.class_of.take(groups)
         self.groups = groups - network.class_offsets.take(self.classes)
         offsets = network.class_offsets.tolist()
@@ -272,12 +315,14 @@ class _Batch:
     def log_probabilities(self) -> np.ndarray:
         """Each token's log-probability, in the order given: of its class, group, and turns."""
         weights, found = self.weights, np.empty(len(self.order))
+        classes = _Softmax(weights["classes"])
         for first, last, start, stop in self.runs:
+            groups = _Softmax(weights["groups"][first:last])
             for rows in _parts(start, stop, _CACHED_ROWS):
                 hidden = self._layers(rows)[1]
                 own = self._turns(rows, hidden)
-                own += _log_softmax(weights["classes"], hidden, self.classes[rows])
-                own += _log_softmax(weights["groups"][first:last], hidden, self.groups[rows])
+                own += classes.log_probabilities(hidden, self.classes[rows])
+                own += groups.log_probabilities(hidden, self.groups[rows])
                 found[self.order[rows]] = own
         return found
 
@@ -307,8 +352,7 @@ class _Batch:
         back = self._teach_classes(hidden, shares, learn)
         back += self._teach_groups(hidden, shares, learn)
         self._teach_forks(hidden, shares, back, learn)
-        clipped = np.floor(np.abs(hidden, out=hidden), out=hidden)
-        back -= np.multiply(clipped, back, out=clipped)
+        back *= np.abs(hidden, out=hidden) < 1
         backwards, gradient = weights["hidden"].T.copy(), np.zeros_like(weights["hidden"])
         for rows in _parts(0, len(back), _PRODUCT_ROWS):
             gradient += inputs[rows].T @ back[rows, :-1]
@@ -349,7 +393,7 @@ class _Batch:
         owners, forks, sides, widths = _paths(self.first, self.leaves)
         distinct, firsts, repeats, repeated = _distinct(forks)
         order = np.concatenate([firsts, repeats])
-        rows, signs = owners.take(order), (2 * sides.take(order) - 1).astype(np.float32)
+        rows, signs = owners.take(order), _SIGNS.take(sides.take(order))
         pulls, width = -signs * shares.take(rows), back.shape[1]
         terms = np.empty((len(order), width), np.float32)
 
@@ -391,13 +435,17 @@ class Adagrad:
 
     def __init__(self, network: WindowNetwork, weights: Weights, rate: float):
         self._network, self._rate = network, rate
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._squares = {name: np.ones_like(values) for name, values in weights.items()}
+        self.weights = {name: aligned(values) for name, values in weights.items()}
+        self._squares = {
+            name: aligned(np.broadcast_to(1, values.shape)) for name, values in weights.items()
+        }
 
     def step(self, windows: np.ndarray) -> None:
         """A further column may say how many copies of a window share one example's weight."""
-        copies = windows[:, 2 * self._network.reach + 1 :].prod(axis=1, dtype=np.float32)
-        _Batch(self._network, self.weights, windows).teach(1 / copies, self._move)
+        shares = np.ones(len(windows), np.float32)
+        if windows.shape[1] > 2 * self._network.reach + 1:
+            shares /= windows[:, -1].astype(np.float32)
+        _Batch(self._network, self.weights, windows).teach(shares, self._move)
 
     def _move(
         self, name: str, rows: np.ndarray | slice, values: np.ndarray, gradient: np.ndarray

@@ -140,6 +140,42 @@ def test_scoring_hands_each_text_to_python_once(spark, monkeypatch):
     assert handed.value == 30
 
 
+def test_counting_hands_spark_no_row_per_word_of_each_task(spark, monkeypatch):
+    words = text([f"word{number}" for number in range(20_000)])
+    docs = documents(spark, [words] * 8).repartitionByRange(8, "doc_id")
+    map_in_arrow, handed = type(docs).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counting(rows, produce, schema):
+        def counted(incoming):
+            for batch in produce(incoming):
+                handed.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    counts = train_masked_model(docs, epochs=0).counts.rows
+    assert Counter(row["count"] for row in counts.collect()) == {8: 20_000}
+    assert handed.value < 30_000
+
+
+def test_words_with_the_same_guess_keep_their_own_tokens(monkeypatch):
+    monkeypatch.setattr(masked_lm, "_GUESSES", 16)
+    texts = pa.array([text([f"word{number}" for number in range(300)])])
+    hashes, tokens, _ = masked_lm.Vocabulary(np.empty(0, np.int64), 7).encode(texts)
+    assert tokens.tolist() == (hashes % 7).tolist()
+    _, tokens, _ = masked_lm.Vocabulary(hashes[:200], 7).encode(texts)
+    assert tokens.tolist() == [*range(200), *(200 + hashes[200:] % 7)]
+
+
+def test_the_pieces_of_the_weights_are_numbered_through_and_lose_nothing():
+    weights = WindowNetwork(np.arange(20_000, 0, -1)).initial_weights(0)
+    numbers, pieces = zip(*masked_lm._pieces(weights))
+    sent = pa.concat_arrays(pieces).to_pylist()
+    assert np.concatenate(numbers).tolist() == list(range(len(sent)))
+    assert b"".join(sent) == b"".join(values.tobytes() for values in weights.values())
+
+
 @pytest.mark.parametrize("settings", [{}, {"mask_rate": 1, "epochs": 2, "rounds": 2}])
 def test_held_out_text_is_predicted_from_both_sides(spark, settings):
     docs = documents(spark, [text(pairs(seed, 100)) for seed in range(300)])
